@@ -1,0 +1,76 @@
+"""Looking over the stored weekly files: previews, profiles and a strict check of their dates."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from plumbline.errors import fail_if_any
+from plumbline.functions.cells import date_form, is_blank
+from plumbline.schemas import PERMIT_CELLS
+
+PREVIEW_ROWS = 5
+
+
+def preview(permits: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The first records of each file, with their ``row_no``. Each task shuffles only its own first ones."""
+    place = F.row_number().over(Window.partitionBy("source_file").orderBy("record_id"))
+    first = permits.withColumn("row_no", place).where(F.col("row_no") <= rows)
+    return first.withColumn("row_no", (F.col("row_no") - 1).cast("bigint"))
+
+
+def profile(rows: DataFrame, by: str = "source_file", columns: Sequence[str] = PERMIT_CELLS) -> DataFrame:
+    """Per group and text column: rows, null and empty cells, exact distinct values and greatest length.
+
+    Cells are counted by value first, which spreads a large file over all tasks.
+    """
+    cell = F.col("cell")
+
+    def cells_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    values = rows.unpivot(by, list(columns), "column_name", "cell").groupBy(by, "column_name", cell).count()
+    return values.groupBy(by, "column_name").agg(
+        F.sum("count").alias("records"),
+        cells_where(cell.isNull()).alias("null_cells"),
+        cells_where(cell == "").alias("empty_cells"),
+        F.count(cell).alias("distinct_values"),
+        F.max(F.length(cell)).alias("max_length"),
+    )
+
+
+def validate_dates(permits: DataFrame, strict: bool = False) -> DataFrame:
+    """Per file, the dates that are unreadable or written otherwise than its first date.
+
+    With ``strict``, a file that has any is an error. Records are first reduced to one row per file and
+    kind of cell, six at most, so the file's own form is found without a second pass.
+    """
+    text, kind, first_id = F.col("pmt_date"), F.col("kind"), F.col("first_id")
+    kind_of_cell = F.when(text.isNull() | is_blank(text), "blank").otherwise(F.coalesce(date_form(text), F.lit("bad")))
+    kinds = permits.groupBy("source_file", kind_of_cell.alias("kind")).agg(
+        F.count("*").alias("records"), F.min("record_id").alias("first_id")
+    )
+    is_date = ~kind.isin("blank", "bad")
+    file_form = F.min_by(kind, F.when(is_date, first_id)).over(Window.partitionBy("source_file"))
+    is_other_form = is_date & (kind != F.col("file_form"))
+    first_problem = F.min(F.when(is_other_form | (kind == "bad"), first_id))
+
+    def records_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("records")).otherwise(0))
+
+    files = (
+        kinds.withColumn("file_form", file_form)
+        .groupBy("source_file")
+        .agg(
+            F.sum("records").alias("records"),
+            records_where(kind == "blank").alias("blank_dates"),
+            records_where(kind == "bad").alias("bad_dates"),
+            F.max("file_form").alias("file_form"),
+            records_where(is_other_form).alias("other_form_dates"),
+            first_problem.alias("first_problem_id"),
+            first_problem.isNull().alias("accepted"),
+        )
+    )
+    if strict:
+        fail_if_any(files.where(~F.col("accepted")).select("source_file"), "unreadable or mixed dates")
+    return files
