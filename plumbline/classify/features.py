@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumbline.functions.arrays import as_rows
 from plumbline.functions.text import terms
 
 # What is predicted, by the column of hand-coded permits that holds it.
@@ -56,12 +57,12 @@ def training_sets(
 
 
 def examples(labelled: DataFrame, sets: TrainingSets, text: str = TRAINING_TEXT) -> DataFrame:
-    """One row per classifier and example that has a ``text`` and a ``label`` for it."""
-    per_classifier = [
-        F.struct(F.lit(name.feature).alias("feature"), F.lit(name.subset).alias("subset"), label.alias("label"))
-        for name, label in sets.items()
-    ]
-    return labelled.select(F.inline(F.array(*per_classifier)), F.col(text).alias("text")).dropna()
+    """The ``label`` and ``terms`` of every example with a text, once for each classifier that learns from it."""
+    per_classifier = as_rows(
+        {"feature": F.lit(name.feature), "subset": F.lit(name.subset), "label": label} for name, label in sets.items()
+    )
+    with_terms = labelled.where(F.col(text).isNotNull()).withColumn("terms", terms(F.col(text)))
+    return with_terms.select(per_classifier, "terms").dropna(subset="label")
 
 
 def label_counts(training: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def label_counts(training: DataFrame) -> DataFrame:
 def vocabulary(training: DataFrame) -> DataFrame:
     """Each classifier's terms, with the number of ``examples`` that hold them and their smoothed ``idf``."""
     sizes = training.groupBy(*CLASSIFIER).agg(F.count("*").alias("training_rows"))
-    held = training.select(*CLASSIFIER, F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))
+    held = training.select(*CLASSIFIER, F.explode(F.array_distinct("terms")).alias("term"))
     counts = held.groupBy(*CLASSIFIER, "term").agg(F.count("*").alias("examples"))
     idf = 1 + F.ln((1 + F.col("training_rows")) / (1 + F.col("examples")))
     # The broadcast side has one row per classifier.
@@ -85,17 +86,15 @@ def term_weights(
 ) -> DataFrame:
     """The ``occurrences`` and unit-length TF-IDF ``weight`` of each text's terms, by joins.
 
-    ``keys`` identify a text. ``known_terms`` has ``term`` and ``idf``, and is joined on any of the keys
-    that it has too; ``per`` names its columns that tell several vocabularies apart. An unknown term has a
-    null weight, and a text without terms has one row with a null term.
+    ``keys`` identify a text. ``known_terms`` has ``term`` and ``idf``; ``per`` names its columns that tell
+    several vocabularies apart. An unknown term has a null weight, and a text without terms has one row with
+    a null term.
     """
     counts = (
-        texts.repartition(*keys)
-        .select(*keys, F.explode_outer(terms(F.col(text))).alias("term"))
+        texts.select(*keys, F.explode_outer(terms(F.col(text))).alias("term"))
         .groupBy(*keys, "term")
         .agg(F.count("*").cast("int").alias("occurrences"))
     )
     product = F.col("occurrences") * F.col("idf")
     length = F.sqrt(F.sum(product * product).over(Window.partitionBy(*keys, *per)))
-    shared = [key for key in keys if key in known_terms.columns]
-    return counts.join(known_terms, [*shared, "term"], "left").withColumn("weight", product / length)
+    return counts.join(known_terms, "term", "left").withColumn("weight", product / length)

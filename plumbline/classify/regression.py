@@ -1,0 +1,115 @@
+"""Logistic regression over shards of sparse examples, by L-BFGS with gradients summed on the cluster.
+
+Spark ML's estimator always rescales features to unit variance while it solves. TF-IDF columns differ in
+variance by six orders of magnitude, so under that scaling the penalty is badly conditioned, and the
+estimator needs many hundreds of passes over the data to converge. Unscaled, a few dozen are enough.
+
+A shard is a dict of arrays. ``labels`` and ``copies`` have an item per example; ``examples``, ``slots`` and
+``values`` have one per nonzero. Slot 0 is the intercept, which has the value 1 in every example.
+"""
+
+import sys
+from collections import deque
+from collections.abc import Callable
+from functools import partial
+from operator import add
+
+import numpy as np
+from pyspark import RDD, StorageLevel, cloudpickle
+
+# Tasks carry this module's functions with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+INTERCEPT_SLOT = 0
+
+_TOLERANCE = 1e-8
+_MAX_STEPS = 1_000
+_REMEMBERED_STEPS = 10
+
+# A rough p * (1 - p) of a fitted classifier. It shapes the first steps and has no effect on the optimum.
+_TYPICAL_CURVATURE = 0.01
+
+
+def fit(shards: RDD, shard_count: int, labels: int, slots: int) -> np.ndarray:
+    """The coefficients by label and slot that minimise the summed log loss plus half their squares.
+
+    Intercepts are not penalised. With two labels the model is binomial: the first label scores zero.
+    """
+    if shard_count == 1:
+        # The only shard is solved where it lies, which saves a job for every step.
+        return shards.map(lambda shard: _solve(lambda part: part(shard), labels, slots)).reduce(add)
+    shards.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _solve(lambda part: shards.map(part).treeReduce(add), labels, slots)
+    finally:
+        shards.unpersist()
+
+
+def _solve(sum_over_shards: Callable[[Callable], np.ndarray], labels: int, slots: int) -> np.ndarray:
+    is_penalised = np.arange(slots) != INTERCEPT_SLOT
+
+    def objective(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
+        total, penalised = sum_over_shards(partial(_loss_and_gradient, coefficients)), coefficients * is_penalised
+        gradient = total[1:].reshape(coefficients.shape) + penalised
+        if labels == 2:
+            gradient[0] = 0
+        return total[0] + _dot(penalised, penalised) / 2, gradient
+
+    curvature = 1 + _TYPICAL_CURVATURE * sum_over_shards(partial(_squares, slots))
+    return _minimise(objective, np.zeros((labels, slots)), curvature)
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    return float((left * right).sum())
+
+
+def _squares(slots: int, shard: dict) -> np.ndarray:
+    return np.bincount(shard["slots"], shard["copies"][shard["examples"]] * shard["values"] ** 2, slots)
+
+
+def _loss_and_gradient(coefficients: np.ndarray, shard: dict) -> np.ndarray:
+    """One shard's log loss, followed by its flattened gradient."""
+    examples, slots, values, copies = (shard[name] for name in ("examples", "slots", "values", "copies"))
+    actual = shard["labels"], np.arange(len(copies))
+    scores = np.array([np.bincount(examples, values * row[slots]) for row in coefficients])
+    scores -= scores.max(axis=0)
+    errors = np.exp(scores)
+    totals = errors.sum(axis=0)
+    errors *= copies / totals
+    errors[actual] -= copies
+    gradient = [np.bincount(slots, values * row[examples], coefficients.shape[1]) for row in errors]
+    return np.concatenate([[_dot(copies, np.log(totals) - scores[actual])], *gradient])
+
+
+def _minimise(objective: Callable, point: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """L-BFGS with a diagonal preconditioner and a backtracking line search (Nocedal and Wright, ch. 7)."""
+    value, gradient = objective(point)
+    history: deque = deque(maxlen=_REMEMBERED_STEPS)
+    for _ in range(_MAX_STEPS):
+        step = -_times_inverse_hessian(gradient, history, curvature)
+        while True:
+            promised = -_dot(gradient, step)
+            if promised <= _TOLERANCE * value:
+                return point
+            next_value, next_gradient = objective(point + step)
+            if next_value <= value - 1e-4 * promised:
+                break
+            step /= 4
+        if _dot(step, next_gradient - gradient) > 0:
+            history.append((step, next_gradient - gradient))
+        point, value, gradient = point + step, next_value, next_gradient
+    raise RuntimeError(f"the regression did not converge in {_MAX_STEPS} steps")
+
+
+def _times_inverse_hessian(vector: np.ndarray, history: deque, curvature: np.ndarray) -> np.ndarray:
+    shares = []
+    for step, change in reversed(history):
+        shares.append(_dot(step, vector) / _dot(step, change))
+        vector = vector - shares[-1] * change
+    vector = vector / curvature
+    if history:
+        step, change = history[-1]
+        vector *= _dot(step, change) / _dot(change, change / curvature)
+    for (step, change), share in zip(history, reversed(shares)):
+        vector += step * (share - _dot(change, vector) / _dot(step, change))
+    return vector

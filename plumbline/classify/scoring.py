@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from plumbline.classify import term_matrix
 from plumbline.classify.features import CLASSIFIER, Name, term_weights
 from plumbline.classify.store import classifier_table
+from plumbline.functions.arrays import text_array
 from plumbline.functions.text import terms
 from plumbline.operators.joins import MAX_BROADCAST_BYTES, join_lookup
 from plumbline.scratch import materialize
@@ -108,7 +109,7 @@ class Classifiers:
                 ]
             ).cast("array<double>")
             best = (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
-            predictions.append(F.get(F.lit(head.labels).cast("array<string>"), best).alias(column))
+            predictions.append(F.get(text_array(head.labels), best).alias(column))
         labelled = join_lookup(keyed.drop(*outputs.values()), weights.groupBy("text_id").agg(*predictions), ["text_id"])
         return labelled.drop("text_id")
 

@@ -1,24 +1,24 @@
-"""Fitting text classifiers with Spark ML's logistic regression.
+"""Fitting text classifiers.
 
 Vocabularies and vectors are built by joins for all classifiers at once, and never leave the cluster. The
-regressions then run side by side, each on its own stored vectors.
+vectors are stored in shards of bounded size, and the regressions then run over them side by side.
 """
 
 import logging
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from plumbline.classify import features
+from plumbline.classify import features, regression, term_matrix
 from plumbline.classify.features import CLASSIFIER, TRAINING_TEXT, Name, TrainingSets
 from plumbline.classify.store import STORED_COLUMNS, classifier_table
+from plumbline.functions.arrays import text_array
 from plumbline.operators.joins import collect_if_few, stored_lookup
 from plumbline.operators.ordering import number_rows
 from plumbline.scratch import new_folder
@@ -31,11 +31,10 @@ log = logging.getLogger(__name__)
 MAX_LABELS = 256
 MAX_SLOTS = 1 << 19
 
-_TOLERANCE = 1e-5
-_MAX_ITERATIONS = 1_000
-_TERM_BUCKETS = 256
+TERMS_PER_SHARD = 500_000
 
-_VECTOR_SCHEMA = StructType().add("label", "string").add("copies", "long").add("features", VectorUDT())
+_TERM_BUCKETS = 256
+_SHARD_SCHEMA = ", ".join(f"`{name}` binary" for name in term_matrix.SHARD_ARRAYS)
 
 
 @dataclass
@@ -43,8 +42,9 @@ class Summary:
     """What one classifier learns from."""
 
     training_rows: int = 0
-    labels: list[str] = field(default_factory=list)
+    occurrences: int = 0
     terms: int = 0
+    labels: list[str] = field(default_factory=list)
 
     @property
     def can_be_fitted(self) -> bool:
@@ -52,104 +52,123 @@ class Summary:
 
 
 def fit_classifiers(
-    lake: Lake, labelled: DataFrame, sets: TrainingSets, text: str = TRAINING_TEXT, max_slots: int = MAX_SLOTS
+    lake: Lake,
+    labelled: DataFrame,
+    sets: TrainingSets,
+    text: str = TRAINING_TEXT,
+    max_slots: int = MAX_SLOTS,
+    terms_per_shard: int = TERMS_PER_SHARD,
 ) -> dict[Name, Summary]:
-    """Fit a classifier for each training set and store it in the lake, replacing one of the same name.
+    """Fit a logistic regression for each training set and store it, replacing one of the same name.
 
-    Each minimises the summed log loss plus half the squared coefficients; intercepts are not penalised.
-    Every term is kept. If there are more than ``max_slots``, the rarest ones share coefficients.
+    Every term is kept and has a coefficient of its own, up to ``max_slots`` terms. In a larger vocabulary
+    the rarest terms share coefficients.
     """
     spark = labelled.sparkSession
     training = features.examples(labelled, sets, text)
-    known_terms, counts = concurrently(
+    known_terms, summaries = concurrently(
         spark,
         lambda: stored_lookup(_with_slots(features.vocabulary(training), max_slots)),
-        lambda: collect_if_few(features.label_counts(training), MAX_LABELS * len(sets)),
+        lambda: _summaries(training, sets),
     )
-    if counts is None:
-        raise ValueError(f"the label columns have more than {MAX_LABELS} distinct values per classifier")
-
-    summaries = {name: Summary() for name in sets}
-    for feature, subset, label, rows, _ in sorted(counts):
-        summaries[feature, subset].labels.append(label)
-        summaries[feature, subset].training_rows += rows
     for feature, subset, terms in known_terms.groupBy(*CLASSIFIER).count().collect():
         summaries[feature, subset].terms = terms
         if terms > max_slots:
             log.warning("%s/%s has %d terms; the rarest share coefficients", feature, subset, terms)
 
-    folder = new_folder(spark, "vectors")
-    sizes = {name: min(summary.terms, max_slots) for name, summary in summaries.items()}
-    _vectors(training, known_terms, sizes).hint("rebalance", "number").write.partitionBy("number").parquet(folder)
-    fits = [partial(_fit, spark, f"{folder}/number={number}", *named) for number, named in enumerate(summaries.items())]
+    folder = new_folder(spark, "shards")
+    shard_counts = {name: max(math.ceil(s.occurrences / terms_per_shard), 1) for name, s in summaries.items()}
+    _shards(training, known_terms, summaries, shard_counts).write.partitionBy("classifier").parquet(folder)
+    fits = [
+        partial(_fit, spark, f"{folder}/classifier={number}", shard_counts[name], max_slots, name, summary)
+        for number, (name, summary) in enumerate(summaries.items())
+    ]
     fitted = spark.createDataFrame(pa.concat_tables(concurrently(spark, *fits)))
 
     term_rows = known_terms.join(fitted, [*CLASSIFIER, "slot"])
-    stored = term_rows.unionByName(fitted.where(F.col("slot").isNull()), allowMissingColumns=True)
+    intercept_rows = fitted.where(F.col("slot") == regression.INTERCEPT_SLOT)
+    stored = term_rows.unionByName(intercept_rows, allowMissingColumns=True)
     classifier_table(lake).write(stored.select(*STORED_COLUMNS))
     return summaries
 
 
+def _summaries(training: DataFrame, sets: TrainingSets) -> dict[Name, Summary]:
+    occurrences = F.sum(F.greatest(F.size("terms"), F.lit(1)))
+    per_label = training.groupBy(*CLASSIFIER, "label").agg(F.count("*"), occurrences)
+    counts = collect_if_few(per_label, MAX_LABELS * len(sets))
+    if counts is None:
+        raise ValueError(f"the label columns have more than {MAX_LABELS} distinct values per classifier")
+    summaries = {name: Summary() for name in sets}
+    for feature, subset, label, rows, occurrences in sorted(counts):
+        summary = summaries[feature, subset]
+        summary.labels.append(label)
+        summary.training_rows += rows
+        summary.occurrences += occurrences
+    return summaries
+
+
 def _with_slots(vocabulary: DataFrame, max_slots: int) -> DataFrame:
-    """Number each classifier's terms, frequent ones first. Numbers beyond the limit wrap into its upper half."""
+    """Number each classifier's terms, frequent ones first. Slots beyond the limit wrap into its upper half."""
     rarity = -F.floor(F.log2("examples")) * _TERM_BUCKETS + F.pmod(F.xxhash64("term"), F.lit(_TERM_BUCKETS))
-    numbered = number_rows(vocabulary, CLASSIFIER, ["term"], [rarity], "place")
-    place, own = F.col("place"), max_slots // 2
-    slot = F.when(place < own, place).otherwise(own + (place - own) % (max_slots - own))
-    return numbered.select(*CLASSIFIER, "term", "idf", slot.cast("int").alias("slot"))
-
-
-def _by_classifier(values: dict[Name, int]) -> Column:
-    feature, subset = F.col("feature"), F.col("subset")
-    return F.coalesce(*[F.when((feature == n.feature) & (subset == n.subset), value) for n, value in values.items()])
-
-
-def _vectors(training: DataFrame, known_terms: DataFrame, sizes: dict[Name, int]) -> DataFrame:
-    """One sparse vector per distinct example, in the layout in which Parquet stores Spark ML's vectors."""
-    keys = [*CLASSIFIER, "text_id", "label", "copies"]
-    distinct = training.groupBy(*CLASSIFIER, "label", "text").agg(F.count("*").alias("copies"))
-    weights = features.term_weights(distinct.withColumn("text_id", F.unhex(F.md5("text"))), keys, "text", known_terms)
-    entries = F.sort_array(F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "weight"))))
-    rows = weights.groupBy(*keys, "slot").agg(F.sum("weight").alias("weight")).groupBy(*keys).agg(entries.alias("at"))
-    vector = F.struct(
-        F.lit(0).cast("byte").alias("type"),
-        _by_classifier(sizes).alias("size"),
-        F.col("at.slot").alias("indices"),
-        F.col("at.weight").alias("values"),
+    numbered = number_rows(vocabulary, CLASSIFIER, ["term"], [rarity], "term_no")
+    term_no, own = F.col("term_no"), max_slots // 2
+    wrapped = F.when(term_no < own, term_no).otherwise(own + (term_no - own) % (max_slots - own))
+    slot = wrapped.cast("int") + regression.INTERCEPT_SLOT + 1
+    return numbered.select(*CLASSIFIER, "term", "idf", term_no, slot.alias("slot"))
+
+
+def _by_classifier(values: Mapping[Name, Column]) -> Column:
+    index = F.array_position(text_array(map("/".join, values)), F.concat_ws("/", *CLASSIFIER))
+    return F.element_at(F.array(*values.values()), index.cast("int"))
+
+
+def _shards(
+    training: DataFrame, known_terms: DataFrame, summaries: dict[Name, Summary], shard_counts: dict[Name, int]
+) -> DataFrame:
+    """The vectors of the distinct examples, packed into one row per shard.
+
+    Copies of an example become its weight, so that hashing spreads the examples evenly over the shards.
+    """
+    example = F.xxhash64("label", "terms")
+    labels = _by_classifier({name: text_array(summary.labels) for name, summary in summaries.items()})
+    distinct = training.groupBy(*CLASSIFIER, "label", "terms").agg(F.count("*").alias("copies"))
+    placed = distinct.withColumns(
+        {
+            "classifier": _by_classifier({name: F.lit(number) for number, name in enumerate(summaries)}),
+            "shard": F.pmod(example, _by_classifier({name: F.lit(count) for name, count in shard_counts.items()})),
+            "example": example,
+            "label_no": F.array_position(labels, F.col("label")) - 1,
+        }
+    )
+    occurrences = (
+        placed.withColumn("term", F.explode_outer("terms"))
+        .join(known_terms, [*CLASSIFIER, "term"], "left")
+        .select("classifier", "shard", "example", "label_no", "copies", "term_no", "slot", "idf")
+        .fillna(0)
     )
-    number = _by_classifier({name: number for number, name in enumerate(sizes)})
-    return rows.select(number.alias("number"), "label", "copies", vector.alias("features"))
+    tasks = max(sum(shard_counts.values()), training.sparkSession.sparkContext.defaultParallelism)
+    grouped = occurrences.repartition(tasks, "classifier", "shard").groupBy("classifier", "shard")
+    return grouped.applyInArrow(term_matrix.pack_shard, f"classifier int, {_SHARD_SCHEMA}")
 
 
-def _fit(spark: SparkSession, vectors_path: str, name: Name, summary: Summary) -> pa.Table:
-    """The coefficients by slot, after a row without a slot that has the intercepts and labels."""
-    labels, coefficients = [], np.zeros((1, 0))
+def _fit(spark: SparkSession, path: str, shard_count: int, max_slots: int, name: Name, summary: Summary) -> pa.Table:
+    """One row per slot with its coefficients; the intercepts' row also has the labels."""
+    labels, by_slot = [], np.zeros((1, 0))
     if summary.can_be_fitted:
         labels = summary.labels
-        vectors = spark.read.schema(_VECTOR_SCHEMA).parquet(vectors_path)
-        regression = LogisticRegression(
-            weightCol="copies",
-            regParam=1 / summary.training_rows,
-            standardization=False,
-            tol=_TOLERANCE,
-            maxIter=_MAX_ITERATIONS,
-        )
-        model = regression.fit(vectors.withColumn("label", F.array_position(F.lit(labels), F.col("label")) - 1))
-        coefficients = np.vstack([model.interceptVector.toArray(), model.coefficientMatrix.toArray().T])
-        if len(labels) == 2:
-            # A binomial model scores the second label against a first that is fixed at zero.
-            coefficients = np.hstack([np.zeros_like(coefficients), coefficients])
+        shards = spark.read.schema(_SHARD_SCHEMA).parquet(path).rdd.map(term_matrix.unpack_shard)
+        by_slot = regression.fit(shards, shard_count, len(labels), min(summary.terms, max_slots) + 1).T
     else:
         log.warning("%s/%s is not fitted: it needs two labels and a term", *name)
 
-    rows = len(coefficients)
-    offsets = np.arange(rows + 1, dtype=np.int32) * len(labels)
+    slots = len(by_slot)
+    offsets = np.arange(slots + 1, dtype=np.int32) * len(labels)
     return pa.table(
         {
-            "feature": pa.repeat(name.feature, rows),
-            "subset": pa.repeat(name.subset, rows),
-            "slot": pa.array([None, *range(rows - 1)], pa.int32()),
-            "coefficients": pa.ListArray.from_arrays(offsets, coefficients.ravel()),
-            "labels": pa.array([labels] + [None] * (rows - 1), pa.list_(pa.string())),
+            "feature": pa.repeat(name.feature, slots),
+            "subset": pa.repeat(name.subset, slots),
+            "slot": np.arange(slots, dtype=np.int32),
+            "coefficients": pa.ListArray.from_arrays(offsets, by_slot.ravel()),
+            "labels": pa.array([labels] + [None] * (slots - 1), pa.list_(pa.string())),
         }
     )

@@ -1,11 +1,26 @@
 """Small array helpers."""
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sql_literal(value: str | int) -> str:
+    """A value as SQL. Text beyond plain ASCII is written in hexadecimal, which needs no escaping."""
+    if isinstance(value, int):
+        return str(value)
+    if re.fullmatch(r"[A-Za-z0-9_ .,;:/=+|<>#~-]*", value):
+        return f"'{value}'"
+    return f"string(X'{value.encode().hex()}')"
+
+
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of text. It takes one call into the JVM, where ``lit`` takes several per item."""
+    return F.expr(f"cast(array({', '.join(map(sql_literal, values))}) AS array<string>)")
+
+
 def skip(items: Column, count: int) -> Column:
     """The array without its first ``count`` items."""
     return F.filter(items, lambda _, index: index >= count)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plumbline.functions.arrays import text_array
 from plumbline.functions.cells import replace_missing
 
 _QUOTED = r'"((?:[^"]+|"")*+)"'
@@ -77,7 +78,7 @@ def locate_columns(header: Column, known: Sequence[str]) -> Column:
     def index_of(name: Column | str) -> Column:
         return (F.array_position(header, name) - 1).cast("int")
 
-    known_names = F.lit(list(known))
+    known_names = text_array(known)
     other_names = F.array_except(header, known_names)
     return F.struct(
         F.transform(known_names, index_of).alias("known"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.arrays import computed_once
+from plumbline.functions.arrays import computed_once, text_array
 from plumbline.functions.cells import sum_counts, to_count
 from plumbline.operators import survey
 from plumbline.operators.joins import join_lookup
@@ -61,7 +61,7 @@ def with_survey_totals(modelled: DataFrame, reports: DataFrame) -> DataFrame:
     totals = _under_match_keys(reports).groupBy(*MATCH_KEY).agg(
         F.count("*").alias("survey_lines"), F.array(*units).alias("units_by_group")
     )
-    group_no = F.array_position(F.lit(list(UNIT_GROUPS)), F.col("unit_group")).cast("int")
+    group_no = F.array_position(text_array(UNIT_GROUPS), F.col("unit_group")).cast("int")
     return join_lookup(modelled, totals, MATCH_KEY, "left").select(
         *modelled.columns,
         F.coalesce(F.when(group_no > 0, F.col("survey_lines")), F.lit(0)).alias("survey_matches"),

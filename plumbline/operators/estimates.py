@@ -35,13 +35,19 @@ def merge_summaries(summaries: DataFrame) -> DataFrame:
 
 def distinct_permits(summaries: DataFrame) -> DataFrame:
     """Records and estimated distinct permits at the ``level`` of month, state and total."""
-    level = F.when(F.grouping("state") == 1, "total").when(F.grouping("permit_month") == 1, "state")
-    rolled_up = summaries.rollup(*STATE_MONTH).agg(
-        level.otherwise("month").alias("level"),
-        F.sum("records").alias("records"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_permits"),
+
+    def at_level(level: str, *keys: str) -> DataFrame:
+        merged = summaries.groupBy(*keys).agg(
+            F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_permits"),
+        )
+        return merged.select(F.lit(level).alias("level"), "*")
+
+    return (
+        at_level("month", *STATE_MONTH)
+        .unionByName(at_level("state", "state"), allowMissingColumns=True)
+        .unionByName(at_level("total"), allowMissingColumns=True)
     )
-    return rolled_up.select("level", *STATE_MONTH, "records", "distinct_permits")
 
 
 def value_quantiles(modelled: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.errors import fail_if_any
+from plumbline.functions.arrays import text_array
 from plumbline.operators.joins import join_lookup, stored_lookup
 from plumbline.operators.listings import current_pages, entries
 from plumbline.scratch import materialize
@@ -86,7 +87,7 @@ def named_subfolders(
     """
     roots = current_pages(pages.where(F.col("url").endswith(root_ending)))
     request = ["root_url", "folder_name"]
-    requested = roots.select("url", F.explode(F.lit(list(dict.fromkeys(names))))).toDF(*request)
+    requested = roots.select("url", F.explode(text_array(dict.fromkeys(names)))).toDF(*request)
     listed = entries(roots).where(F.col("is_folder") & F.col("filename").isin(*names))
     folders = stored_lookup(listed.select("url", "filename", "file_url").distinct().toDF(*request, "url"))
     if strict:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
+from plumbline.functions.arrays import sql_literal
 from plumbline.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -43,14 +44,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(right_names), equal, how).drop(*right_names.values())
 
 
-def restrict(rows: DataFrame, wanted: DataFrame, key: Column, max_listed: int = MAX_LISTED_KEYS) -> DataFrame:
-    """Keep the rows whose ``key`` is also that of a row of ``wanted``.
+def restrict(rows: DataFrame, wanted: DataFrame, key: str, max_listed: int = MAX_LISTED_KEYS) -> DataFrame:
+    """Keep the rows whose ``key``, a column or SQL expression, is also that of a row of ``wanted``.
 
     Up to ``max_listed`` keys become a filter, with which the scan skips whole partitions and files.
     More are applied by a semi join.
     """
-    keys = wanted.select(key.alias("wanted_key"))
+    keys = wanted.selectExpr(f"{key} AS wanted_key").dropna()
     listed = collect_if_few(keys, max_listed)
     if listed is None:
-        return rows.join(keys, key == F.col("wanted_key"), "left_semi")
-    return rows.where(key.isin({row.wanted_key for row in listed}))
+        return rows.join(keys, F.expr(f"{key} = wanted_key"), "left_semi")
+    values = ", ".join(sorted({sql_literal(row.wanted_key) for row in listed}))
+    return rows.where(f"{key} IN ({values})" if values else "false")

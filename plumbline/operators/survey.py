@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plumbline.errors import fail_if_any
 from plumbline.functions import csv_text
-from plumbline.functions.arrays import computed_once, number_repeats
+from plumbline.functions.arrays import computed_once, number_repeats, text_array
 from plumbline.functions.cells import is_blank, replace_missing, to_count
 from plumbline.functions.file_names import is_monthly_release
 from plumbline.functions.text import trim_white_space
@@ -161,14 +161,14 @@ def reports(lines: DataFrame) -> DataFrame:
 
 def figure(unit_group: Column, measure: str) -> Column:
     """A report's text for one unit group and measure; null for a group that the survey doesn't have."""
-    group_index = (F.array_position(F.lit(list(UNIT_GROUPS)), unit_group) - 1).cast("int")
+    group_index = (F.array_position(text_array(UNIT_GROUPS), unit_group) - 1).cast("int")
     return F.get("figures", group_index * len(MEASURES) + MEASURES.index(measure))
 
 
 def to_long(wide: DataFrame) -> DataFrame:
     """Twelve rows per report, one for each ``unit_group`` and ``measure``. Null values keep their rows."""
-    groups = F.lit([group for group in UNIT_GROUPS for _ in MEASURES])
-    measures = F.lit(list(MEASURES * len(UNIT_GROUPS)))
+    groups = text_array(group for group in UNIT_GROUPS for _ in MEASURES)
+    measures = text_array(MEASURES * len(UNIT_GROUPS))
     long = wide.select("*", F.posexplode("figures").alias("index", "value"))
     labelled = long.withColumns({"unit_group": F.get(groups, "index"), "measure": F.get(measures, "index")})
     return labelled.select(*LONG_COLUMNS, *wide.drop(*LONG_COLUMNS, "figures").columns)
@@ -186,7 +186,7 @@ def to_wide(long: DataFrame) -> DataFrame:
 
 def by_unit_group(wide: DataFrame) -> DataFrame:
     """Four rows per report, with the text of ``bldgs``, ``units`` and ``dollars`` side by side."""
-    groups = wide.select("*", F.posexplode(F.lit(list(UNIT_GROUPS))).alias("group_index", "unit_group"))
+    groups = wide.select("*", F.posexplode(text_array(UNIT_GROUPS)).alias("group_index", "unit_group"))
     first = F.col("group_index") * len(MEASURES)
     measures = {name: F.get("figures", first + offset) for offset, name in enumerate(MEASURE_COLUMNS.values())}
     return groups.withColumns(measures).drop("figures", "group_index")

@@ -98,7 +98,7 @@ def land_weekly_files(lake: Lake, deliveries: DataFrame, landing: str) -> DataFr
     The files stay ISO-8859-1, so a landing folder can be read like a drop folder. Returns one row per
     weekly name. A file that cannot be written fails the job, after all others have been.
     """
-    newest = restrict(deliveries, choose.newest_weekly_files(deliveries), F.col("file_id"))
+    newest = restrict(deliveries, choose.newest_weekly_files(deliveries), "file_id")
     files = permit_csv.normalise(newest).withColumns(
         {"dest_folder": feed_folder(F.col("folder")), "dest_name": F.col("file_name")}
     )
@@ -117,7 +117,7 @@ def export_files(lake: Lake, deliveries: DataFrame, files: DataFrame, outbound:
     Returns a receipt per file. A copy that fails is reported, and has a null size and digest.
     """
     key = file_names.partition_key(F.col("file_name"))
-    copies = restrict(deliveries, files, F.col("file_id")).select(
+    copies = restrict(deliveries, files, "file_id").select(
         "folder",
         key.alias("partition_key"),
         feed_folder(F.col("folder")).alias("dest_folder"),
@@ -131,7 +131,7 @@ def export_files(lake: Lake, deliveries: DataFrame, files: DataFrame, outbound:
 
 def inspect_files(deliveries: DataFrame, files: DataFrame) -> DataFrame:
     """Open the deliveries that ``files`` lists by ``file_id``, and store what was found in each."""
-    chosen = restrict(deliveries, files, F.col("file_id"))
+    chosen = restrict(deliveries, files, "file_id")
     keyed = chosen.withColumn("partition_key", file_names.partition_key(F.col("file_name")))
     return materialize(permit_csv.inspect(keyed))
 

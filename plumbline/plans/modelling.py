@@ -106,7 +106,7 @@ def complete_version_grid(lake: Lake, permits: DataFrame, models: Sequence[Model
     wanted = materialize(permits.select("source_file").distinct().select(combinations.each_label(models), "source_file"))
 
     def rows_of(due: DataFrame) -> DataFrame:
-        of_due_files = restrict(permits, due.select("source_file").distinct(), F.col("source_file"))
+        of_due_files = restrict(permits, due.select("source_file").distinct(), "source_file")
         grid = combinations.grid(number_records(of_due_files, "file_row_number"), models, POSITION)
         return join_lookup(grid, due, table.keys, "left_semi")
 

@@ -80,7 +80,7 @@ class Lake:
             "event_type": "materialized",
             "folder": self.root,
             "asset_name": receipt.table,
-            "output_path": f"{receipt.path}/",
+            "output_path": receipt.files,
             "row_count": receipt.rows,
             "columns": receipt.columns,
         }

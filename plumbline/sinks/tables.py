@@ -27,10 +27,11 @@ Fold = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Receipt:
-    """What one write stored."""
+    """What one write stored. ``files`` is a pattern that matches the Parquet files it wrote."""
 
     table: str
     path: str
+    files: str
     rows: int
     columns: tuple[str, ...]
 
@@ -59,8 +60,9 @@ class _Table:
         elif (stored := self._schema().simpleString()) != schema.simpleString():
             raise ValueError(f"table {self.name} holds {stored}, not {schema.simpleString()}")
 
-    def _receipt(self, rows: DataFrame, counter: Observation) -> Receipt:
-        receipt = Receipt(self.name, self.path, counter.get["rows"], tuple(rows.columns))
+    def _receipt(self, rows: DataFrame, counter: Observation, folders: str) -> Receipt:
+        files = f"{self.path}/{folders}/*.parquet"
+        receipt = Receipt(self.name, self.path, files, counter.get["rows"], tuple(rows.columns))
         self._on_write(receipt)
         return receipt
 
@@ -73,14 +75,14 @@ def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
 def folder_value(key: Column) -> Column:
     """What stands for a partition key in a folder name: the key itself, or else its digest.
 
-    Digests stand for keys that file systems mishandle: empty, overlong or not plain ASCII. Spark writes
-    ``/`` and ``=`` as three characters each, so they count three times.
+    Digests stand for keys that file systems mishandle: empty, overlong or not plain ASCII, and for
+    those that look like Spark's own name for a null. Spark writes ``/`` and ``=`` as three characters each.
     """
     text = key.cast("string")
     escaped_length = 3 * F.length(text) - 2 * F.length(F.translate(text, "/=", ""))
     fits = (F.length(text) <= 70) | (escaped_length <= 210)
     digest = F.concat(F.lit("~"), F.sha2(text, 224))
-    return F.when(text.rlike(r"\A[\w ./;=-]+\z") & fits, text).otherwise(F.coalesce(digest, F.lit("~null")))
+    return F.when(text.rlike(r"\A(?!__)[\w ./;=-]+\z") & fits, text).otherwise(F.coalesce(digest, F.lit("~null")))
 
 
 class PartitionedTable(_Table):
@@ -117,7 +119,7 @@ class PartitionedTable(_Table):
         # Opening a file costs more than writing a small one, so small partitions stay spread over tasks.
         with scoped_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
             writer.partitionBy(*self._folder_columns).parquet(self.path)
-        receipt = self._receipt(rows, counter)
+        receipt = self._receipt(rows, counter, "/".join(f"{column}=*" for column in self._folder_columns))
         if not receipt.rows:
             log.warning("%s: the output is empty and replaces nothing", self.name)
         return receipt
@@ -143,7 +145,8 @@ class PartitionedTable(_Table):
         """The rows of the partitions whose keys ``wanted`` lists. No other partition is opened."""
         rows = self._scan(if_absent, skip_damaged)
         folders = self._with_folders(wanted.select(*self.keys))
-        return restrict(rows, folders, F.concat_ws("|", *self._folder_columns)).drop(*self._folder_columns)
+        partition = f"concat_ws('|', {', '.join(self._folder_columns)})"
+        return restrict(rows, folders, partition).drop(*self._folder_columns)
 
     def read_where(self, **values: str) -> DataFrame:
         """The rows of the partitions in which the named keys have these values."""
@@ -224,7 +227,7 @@ class MergedTable(_Table):
     def not_yet_merged(self, rows: DataFrame, source: str) -> DataFrame:
         """The rows whose ``source`` column names no source of an earlier merge."""
         merged = self.merged_sources()
-        return rows if merged is None else rows.join(merged.toDF(source), source, "left_anti")
+        return rows if merged is None else rows.join(merged, rows[source] == merged["source"], "left_anti")
 
     def replace(self, rows: DataFrame) -> Receipt:
         """Make ``rows`` the whole table."""
@@ -245,4 +248,4 @@ class MergedTable(_Table):
             sources.toDF("source").write.parquet(f"{self.path}/{folder}/sources")
         if kind == "full" or counter.get["rows"]:
             self._files.create(f"{self.path}/_committed/{folder}")
-        return self._receipt(rows, counter)
+        return self._receipt(rows, counter, f"{folder}/rows")

@@ -1,6 +1,6 @@
 """Watching folders for new files, and starting the queries that take them in."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,3 +72,13 @@ def start(
     else:
         writer = writer.trigger(processingTime=f"{polling.interval_seconds} seconds")
     return writer.option("checkpointLocation", lake.path(f"{name}_checkpoint")).start()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all the queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()

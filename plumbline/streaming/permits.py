@@ -37,7 +37,7 @@ class ModelRefresh:
     """
 
     def __init__(self, lake: Lake, models: Sequence[Model] | None = None):
-        self._lake, self._models = lake, models or ModelRegistry().standard()
+        self._lake, self.models = lake, models or ModelRegistry().standard()
         self._combined = lake.partitioned("streamed_models", "batch_id")
 
     def model_table(self, model: Model) -> PartitionedTable:
@@ -48,18 +48,18 @@ class ModelRefresh:
 
     def write_batch(self, permits: DataFrame, batch_id: int) -> None:
         """The models are computed once; their own tables are cut from the stored combined rows."""
-        write_as_batch(self._combined, apply_all(permits, self._models, _RECORD), batch_id)
+        write_as_batch(self._combined, apply_all(permits, self.models, _RECORD), batch_id)
         combined = self._combined.read_where(batch_id=batch_id)
         writes = [
             partial(write_as_batch, self.model_table(model), combined.select(*_RECORD, *model.columns), batch_id)
-            for model in self._models
+            for model in self.models
         ]
         concurrently(self._lake.spark, *writes)
 
     def read(self) -> DataFrame:
         if self._combined.exists():
             return self._combined.read().drop("batch_id")
-        return apply_all(empty_frame(self._lake.spark, TABLE_SCHEMAS["permits"]), self._models, _RECORD)
+        return apply_all(empty_frame(self._lake.spark, TABLE_SCHEMAS["permits"]), self.models, _RECORD)
 
 
 class PermitLabels:

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from plumbline.queries.catalogue import all_queries
 from plumbline.schemas import TABLE_SCHEMAS
 from plumbline.sources.tables import with_file_size
 
@@ -35,6 +37,13 @@ def duckdb_over(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def run_side_by_side(spark: SparkSession, data_dir: str, names) -> dict[str, Future]:
+    """The results of the named queries as Arrow tables. Each is mostly waiting, so several run at once."""
+    queries = all_queries()
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), queries[name]) for name in names}
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns and rows, in any order. Doubles may differ in their last digits."""
     assert actual.column_names == expected.column_names
@@ -80,6 +89,11 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(fetched, key=lambda row: [(value is not None, value) for value in row])
 
 
+def parquet_files(folder) -> dict[Path, int]:
+    """The Parquet files below a folder, each with the time it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
 def evaluate(function, values, schema: str = "value string") -> list:
     """A column function's result for each value, or for each tuple if the schema has several columns."""
     inputs = frame(f"place int, {schema}", [(n, *(v if isinstance(v, tuple) else (v,))) for n, v in enumerate(values)])
