@@ -59,7 +59,9 @@ def pack_shard(occurrences: pa.Table) -> pa.Table:
         "copies": column["copies"][first_rows],
         "examples": np.concatenate([everyone, example_nos[rows]]),
         "slots": np.concatenate([np.zeros_like(everyone), column["slot"][rows]]),
-        "values": np.concatenate([np.ones_like(everyone), unit_length(example_nos[rows], counts * column["idf"][rows])]),
+        "values": np.concatenate(
+            [np.ones_like(everyone), unit_length(example_nos[rows], counts * column["idf"][rows])]
+        ),
     }
     packed = {name: [arrays[name].astype(dtype).tobytes()] for name, dtype in SHARD_ARRAYS.items()}
     return pa.table({"classifier": occurrences["classifier"][:1], **packed})

@@ -40,7 +40,10 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     polling = arrivals.Polling(options.files_per_poll, options.interval, options.stop_when_idle)
     deliveries = arrivals.stream_drop_folders(spark, f"{options.input}/drop/*", polling)
     lines = arrivals.stream_survey_folder(spark, f"{options.input}/survey/*", polling)
-    running = [PermitIngest(lake, Registry(lake).read()).start(deliveries, polling), SurveyIngest(lake).start(lines, polling)]
+    running = [
+        PermitIngest(lake, Registry(lake).read()).start(deliveries, polling),
+        SurveyIngest(lake).start(lines, polling),
+    ]
     arrivals.await_all(running)
 
 

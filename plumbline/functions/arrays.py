@@ -39,12 +39,3 @@ def number_repeats(names: Column) -> Column:
 def as_rows(rows: Iterable[Mapping[str, Column]]) -> Column:
     """Repeats a row once for each mapping, with its values as columns."""
     return F.inline(F.array(*[F.struct(*[value.alias(name) for name, value in row.items()]) for row in rows]))
-
-
-def computed_once(*columns: Column | str) -> Column:
-    """Select costly columns so that later filters and joins use them rather than compute them again.
-
-    Catalyst pushes a filter below a projection by copying the projected expression into it, once per
-    mention. It does not push past a generator, and this one yields exactly one row.
-    """
-    return F.inline(F.array(F.struct(*columns)))

@@ -32,20 +32,19 @@ MAX_COUNT = 10**12
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
 _NUMBER = r"\A *[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf(?:inity)?)) *\z"
+_PLAIN_COUNT = r"\A\d{1,12}\z"
+
+# FIRST_YEAR to LAST_YEAR as a pattern, so that one match settles both the form and the range of a date.
+_YEAR = r"(167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
 
 _DATE_FORMS = {
-    "iso": r"\d{4}-\d\d-\d\d",
-    "iso_time": r"\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
-    "slash": r"(\d\d?)/(\d\d?)/(\d{4})",
-    "compact": r"(\d{4})(\d\d)(\d\d)",
+    "iso": rf"{_YEAR}-\d\d-\d\d",
+    "iso_time": rf"{_YEAR}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
+    "slash": rf"(\d\d?)/(\d\d?)/{_YEAR}",
+    "compact": rf"{_YEAR}(\d\d)(\d\d)",
 }
 
 
-def is_missing(cell: Column) -> Column:
-    """Whether a file cell is absent or a missing marker."""
-    return F.coalesce(cell.isin(*MISSING_MARKERS), F.lit(True))
-
-
 def replace_missing(cell: Column, fill: str | None) -> Column:
     """The cell, or ``fill`` where it is absent or a missing marker."""
     return F.when(~cell.isin(*MISSING_MARKERS), cell).otherwise(fill)
@@ -64,7 +63,8 @@ def to_number(text: Column) -> Column:
 def to_count(text: Column) -> Column:
     """The text as a bigint if it is a whole number from 0 to ``MAX_COUNT``, such as ``2.0`` or ``1e1``."""
     number = to_number(text)
-    return F.when(number.between(0, MAX_COUNT) & (number == F.rint(number)), number.cast("bigint"))
+    is_count = number.between(0, MAX_COUNT) & (number == F.rint(number))
+    return F.when(text.rlike(_PLAIN_COUNT), text.try_cast("bigint")).when(is_count, number.try_cast("bigint"))
 
 
 def sum_counts(text: Column) -> Column:
@@ -83,8 +83,7 @@ def to_date(text: Column) -> Column:
         .when(_has_form(text, "slash"), F.regexp_replace(text, _DATE_FORMS["slash"], "$3-$1-$2"))
         .when(_has_form(text, "compact"), F.regexp_replace(text, _DATE_FORMS["compact"], "$1-$2-$3"))
     )
-    day = iso_text.try_cast("date")
-    return F.when(F.year(day).between(FIRST_YEAR, LAST_YEAR), day)
+    return iso_text.try_cast("date")
 
 
 def date_form(text: Column) -> Column:

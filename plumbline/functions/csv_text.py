@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plumbline.functions.arrays import text_array
-from plumbline.functions.cells import replace_missing
+from plumbline.functions.cells import is_blank, replace_missing
 
 _QUOTED = r'"((?:[^"]+|"")*+)"'
 _LINE_END = r"(?:\r?\n|\z)"
@@ -63,9 +63,13 @@ def join_cells(cells: Column) -> Column:
     def quoted(cell: Column) -> Column:
         return F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
 
-    needs_quotes = F.when(F.size(cells) == 1, r'[",\r\n]|\A *\z').otherwise(r'[",\r\n]')
-    written = F.transform(cells, lambda cell: F.when(F.rlike(cell, needs_quotes), quoted(cell)).otherwise(cell))
-    return F.array_join(written, ",", "")
+    def needs_quotes(text: Column) -> Column:
+        return text.rlike(r'[",\r\n]')
+
+    all_text = F.array_join(cells, "")
+    written = F.transform(cells, lambda cell: F.when(needs_quotes(cell), quoted(cell)).otherwise(cell))
+    row = F.array_join(F.when(needs_quotes(all_text), written).otherwise(cells), ",", "")
+    return F.when((F.size(cells) == 1) & is_blank(all_text), quoted(all_text)).otherwise(row)
 
 
 def locate_columns(header: Column, known: Sequence[str]) -> Column:

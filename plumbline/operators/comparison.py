@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.arrays import computed_once, text_array
+from plumbline.functions.arrays import text_array
 from plumbline.functions.cells import sum_counts, to_count
 from plumbline.operators import survey
 from plumbline.operators.joins import join_lookup
+from plumbline.operators.projection import computed_once
 from plumbline.schemas import UNIT_GROUPS
 
 MATCH_KEY = ["jurisdiction", "permit_month", "state_fips", "county_fips"]
@@ -45,9 +46,7 @@ def pairs(modelled: DataFrame, reports: DataFrame) -> DataFrame:
     Adds ``survey_file``, ``line_no`` and ``survey_value``. Rows without such a line are dropped. Both
     sides are shuffled straight into the join, where Spark splits the partitions of a dominant place.
     """
-    keyed = modelled.select(
-        *modelled.drop(*MATCH_KEY, "unit_group").columns, computed_once(*MATCH_KEY, "unit_group")
-    )
+    keyed = computed_once(modelled, *MATCH_KEY, "unit_group")
     matched = keyed.where(F.col("unit_group").isin(*UNIT_GROUPS)).join(_under_match_keys(reports), MATCH_KEY)
     return matched.withColumn("survey_value", survey.figure(F.col("unit_group"), "Units")).drop("figures")
 
@@ -86,7 +85,7 @@ def gap(modelled: DataFrame, numbers: DataFrame) -> DataFrame:
 
     The two sides are stacked and totalled together: one partial aggregation in place of an outer join.
     """
-    permits = modelled.select(computed_once(*CELL_KEY), "pmt_units", F.lit(True).alias("is_permit"))
+    permits = computed_once(modelled, *CELL_KEY).select(*CELL_KEY, "pmt_units", F.lit(True).alias("is_permit"))
     both = permits.where(is_comparable()).unionByName(
         survey_cells(numbers).withColumn("is_permit", F.lit(False)), allowMissingColumns=True
     )

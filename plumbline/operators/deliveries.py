@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions import file_names
-from plumbline.functions.arrays import computed_once
 from plumbline.functions.cells import month_of
 from plumbline.functions.paths import base_name, join_path, parent_folder
 from plumbline.operators.joins import join_lookup
 from plumbline.operators.ordering import first_per_key, number_rows
+from plumbline.operators.projection import computed_once
 from plumbline.operators.registry_keys import REGISTRY_KEY, reconcile, unregistered
 
 RAW_FILES = "raw_files"
@@ -78,13 +78,14 @@ def new_files(deliveries: DataFrame, registry: DataFrame) -> DataFrame:
     candidates = deliveries.where(file_names.looks_like_csv(name)).select(
         F.lit(RAW_FILES).alias("partition_set"),
         "folder",
-        computed_once(file_names.partition_key(name).alias("partition_key")),
+        file_names.partition_key(name).alias("partition_key"),
         "file_id",
         join_path(F.col("folder"), name).alias("file_path"),
         "modified_at",
         "file_size",
     )
-    return first_deliveries(unregistered(candidates.where(F.col("partition_key").isNotNull()), registry))
+    keyed = computed_once(candidates, "partition_key").dropna(subset="partition_key")
+    return first_deliveries(unregistered(keyed, registry))
 
 
 def assign_polls(files: DataFrame, files_per_poll: int = FILES_PER_POLL) -> DataFrame:
@@ -99,7 +100,7 @@ def passed_over(deliveries: DataFrame) -> DataFrame:
     reason = F.when(~file_names.looks_like_csv(name), "not_csv").when(
         file_names.is_weekly_name(name) & file_names.week_monday(name).isNull(), "impossible_week"
     )
-    names = deliveries.select("folder", name, computed_once(reason.alias("reason")))
+    names = computed_once(deliveries.select("folder", name, reason.alias("reason")), "reason")
     return names.where(F.col("reason").isNotNull()).distinct()
 
 
@@ -118,9 +119,9 @@ def missing_weeks(permits: DataFrame, deliveries: DataFrame) -> DataFrame:
     path = F.col("source_file")
     loaded = permits.select(path).distinct().select(parent_folder(path), base_name(path))
     names = deliveries.select("folder", "file_name").union(loaded)
-    weeks = names.select("folder", computed_once(file_names.week_monday(F.col("file_name")).alias("monday")))
+    weeks = names.select("folder", file_names.week_monday(F.col("file_name")).alias("monday"))
     before = F.lag("monday").over(Window.partitionBy("folder").orderBy("monday"))
-    gaps = weeks.dropna(subset="monday").distinct().withColumn("before", before)
+    gaps = computed_once(weeks, "monday").dropna(subset="monday").distinct().withColumn("before", before)
     return gaps.where(F.datediff("monday", "before") > 7).select(
         "folder",
         F.date_add("before", 7).alias("first_monday"),

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.arrays import computed_once
 from plumbline.functions.cells import to_number
+from plumbline.operators.projection import computed_once
 
 STATE_MONTH = ["state", "permit_month"]
 
@@ -53,7 +53,7 @@ def distinct_permits(summaries: DataFrame) -> DataFrame:
 def value_quantiles(modelled: DataFrame) -> DataFrame:
     """The median and upper quantiles of the positive, finite permit values per state and unit group."""
     group, value = ["state", "unit_group"], F.col("value")
-    values = modelled.select(*group, computed_once(to_number(F.col("pmt_value")).alias("value")))
+    values = computed_once(modelled.select(*group, to_number(F.col("pmt_value")).alias("value")), "value")
     summarised = (
         values.where((value > 0) & (value < math.inf))
         .groupBy(*group)

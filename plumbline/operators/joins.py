@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.arrays import sql_literal
 from plumbline.scratch import materialize
+from plumbline.session import scoped_setting
 
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_LISTED_KEYS = 100_000
@@ -16,7 +17,10 @@ _BYTES_PER_FIELD = 16
 
 def collect_if_few(rows: DataFrame, bound: int) -> list[Row] | None:
     """All the rows if there are at most ``bound``, else None. Never a part of them."""
-    fetched = rows.limit(bound + 1).collect()
+    spark = rows.sparkSession
+    # A limit is tried on one partition first, and then on ever more. This one is not expected to be reached.
+    with scoped_setting(spark, "spark.sql.limit.initialNumPartitions", str(spark.sparkContext.defaultParallelism)):
+        fetched = rows.limit(bound + 1).collect()
     return fetched if len(fetched) <= bound else None
 
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from plumbline.errors import fail_if_any
 from plumbline.functions import csv_text
-from plumbline.functions.arrays import computed_once, number_repeats, text_array
+from plumbline.functions.arrays import number_repeats, text_array
 from plumbline.functions.cells import is_blank, replace_missing, to_count
 from plumbline.functions.file_names import is_monthly_release
 from plumbline.functions.text import trim_white_space
 from plumbline.operators.joins import stored_lookup
 from plumbline.operators.ordering import first_per_key
+from plumbline.operators.projection import computed_once
 from plumbline.schemas import MEASURES, UNIT_GROUPS
 
 FIRST_DATA_LINE = 3
@@ -130,9 +131,8 @@ class MonthlyReleases:
         self.layouts = stored_lookup(named.withColumn("positions", positions))
 
     def _data_lines(self) -> DataFrame:
-        cells = computed_once(csv_text.split_cells(F.col("line")).alias("cells"))
-        usable = self.layouts.where(F.col("status") == "ok")
-        return self._lines.where(_is_data_line()).join(usable, "file_name").select("*", cells)
+        lines = self._lines.where(_is_data_line()).join(self.layouts.where(F.col("status") == "ok"), "file_name")
+        return computed_once(lines.withColumn("cells", csv_text.split_cells(F.col("line"))), "cells")
 
     def overlong_lines(self) -> DataFrame:
         """The data lines with more cells than their file is wide, which cannot be assigned to columns."""
@@ -146,12 +146,12 @@ class MonthlyReleases:
         )
         read = self._data_lines().where(F.size(cells) <= width).select(
             *LINE_KEY,
-            computed_once(csv_text.known_cells(cells, positions, None).alias("ids")),
+            csv_text.known_cells(cells, positions, None).alias("ids"),
             csv_text.other_cells(cells, positions, None).alias("other_ids"),
             figures.alias("figures"),
         )
         ids = [F.get("ids", index).alias(name) for index, name in enumerate(REPORT_KEY)]
-        return read.select(*LINE_KEY, *ids, "other_ids", "figures")
+        return computed_once(read, "ids").select(*LINE_KEY, *ids, "other_ids", "figures")
 
 
 def reports(lines: DataFrame) -> DataFrame:

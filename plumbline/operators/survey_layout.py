@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.arrays import computed_once
 from plumbline.functions.cells import to_count
 from plumbline.functions.csv_text import join_cells
 from plumbline.functions.file_names import MONTHLY_RELEASE_ENDING
 from plumbline.operators.joins import join_lookup
+from plumbline.operators.projection import computed_once
 from plumbline.schemas import MEASURES, UNIT_GROUPS
 
 PLACE_MONTH = ["permit_month", "state_fips", "county_fips", "jurisdiction"]
@@ -26,8 +26,9 @@ _PREAMBLE = (
 
 def wide_totals(modelled: DataFrame) -> DataFrame:
     """One row per place and month, with buildings, units and value for each of the survey's unit groups."""
-    records = modelled.select(
-        computed_once(*PLACE_MONTH, "unit_group"),
+    records = computed_once(modelled, *PLACE_MONTH, "unit_group").select(
+        *PLACE_MONTH,
+        "unit_group",
         F.lit(1).alias("bldgs"),
         F.coalesce(to_count(F.col("pmt_units")), F.lit(0)).alias("units"),
         F.coalesce(to_count(F.col("pmt_value")), F.lit(0)).alias("value"),

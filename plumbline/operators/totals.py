@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.functions.arrays import computed_once
 from plumbline.functions.cells import sum_counts, to_count, to_date
 from plumbline.functions.file_names import week_monday
 from plumbline.functions.paths import base_name
+from plumbline.operators.joins import join_lookup
+from plumbline.operators.projection import computed_once
 
 PLACE = ["state", "jurisdiction"]
 MONTHLY_GRAIN = [*PLACE, "permit_month", "unit_group"]
@@ -49,8 +50,9 @@ def reporting_lag(modelled: DataFrame) -> DataFrame:
     bounded by the calendar and not by its permits.
     """
     lag, on_time = F.col("lag"), F.col("on_time")
-    days = F.datediff(F.date_add(_file_monday(), 6), to_date(F.col("pmt_date")))
-    lags = modelled.select(*PLACE, computed_once(days.alias("lag"))).dropna(subset="lag")
+    files = modelled.select("source_file").distinct().withColumn("closing_day", F.date_add(_file_monday(), 6))
+    days = F.datediff("closing_day", to_date(F.col("pmt_date"))).alias("lag")
+    lags = computed_once(join_lookup(modelled, files, ["source_file"]).select(*PLACE, days), "lag").dropna(subset="lag")
     histogram = lags.groupBy(*PLACE, lag).count().withColumn("on_time", F.when(lag >= 0, F.col("count")).otherwise(0))
     place = Window.partitionBy(*PLACE)
     running = histogram.withColumns(
@@ -80,7 +82,7 @@ def weekly_growth(modelled: DataFrame) -> DataFrame:
         F.count("*").alias("permits"), sum_counts(F.col("pmt_units")).alias("dwellings")
     )
     per_week = (
-        per_file.select(computed_once(*month, _file_monday().alias("week_monday")), "permits", "dwellings")
+        computed_once(per_file.withColumn("week_monday", _file_monday()), "permit_month", "week_monday")
         .dropna(subset=["permit_month", "week_monday"])
         .groupBy(*month, "week_monday")
         .agg(F.sum("permits").alias("added_permits"), F.sum("dwellings").alias("dwellings"))

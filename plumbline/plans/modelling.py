@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.models import combinations, rules
-from plumbline.models.registry import Model, ModelRegistry
+from plumbline.models.registry import FIELD_COLUMNS, Model, ModelRegistry
 from plumbline.operators import comparison
-from plumbline.operators.joins import join_lookup, restrict
+from plumbline.operators.joins import restrict
 from plumbline.operators.ordering import number_records
 from plumbline.operators.registry_keys import reconcile
 from plumbline.plans.registry import Registry
-from plumbline.plans.restart import complete_partitions
+from plumbline.plans.restart import Progress
 from plumbline.scratch import empty_frame, materialize
 from plumbline.session import concurrently
 from plumbline.sinks.lake import Lake
@@ -23,6 +23,9 @@ COMBINATIONS_SET = "model_combinations"
 POSITION = ["source_file", "file_row_number"]
 
 _VALUES_SCHEMA = "record_id bigint, field_name string, version string, asset_name string, value string"
+_GRID_SCHEMA = "model_combo string, source_file string, file_row_number bigint, " + ", ".join(
+    f"{field} string" for field in FIELD_COLUMNS
+)
 
 
 def run_model(lake: Lake, permits: DataFrame, model: Model) -> DataFrame:
@@ -101,17 +104,31 @@ def combine_stored_outputs(lake: Lake, label: str, registry: ModelRegistry) -> D
 
 
 def complete_version_grid(lake: Lake, permits: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Write the combined table for every pair of combination and weekly file that is not finished yet."""
-    table = lake.partitioned("version_grid", "model_combo", "source_file")
-    wanted = materialize(permits.select("source_file").distinct().select(combinations.each_label(models), "source_file"))
+    """Write the combined table for every pair of combination and weekly file that is not finished yet.
 
-    def rows_of(due: DataFrame) -> DataFrame:
-        of_due_files = restrict(permits, due.select("source_file").distinct(), "source_file")
-        grid = combinations.grid(number_records(of_due_files, "file_row_number"), models, POSITION)
-        return join_lookup(grid, due, table.keys, "left_semi")
+    Each version runs once, and the records are numbered once. A combination is then just a choice of
+    columns, written without a shuffle and noted as finished before the next one starts.
+    """
+    table = lake.partitioned("version_grid", "model_combo", "source_file")
+    progress = Progress(lake, table)
+    wanted = materialize(
+        permits.select("source_file").distinct().select(combinations.each_label(models), "source_file")
+    )
+    due = progress.due(wanted)
+    values, column_of = combinations.side_by_side(restrict(permits, due, "source_file"), models)
+    numbered = materialize(
+        number_records(values.select("source_file", "record_id", *column_of.values()), "file_row_number")
+    )
 
-    complete_partitions(lake, table, wanted, rows_of, clustered=True)
-    return table.read_partitions(wanted)
+    for chosen in combinations.combinations(models):
+        label = F.lit(combinations.label(chosen))
+        pairs = due.where(F.col("model_combo") == label)
+        if not pairs.isEmpty():
+            fields = [F.col(column_of[model]).alias(model.field) for model in chosen]
+            rows = restrict(numbered, pairs, "source_file").select(label.alias("model_combo"), *POSITION, *fields)
+            table.write(rows, clustered=True)
+            progress.finish(pairs)
+    return table.read_partitions(wanted, _GRID_SCHEMA)
 
 
 def compare_with_survey(lake: Lake, permits: DataFrame, reports: DataFrame) -> DataFrame:

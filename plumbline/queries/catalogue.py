@@ -5,7 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.queries import comparison, feeds, labels, listings, models, permits, places, runs, streams, survey, totals
+from plumbline.queries import (
+    comparison,
+    feeds,
+    labels,
+    listings,
+    models,
+    permits,
+    places,
+    runs,
+    streams,
+    survey,
+    totals,
+)
 
 SUBJECTS = (feeds, listings, survey, permits, models, totals, comparison, places, labels, runs, streams)
 

@@ -8,7 +8,9 @@ from plumbline.session import build_session
 from plumbline.sinks.lake import Lake
 
 # An example is a whole list of values and costs a Spark job, so a few examples go a long way.
-settings.register_profile("spark", max_examples=3, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+settings.register_profile(
+    "spark", max_examples=3, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 settings.load_profile("spark")
 
 

@@ -14,7 +14,19 @@ UNITS = [
     None, "", "0", "-0", "1", "01", " 2 ", "2.0", "+3", "3.5", "4.", "4.5", ".5", "1e1", "-1", "inf", "-Infinity",
     "nan", "5d", "0x10", "1,000", "1e12", "1000000000001", "\t1", "٣",
 ]
-PLACES = [None, "", "alder", " Alder ", "City of Alder", "city of city of Alder", "Aldre", "Alde", "Añil", "Straße", "Oak, Town of"]
+PLACES = [
+    None,
+    "",
+    "alder",
+    " Alder ",
+    "City of Alder",
+    "city of city of Alder",
+    "Aldre",
+    "Alde",
+    "Añil",
+    "Straße",
+    "Oak, Town of",
+]
 
 PERMITS = [
     *[permit(100 + n, pmt_date=date) for n, date in enumerate(DATES)],
@@ -53,7 +65,11 @@ PERMIT_FILES = [
     delivery(11, "révisé.csv.bak", f"{HEADER}\nI,{RECORD}\n", folder="/drop/../b"),
     delivery(12, "csv", "PMT_ID\nJ\n"),
     delivery(13, "backfill_2021_00.csv", "PMT_ID\nNA\nK\n", folder=""),
-    delivery(14, "data-feed-permit-imputations-2021-7.csv", "PMT_ID,PMT_UNITS\nP1,4\nP1,5\nP2,NA\n,7\nNOBODY,1\nSENT OFTEN,2\n"),
+    delivery(
+        14,
+        "data-feed-permit-imputations-2021-7.csv",
+        "PMT_ID,PMT_UNITS\nP1,4\nP1,5\nP2,NA\n,7\nNOBODY,1\nSENT OFTEN,2\n",
+    ),
     delivery(15, "data-feed-permit-imputations-2021-6.csv", "PMT_UNITS,PMT_ID,PMT_DATE\n9,P1,x\n3,P2,x\n", -5),
     delivery(16, "data-feed_issued-dates-2021-02-31.csv", "PMT_ID,PMT_DATE\nP1,2021-01-15\nP5\n"),
     delivery(17, "data-feed_issued-dates-2021-03-01.csv", 'PMT_ID,PMT_DATE\nP2,2020-01-01\n"'),
@@ -94,7 +110,10 @@ SURVEY_LINES = [
 ]
 
 COUNTY_CODE_FILES = [
-    ("a.txt", "\nSTATEFP|COUNTYFP|X|COUNTYNAME|STATEFP\r\n01|001|x|Zed|9\r\n \r\n01|001||Abel|9|surplus\n01|003\nNA|| \n"),
+    (
+        "a.txt",
+        "\nSTATEFP|COUNTYFP|X|COUNTYNAME|STATEFP\r\n01|001|x|Zed|9\r\n \r\n01|001||Abel|9|surplus\n01|003\nNA|| \n",
+    ),
     ("header only.txt", "STATE|STATEFP\n"),
     ("empty.txt", ""),
 ]
@@ -104,9 +123,27 @@ SITE = "https://a.example/pub/"
 LISTING_PAGES = [
     (1, SITE, at(0), listing("South Region/", "West Region/", "codes/", "old2101c.txt", ("top2101c.txt", "1K"))),
     (2, SITE, at(1), "<p>busy</p>"),
-    (3, SITE, at(9000), listing("South Region/", "West Region/", "Midwest Region/", "codes/", ("top2101c.txt", "2K"), "top2101c.txt", "c.txt")),
+    (
+        3,
+        SITE,
+        at(9000),
+        listing(
+            "South Region/",
+            "West Region/",
+            "Midwest Region/",
+            "codes/",
+            ("top2101c.txt", "2K"),
+            "top2101c.txt",
+            "c.txt",
+        ),
+    ),
     (4, SITE, at(9001), None),
-    (5, SITE + "South Region/", at(0), listing("R&amp;D/", "../", "./", *[f"so210{n}c.txt" for n in range(1, 8)], "", "l&#233;.TXT.txt")),
+    (
+        5,
+        SITE + "South Region/",
+        at(0),
+        listing("R&amp;D/", "../", "./", *[f"so210{n}c.txt" for n in range(1, 8)], "", "l&#233;.TXT.txt"),
+    ),
     (6, SITE + "South Region/R&D/", at(0), listing("deep/", "/pub/unlisted/inner/").replace("td>", "TD>")),
     (7, SITE + "unlisted/inner/", at(0), listing("../", "https://b.example/pub/")),
     (8, SITE + "unlisted/", at(0), listing("inner/", "found.txt")),
@@ -126,7 +163,13 @@ LABELED_PERMITS = [
     (23, None, "raze shop", "Addition", "Shop", "Commercial"),
 ]
 
-LEXICON = [("the", None, True), ("has", "ha", True), ("homes", "home", False), ("others", "other", False), ("other", None, True)]
+LEXICON = [
+    ("the", None, True),
+    ("has", "ha", True),
+    ("homes", "home", False),
+    ("others", "other", False),
+    ("other", None, True),
+]
 
 MODEL_VERSIONS = [
     *[(field, "v0_0_2", True) for field in ("jurisdiction", "permit_dwellings", "permit_month", "unit_group")],
@@ -162,7 +205,9 @@ def _event(event_id, kind, asset, key=None, minutes=0, template=None, path=None)
 RUN_EVENTS = [
     _event(1, "planned", " ..a:b\xa0\t c. ", "k|x=1;y=2||" + "z" * 300),
     _event(1, "planned", " ..a:b\xa0\t c. ", "k|x=1;y=2||" + "z" * 300),
-    _event(2, "planned", "{partition_path}", "k", template="{filename}{partition_path}/{other}/{upstream_partition_key}"),
+    _event(
+        2, "planned", "{partition_path}", "k", template="{filename}{partition_path}/{other}/{upstream_partition_key}"
+    ),
     _event(3, "planned", "a", "", template="/abs/{{filename}}"),
     _event(4, "planned", "a", None, template="fixed"),
     _event(5, "materialized", "cm_permit_files", "k", 5, path="D:\\lake\\a.parquet"),
@@ -171,7 +216,10 @@ RUN_EVENTS = [
     _event(8, "materialized", "cm_models_unit_group_v0.0.2", "k", 4, path="/lake/x"),
     _event(9, "materialized", "cm_models_unit_group_v0.0.2", "other", 4, path=""),
     _event(10, "failed", "cm_models_unit_group_v0.0.2", "k", 9),
-    *[_event(20 + n, "failed", "model_combinations", key) for n, key in enumerate(["f|a=v_1;b=2;a=v_3", "f|a=1;", "|=", "f|a|b=1", "f|a==1", "f|", "f"])],
+    *[
+        _event(20 + n, "failed", "model_combinations", key)
+        for n, key in enumerate(["f|a=v_1;b=2;a=v_3", "f|a=1;", "|=", "f|a|b=1", "f|a==1", "f|", "f"])
+    ],
 ]
 
 TRANSFER_LOG = [

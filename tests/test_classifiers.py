@@ -32,12 +32,19 @@ def made_up_examples() -> list[tuple]:
         words = [*chance.choices(verbs[category], k=2), "home" if is_home else "shop", f"lot{chance.randrange(60)}"]
         label = category if chance.random() < 0.9 else chance.choice([*verbs, None])
         rows.append((" ".join(words), label, "House", "Residential" if is_home else "Commercial"))
-    rows += [rows[0]] * 60 + [("", "New", "House", "Residential"), ("a ½", "Repair", None, None), (None, "Unused", "Shed", "Public")]
+    rows += [rows[0]] * 60 + [
+        ("", "New", "House", "Residential"),
+        ("a ½", "Repair", None, None),
+        (None, "Unused", "Shed", "Public"),
+    ]
     return [(n, "Alder", *row) for n, row in enumerate(rows)]
 
 
 EXAMPLES = made_up_examples()
-IDEAL = {CATEGORY: IdealClassifier([(e[2], e[3]) for e in EXAMPLES]), CLASS: IdealClassifier([(e[2], e[5]) for e in EXAMPLES])}
+IDEAL = {
+    CATEGORY: IdealClassifier([(e[2], e[3]) for e in EXAMPLES]),
+    CLASS: IdealClassifier([(e[2], e[5]) for e in EXAMPLES]),
+}
 
 
 def fit(lake, **limits):
@@ -109,7 +116,9 @@ def test_a_subset_needs_its_column():
 
 def test_training_data_is_read_from_csv(spark, tmp_path):
     path = tmp_path / "coded.csv"
-    path.write_text('Class,Note,Type,Category,DESCRIPTION_processed,juris_name\n007,x,NA,New,"façade,\n""a""",Añil\n', "latin-1")
+    path.write_text(
+        'Class,Note,Type,Category,DESCRIPTION_processed,juris_name\n007,x,NA,New,"façade,\n""a""",Añil\n', "latin-1"
+    )
     assert rows_of(read_training_csv(spark, str(path))) == [("Añil", 'façade,\n"a"', "New", None, "007")]
     path.write_text("Class\nx\n")
     with pytest.raises(ValueError, match="label_type"):
@@ -124,7 +133,9 @@ def test_a_large_lexicon_cleans_like_a_small_one():
 
 
 def test_term_weights_are_the_same_by_broadcast_and_by_join():
-    known = features.vocabulary(features.examples(frame("labeled_permits", EXAMPLES), training_sets(["Category"], [GENERAL])))
+    known = features.vocabulary(
+        features.examples(frame("labeled_permits", EXAMPLES), training_sets(["Category"], [GENERAL]))
+    )
     by_broadcast, by_join = (scoring.tfidf_vectors(texts(), ["n"], "text", known, limit) for limit in (1 << 20, 0))
     assert by_join.count() == 7
     assert_same_rows(by_broadcast.toArrow(), by_join.toArrow())
@@ -143,6 +154,12 @@ def test_labels_are_stored_wide_and_long_and_never_twice(fitted, lake):
 
 
 def test_precision_and_recall():
-    outcomes = frame("feature string, actual string, predicted string", [("f", *pair) for pair in ("aa", "aa", "ab", "ca")])
+    outcomes = frame(
+        "feature string, actual string, predicted string", [("f", *pair) for pair in ("aa", "aa", "ab", "ca")]
+    )
     assert rows_of(evaluation.accuracy(outcomes, "feature")) == [("f", 4, 0.5)]
-    assert rows_of(evaluation.label_scores(outcomes), "label", "precision", "recall") == [("a", 2 / 3, 2 / 3), ("b", 0, None), ("c", None, 0)]
+    assert rows_of(evaluation.label_scores(outcomes), "label", "precision", "recall") == [
+        ("a", 2 / 3, 2 / 3),
+        ("b", 0, None),
+        ("c", None, 0),
+    ]

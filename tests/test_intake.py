@@ -77,7 +77,11 @@ def test_landed_files_read_back_with_the_same_records(lake, tmp_path):
     newer = delivery(4, "data-feed-2021-1.csv", 'NA,"B,2"\r\n"é ""x""\r\ny",N/A\r\n\r\nshort\r\n', minutes=1)
     receipts = intake.land_weekly_files(lake, deliveries(newer, *others), landing)
 
-    assert rows_of(receipts, "status", "records", "missing_cells") == [("empty", 0, 0), ("landed", 2, 2), ("malformed", None, None)]
+    assert rows_of(receipts, "status", "records", "missing_cells") == [
+        ("empty", 0, 0),
+        ("landed", 2, 2),
+        ("malformed", None, None),
+    ]
     [landed] = [path for path in landing.rglob("*") if path.is_file()]
     assert landed.relative_to(landing).parts == ("feed%2Fdrop%2Fa", "data-feed-2021-1.csv")
     with landed.open(encoding="latin-1", newline="") as text:
@@ -110,7 +114,9 @@ def test_ingest_keeps_extra_columns_and_adds_nothing_when_run_again(lake):
         (1, "008", "", {"OWNER": ""}),
     ]
     assert rows_of(registry.read(), *KEY) == [("raw_files", "/drop/a", "cm_orig_2021_01_04")]
-    assert rows_of(intake.ingested_files(lake).read(), "file_path", "records", "columns", "file_size", "modified_at") == [
+    assert rows_of(
+        intake.ingested_files(lake).read(), "file_path", "records", "columns", "file_size", "modified_at"
+    ) == [
         ("/drop/a/data-feed-2021-1.csv", 2, 3, 41, at(0))
     ]
     assert rows_of(lake.quarantine(intake.MALFORMED_FILES).read(), "file_id") == [(3,)]
@@ -128,7 +134,9 @@ def test_a_large_file_is_loaded_by_several_tasks_in_order(spark, lake, tmp_path,
 
 def test_exports_are_exact_copies_and_one_failure_stops_no_other(lake, tmp_path):
     files = deliveries(
-        delivery(1, "data-feed-2021-1.csv", 'é\r\n"'), delivery(2, "a.csv", "", folder="/drop/b"), delivery(3, "x" * 300 + ".csv", "1")
+        delivery(1, "data-feed-2021-1.csv", 'é\r\n"'),
+        delivery(2, "a.csv", "", folder="/drop/b"),
+        delivery(3, "x" * 300 + ".csv", "1"),
     )
     for _ in range(2):
         receipts = intake.export_files(lake, files, choose.new_files(files, Registry(lake).read()), tmp_path / "out")

@@ -21,7 +21,9 @@ def test_unit_groups():
         "0": ["0", "-0"],
         "unknown": ["4.5", "0.5", "2.5", "-1", "nan", "5d", "", None],
     }
-    permits = frame("expected string, pmt_units string", [(group, units) for group in groups for units in groups[group]])
+    permits = frame(
+        "expected string, pmt_units string", [(group, units) for group in groups for units in groups[group]]
+    )
     assert rules.unit_group(permits).where("NOT unit_group <=> expected").isEmpty()
 
 
@@ -33,15 +35,21 @@ def test_either_code_column_may_be_absent():
 
 
 def test_unreadable_dates_are_counted(lake):
-    permits = frame("permits", [permit(n, "f", pmt_date=date) for n, date in enumerate(["20210105", "", None, "N/A", "2021-02-30"])])
+    permits = frame(
+        "permits", [permit(n, "f", pmt_date=date) for n, date in enumerate(["20210105", "", None, "N/A", "2021-02-30"])]
+    )
     modelling.run_month_model(lake, permits, ModelRegistry().model("permit_month"))
     assert rows_of(lake.merged("files_with_unreadable_dates").read()) == [("f", 2)]
 
 
 def test_a_user_adds_a_version_without_changing_the_job(lake):
     registry = ModelRegistry()
-    registry.register("permit_dwellings", "v0_2_0", lambda permits: permits.withColumn("permit_dwellings", F.trim("pmt_units")))
-    versions = frame("model_versions", [("permit_dwellings", "v0_2_0", True), ("unit_group", "v0_0_2", False), ("cct", "v1", True)])
+    registry.register(
+        "permit_dwellings", "v0_2_0", lambda permits: permits.withColumn("permit_dwellings", F.trim("pmt_units"))
+    )
+    versions = frame(
+        "model_versions", [("permit_dwellings", "v0_2_0", True), ("unit_group", "v0_0_2", False), ("cct", "v1", True)]
+    )
     values = modelling.run_models(lake, frame("permits", [permit(1, "f", pmt_units=" 5 ")]), registry.active(versions))
 
     name = "cm_models_permit_dwellings_v0.2.0"
@@ -61,7 +69,9 @@ def test_unknown_fields_taken_versions_and_bad_labels_are_refused():
 
 def test_syncing_combinations_twice_changes_nothing(lake):
     other = ("outdated", "raw_files", "/drop/a", at(0))
-    registry = Registry(lake, frame("partition_registry", [other, ("outdated", "model_combinations", "/drop/a", at(0))]))
+    registry = Registry(
+        lake, frame("partition_registry", [other, ("outdated", "model_combinations", "/drop/a", at(0))])
+    )
     models = ModelRegistry().standard()
     assert rows_of(modelling.sync_combinations(lake, registry, models)) == [(STANDARD, "add"), ("outdated", "remove")]
     after = rows_of(registry.read())
@@ -86,6 +96,10 @@ def test_the_grid_completes_only_what_is_missing(lake):
     permits = frame("permits", [permit(1, "f", pmt_units=""), permit(2, "g")])
     modelling.complete_version_grid(lake, permits.where("source_file = 'f'"), registry.standard())
     finished = parquet_files(lake.path("version_grid"))
-    grid = modelling.complete_version_grid(lake, permits, [*registry.standard(), registry.model("unit_group", "v0_1_0")])
-    assert [group for *_, group in rows_of(grid, "model_combo", "source_file", "unit_group")] == ["unknown", *["1_unit"] * 3]
+    grid = modelling.complete_version_grid(
+        lake, permits, [*registry.standard(), registry.model("unit_group", "v0_1_0")]
+    )
+    assert [
+        group for *_, group in rows_of(grid, "model_combo", "source_file", "unit_group")
+    ] == ["unknown", *["1_unit"] * 3]
     assert finished.items() < parquet_files(lake.path("version_grid")).items() and len(finished) == 1

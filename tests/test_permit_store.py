@@ -24,9 +24,16 @@ def weekly(lake) -> permit_store.WeeklyPermits:
 def test_a_backfill_touches_only_the_delivered_weeks(lake, weekly):
     folder = dict(rows_of(weekly.partitions(), "source_file", "path"))[week(2)]
     untouched = parquet_files(folder)
-    files = deliveries(*[delivery(n, Path(week(n)).name, text) for n, text in {1: "PMT_ID\nN", 2: "PMT_ID", 3: "PMT_ID\nA\nB"}.items()])
+    files = deliveries(
+        *[delivery(n, Path(week(n)).name, text) for n, text in {1: "PMT_ID\nN", 2: "PMT_ID", 3: "PMT_ID\nA\nB"}.items()]
+    )
     after = rows_of(weekly.backfill(files), "source_file", "row_no", "pmt_id", "origin")
-    assert after == [(week(1), 0, "N", "replaced"), (week(2), 0, "P3", "kept"), (week(3), 0, "A", "added"), (week(3), 1, "B", "added")]
+    assert after == [
+        (week(1), 0, "N", "replaced"),
+        (week(2), 0, "P3", "kept"),
+        (week(3), 0, "A", "added"),
+        (week(3), 1, "B", "added"),
+    ]
     assert rows_of(weekly.backfill(files), "source_file", "row_no", "pmt_id") == [row[:3] for row in after]
     assert parquet_files(folder) == untouched != {}
     assert rows_of(weekly.partitions(), "source_file", "rows") == [(week(1), 1), (week(2), 1), (week(3), 2)]

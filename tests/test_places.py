@@ -38,7 +38,9 @@ def test_fuzzy_matching_equals_comparing_all_names(max_distance):
         return (place, distance) if distance <= max_distance else (None, None)
 
     matched = fuzzy.closest_places(
-        frame("state_fips string, jurisdiction string", names), frame("state_fips string, place string", places), max_distance
+        frame("state_fips string, jurisdiction string", names),
+        frame("state_fips string, place string", places),
+        max_distance,
     )
     assert rows_of(matched) == [(*name, *nearest(*name)) for name in names]
 
@@ -58,7 +60,9 @@ def test_addresses_are_located_in_ranges():
         ({"site_addrs": "5 Main St", "site_cnty_fips": "003"}, "ALDER", "confirmed"),
         ({"site_addrs": "55 Main St", "site_juris": None, "site_cnty_fips": "003"}, "CEDAR", "reassigned"),
         ({"site_addrs": "5 Main St", "site_juris": "Aldr", "site_cnty_fips": None}, None, "ambiguous"),
-        ({"site_addrs": "3000 Elm St"}, None, "not_found"),
+        ({"site_addrs": "300 Main St", "site_juris": None}, "ALDER", "reassigned"),
+        ({"site_addrs": "3000 Elm St", "site_juris": None}, None, "ambiguous"),
+        ({"site_addrs": "3000 Elm St", "site_cnty_fips": None}, None, "not_found"),
         ({"site_addrs": "5 Oak Rd"}, None, "not_found"),
         ({"site_addrs": "5 Elm St", "site_state": None}, None, "not_found"),
         ({"site_addrs": "Elm St"}, None, "no_address"),

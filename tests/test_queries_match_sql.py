@@ -17,7 +17,9 @@ def tables(request, data_dir, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def results(request, spark, tables):
-    selected = [item.callspec.params["name"] for item in request.session.items if item.function is test_query_matches_sql]
+    selected = [
+        item.callspec.params["name"] for item in request.session.items if item.function is test_query_matches_sql
+    ]
     return run_side_by_side(spark, tables, dict.fromkeys(selected))
 
 

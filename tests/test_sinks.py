@@ -50,7 +50,9 @@ def test_partitions_that_are_not_wanted_are_not_opened(lake):
     table.write(frame(SCHEMA, [("a", 1), ("b", 2)]))
     for path in parquet_files(f"{table.path}/key_dir=b"):
         path.write_bytes(b"damage made up for the test")
-    assert rows_of(table.read_partitions(frame("key string", [("a",)]))) == rows_of(table.read_where(key="a")) == [("a", 1)]
+    assert rows_of(
+        table.read_partitions(frame("key string", [("a",)]))
+    ) == rows_of(table.read_where(key="a")) == [("a", 1)]
 
 
 def test_a_table_keeps_its_schema(lake):
@@ -88,7 +90,10 @@ def test_every_write_is_logged(spark, tmp_path):
     lake = Lake(spark, tmp_path.as_uri())
     lake.partitioned("t", "key").write(frame(SCHEMA, [("a", 1), ("b", 2)]))
     lake.report("r", frame(SCHEMA, []))
-    assert rows_of(lake.writes(), "asset_name", "row_count", "columns") == [("r", 0, ["key", "n"]), ("t", 2, ["key", "n"])]
+    assert rows_of(lake.writes(), "asset_name", "row_count", "columns") == [
+        ("r", 0, ["key", "n"]),
+        ("t", 2, ["key", "n"]),
+    ]
     assert rows_of(spark.read.parquet(latest_location(lake.writes(), lake.root, "t"))) == [("a", 1), ("b", 2)]
 
 
@@ -111,7 +116,9 @@ def test_files_are_written_exactly_and_failures_stay_apart(tmp_path):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert scratch.shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

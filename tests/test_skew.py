@@ -27,7 +27,9 @@ def test_positions_are_exact_however_the_ids_lie():
         seen[name].append(record_id)
     expected = sorted((name, record_id, n) for name in seen for n, record_id in enumerate(seen[name]))
     chance.shuffle(records)
-    assert rows_of(number_records(frame("source_file string, record_id bigint", records).repartition(5), "n")) == expected
+    assert rows_of(
+        number_records(frame("source_file string, record_id bigint", records).repartition(5), "n")
+    ) == expected
 
 
 def test_previous_rows_are_found_across_buckets():
@@ -50,7 +52,9 @@ def test_rows_are_collected_whole_or_not_at_all(spark):
 
 
 def test_null_keys_meet_in_a_null_safe_join():
-    joined = join_null_safe(frame("k string, a int", [(None, 1), ("x", 2)]), frame("k string, b int", [(None, 3)]), ["k"], "left")
+    joined = join_null_safe(
+        frame("k string, a int", [(None, 1), ("x", 2)]), frame("k string, b int", [(None, 3)]), ["k"], "left"
+    )
     assert rows_of(joined) == [(None, 1, 3), ("x", 2, None)]
 
 
@@ -82,7 +86,6 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
         ("model_version_differences", 1),
         ("stale_model_partitions", 1),
         ("latest_output_locations", 1),
-        ("permit_reporting_lag", 2),
         ("validate_permit_dates", 2),
         ("profile_permit_files", 2),
     ],

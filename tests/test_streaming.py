@@ -148,7 +148,9 @@ def test_a_restart_labels_with_the_stored_classifiers(lake, arrivals):
     lexicon = Lexicon(frame("lexicon", odd_tables.LEXICON))
     records = [[permit(n, extracted_description="New", pmt_descrp="homes")] for n in range(3)]
     arrivals.add("permits", *records[:2])
-    run_with_a_stop(PermitLabels(lake, lexicon, frame("labeled_permits", odd_tables.LABELED_PERMITS)), arrivals.stream("permits"))
+    run_with_a_stop(
+        PermitLabels(lake, lexicon, frame("labeled_permits", odd_tables.LABELED_PERMITS)), arrivals.stream("permits")
+    )
     arrivals.add("permits", records[2])
     restarted = PermitLabels(lake, lexicon, frame("labeled_permits", []))
     restarted.start(arrivals.stream("permits"), ONE_BY_ONE).awaitTermination()
