@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from plumbline.classify.features import training_sets
+from plumbline.models.registry import ModelRegistry
 from plumbline.plans import labelling
 from plumbline.plans.refresh import STAGES, Refresh
 from plumbline.plans.registry import Registry
@@ -35,16 +36,13 @@ def _refit(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the permit files that arrive in INPUT/drop/*/ and the releases that arrive in INPUT/survey/."""
+    """Load and model the permit files that arrive in INPUT/drop/*/, and load the releases in INPUT/survey/."""
     lake = Lake(spark, options.output)
     polling = arrivals.Polling(options.files_per_poll, options.interval, options.stop_when_idle)
     deliveries = arrivals.stream_drop_folders(spark, f"{options.input}/drop/*", polling)
     lines = arrivals.stream_survey_folder(spark, f"{options.input}/survey/*", polling)
-    running = [
-        PermitIngest(lake, Registry(lake).read()).start(deliveries, polling),
-        SurveyIngest(lake).start(lines, polling),
-    ]
-    arrivals.await_all(running)
+    permits = PermitIngest(lake, Registry(lake).read(), ModelRegistry().standard())
+    arrivals.await_all([permits.start(deliveries, polling), SurveyIngest(lake).start(lines, polling)])
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

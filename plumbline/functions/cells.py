@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plumbline.functions.arrays import text_array
+
 # The spellings with which spreadsheets and statistics packages write "no value" into a file.
 MISSING_MARKERS = (
     "",
@@ -47,7 +49,7 @@ _DATE_FORMS = {
 
 def replace_missing(cell: Column, fill: str | None) -> Column:
     """The cell, or ``fill`` where it is absent or a missing marker."""
-    return F.when(~cell.isin(*MISSING_MARKERS), cell).otherwise(fill)
+    return F.when(~F.array_contains(text_array(MISSING_MARKERS), cell), cell).otherwise(fill)
 
 
 def is_blank(line: Column) -> Column:

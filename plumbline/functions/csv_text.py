@@ -5,7 +5,7 @@ header per file and stable positions, so their text is cut with expressions. Eve
 patterns is possessive or atomic, which keeps matching linear and off the stack however long a cell is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -90,9 +90,10 @@ def locate_columns(header: Column, known: Sequence[str]) -> Column:
     )
 
 
-def known_cells(cells: Column, positions: Column, fill: str | None) -> Column:
-    """A record's cells in the order of the names given to ``locate_columns``, missing ones as ``fill``."""
-    return F.transform(positions["known"], lambda index: replace_missing(F.get(cells, index), fill))
+def known_cells(cells: Column, positions: Column, names: Iterable[str], fill: str | None) -> list[Column]:
+    """A record's cells in the order given to ``locate_columns``, as columns ``names``; missing ones as ``fill``."""
+    known = positions["known"]
+    return [replace_missing(F.get(cells, F.get(known, index)), fill).alias(name) for index, name in enumerate(names)]
 
 
 def other_cells(cells: Column, positions: Column, fill: str | None) -> Column:

@@ -14,6 +14,9 @@ RELEASE_NAME_PATTERNS = {
     "issued_date_files": r"data-feed_issued-dates-\d{4}-\d{2}-\d{2}\.csv",
 }
 
+# A name is taken for a CSV file if "csv" stands anywhere after its first character, as in X.CSV or x.csv.bak.
+CSV_NAME_PATTERN = "(?is).csv"
+
 # A weekly file's partition key is this prefix and the date of the week's Monday.
 WEEKLY_KEY_PREFIX = "cm_orig_"
 
@@ -45,11 +48,6 @@ def release_set(name: Column) -> Column:
     )
 
 
-def looks_like_csv(name: Column) -> Column:
-    """Whether ``csv`` stands anywhere after the first character, so that backups and capitals pass."""
-    return name.rlike("(?is).csv")
-
-
 def is_monthly_release(name: Column) -> Column:
     """Whether the name is that of a monthly survey release."""
     return name.endswith(MONTHLY_RELEASE_ENDING)

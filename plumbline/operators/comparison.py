@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.arrays import text_array
 from plumbline.functions.cells import sum_counts, to_count
 from plumbline.operators import survey
 from plumbline.operators.joins import join_lookup
@@ -14,7 +13,7 @@ MATCH_KEY = ["jurisdiction", "permit_month", "state_fips", "county_fips"]
 CELL_KEY = ["state_fips", "jurisdiction", "permit_month", "unit_group"]
 
 
-def _under_match_keys(reports: DataFrame) -> DataFrame:
+def _under_match_keys(reports: DataFrame, *keep: str) -> DataFrame:
     """Each report under every key that a permit could have for it.
 
     A permit without a state or county code matches any. Listing the report also without these codes turns
@@ -24,19 +23,12 @@ def _under_match_keys(reports: DataFrame) -> DataFrame:
     def with_and_without(code: str) -> Column:
         return F.explode(F.when(F.col(code) != "", F.array(code, F.lit(""))).otherwise(F.array(F.lit(""))))
 
-    named = reports.select(
-        F.col("file_name").alias("survey_file"),
-        "line_no",
-        F.upper("place_name").alias("jurisdiction"),
-        F.col("survey_date").alias("permit_month"),
-        "figures",
-        "state_code",
-        "county_code",
-    )
     return (
-        named.withColumn("state_fips", with_and_without("state_code"))
+        reports.withColumnsRenamed({"file_name": "survey_file", "survey_date": "permit_month"})
+        .withColumn("jurisdiction", F.upper("place_name"))
+        .withColumn("state_fips", with_and_without("state_code"))
         .withColumn("county_fips", with_and_without("county_code"))
-        .drop("state_code", "county_code")
+        .select(*MATCH_KEY, *keep)
     )
 
 
@@ -47,25 +39,25 @@ def pairs(modelled: DataFrame, reports: DataFrame) -> DataFrame:
     sides are shuffled straight into the join, where Spark splits the partitions of a dominant place.
     """
     keyed = computed_once(modelled, *MATCH_KEY, "unit_group")
-    matched = keyed.where(F.col("unit_group").isin(*UNIT_GROUPS)).join(_under_match_keys(reports), MATCH_KEY)
+    lines = _under_match_keys(reports, "survey_file", "line_no", "figures")
+    matched = keyed.where(F.col("unit_group").isin(*UNIT_GROUPS)).join(lines, MATCH_KEY)
     return matched.withColumn("survey_value", survey.figure(F.col("unit_group"), "Units")).drop("figures")
 
 
-def with_survey_totals(modelled: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add to each row how many survey lines it pairs with, and the sum of their units.
+def with_survey_totals(modelled: DataFrame, long_survey: DataFrame) -> DataFrame:
+    """Add to each row how many lines of the long survey table it pairs with, and the sum of their units.
 
-    The survey is totalled first, so that every permit meets one row and nothing is grouped afterwards.
+    The survey is first totalled for just the keys that the rows have. Every row then meets one total, and
+    the rows need no shuffle while those totals are small enough to broadcast.
     """
-    units = [F.sum(to_count(survey.figure(F.lit(group), "Units"))) for group in UNIT_GROUPS]
-    totals = _under_match_keys(reports).groupBy(*MATCH_KEY).agg(
-        F.count("*").alias("survey_lines"), F.array(*units).alias("units_by_group")
-    )
-    group_no = F.array_position(text_array(UNIT_GROUPS), F.col("unit_group")).cast("int")
-    return join_lookup(modelled, totals, MATCH_KEY, "left").select(
-        *modelled.columns,
-        F.coalesce(F.when(group_no > 0, F.col("survey_lines")), F.lit(0)).alias("survey_matches"),
-        F.get("units_by_group", group_no - 1).alias("survey_units"),
+    key = [*MATCH_KEY, "unit_group"]
+    units = _under_match_keys(long_survey.where(F.col("measure") == "Units"), "unit_group", "value")
+    totals = (
+        join_lookup(units, modelled.select(*key).distinct(), key, "left_semi")
+        .groupBy(*key)
+        .agg(F.count("*").alias("survey_matches"), F.sum(to_count(F.col("value"))).alias("survey_units"))
     )
+    return join_lookup(modelled, totals, key, "left").fillna(0, "survey_matches")
 
 
 def is_comparable() -> Column:

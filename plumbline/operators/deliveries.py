@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions import file_names
 from plumbline.functions.cells import month_of
+from plumbline.functions.file_names import CSV_NAME_PATTERN
 from plumbline.functions.paths import base_name, join_path, parent_folder
 from plumbline.operators.joins import join_lookup
 from plumbline.operators.ordering import first_per_key, number_rows
@@ -16,7 +17,7 @@ FILE_KEY = ["folder", "partition_key"]
 FILES_PER_POLL = 4
 
 
-def partition_names(deliveries: DataFrame) -> DataFrame:
+def partition_names(deliveries: DataFrame, extension: str = ".csv") -> DataFrame:
     """Each delivery's week, partition key and new name. ``status`` says whether it was renamed."""
     name, key = F.col("file_name"), F.col("partition_key")
     renamed = F.col("week_monday").isNotNull()
@@ -28,7 +29,7 @@ def partition_names(deliveries: DataFrame) -> DataFrame:
         F.when(renamed, "renamed").when(key.isNull(), "bad_week").otherwise("unchanged").alias("status"),
         "week_monday",
         "partition_key",
-        F.when(renamed, F.concat(key, F.lit(".csv"))).otherwise(key).alias("new_name"),
+        F.when(renamed, F.concat(key, F.lit(extension))).otherwise(key).alias("new_name"),
     )
 
 
@@ -72,10 +73,10 @@ def first_deliveries(files: DataFrame) -> DataFrame:
     return first_per_key(files, FILE_KEY, "modified_at", "file_id")
 
 
-def new_files(deliveries: DataFrame, registry: DataFrame) -> DataFrame:
-    """The first delivery of each CSV partition that the registry doesn't hold, without its content."""
+def new_files(deliveries: DataFrame, registry: DataFrame, name_pattern: str = CSV_NAME_PATTERN) -> DataFrame:
+    """Among the files whose name matches, the first for each unregistered partition, without its content."""
     name = F.col("file_name")
-    candidates = deliveries.where(file_names.looks_like_csv(name)).select(
+    candidates = deliveries.where(name.rlike(name_pattern)).select(
         F.lit(RAW_FILES).alias("partition_set"),
         "folder",
         file_names.partition_key(name).alias("partition_key"),
@@ -94,10 +95,10 @@ def assign_polls(files: DataFrame, files_per_poll: int = FILES_PER_POLL) -> Data
     return queued.withColumn("poll_no", F.floor(F.col("place") / files_per_poll) + 1).drop("place")
 
 
-def passed_over(deliveries: DataFrame) -> DataFrame:
+def passed_over(deliveries: DataFrame, name_pattern: str = CSV_NAME_PATTERN) -> DataFrame:
     """The distinct names that can never become a partition, each with the ``reason``."""
     name = F.col("file_name")
-    reason = F.when(~file_names.looks_like_csv(name), "not_csv").when(
+    reason = F.when(~name.rlike(name_pattern), "other_name").when(
         file_names.is_weekly_name(name) & file_names.week_monday(name).isNull(), "impossible_week"
     )
     names = computed_once(deliveries.select("folder", name, reason.alias("reason")), "reason")

@@ -4,6 +4,8 @@ A window sorts each group in one task, which fails when one file or site holds m
 group is cut into buckets along its order. Windows run within buckets, and what lies before a bucket
 comes from a table with one row per bucket. No step depends on how rows are partitioned, so a retried
 task gives the same result. Group columns must not be null.
+
+The joins are left joins so that the rows are never the side that is broadcast, and stay together by bucket.
 """
 
 from collections.abc import Sequence
@@ -30,7 +32,7 @@ def number_rows(
     in_bucket = F.row_number().over(Window.partitionBy(*group, *levels).orderBy(*order)) - 1
     return (
         bucketed.withColumn("in_bucket", in_bucket)
-        .join(_rows_before(sizes, group, levels), [*group, *levels])
+        .join(_rows_before(sizes, group, levels), [*group, *levels], "left")
         .select(*rows.columns, (F.col("rows_before") + F.col("in_bucket")).alias(name))
     )
 
@@ -67,12 +69,13 @@ def with_previous(
     in_bucket = F.lag(value).over(Window.partitionBy(*group, "bucket").orderBy(*order))
     return (
         bucketed.withColumn("in_bucket", in_bucket)
-        .join(carried, [*group, "bucket"])
+        .join(carried, [*group, "bucket"], "left")
         .select(*rows.columns, F.coalesce("in_bucket", "carried").alias(name))
     )
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """The first row of each key. Every task drops its other rows before the shuffle, so keys may be hot."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    # With the hash in front, the sort compares numbers instead of keys that all begin alike.
+    rank = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
     return rows.withColumn("rank_in_key", rank).where(F.col("rank_in_key") == 1).drop("rank_in_key")

@@ -1,7 +1,7 @@
 """The survey's text releases: from lines to reports, and between their wide and long shapes.
 
-A *report* is one data line: a place in a month, with the twelve ``figures`` as an array of text. Jobs
-work on reports wherever they can, because the long table has twelve times as many rows.
+A *report* is one data line: a place in a month, with its last twelve cells, as far as it has them, in the
+array ``figures``. Jobs work on reports wherever they can, because the long table has twelve times as many rows.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -141,17 +141,13 @@ class MonthlyReleases:
     def reports(self) -> DataFrame:
         """One row per other data line, with ``REPORT_KEY``, ``other_ids`` and ``figures``."""
         cells, positions, width = F.col("cells"), F.col("positions"), F.col("width")
-        figures = F.transform(
-            F.sequence(width - FIGURES, width - 1), lambda index: replace_missing(F.get(cells, index), None)
-        )
-        read = self._data_lines().where(F.size(cells) <= width).select(
+        fitting = self._data_lines().where(F.size(cells) <= width)
+        return fitting.select(
             *LINE_KEY,
-            csv_text.known_cells(cells, positions, None).alias("ids"),
+            *csv_text.known_cells(cells, positions, REPORT_KEY, None),
             csv_text.other_cells(cells, positions, None).alias("other_ids"),
-            figures.alias("figures"),
+            F.slice(cells, width - FIGURES + 1, FIGURES).alias("figures"),
         )
-        ids = [F.get("ids", index).alias(name) for index, name in enumerate(REPORT_KEY)]
-        return computed_once(read, "ids").select(*LINE_KEY, *ids, "other_ids", "figures")
 
 
 def reports(lines: DataFrame) -> DataFrame:
@@ -159,19 +155,21 @@ def reports(lines: DataFrame) -> DataFrame:
     return MonthlyReleases(lines).reports()
 
 
+def _figure_at(group_index: Column, measure: str) -> Column:
+    return replace_missing(F.get("figures", group_index * len(MEASURES) + MEASURES.index(measure)), None)
+
+
 def figure(unit_group: Column, measure: str) -> Column:
     """A report's text for one unit group and measure; null for a group that the survey doesn't have."""
     group_index = (F.array_position(text_array(UNIT_GROUPS), unit_group) - 1).cast("int")
-    return F.get("figures", group_index * len(MEASURES) + MEASURES.index(measure))
+    return _figure_at(group_index, measure)
 
 
 def to_long(wide: DataFrame) -> DataFrame:
     """Twelve rows per report, one for each ``unit_group`` and ``measure``. Null values keep their rows."""
-    groups = text_array(group for group in UNIT_GROUPS for _ in MEASURES)
-    measures = text_array(MEASURES * len(UNIT_GROUPS))
-    long = wide.select("*", F.posexplode("figures").alias("index", "value"))
-    labelled = long.withColumns({"unit_group": F.get(groups, "index"), "measure": F.get(measures, "index")})
-    return labelled.select(*LONG_COLUMNS, *wide.drop(*LONG_COLUMNS, "figures").columns)
+    measures = [F.col(name).alias(measure) for measure, name in MEASURE_COLUMNS.items()]
+    long = by_unit_group(wide).unpivot([*wide.drop("figures").columns, "unit_group"], measures, "measure", "value")
+    return long.select(*LONG_COLUMNS, *long.drop(*LONG_COLUMNS).columns)
 
 
 def to_wide(long: DataFrame) -> DataFrame:
@@ -187,8 +185,7 @@ def to_wide(long: DataFrame) -> DataFrame:
 def by_unit_group(wide: DataFrame) -> DataFrame:
     """Four rows per report, with the text of ``bldgs``, ``units`` and ``dollars`` side by side."""
     groups = wide.select("*", F.posexplode(text_array(UNIT_GROUPS)).alias("group_index", "unit_group"))
-    first = F.col("group_index") * len(MEASURES)
-    measures = {name: F.get("figures", first + offset) for offset, name in enumerate(MEASURE_COLUMNS.values())}
+    measures = {name: _figure_at(F.col("group_index"), measure) for measure, name in MEASURE_COLUMNS.items()}
     return groups.withColumns(measures).drop("figures", "group_index")
 
 

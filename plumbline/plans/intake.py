@@ -52,17 +52,21 @@ def reconcile_releases(lake: Lake, registry: Registry, deliveries: DataFrame) ->
 
 
 def discover_permit_files(
-    lake: Lake, registry: Registry, deliveries: DataFrame, files_per_poll: int = FILES_PER_POLL
+    lake: Lake,
+    registry: Registry,
+    deliveries: DataFrame,
+    files_per_poll: int = FILES_PER_POLL,
+    name_pattern: str = file_names.CSV_NAME_PATTERN,
 ) -> DataFrame:
     """List and register the permit files that are new, and report the names that were passed over."""
     new, passed_over = concurrently(
         lake.spark,
-        lambda: materialize(choose.new_files(deliveries, registry.read())),
-        lambda: materialize(choose.passed_over(deliveries)),
+        lambda: materialize(choose.new_files(deliveries, registry.read(), name_pattern)),
+        lambda: materialize(choose.passed_over(deliveries, name_pattern)),
     )
     polled = choose.assign_polls(new, files_per_poll).withColumn("last_modified", utc_iso_text(F.col("modified_at")))
     listed = polled.select(*FILE_KEY, "file_id", "file_path", "last_modified", "file_size", "poll_no")
-    skipped = passed_over.where(F.col("reason") == "not_csv").groupBy("folder").agg(F.count("*").alias("names"))
+    skipped = passed_over.where(F.col("reason") == "other_name").groupBy("folder").agg(F.count("*").alias("names"))
     impossible = passed_over.where(F.col("reason") == "impossible_week")
     discovered, *_ = concurrently(
         lake.spark,
@@ -142,12 +146,15 @@ def keyed_records(deliveries: DataFrame, inspected: DataFrame) -> DataFrame:
     return permit_csv.inspected_records(deliveries, inspected, ["folder", key])
 
 
-def ingest_permit_files(lake: Lake, registry: Registry, deliveries: DataFrame) -> PartitionedTable:
-    """Load the permit files that the registry doesn't hold, and register those that have records.
+def ingest_permit_files(
+    lake: Lake, registry: Registry, deliveries: DataFrame, files: DataFrame | None = None
+) -> PartitionedTable:
+    """Load permit files, and register those that have records.
 
-    Registering comes last, so files that a stopped run had begun are still new to the next one.
+    ``files`` lists them by ``file_id``, as discovery does. By default they are those that the registry
+    doesn't hold. Registering comes last, so files that a stopped run had begun are still new to the next.
     """
-    inspected = inspect_files(deliveries, choose.new_files(deliveries, registry.read()))
+    inspected = inspect_files(deliveries, choose.new_files(deliveries, registry.read()) if files is None else files)
     loaded = inspected.where(F.col("records") > 0)
     sources = loaded.select(
         *FILE_KEY,

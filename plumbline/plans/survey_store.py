@@ -17,6 +17,11 @@ def survey_rows(lake: Lake) -> PartitionedTable:
     return lake.partitioned("survey_rows", "file_name")
 
 
+def stored_reports(lake: Lake) -> DataFrame:
+    """The reports of all releases that the lake holds, in the shape that comparisons take."""
+    return survey.to_wide(survey_rows(lake).read())
+
+
 def survey_files(lake: Lake) -> MergedTable:
     """For each monthly release that was read: its status, width, id columns and number of lines."""
     return lake.merged("survey_files", last_written("file_name"))

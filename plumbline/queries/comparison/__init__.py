@@ -8,7 +8,7 @@ from plumbline.plans import modelling
 from plumbline.plans.refresh import Refresh
 from plumbline.sinks.lake import Lake
 from plumbline.sources.inputs import RawInputs
-from plumbline.sources.tables import read_table
+from plumbline.sources.tables import read_spread, read_table
 
 
 def refresh_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,13 +20,13 @@ def refresh_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_permits_with_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each permit with the units that any release reports for its place, month and unit group."""
-    reports = survey.reports(read_table(spark, data_dir, "survey_lines"))
+    reports = survey.reports(read_spread(spark, data_dir, "survey_lines"))
     return modelling.compare_with_survey(Lake.scratch(spark), read_table(spark, data_dir, "permits"), reports)
 
 
 def permit_survey_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the dwellings found in permits against the survey's units, for every cell that either has."""
-    numbers = survey.current_numbers(read_table(spark, data_dir, "survey_lines"))
+    numbers = survey.current_numbers(read_spread(spark, data_dir, "survey_lines"))
     return comparison.gap(rules.modelled(read_table(spark, data_dir, "permits")), numbers)
 
 

@@ -8,7 +8,7 @@ from plumbline.operators import survey
 from plumbline.plans import modelling
 from plumbline.plans.registry import Registry
 from plumbline.sinks.lake import Lake
-from plumbline.sources.tables import read_table
+from plumbline.sources.tables import read_spread, read_table
 
 
 def _run_standard(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
@@ -74,6 +74,6 @@ def model_version_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_model_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the combinations of active versions by how closely their dwellings follow the survey."""
-    numbers = survey.current_numbers(read_table(spark, data_dir, "survey_lines"))
+    numbers = survey.current_numbers(read_spread(spark, data_dir, "survey_lines"))
     permits = read_table(spark, data_dir, "permits")
     return combinations.rank_by_survey_gap(permits, _active_models(spark, data_dir), numbers)

@@ -6,11 +6,11 @@ from plumbline.models import rules
 from plumbline.operators import comparison, fuzzy, survey
 from plumbline.scratch import materialize
 from plumbline.session import concurrently
-from plumbline.sources.tables import read_table
+from plumbline.sources.tables import read_spread, read_table
 
 
 def _survey_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    return comparison.survey_places(survey.reports(read_table(spark, data_dir, "survey_lines")))
+    return comparison.survey_places(survey.reports(read_spread(spark, data_dir, "survey_lines")))
 
 
 def unmatched_jurisdictions(spark: SparkSession, data_dir: str) -> DataFrame:

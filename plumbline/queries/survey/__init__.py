@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbline.operators import survey
 from plumbline.plans import survey_store
 from plumbline.sinks.lake import Lake
-from plumbline.sources.tables import read_table
+from plumbline.sources.tables import read_spread, read_table
 
 
 def ingest_survey_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the wide monthly releases into one long table by unit group and measure."""
-    table = survey_store.ingest_releases(Lake.scratch(spark), read_table(spark, data_dir, "survey_lines"))
+    table = survey_store.ingest_releases(Lake.scratch(spark), read_spread(spark, data_dir, "survey_lines"))
     return table.read().select(*survey.LONG_COLUMNS)
 
 
@@ -32,14 +32,14 @@ def validate_survey_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_survey_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put buildings, units and value side by side, and flag places that a release reports twice."""
-    return survey.pivot_measures(survey.reports(read_table(spark, data_dir, "survey_lines")))
+    return survey.pivot_measures(survey.reports(read_spread(spark, data_dir, "survey_lines")))
 
 
 def merge_survey_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all releases into one current table of numbers, in which later reports replace earlier ones."""
-    return survey_store.merge_releases(Lake.scratch(spark), read_table(spark, data_dir, "survey_lines"))
+    return survey_store.merge_releases(Lake.scratch(spark), read_spread(spark, data_dir, "survey_lines"))
 
 
 def survey_geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the current survey by county, state and country."""
-    return survey.geography_rollup(survey.current_numbers(read_table(spark, data_dir, "survey_lines")))
+    return survey.geography_rollup(survey.current_numbers(read_spread(spark, data_dir, "survey_lines")))

@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Hadoop's side files add nothing here: Parquet pages carry their own checksums, and tables have their own
+# commit markers. On a mounted file system, leaving them out saves a quarter of the cost of a small file.
+WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session gets one made for it."""
@@ -36,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a stored copy, which has no lineage and a known size."""
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.options(**WRITE_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

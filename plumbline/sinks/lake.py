@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 _WRITE_LOG_SCHEMA = (
     "event_id bigint, event_time timestamp_ntz, event_type string, folder string, asset_name string, "
-    "output_path string, row_count bigint, columns array<string>"
+    "output_path string, row_count bigint, columns map<string,string>"
 )
 
 
@@ -65,7 +65,7 @@ class Lake:
         return _warn_of(self.quarantine(name).merge(rows))
 
     def writes(self) -> DataFrame:
-        """One event per write, with path, row count and columns, named like those of ``run_events``."""
+        """One event per write, with path, row count and column types, named like those of ``run_events``."""
         folder = self.path("write_log")
         if not self._files.exists(folder):
             return empty_frame(self.spark, _WRITE_LOG_SCHEMA)

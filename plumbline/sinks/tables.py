@@ -10,13 +10,13 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.operators.joins import restrict
 from plumbline.operators.ordering import first_per_key
-from plumbline.scratch import empty_frame
+from plumbline.scratch import WRITE_OPTIONS, empty_frame
 from plumbline.session import scoped_setting
 from plumbline.sinks.filesystem import FileSystem
 
@@ -27,13 +27,13 @@ Fold = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Receipt:
-    """What one write stored. ``files`` is a pattern that matches the Parquet files it wrote."""
+    """What one write stored: a pattern that matches its ``files``, its ``rows``, and its columns' types."""
 
     table: str
     path: str
     files: str
     rows: int
-    columns: tuple[str, ...]
+    columns: dict[str, str]
 
 
 class _Table:
@@ -60,9 +60,12 @@ class _Table:
         elif (stored := self._schema().simpleString()) != schema.simpleString():
             raise ValueError(f"table {self.name} holds {stored}, not {schema.simpleString()}")
 
+    def _reader(self, schema: StructType) -> DataFrameReader:
+        return self.spark.read.schema(schema).option("parquet.page.verify-checksum.enabled", True)
+
     def _receipt(self, rows: DataFrame, counter: Observation, folders: str) -> Receipt:
         files = f"{self.path}/{folders}/*.parquet"
-        receipt = Receipt(self.name, self.path, files, counter.get["rows"], tuple(rows.columns))
+        receipt = Receipt(self.name, self.path, files, counter.get["rows"], dict(rows.dtypes))
         self._on_write(receipt)
         return receipt
 
@@ -115,7 +118,7 @@ class PartitionedTable(_Table):
         self._declare(rows.schema)
         placed = rows if clustered else rows.hint("rebalance", *self.keys)
         placed, counter = _counted(self._with_folders(placed))
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = placed.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS)
         # Opening a file costs more than writing a small one, so small partitions stay spread over tasks.
         with scoped_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
             writer.partitionBy(*self._folder_columns).parquet(self.path)
@@ -133,7 +136,7 @@ class PartitionedTable(_Table):
         # Left alone, Spark lists each folder in a task of its own.
         listers = str(self.spark.sparkContext.defaultParallelism)
         with scoped_setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listers):
-            return self.spark.read.schema(schema).option("ignoreCorruptFiles", skip_damaged).parquet(self.path)
+            return self._reader(schema).option("ignoreCorruptFiles", skip_damaged).parquet(self.path)
 
     def read(self, if_absent: StructType | str | None = None) -> DataFrame:
         """All rows. A table that was never written is an error, unless ``if_absent`` gives its schema."""
@@ -215,7 +218,7 @@ class MergedTable(_Table):
         live, schema = self.live_folders(), self._schema(if_absent)
         if not live:
             return empty_frame(self.spark, schema)
-        rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}/rows" for folder in live])
+        rows = self._reader(schema).parquet(*[f"{self.path}/{folder}/rows" for folder in live])
         return self._fold(rows).select(*schema.names) if self._fold and len(live) > 1 else rows
 
     def merged_sources(self) -> DataFrame | None:
@@ -243,9 +246,9 @@ class MergedTable(_Table):
         self._declare(rows.schema)
         folder = f"{self.version() + 1:010d}-{uuid.uuid4().hex[:8]}-{kind}"
         counted, counter = _counted(rows)
-        counted.write.parquet(f"{self.path}/{folder}/rows")
+        counted.write.options(**WRITE_OPTIONS).parquet(f"{self.path}/{folder}/rows")
         if sources is not None:
-            sources.toDF("source").write.parquet(f"{self.path}/{folder}/sources")
+            sources.toDF("source").write.options(**WRITE_OPTIONS).parquet(f"{self.path}/{folder}/sources")
         if kind == "full" or counter.get["rows"]:
             self._files.create(f"{self.path}/_committed/{folder}")
         return self._receipt(rows, counter, f"{folder}/rows")

@@ -16,15 +16,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if it has too few splits to keep half of them busy. Others stay as they are."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table for work that is heavy per row.
-
-    A table with too few splits to keep half the cores busy is dealt out to all of them. Any larger
-    table is not shuffled.
-    """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    """Scan an input table for work that is heavy per row."""
+    return spread(read_table(spark, data_dir, name))
 
 
 def with_file_size(deliveries: DataFrame) -> DataFrame:

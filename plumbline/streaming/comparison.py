@@ -75,7 +75,7 @@ class SurveyComparison:
         cells = self._cells.read().join(touched, _PLACE_MONTH, "left_semi")
         reports = self._reports.read().withColumns(place_month).join(touched, _PLACE_MONTH, "left_semi")
         totals = (
-            comparison.pairs(cells, reports)
+            comparison.pairs(cells, reports.drop(*place_month))
             .groupBy(*_SURVEY_CELL, *_PLACE_MONTH, "survey_value")
             .agg(F.sum("permits").alias("permits"), F.coalesce(F.sum("dwellings"), F.lit(0)).alias("dwellings"))
         )

@@ -1,9 +1,12 @@
 """Taking in permit files, survey releases and listing polls as they arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plumbline.models.registry import Model, apply_all
 from plumbline.operators import deliveries as choose
 from plumbline.operators import listings
 from plumbline.operators.deliveries import FILE_KEY
@@ -12,6 +15,7 @@ from plumbline.schemas import PERMIT_CELLS
 from plumbline.scratch import materialize
 from plumbline.session import concurrently
 from plumbline.sinks.lake import Lake
+from plumbline.sources.tables import spread
 from plumbline.streaming.arrivals import Polling, start
 
 
@@ -20,6 +24,7 @@ class PermitIngest:
 
     An earlier delivery that arrives late takes its partition over. If it has no records, the partition is
     overwritten with a single placeholder row, which has no ``row_no`` and which ``read`` leaves out.
+    Any ``models`` are run on a partition as soon as it has landed.
     """
 
     _OWNER_COLUMNS = (*FILE_KEY, "file_id", "modified_at")
@@ -29,9 +34,10 @@ class PermitIngest:
         f"{', '.join(f'{cell} string' for cell in PERMIT_CELLS)}, extra_columns map<string,string>"
     )
 
-    def __init__(self, lake: Lake, registry: DataFrame):
-        self._lake, self._registry = lake, registry
+    def __init__(self, lake: Lake, registry: DataFrame, models: Sequence[Model] = ()):
+        self._lake, self._registry, self._models = lake, registry, models
         self._records = lake.partitioned("streamed_permit_records", *FILE_KEY)
+        self._modelled = lake.partitioned("streamed_modelled_records", *FILE_KEY)
         self._owners = lake.merged("streamed_permit_files", choose.first_deliveries)
 
     def start(self, deliveries: DataFrame, polling: Polling = Polling()) -> StreamingQuery:
@@ -44,6 +50,7 @@ class PermitIngest:
         claims = choose.new_files(deliveries, self._registry).join(owners, FILE_KEY, "left")
         due = materialize(claims.where(F.coalesce(arrival < F.col("owner"), F.lit(True))).drop("file_size"))
 
+        deliveries = spread(deliveries)
         inspected = intake.inspect_files(deliveries, due)
         with_records = inspected.where(F.col("records") > 0)
         emptied = due.dropna(subset="owner").join(with_records, "file_id", "left_anti").select("file_id", *FILE_KEY)
@@ -53,11 +60,17 @@ class PermitIngest:
             lambda: self._records.write(rows, clustered=True),
             lambda: intake.set_malformed_aside(self._lake, inspected),
         )
+        if self._models:
+            landed = self._records.read_partitions(due)
+            self._modelled.write(apply_all(landed, self._models, [*FILE_KEY, "row_no"]), clustered=True)
         self._owners.merge(due.select(*self._OWNER_COLUMNS))
 
     def read(self) -> DataFrame:
         return self._records.read(self._RECORD_SCHEMA).dropna(subset="row_no")
 
+    def read_modelled(self) -> DataFrame:
+        return self._modelled.read().dropna(subset="row_no")
+
 
 class SurveyIngest:
     """Loads monthly releases into the long survey table. All lines of a release must arrive together."""
@@ -74,7 +87,7 @@ class SurveyIngest:
         return start(self._lake, self._rows.name, lines, polling, self.write_batch)
 
     def write_batch(self, lines: DataFrame, batch_id: int) -> None:
-        survey_store.ingest_releases(self._lake, lines)
+        survey_store.ingest_releases(self._lake, spread(lines))
 
     def read(self) -> DataFrame:
         return self._rows.read(self._SCHEMA)
@@ -100,7 +113,7 @@ class FetchRequests:
 
     def write_batch(self, pages: DataFrame, batch_id: int) -> None:
         poll, stored = F.struct("fetched_at", "page_id"), self._requests.read(self._SCHEMA)
-        seen = listings.unseen_files(listings.published_files(pages), self._registry)
+        seen = listings.unseen_files(listings.published_files(spread(pages)), self._registry)
         compared = seen.join(stored.select("url", "filename", poll.alias("known")), ["url", "filename"], "left")
         self._requests.merge(compared.where(F.coalesce(poll < F.col("known"), F.lit(True))).select(*stored.columns))
 

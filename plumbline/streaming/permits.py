@@ -20,6 +20,7 @@ from plumbline.scratch import empty_frame
 from plumbline.session import concurrently
 from plumbline.sinks.lake import Lake
 from plumbline.sinks.tables import PartitionedTable, last_written
+from plumbline.sources.tables import spread
 from plumbline.streaming.arrivals import Polling, start
 
 _RECORD = ["record_id", "source_file"]
@@ -85,7 +86,7 @@ class PermitLabels:
         return start(self._lake, self._labels.name, permits, polling, self.write_batch)
 
     def write_batch(self, permits: DataFrame, batch_id: int) -> None:
-        cleaned = self._lexicon.clean(permits).select("record_id", "clean_text")
+        cleaned = self._lexicon.clean(spread(permits)).select("record_id", "clean_text")
         write_as_batch(self._labels, self._classifiers.predict(cleaned, "clean_text", self._OUTPUTS), batch_id)
 
     def read(self) -> DataFrame:

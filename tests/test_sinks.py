@@ -90,10 +90,8 @@ def test_every_write_is_logged(spark, tmp_path):
     lake = Lake(spark, tmp_path.as_uri())
     lake.partitioned("t", "key").write(frame(SCHEMA, [("a", 1), ("b", 2)]))
     lake.report("r", frame(SCHEMA, []))
-    assert rows_of(lake.writes(), "asset_name", "row_count", "columns") == [
-        ("r", 0, ["key", "n"]),
-        ("t", 2, ["key", "n"]),
-    ]
+    types = {"key": "string", "n": "int"}
+    assert rows_of(lake.writes(), "asset_name", "row_count", "columns") == [("r", 0, types), ("t", 2, types)]
     assert rows_of(spark.read.parquet(latest_location(lake.writes(), lake.root, "t"))) == [("a", 1), ("b", 2)]
 
 
