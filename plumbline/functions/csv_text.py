@@ -19,6 +19,12 @@ _NON_BLANK_RECORD = rf'(?<![^\n])(?! *+{_LINE_END})(?:[^"\r\n]+|"[^"]*"|\r(?!\n)
 _COMMA_AND_CELL = r',((?:[^",]+|"[^"]*"|")*+)'
 _STRICT_CELL = rf'(?>{_QUOTED}|[^",\n]*)'
 
+# The placeholder takes the most cells that may follow a row's first, or nothing for any number.
+_STRICT_ROWS = rf"\A(?:{_STRICT_CELL}(?:,{_STRICT_CELL}){{0,%s}}+{_LINE_END})*+\z"
+
+BAD_QUOTING = "a quote is unclosed or misplaced"
+TOO_MANY_CELLS = "a record has more cells than the header"
+
 
 def split_records(text: Column) -> Column:
     """A file's non-blank rows, header included. A line break inside quotes ends no row."""
@@ -39,22 +45,18 @@ def _unquote(cell: Column) -> Column:
 def header_names(text: Column) -> Column:
     """The cells of a file's first row; none if it has no row."""
     first_row = F.regexp_substr(text, F.lit(_NON_BLANK_RECORD))
-    return F.coalesce(split_cells(first_row), F.array().cast("array<string>"))
+    return F.coalesce(split_cells(first_row), text_array([]))
 
 
-def format_problem(text: Column, width: Column) -> Column:
-    """Why a file whose header has ``width`` cells is malformed; null if it is well-formed."""
+def is_well_quoted(text: Column) -> Column:
+    """Whether all quotes in a row or file enclose whole cells, or are doubled inside such cells."""
+    return text.rlike(_STRICT_ROWS % "")
 
-    def rows_match(further_cells: Column) -> Column:
-        start, end = rf"\A(?:{_STRICT_CELL}(?:,{_STRICT_CELL})", rf"+{_LINE_END})*+\z"
-        return F.rlike(text, F.concat(F.lit(start), further_cells, F.lit(end)))
 
-    within_header = F.format_string("{0,%s}", F.greatest(width - 1, F.lit(0)))
-    return (
-        F.when(rows_match(within_header), F.lit(None))
-        .when(rows_match(F.lit("*")), "a record has more cells than the header")
-        .otherwise("a quote is unclosed or misplaced")
-    )
+def format_problem(text: Column, width: Column) -> Column:
+    """Why a file whose header has ``width`` cells is malformed; null if it is well-formed."""
+    within_header = F.format_string(_STRICT_ROWS, F.greatest(width - 1, F.lit(0)))
+    return F.when(~F.rlike(text, within_header), F.when(is_well_quoted(text), TOO_MANY_CELLS).otherwise(BAD_QUOTING))
 
 
 def join_cells(cells: Column) -> Column:

@@ -1,6 +1,6 @@
 """Setting modelled permits against the survey."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.cells import sum_counts, to_count
@@ -111,6 +111,20 @@ def coverage(gaps: DataFrame) -> DataFrame:
     return states.withColumn("coverage", F.try_divide("covered_units", "survey_units"))
 
 
+def nonresponse_estimates(gaps: DataFrame) -> DataFrame:
+    """The cells of surveyed places for which the survey has no units but the permits have some.
+
+    The ``reason`` is ``no_report`` if the place sent nothing for that month, and ``no_figure`` if its
+    report leaves the units out.
+    """
+    place, is_reported = ["state_fips", "jurisdiction"], F.col("presence") != "permits_only"
+    # A place has one row per month and unit group, so the calendar bounds the window.
+    marked = gaps.withColumn("is_surveyed", F.bool_or(is_reported).over(Window.partitionBy(*place)))
+    unanswered = marked.where(F.col("is_surveyed") & F.col("survey_units").isNull() & (F.col("permits") > 0))
+    reason = F.when(is_reported, "no_figure").otherwise("no_report")
+    return unanswered.select(*CELL_KEY, reason.alias("reason"), "permits", F.col("dwellings").alias("estimated_units"))
+
+
 def survey_places(reports: DataFrame) -> DataFrame:
     """The distinct ``state_fips`` and ``place`` names, in upper case, that the survey reports on."""
     places = reports.select(F.col("state_code").alias("state_fips"), F.upper("place_name").alias("place"))

@@ -20,18 +20,24 @@ def id_buckets(unique_id: str) -> list[Column]:
 
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], buckets: Sequence[Column], name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    buckets: Sequence[Column],
+    name: str,
+    counting: Column | None = None,
 ) -> DataFrame:
     """Add column ``name``: each row's position in its group, from 0, by ``buckets`` and then ``order``.
 
-    ``buckets`` go from coarse to fine.
+    ``buckets`` go from coarse to fine. With a condition ``counting``, only the earlier rows that meet it count.
     """
     levels = [f"bucket_{level}" for level in range(len(buckets))]
     bucketed = rows.withColumns(dict(zip(levels, buckets)))
-    sizes = bucketed.groupBy(*group, *levels).agg(F.count("*").alias("bucket_rows"))
-    in_bucket = F.row_number().over(Window.partitionBy(*group, *levels).orderBy(*order)) - 1
+    count = F.count("*") if counting is None else F.count_if(counting)
+    sizes = bucketed.groupBy(*group, *levels).agg(count.alias("bucket_rows"))
+    earlier = Window.partitionBy(*group, *levels).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        bucketed.withColumn("in_bucket", in_bucket)
+        bucketed.withColumn("in_bucket", count.over(earlier))
         .join(_rows_before(sizes, group, levels), [*group, *levels], "left")
         .select(*rows.columns, (F.col("rows_before") + F.col("in_bucket")).alias(name))
     )

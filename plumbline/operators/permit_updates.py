@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.file_names import release_set, week_order
 from plumbline.operators import permit_csv
+from plumbline.operators.ordering import first_per_key
 
 CURRENT_COLUMNS = ["record_id", "source_file", "pmt_date", "pmt_units", "pmt_value", "site_juris"]
 
@@ -32,6 +33,13 @@ def latest_per_permit(records: DataFrame) -> DataFrame:
     )
 
 
+def without_superseded(permits: DataFrame) -> DataFrame:
+    """Each permit's current record with all its columns. Records without an id cannot be repeats, and stay."""
+    newest_first = (week_order(F.col("source_file")).desc(), F.desc("record_id"))
+    current = first_per_key(permits.where(has_permit_id()), ["pmt_id"], *newest_first)
+    return current.union(permits.where(~has_permit_id()))
+
+
 def winning_corrections(deliveries: DataFrame) -> DataFrame:
     """One row per corrected ``pmt_id``, with the last ``new_pmt_units`` and ``new_pmt_date`` sent for it."""
     files = deliveries.withColumn("kind", release_set(F.col("file_name"))).where(F.col("kind").isin(*CORRECTED_CELLS))

@@ -1,6 +1,6 @@
 """Taking in what the feeds deliver and the survey publishes: find it, land it, load it, hand it on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions import file_names
@@ -16,6 +16,7 @@ from plumbline.session import concurrently
 from plumbline.sinks.files import feed_folder, write_files
 from plumbline.sinks.lake import Lake
 from plumbline.sinks.tables import MergedTable, PartitionedTable, last_written
+from plumbline.sources.permit_files import OpenedFiles
 
 MALFORMED_FILES = "malformed_files"
 
@@ -37,6 +38,11 @@ def set_malformed_aside(lake: Lake, files: DataFrame) -> None:
     lake.set_aside(MALFORMED_FILES, rejected)
 
 
+def key_of_delivery() -> Column:
+    """The ``partition_key`` that a delivery's name gives it."""
+    return file_names.partition_key(F.col("file_name")).alias("partition_key")
+
+
 def route_releases(lake: Lake, registry: Registry, deliveries: DataFrame) -> DataFrame:
     """Sort the delivered names into their sets, and register those not seen before."""
     routed = lake.report("routed_files", choose.route(deliveries, registry.read()))
@@ -133,19 +139,6 @@ def export_files(lake: Lake, deliveries: DataFrame, files: DataFrame, outbound:
     return receipts.select(*FILE_KEY, "dest_name", "size_bytes", "sha256")
 
 
-def inspect_files(deliveries: DataFrame, files: DataFrame) -> DataFrame:
-    """Open the deliveries that ``files`` lists by ``file_id``, and store what was found in each."""
-    chosen = restrict(deliveries, files, "file_id")
-    keyed = chosen.withColumn("partition_key", file_names.partition_key(F.col("file_name")))
-    return materialize(permit_csv.inspect(keyed))
-
-
-def keyed_records(deliveries: DataFrame, inspected: DataFrame) -> DataFrame:
-    """The records of the inspected files, under their folder and partition key."""
-    key = file_names.partition_key(F.col("file_name")).alias("partition_key")
-    return permit_csv.inspected_records(deliveries, inspected, ["folder", key])
-
-
 def ingest_permit_files(
     lake: Lake, registry: Registry, deliveries: DataFrame, files: DataFrame | None = None
 ) -> PartitionedTable:
@@ -154,8 +147,8 @@ def ingest_permit_files(
     ``files`` lists them by ``file_id``, as discovery does. By default they are those that the registry
     doesn't hold. Registering comes last, so files that a stopped run had begun are still new to the next.
     """
-    inspected = inspect_files(deliveries, choose.new_files(deliveries, registry.read()) if files is None else files)
-    loaded = inspected.where(F.col("records") > 0)
+    opened = OpenedFiles(deliveries, choose.new_files(deliveries, registry.read()) if files is None else files)
+    loaded = opened.with_records().select("*", key_of_delivery())
     sources = loaded.select(
         *FILE_KEY,
         "file_id",
@@ -169,8 +162,8 @@ def ingest_permit_files(
     table = permit_records(lake)
     concurrently(
         lake.spark,
-        lambda: table.write(keyed_records(deliveries, inspected), clustered=True),
-        lambda: set_malformed_aside(lake, inspected),
+        lambda: table.write(opened.records(["folder", key_of_delivery()]), clustered=True),
+        lambda: set_malformed_aside(lake, opened.files),
     )
     ingested_files(lake).merge(sources)
     registry.add(loaded.withColumn("partition_set", F.lit(choose.RAW_FILES)))

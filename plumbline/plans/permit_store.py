@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.paths import join_path
 from plumbline.models import rules
-from plumbline.operators import estimates, permit_csv, permit_updates
+from plumbline.operators import estimates, permit_updates
 from plumbline.operators.deliveries import newest_weekly_files
 from plumbline.operators.joins import join_lookup, stored_lookup
 from plumbline.operators.ordering import number_records
-from plumbline.plans.intake import inspect_files, set_malformed_aside
+from plumbline.plans.intake import set_malformed_aside
 from plumbline.schemas import PERMIT_CELLS
 from plumbline.scratch import materialize
 from plumbline.session import concurrently
 from plumbline.sinks.lake import Lake
 from plumbline.sinks.tables import last_written
+from plumbline.sources.permit_files import OpenedFiles
 
 _STORE_SCHEMA = "source_file string, row_no bigint, record_id bigint, " + ", ".join(f"{c} string" for c in PERMIT_CELLS)
 _STORE_COLUMNS = ["source_file", "row_no", "record_id", *PERMIT_CELLS]
@@ -53,17 +54,18 @@ class WeeklyPermits:
         """
         source_file = join_path(F.col("folder"), F.col("file_name")).alias("source_file")
         before = self.partitions().select("source_file", F.lit("replaced").alias("origin"))
-        inspected = inspect_files(deliveries, newest_weekly_files(deliveries))
-        records = permit_csv.inspected_records(deliveries, inspected, [source_file])
-        stored = records.withColumn("record_id", F.lit(None).cast("bigint")).select(*_STORE_COLUMNS)
-        empty = inspected.where(F.col("records") == 0).select(source_file, "file_id")
+        opened = OpenedFiles(deliveries, newest_weekly_files(deliveries))
+        stored = opened.records([source_file]).withColumn(
+            "record_id", F.lit(None).cast("bigint")
+        ).select(*_STORE_COLUMNS)
+        empty = opened.files.where(F.col("records") == 0).select(source_file, "file_id")
         concurrently(
             self._lake.spark,
             lambda: self.table.write(stored, clustered=True),
-            lambda: set_malformed_aside(self._lake, inspected),
+            lambda: set_malformed_aside(self._lake, opened.files),
             lambda: self._lake.report_problems("empty_deliveries", empty),
         )
-        written = inspected.where(F.col("records") > 0).select(source_file, F.col("records").alias("rows"))
+        written = opened.with_records().select(source_file, F.col("records").alias("rows"))
         self._note(written)
         origins = written.select("source_file").join(before, "source_file", "left").fillna("added", "origin")
         return join_lookup(self.table.read(), origins, ["source_file"], "left").fillna("kept", "origin")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.models import rules
-from plumbline.operators import comparison, survey
+from plumbline.operators import comparison, permit_updates, survey
 from plumbline.plans import modelling
 from plumbline.plans.refresh import Refresh
 from plumbline.sinks.lake import Lake
@@ -33,3 +33,16 @@ def permit_survey_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_coverage_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each state's surveyed building lies in places that the feeds cover."""
     return comparison.coverage(permit_survey_gap(spark, data_dir))
+
+
+def current_permit_survey_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap to the survey once re-sent permits count only once and the feeds' corrections are applied."""
+    current = permit_updates.without_superseded(read_table(spark, data_dir, "permits"))
+    corrections = permit_updates.winning_corrections(read_table(spark, data_dir, "permit_files"))
+    numbers = survey.current_numbers(read_spread(spark, data_dir, "survey_lines"))
+    return comparison.gap(rules.modelled(permit_updates.apply_corrections(current, corrections)), numbers)
+
+
+def survey_nonresponse_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the dwellings found in permits wherever a surveyed place left a month or a figure out."""
+    return comparison.nonresponse_estimates(permit_survey_gap(spark, data_dir))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.models import rules
+from plumbline.models import combinations, place_rules, rules
+from plumbline.models.registry import Model, ModelRegistry
 from plumbline.operators import comparison, fuzzy, survey
 from plumbline.scratch import materialize
 from plumbline.session import concurrently
@@ -27,3 +28,11 @@ def fuzzy_match_jurisdictions(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(_survey_places(spark, data_dir)),
     )
     return fuzzy.closest_places(names, places)
+
+
+def evaluate_fuzzy_jurisdictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much closer the permits come to the survey when misspelt places take their nearest match."""
+    reports = survey.reports(read_spread(spark, data_dir, "survey_lines"))
+    trial = Model("jurisdiction", "nearest", place_rules.nearest_survey_place(comparison.survey_places(reports)))
+    permits, numbers = read_table(spark, data_dir, "permits"), survey.as_numbers(survey.latest_reports(reports))
+    return combinations.rank_by_survey_gap(permits, [*ModelRegistry().standard(), trial], numbers)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from plumbline.operators.deliveries import FILES_PER_POLL
 from plumbline.schemas import TABLE_SCHEMAS
 from plumbline.sinks.lake import Lake
-from plumbline.sources.folders import as_deliveries
+from plumbline.sources.folders import as_deliveries, utf8_text
 from plumbline.sources.tables import table_path
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -51,7 +51,7 @@ def stream_drop_folders(spark: SparkSession, pattern: str, polling: Polling) ->
 
 def stream_survey_folder(spark: SparkSession, folder: str, polling: Polling) -> DataFrame:
     """The UTF-8 releases that arrive in a folder, as a stream of survey lines."""
-    text = F.regexp_replace(F.col("content").cast("string"), "\\A\ufeff|\\r?\\n\\z", "")
+    text = F.regexp_replace(utf8_text(F.col("content")), r"\r?\n\z", "")
     lines = F.posexplode(F.split(text, r"\r?\n")).alias("line_no", "line")
     numbered = stream_drop_folders(spark, folder, polling).select("file_name", lines)
     return numbered.withColumn("line_no", F.col("line_no").cast("bigint"))

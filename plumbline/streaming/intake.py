@@ -15,6 +15,7 @@ from plumbline.schemas import PERMIT_CELLS
 from plumbline.scratch import materialize
 from plumbline.session import concurrently
 from plumbline.sinks.lake import Lake
+from plumbline.sources.permit_files import OpenedFiles
 from plumbline.sources.tables import spread
 from plumbline.streaming.arrivals import Polling, start
 
@@ -50,15 +51,15 @@ class PermitIngest:
         claims = choose.new_files(deliveries, self._registry).join(owners, FILE_KEY, "left")
         due = materialize(claims.where(F.coalesce(arrival < F.col("owner"), F.lit(True))).drop("file_size"))
 
-        deliveries = spread(deliveries)
-        inspected = intake.inspect_files(deliveries, due)
-        with_records = inspected.where(F.col("records") > 0)
-        emptied = due.dropna(subset="owner").join(with_records, "file_id", "left_anti").select("file_id", *FILE_KEY)
-        rows = intake.keyed_records(deliveries, inspected).unionByName(emptied, allowMissingColumns=True)
+        opened = OpenedFiles(spread(deliveries), due)
+        emptied = due.dropna(subset="owner").join(opened.with_records(), "file_id", "left_anti")
+        rows = opened.records(["folder", intake.key_of_delivery()]).unionByName(
+            emptied.select("file_id", *FILE_KEY), allowMissingColumns=True
+        )
         concurrently(
             self._lake.spark,
             lambda: self._records.write(rows, clustered=True),
-            lambda: intake.set_malformed_aside(self._lake, inspected),
+            lambda: intake.set_malformed_aside(self._lake, opened.files),
         )
         if self._models:
             landed = self._records.read_partitions(due)

@@ -10,7 +10,10 @@ from plumbline.operators import deliveries as choose
 from plumbline.operators import permit_csv
 from plumbline.plans import intake
 from plumbline.plans.registry import Registry
+from plumbline.session import scoped_setting
+from plumbline.sources import permit_files
 from plumbline.sources.folders import read_drop_folders
+from tests import odd_tables
 from tests.support import at, deliveries, delivery, frame, listing, parquet_files, rows_of
 
 KEY = ("partition_set", "folder", "partition_key")
@@ -123,7 +126,7 @@ def test_ingest_keeps_extra_columns_and_adds_nothing_when_run_again(lake):
 
 
 def test_a_large_file_is_loaded_by_several_tasks_in_order(spark, lake, tmp_path, monkeypatch):
-    monkeypatch.setattr(permit_csv, "LARGE_FILE_BYTES", 1000)
+    monkeypatch.setattr(permit_files, "LARGE_FILE_BYTES", 1000)
     (tmp_path / "feed").mkdir()
     (tmp_path / "feed/large.csv").write_text("PMT_ID\n" + "".join(f'"{n}\n"\n' for n in range(200_000)))
     (tmp_path / "feed/small.csv").write_text("PMT_ID\n0\n")
@@ -132,6 +135,27 @@ def test_a_large_file_is_loaded_by_several_tasks_in_order(spark, lake, tmp_path,
     assert len(parquet_files(table.path)) > 2
 
 
+def test_files_read_in_splits_give_what_they_give_when_read_whole(spark, tmp_path, monkeypatch):
+    contents = [content for *_, content in odd_tables.PERMIT_FILES] + [b" \n\r\n", b'PMT_ID\n"' + b"runaway\n" * 50]
+    contents.append(b"PMT_ID,NOTE\r\n" + b"".join(b'%d,"a\r\n\r\n""\xe9"""\r\n\r\n' % n for n in range(20_000)))
+    for number, content in enumerate(contents):
+        (tmp_path / f"[{number}] 100%.csv").write_bytes(content)
+
+    def opened():
+        files = read_drop_folders(spark, [tmp_path])
+        result = permit_files.OpenedFiles(files, files)
+        return rows_of(result.files), rows_of(result.records(["file_name"]))
+
+    whole = opened()
+    monkeypatch.setattr(permit_files, "HUGE_FILE_BYTES", 0)
+    monkeypatch.setattr(permit_csv, "MAX_LINES_PER_ROW", 10)
+    with (
+        scoped_setting(spark, "spark.sql.files.maxPartitionBytes", "100k"),
+        scoped_setting(spark, "spark.sql.sources.binaryFile.maxLength", "1"),
+    ):
+        assert opened() == whole
+
+
 def test_exports_are_exact_copies_and_one_failure_stops_no_other(lake, tmp_path):
     files = deliveries(
         delivery(1, "data-feed-2021-1.csv", 'é\r\n"'),

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from plumbline.models import rules
+from plumbline.models import place_rules, rules
 from plumbline.operators import fuzzy, geocoding
 from tests.support import frame, permit, rows_of
 
@@ -69,7 +69,10 @@ def test_addresses_are_located_in_ranges():
         ({"site_addrs": None}, None, "no_address"),
     ]
     permits = rules.jurisdiction(frame("permits", [permit(n, **case[0]) for n, case in enumerate(cases)]))
-    located = geocoding.geocode(permits, frame(geocoding.ADDRESS_RANGE_SCHEMA, ranges))
+    address_file = frame(geocoding.ADDRESS_RANGE_SCHEMA, ranges)
+    located = geocoding.geocode(permits, address_file)
     assert rows_of(located, "record_id", "geocoded_jurisdiction", "geocode_status") == [
         (n, *case[1:]) for n, case in enumerate(cases)
     ]
+    modelled = place_rules.place_of_address(address_file)(permits).where("record_id IN (0, 1, 4)")
+    assert rows_of(modelled, "record_id", "jurisdiction") == [(0, "ALDER"), (1, "BIRCH"), (4, "ALDR")]
