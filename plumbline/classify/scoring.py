@@ -47,12 +47,11 @@ class Classifiers:
         fits = self._size_in_memory() <= max_broadcast_bytes
         self._broadcast = lake.spark.sparkContext.broadcast(self._as_arrays()) if fits else None
 
-    def is_fitted(self, name: Name) -> bool:
-        """Whether the classifier had enough to learn from. One that had not predicts null."""
-        return bool(self._heads[name].labels)
-
     def predict(self, rows: DataFrame, text: str, outputs: Mapping[Name, str]) -> DataFrame:
-        """Add, for each classifier in ``outputs``, a column with its most probable label for ``text``."""
+        """Add, for each classifier in ``outputs``, a column with its most probable label for ``text``.
+
+        A classifier that had too little to learn from predicts null.
+        """
         if self._broadcast is None:
             return self._predict_by_join(rows, text, outputs)
         broadcast, wanted = self._broadcast, [tuple(name) for name in outputs]

@@ -52,6 +52,10 @@ def independence_test(counts: DataFrame, group: str, first: str, second: str) ->
     def total_by(*labels: str) -> Column:
         return F.sum(observed).over(Window.partitionBy(group, *labels)).cast("double")
 
+    def labels(label_total: Column) -> Column:
+        """Each label's shares add up to one, so this counts them without the shuffles of a distinct count."""
+        return F.rint(F.sum(observed / label_total)).cast("bigint")
+
     cells = counts.withColumn("total", total_by()).withColumns(
         {"first_total": total_by(first), "second_total": total_by(second)}
     )
@@ -66,8 +70,8 @@ def independence_test(counts: DataFrame, group: str, first: str, second: str) ->
         .agg(
             F.sum(observed).alias("total"),
             F.sum(F.when(F.col(first) == F.col(second), observed).otherwise(0)).alias("equal"),
-            F.count_distinct(first).alias("first_labels"),
-            F.count_distinct(second).alias("second_labels"),
+            labels(first_total).alias("first_labels"),
+            labels(second_total).alias("second_labels"),
             F.count("*").alias("filled_cells"),
             F.sum(deviation * deviation / expected).alias("from_filled"),
             F.sum(observed - expected).alias("from_empty"),

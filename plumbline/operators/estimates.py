@@ -74,8 +74,10 @@ def frequent_words(texts: DataFrame, by: str, words: str, share: float = 0.01) -
     """
     slack = share / 10
     reported, tracked = math.ceil(1 / (share - 2 * slack)), math.ceil(3.5 / slack)
+    # A plain explode would have Spark compute the words a second time, to skip the texts that have none.
     sketched = (
-        texts.select(by, F.explode(words).alias("word"))
+        texts.select(by, F.explode_outer(words).alias("word"))
+        .dropna(subset="word")
         .groupBy(by)
         .agg(
             F.count("*").alias("total_words"),

@@ -14,13 +14,19 @@ _LONGEST_KEYED_BY_DELETION = 40
 
 
 def _keys_by_deletion(names: DataFrame, name: str, distance: int) -> DataFrame:
-    """Names within ``distance`` become equal when at most that many characters are deleted from each."""
+    """Names within ``distance`` become equal when at most that many characters are deleted from each.
+
+    Deleting from right to left, and only the last of equal neighbours, gives each variant once. Position 0
+    deletes nothing.
+    """
     rest, at = F.col("rest"), F.col("at")
     variants = names.withColumns({"rest": F.col(name), "at": F.length(name) + 1})
     for _ in range(distance):
-        # Deletions run from right to left, so that each set of positions occurs once. 0 deletes nothing.
-        variants = variants.withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(at - 1, F.lit(0)))))
-        variants = variants.withColumn("rest", F.concat(F.left(rest, at - 1), F.substr(rest, at + 1)))
+        variants = (
+            variants.withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(at - 1, F.lit(0)))))
+            .where((at == 0) | (F.substring(rest, at, 1) != F.substring(rest, at + 1, 1)))
+            .withColumn("rest", F.concat(F.left(rest, at - 1), F.substr(rest, at + 1)))
+        )
     return variants.select(*names.columns, F.xxhash64(rest).alias("key"))
 
 

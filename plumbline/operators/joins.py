@@ -57,6 +57,6 @@ def restrict(rows: DataFrame, wanted: DataFrame, key: str, max_listed: int = MAX
     keys = wanted.selectExpr(f"{key} AS wanted_key").dropna()
     listed = collect_if_few(keys, max_listed)
     if listed is None:
-        return rows.join(keys, F.expr(f"{key} = wanted_key"), "left_semi")
+        return rows.join(stored_lookup(keys.distinct()), F.expr(f"{key} = wanted_key"), "left_semi")
     values = ", ".join(sorted({sql_literal(row.wanted_key) for row in listed}))
     return rows.where(f"{key} IN ({values})" if values else "false")

@@ -1,9 +1,10 @@
 """Running model versions, combining their outputs, and comparing them with the survey."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plumbline.models import combinations, rules
@@ -19,6 +20,8 @@ from plumbline.session import concurrently
 from plumbline.sinks.lake import Lake
 from plumbline.sinks.tables import PartitionedTable
 
+log = logging.getLogger(__name__)
+
 COMBINATIONS_SET = "model_combinations"
 POSITION = ["source_file", "file_row_number"]
 
@@ -38,12 +41,15 @@ def run_model(lake: Lake, permits: DataFrame, model: Model) -> DataFrame:
 def run_month_model(lake: Lake, permits: DataFrame, model: Model) -> DataFrame:
     """As ``run_model``, and report per file how many non-empty dates gave no month."""
     unread = model.apply(permits).where((F.col("pmt_date") != "") & F.col("permit_month").isNull())
-    per_file = unread.groupBy("source_file").agg(F.count("*").alias("unreadable_dates"))
-    stored, _ = concurrently(
+    per_file, total = unread.groupBy("source_file").agg(F.count("*").alias("unreadable_dates")), Observation()
+    counted = per_file.observe(total, F.sum("unreadable_dates").alias("dates"))
+    stored, files = concurrently(
         lake.spark,
         lambda: run_model(lake, permits, model),
-        lambda: lake.report_problems("files_with_unreadable_dates", per_file),
+        lambda: lake.report_problems("files_with_unreadable_dates", counted),
     )
+    if files:
+        log.warning("%d dates could not be read and give no month", total.get["dates"])
     return stored
 
 
@@ -115,7 +121,8 @@ def complete_version_grid(lake: Lake, permits: DataFrame, models: Sequence[Model
         permits.select("source_file").distinct().select(combinations.each_label(models), "source_file")
     )
     due = progress.due(wanted)
-    values, column_of = combinations.side_by_side(restrict(permits, due, "source_file"), models)
+    due_files = due.select("source_file").distinct()
+    values, column_of = combinations.side_by_side(restrict(permits, due_files, "source_file"), models)
     numbered = materialize(
         number_records(values.select("source_file", "record_id", *column_of.values()), "file_row_number")
     )

@@ -14,7 +14,7 @@ from plumbline.schemas import PERMIT_CELLS
 from plumbline.scratch import materialize
 from plumbline.session import concurrently
 from plumbline.sinks.lake import Lake
-from plumbline.sinks.tables import last_written
+from plumbline.sinks.tables import MergedTable, last_written
 from plumbline.sources.permit_files import OpenedFiles
 
 _STORE_SCHEMA = "source_file string, row_no bigint, record_id bigint, " + ", ".join(f"{c} string" for c in PERMIT_CELLS)
@@ -91,12 +91,22 @@ class WeeklyPermits:
         )
 
 
+def current_permits(lake: Lake) -> MergedTable:
+    """One current record per permit, with the number of times it was sent."""
+    return lake.merged("current_permits", permit_updates.latest_per_permit)
+
+
+def permit_id_summaries(lake: Lake) -> MergedTable:
+    """Per state and month, the number of records and a sketch of their permit ids."""
+    return lake.merged("permit_id_summaries", estimates.merge_summaries)
+
+
 def merge_latest_permits(lake: Lake, permits: DataFrame) -> DataFrame:
     """Merge whole weekly files into the table of one current record per permit, and return that table.
 
     Files that were merged before are passed over, so ``times_sent`` never counts a file twice.
     """
-    table = lake.merged("current_permits", permit_updates.latest_per_permit)
+    table = current_permits(lake)
     fresh = table.not_yet_merged(permits, "source_file")
     lake.set_aside("permits_without_id", fresh.where(~permit_updates.has_permit_id()))
     table.merge(permit_updates.latest_per_permit(fresh), fresh.select("source_file").distinct())
@@ -105,7 +115,7 @@ def merge_latest_permits(lake: Lake, permits: DataFrame) -> DataFrame:
 
 def merge_permit_id_summaries(lake: Lake, permits: DataFrame) -> DataFrame:
     """Merge whole weekly files into the stored summaries of permit ids, each file once, and return them."""
-    table = lake.merged("permit_id_summaries", estimates.merge_summaries)
+    table = permit_id_summaries(lake)
     fresh = table.not_yet_merged(permits, "source_file")
     table.merge(estimates.permit_id_summaries(rules.modelled(fresh)), fresh.select("source_file").distinct())
     return table.read()

@@ -27,6 +27,11 @@ def survey_files(lake: Lake) -> MergedTable:
     return lake.merged("survey_files", last_written("file_name"))
 
 
+def current_survey(lake: Lake) -> MergedTable:
+    """The latest report for each place and month."""
+    return lake.merged("current_survey", survey.latest_reports)
+
+
 def county_code_files(lake: Lake) -> MergedTable:
     """For each code file that was read: its number of rows and columns."""
     return lake.merged("county_code_files", last_written("file_name"))
@@ -69,7 +74,7 @@ def merge_releases(lake: Lake, lines: DataFrame) -> DataFrame:
 
     Which line wins depends on the lines alone, so releases can be merged in any order and more than once.
     """
-    reports, table = survey.reports(lines), lake.merged("current_survey", survey.latest_reports)
+    reports, table = survey.reports(lines), current_survey(lake)
     unidentified = reports.where(~survey.is_identified()).select(*survey.LINE_KEY, *survey.REPORT_KEY, "figures")
     concurrently(
         lake.spark,

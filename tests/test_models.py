@@ -34,12 +34,13 @@ def test_either_code_column_may_be_absent():
     assert rows_of(rules.jurisdiction(permits.drop("site_cnty_fips")), *columns) == [("STRASSE", "QA", "01", "")]
 
 
-def test_unreadable_dates_are_counted(lake):
+def test_unreadable_dates_are_counted(lake, caplog):
     permits = frame(
         "permits", [permit(n, "f", pmt_date=date) for n, date in enumerate(["20210105", "", None, "N/A", "2021-02-30"])]
     )
     modelling.run_month_model(lake, permits, ModelRegistry().model("permit_month"))
     assert rows_of(lake.merged("files_with_unreadable_dates").read()) == [("f", 2)]
+    assert "2 dates could not be read" in caplog.text
 
 
 def test_a_user_adds_a_version_without_changing_the_job(lake):
