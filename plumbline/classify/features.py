@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from plumbline.functions.arrays import as_rows
 from plumbline.functions.text import terms
@@ -81,6 +82,11 @@ def vocabulary(training: DataFrame) -> DataFrame:
     return counts.join(F.broadcast(sizes), CLASSIFIER).select(*CLASSIFIER, "term", "examples", idf.alias("idf"))
 
 
+def terms_in(rows: DataFrame, text: str) -> Column:
+    """The terms in a column of text. A column of arrays is taken to hold terms already."""
+    return F.col(text) if isinstance(rows.schema[text].dataType, ArrayType) else terms(F.col(text))
+
+
 def term_weights(
     texts: DataFrame, keys: Sequence[str], text: str, known_terms: DataFrame, per: Sequence[str] = ()
 ) -> DataFrame:
@@ -91,7 +97,7 @@ def term_weights(
     a null term.
     """
     counts = (
-        texts.select(*keys, F.explode_outer(terms(F.col(text))).alias("term"))
+        texts.select(*keys, F.explode_outer(terms_in(texts, text)).alias("term"))
         .groupBy(*keys, "term")
         .agg(F.count("*").cast("int").alias("occurrences"))
     )

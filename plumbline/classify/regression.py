@@ -5,9 +5,11 @@ variance by six orders of magnitude, so under that scaling the penalty is badly
 estimator needs many hundreds of passes over the data to converge. Unscaled, a few dozen are enough.
 
 A shard is a dict of arrays. ``labels`` and ``copies`` have an item per example; ``examples``, ``slots`` and
-``values`` have one per nonzero. Slot 0 is the intercept, which has the value 1 in every example.
+``values`` have one per nonzero. Slot 0 is the intercept, which has the value 1 in every example. Frequent
+terms have the lowest slots after it.
 """
 
+import math
 import sys
 from collections import deque
 from collections.abc import Callable
@@ -22,12 +24,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 INTERCEPT_SLOT = 0
 
-_TOLERANCE = 1e-8
+_TOLERANCE = 1e-7
 _MAX_STEPS = 1_000
 _REMEMBERED_STEPS = 10
+_FREQUENT_SLOTS = 256
+_EXAMPLES_PER_CHUNK = 8192
+_NUMBERS_SUMMED_IN_ONE_PLACE = 1 << 24
 
-# A rough p * (1 - p) of a fitted classifier. It shapes the first steps and has no effect on the optimum.
-_TYPICAL_CURVATURE = 0.01
+# A rough p * (1 - p) of a fitted classifier.
+_TYPICAL_CURVATURE = 0.05
 
 
 def fit(shards: RDD, shard_count: int, labels: int, slots: int) -> np.ndarray:
@@ -38,9 +43,11 @@ def fit(shards: RDD, shard_count: int, labels: int, slots: int) -> np.ndarray:
     if shard_count == 1:
         # The only shard is solved where it lies, which saves a job for every step.
         return shards.map(lambda shard: _solve(lambda part: part(shard), labels, slots)).reduce(add)
+    fan_in = max(_NUMBERS_SUMMED_IN_ONE_PLACE // (labels * slots + _FREQUENT_SLOTS**2), 4)
+    depth = math.ceil(math.log(shards.getNumPartitions() + 1, fan_in))
     shards.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _solve(lambda part: shards.map(part).treeReduce(add), labels, slots)
+        return _solve(lambda part: shards.map(part).treeReduce(add, depth), labels, slots)
     finally:
         shards.unpersist()
 
@@ -55,16 +62,36 @@ def _solve(sum_over_shards: Callable[[Callable], np.ndarray], labels: int, slots
             gradient[0] = 0
         return total[0] + _dot(penalised, penalised) / 2, gradient
 
-    curvature = 1 + _TYPICAL_CURVATURE * sum_over_shards(partial(_squares, slots))
-    return _minimise(objective, np.zeros((labels, slots)), curvature)
+    return _minimise(objective, np.zeros((labels, slots)), _preconditioner(sum_over_shards, slots))
+
+
+def _preconditioner(sum_over_shards: Callable[[Callable], np.ndarray], slots: int) -> Callable:
+    """Multiplication by a rough inverse of the Hessian. It saves steps and has no effect on the optimum.
+
+    The most frequent terms come in phrases and so are strongly correlated; they get a full block. For all
+    other terms the diagonal is enough.
+    """
+    head = min(slots, _FREQUENT_SLOTS)
+    moments = _TYPICAL_CURVATURE * sum_over_shards(partial(_second_moments, head, slots))
+    block_inverse = np.linalg.inv(np.eye(head) + moments[slots:].reshape(head, head))
+    return lambda vector: np.hstack([vector[:, :head] @ block_inverse, vector[:, head:] / (1 + moments[head:slots])])
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> float:
     return float((left * right).sum())
 
 
-def _squares(slots: int, shard: dict) -> np.ndarray:
-    return np.bincount(shard["slots"], shard["copies"][shard["examples"]] * shard["values"] ** 2, slots)
+def _second_moments(head: int, slots: int, shard: dict) -> np.ndarray:
+    """One shard's sum of squares for each slot, followed by the flattened Gram matrix of the first ``head``."""
+    values = shard["values"] * np.sqrt(shard["copies"])[shard["examples"]]
+    chunks, rows = np.divmod(shard["examples"], _EXAMPLES_PER_CHUNK)
+    gram = np.zeros((head, head))
+    for chunk in range(chunks.max() + 1):
+        inside = (chunks == chunk) & (shard["slots"] < head)
+        cells = rows[inside] * head + shard["slots"][inside]
+        dense = np.bincount(cells, values[inside], (rows[inside].max() + 1) * head).reshape(-1, head)
+        gram += dense.T @ dense
+    return np.concatenate([np.bincount(shard["slots"], values * values, slots), gram.ravel()])
 
 
 def _loss_and_gradient(coefficients: np.ndarray, shard: dict) -> np.ndarray:
@@ -81,12 +108,12 @@ def _loss_and_gradient(coefficients: np.ndarray, shard: dict) -> np.ndarray:
     return np.concatenate([[_dot(copies, np.log(totals) - scores[actual])], *gradient])
 
 
-def _minimise(objective: Callable, point: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-    """L-BFGS with a diagonal preconditioner and a backtracking line search (Nocedal and Wright, ch. 7)."""
+def _minimise(objective: Callable, point: np.ndarray, precondition: Callable) -> np.ndarray:
+    """L-BFGS with a preconditioner and a backtracking line search (Nocedal and Wright, ch. 7)."""
     value, gradient = objective(point)
     history: deque = deque(maxlen=_REMEMBERED_STEPS)
     for _ in range(_MAX_STEPS):
-        step = -_times_inverse_hessian(gradient, history, curvature)
+        step = -_times_inverse_hessian(gradient, history, precondition)
         while True:
             promised = -_dot(gradient, step)
             if promised <= _TOLERANCE * value:
@@ -101,15 +128,15 @@ def _minimise(objective: Callable, point: np.ndarray, curvature: np.ndarray) ->
     raise RuntimeError(f"the regression did not converge in {_MAX_STEPS} steps")
 
 
-def _times_inverse_hessian(vector: np.ndarray, history: deque, curvature: np.ndarray) -> np.ndarray:
+def _times_inverse_hessian(vector: np.ndarray, history: deque, precondition: Callable) -> np.ndarray:
     shares = []
     for step, change in reversed(history):
         shares.append(_dot(step, vector) / _dot(step, change))
         vector = vector - shares[-1] * change
-    vector = vector / curvature
+    vector = precondition(vector)
     if history:
         step, change = history[-1]
-        vector *= _dot(step, change) / _dot(change, change / curvature)
+        vector *= _dot(step, change) / _dot(change, precondition(change))
     for (step, change), share in zip(history, reversed(shares)):
         vector += step * (share - _dot(change, vector) / _dot(step, change))
     return vector

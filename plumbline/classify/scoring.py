@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.classify import term_matrix
-from plumbline.classify.features import CLASSIFIER, Name, term_weights
+from plumbline.classify.features import CLASSIFIER, Name, term_weights, terms_in
 from plumbline.classify.store import classifier_table
 from plumbline.functions.arrays import text_array
-from plumbline.functions.text import terms
 from plumbline.operators.joins import MAX_BROADCAST_BYTES, join_lookup
 from plumbline.scratch import materialize
 from plumbline.sinks.lake import Lake
@@ -64,39 +63,39 @@ class Classifiers:
             labels = [term_matrix.best_labels(len(term_lists), *counted, classifiers[name]) for name in wanted]
             return pa.StructArray.from_arrays(labels, fields)
 
-        scored = rows.withColumn("best_labels", best_labels(terms(F.col(text))))
+        scored = rows.withColumn("best_labels", best_labels(terms_in(rows, text)))
         columns = {column: F.col("best_labels")[field] for column, field in zip(outputs.values(), fields)}
         return scored.withColumns(columns).drop("best_labels")
 
     def _size_in_memory(self) -> int:
-        """An upper bound for the arrays, in which all classifiers share one vocabulary."""
+        """An upper bound for the bytes of ``_as_arrays``."""
         heads = self._heads.values()
-        numbers_per_term = sum(len(head.labels) + 1 for head in heads)
-        return sum(head.term_bytes + head.terms * numbers_per_term * _BYTES_PER_NUMBER for head in heads)
+        return sum(h.term_bytes + h.terms * (len(h.labels) + 1 + len(heads)) * _BYTES_PER_NUMBER for h in heads)
 
     def _as_arrays(self) -> tuple[pd.Index, dict]:
+        """One vocabulary for all classifiers, and for each the ``places`` of those terms in its own arrays.
+
+        Place 0 holds zeros, for the terms that a classifier doesn't know.
+        """
         table = self._term_rows.drop("labels").toArrow()
         vocabulary = pd.Index(sorted(table["term"].unique().to_pylist()), dtype=object)
         classifiers = {}
         for name, head in self._heads.items():
             own = table.filter((pc.field("feature") == name.feature) & (pc.field("subset") == name.subset))
-            places, labels = vocabulary.get_indexer(own["term"].to_pylist()), len(head.labels)
-            idf, coefficients = np.zeros(len(vocabulary)), np.zeros((labels, len(vocabulary)))
-            idf[places] = own["idf"].to_numpy()
-            coefficients[:, places] = pc.list_flatten(own["coefficients"]).to_numpy().reshape(len(own), labels).T
+            coefficients = pc.list_flatten(own["coefficients"]).to_numpy().reshape(len(own), len(head.labels))
             classifiers[tuple(name)] = {
                 "labels": head.labels,
                 "intercepts": head.intercepts,
-                "idf": idf,
-                "coefficients": coefficients,
+                "places": pd.Index(own["term"].to_pylist(), dtype=object).get_indexer(vocabulary) + 1,
+                "idf": np.insert(own["idf"].to_numpy(), 0, 0),
+                "coefficients": np.insert(coefficients, 0, 0, axis=0).T.copy(),
             }
         return vocabulary, classifiers
 
     def _predict_by_join(self, rows: DataFrame, text: str, outputs: Mapping[Name, str]) -> DataFrame:
-        content = F.coalesce(F.col(text), F.lit(""))
-        keyed = rows.withColumn("text_id", F.sha2(content, 256))
-        texts = keyed.select("text_id", content.alias("text")).distinct()
-        weights = term_weights(texts, ["text_id"], "text", self._term_rows, per=CLASSIFIER)
+        keyed = rows.withColumn("text_id", F.sha2(F.array_join(terms_in(rows, text), " "), 256))
+        texts = keyed.select("text_id", terms_in(rows, text).alias("terms")).distinct()
+        weights = term_weights(texts, ["text_id"], "terms", self._term_rows, per=CLASSIFIER)
         predictions = []
         for name, column in outputs.items():
             head = self._heads[name]
@@ -149,4 +148,4 @@ def tfidf_vectors(
             )
 
     schema = StructType(list(texts.select(*keys).schema)).add("term", "string").add("occurrences", "integer")
-    return texts.select(*keys, terms(F.col(text)).alias("terms")).mapInArrow(vectors, schema.add("weight", "double"))
+    return texts.select(*keys, terms_in(texts, text).alias("terms")).mapInArrow(vectors, schema.add("weight", "double"))

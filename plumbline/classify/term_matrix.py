@@ -35,9 +35,10 @@ def best_labels(
     """Each text's label with the highest linear score; null if the classifier has no labels."""
     if not classifier["labels"]:
         return pa.nulls(texts, pa.string())
-    weights = unit_length(text_nos, counts * classifier["idf"][term_nos])
+    places = classifier["places"][term_nos]
+    weights = unit_length(text_nos, counts * classifier["idf"][places])
     scores = [
-        np.bincount(text_nos, weights * coefficients[term_nos], texts) + intercept
+        np.bincount(text_nos, weights * coefficients[places], texts) + intercept
         for coefficients, intercept in zip(classifier["coefficients"], classifier["intercepts"])
     ]
     return pa.array(classifier["labels"], pa.string()).take(np.argmax(scores, axis=0))

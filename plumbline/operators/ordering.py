@@ -13,10 +13,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A block spans from 2**14 to 2**22 ids. Its size follows a rough estimate and has no effect on results.
+_BLOCK_BITS = (14, 22)
+_STORED_BYTES_PER_ROW = 32
+_BLOCKS_PER_CORE = 4
 
-def id_buckets(unique_id: str) -> list[Column]:
-    """Buckets for a unique bigint. However the ids lie, no window holds more than 2**24 rows."""
-    return [F.shiftright(unique_id, 40), F.shiftright(unique_id, 16)]
+
+def id_block(rows: DataFrame, unique_id: str) -> Column:
+    """The block of consecutive ids that a row lies in, by which one large group is shared among tasks.
+
+    Blocks grow with the input: small enough to occupy every core, and large enough to make good files.
+    """
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    stored_bytes = sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
+    estimated_rows = stored_bytes // _STORED_BYTES_PER_ROW
+    per_block = estimated_rows // (_BLOCKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    return F.shiftright(unique_id, min(max(per_block.bit_length(), _BLOCK_BITS[0]), _BLOCK_BITS[1]))
+
+
+def rebalance(rows: DataFrame, keys: Sequence[str], unique_id: str | None = None) -> DataFrame:
+    """Bring each key's rows together in tasks of even size. A hot key is split, by blocks of any id given."""
+    if unique_id is None:
+        return rows.hint("rebalance", *keys)
+    return rows.withColumn("id_block", id_block(rows, unique_id)).hint("rebalance", *keys, "id_block").drop("id_block")
 
 
 def number_rows(
@@ -57,8 +76,12 @@ def _rows_before(sizes: DataFrame, group: Sequence[str], levels: Sequence[str])
 
 
 def number_records(permits: DataFrame, name: str) -> DataFrame:
-    """Add column ``name``: each record's position in its ``source_file``, from 0, by ``record_id``."""
-    return number_rows(permits, ["source_file"], ["record_id"], id_buckets("record_id"), name)
+    """Add column ``name``: each record's position in its ``source_file``, from 0, by ``record_id``.
+
+    With two levels of buckets, no window holds more than 2**26 rows even if the ids lie far apart.
+    """
+    buckets = [F.shiftright("record_id", 40), id_block(permits, "record_id")]
+    return number_rows(permits, ["source_file"], ["record_id"], buckets, name)
 
 
 def with_previous(

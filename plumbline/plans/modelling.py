@@ -34,7 +34,7 @@ _GRID_SCHEMA = "model_combo string, source_file string, file_row_number bigint,
 def run_model(lake: Lake, permits: DataFrame, model: Model) -> DataFrame:
     """Store one version's output under the model's table name, and return the stored table."""
     table = lake.partitioned(model.table_name, "source_file")
-    table.write(model.apply(permits).select("record_id", "source_file", *model.columns))
+    table.write(model.apply(permits).select("record_id", "source_file", *model.columns), split_by="record_id")
     return table.read()
 
 
@@ -104,7 +104,9 @@ def combine_stored_outputs(lake: Lake, label: str, registry: ModelRegistry) -> D
     uneven = combinations.uneven_files({model.field: rows for model, rows in zip(models, stored)}, "source_file")
     table = lake.partitioned("combined_models", "model_combo", "source_file")
     concurrently(
-        lake.spark, lambda: table.write(combined), lambda: lake.report_problems("files_with_uneven_outputs", uneven)
+        lake.spark,
+        lambda: table.write(combined, split_by="file_row_number"),
+        lambda: lake.report_problems("files_with_uneven_outputs", uneven),
     )
     return table.read_where(model_combo=label)
 
@@ -152,5 +154,5 @@ def compare_with_survey(lake: Lake, permits: DataFrame, reports: DataFrame) -> D
         "permit_dwellings",
         "survey_value",
     )
-    table.write(pairs)
+    table.write(pairs, split_by="record_id")
     return table.read()

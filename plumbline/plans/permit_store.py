@@ -128,7 +128,7 @@ def correct_permits(lake: Lake, permits: DataFrame, deliveries: DataFrame) -> Da
     matched = permits.select("pmt_id").join(corrections, "pmt_id", "left_semi").distinct()
     concurrently(
         lake.spark,
-        lambda: table.write(permit_updates.apply_corrections(permits, corrections)),
+        lambda: table.write(permit_updates.apply_corrections(permits, corrections), split_by="record_id"),
         lambda: lake.report_problems("unmatched_corrections", corrections.join(matched, "pmt_id", "left_anti")),
     )
     return table.read()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.operators import county_codes, survey, survey_layout
+from plumbline.operators.ordering import rebalance
 from plumbline.session import concurrently
 from plumbline.sinks.files import write_files
 from plumbline.sinks.lake import Lake
@@ -40,14 +41,16 @@ def county_code_files(lake: Lake) -> MergedTable:
 def ingest_releases(lake: Lake, lines: DataFrame) -> PartitionedTable:
     """Load whole monthly releases into the long table, replacing releases of the same name.
 
-    Id columns beyond the four that identify a report are kept in the map ``other_ids``.
+    Id columns beyond the four that identify a report are kept in the map ``other_ids``. Lines are shuffled
+    before they become twelve rows each.
     """
     releases, table = survey.MonthlyReleases(lines), survey_rows(lake)
+    reports = rebalance(releases.reports(), ["file_name"], "line_no")
     overlong = releases.overlong_lines().withColumn("reason", F.lit("overlong_line"))
     unusable = releases.layouts.where(F.col("status") != "ok").select("file_name", F.col("status").alias("reason"))
     concurrently(
         lake.spark,
-        lambda: table.write(survey.to_long(releases.reports().hint("rebalance", "file_name")), clustered=True),
+        lambda: table.write(survey.to_long(reports), clustered=True),
         lambda: lake.set_aside(REJECTED_SURVEY_INPUT, overlong.unionByName(unusable, allowMissingColumns=True)),
     )
     survey_files(lake).merge(releases.layouts.drop("positions"))

@@ -49,7 +49,7 @@ def permit_tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each permit's description into the term weights that the general category classifier sees."""
     training = features.examples(_labelled(spark, data_dir), training_sets(["Category"], [GENERAL]))
     cleaned = _lexicon(spark, data_dir).clean(_permits(spark, data_dir))
-    return scoring.tfidf_vectors(cleaned, ["record_id"], "clean_text", features.vocabulary(training))
+    return scoring.tfidf_vectors(cleaned, ["record_id"], "clean_terms", features.vocabulary(training))
 
 
 def refit_label_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def new_housing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = training_sets(["Category", "Class"], [GENERAL])
     classifiers = labelling.fit_and_load(Lake.scratch(spark), _labelled(spark, data_dir), sets)
     cleaned = _lexicon(spark, data_dir).clean(_permits(spark, data_dir))
-    labelled = classifiers.predict(cleaned, "clean_text", {name: PREDICTION_COLUMNS[name.feature] for name in sets})
+    labelled = classifiers.predict(cleaned, "clean_terms", {name: PREDICTION_COLUMNS[name.feature] for name in sets})
     return totals.new_housing_totals(rules.modelled(labelled))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.operators.joins import restrict
-from plumbline.operators.ordering import first_per_key
+from plumbline.operators.ordering import first_per_key, rebalance
 from plumbline.scratch import WRITE_OPTIONS, empty_frame
 from plumbline.session import scoped_setting
 from plumbline.sinks.filesystem import FileSystem
@@ -109,18 +109,22 @@ class PartitionedTable(_Table):
     def _with_folders(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({f"{key}_dir": folder_value(F.col(key)) for key in self.keys})
 
-    def write(self, rows: DataFrame, clustered: bool = False) -> Receipt:
+    def write(self, rows: DataFrame, split_by: str | None = None, clustered: bool = False) -> Receipt:
         """Replace the partitions that ``rows`` has rows for, and leave all others as they are.
 
-        Rows are rebalanced by key, which gives a small partition one file and splits a large one over
-        many tasks. Pass ``clustered`` to save that shuffle when each task holds few keys already.
+        Rows are rebalanced by key, which gives a small partition one file and splits a large one over many
+        tasks; ``split_by`` may name an id or position to split along. Pass ``clustered`` to save that
+        shuffle when each task holds few keys already.
         """
         self._declare(rows.schema)
-        placed = rows if clustered else rows.hint("rebalance", *self.keys)
-        placed, counter = _counted(self._with_folders(placed))
+        placed, counter = _counted(self._with_folders(rows if clustered else rebalance(rows, self.keys, split_by)))
         writer = placed.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS)
-        # Opening a file costs more than writing a small one, so small partitions stay spread over tasks.
-        with scoped_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+        with (
+            # Opening a file costs more than writing a small one, so small partitions stay spread over tasks.
+            scoped_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"),
+            # A task with few keys keeps their files open instead of sorting its rows first.
+            scoped_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "16"),
+        ):
             writer.partitionBy(*self._folder_columns).parquet(self.path)
         receipt = self._receipt(rows, counter, "/".join(f"{column}=*" for column in self._folder_columns))
         if not receipt.rows:

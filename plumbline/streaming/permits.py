@@ -49,7 +49,7 @@ class ModelRefresh:
 
     def write_batch(self, permits: DataFrame, batch_id: int) -> None:
         """The models are computed once; their own tables are cut from the stored combined rows."""
-        write_as_batch(self._combined, apply_all(permits, self.models, _RECORD), batch_id)
+        write_as_batch(self._combined, apply_all(spread(permits), self.models, _RECORD), batch_id)
         combined = self._combined.read_where(batch_id=batch_id)
         writes = [
             partial(write_as_batch, self.model_table(model), combined.select(*_RECORD, *model.columns), batch_id)
@@ -86,8 +86,8 @@ class PermitLabels:
         return start(self._lake, self._labels.name, permits, polling, self.write_batch)
 
     def write_batch(self, permits: DataFrame, batch_id: int) -> None:
-        cleaned = self._lexicon.clean(spread(permits)).select("record_id", "clean_text")
-        write_as_batch(self._labels, self._classifiers.predict(cleaned, "clean_text", self._OUTPUTS), batch_id)
+        labelled = self._classifiers.predict(self._lexicon.clean(spread(permits)), "clean_terms", self._OUTPUTS)
+        write_as_batch(self._labels, labelled.select("record_id", "clean_text", *self._OUTPUTS.values()), batch_id)
 
     def read(self) -> DataFrame:
         return self._labels.read(self._SCHEMA).drop("batch_id")

@@ -129,7 +129,20 @@ def test_a_large_lexicon_cleans_like_a_small_one():
     lexicon, permits = frame("lexicon", odd_tables.LEXICON), frame("permits", odd_tables.PERMITS)
     inline = Lexicon(lexicon).clean(permits)
     assert inline.where("record_id = 12").first().clean_text == "home other 4½ ft² x_1 été a"
-    assert rows_of(Lexicon(lexicon, max_inline_words=1).clean(permits)) == rows_of(inline)
+    by_join, columns = Lexicon(lexicon, max_inline_words=1).clean(permits), [
+        *permits.columns,
+        "clean_words",
+        "clean_text",
+    ]
+    assert rows_of(by_join, *columns) == rows_of(inline, *columns)
+
+
+@pytest.mark.parametrize("lemma", ["raze", "RAZE-it"])
+def test_clean_terms_score_like_the_clean_text(fitted, lemma):
+    permits = frame("permits", [permit(1, extracted_description="a", pmt_descrp="Teardown")])
+    cleaned = Lexicon(frame("lexicon", [("teardown", lemma, False)])).clean(permits)
+    for text in ("clean_text", "clean_terms"):
+        assert scoring.score(fitted, CATEGORY, cleaned, text).first().predicted == "Demolition"
 
 
 def test_term_weights_are_the_same_by_broadcast_and_by_join():
@@ -151,6 +164,8 @@ def test_labels_are_stored_wide_and_long_and_never_twice(fitted, lake):
     long = lake.partitioned("label_predictions", "source_file").read()
     assert rows_of(long, "feature", "predicted") == [("Category", "New"), ("Class", "Residential"), ("Type", None)]
     assert rows_of(predictions.pivot(long, ["source_file", "record_id"])) == rows_of(labels.drop("cct_version"))
+    with pytest.raises(Exception, match="more than one prediction for 1 None"):
+        predictions.pivot(long.union(long), ["record_id"]).collect()
 
 
 def test_precision_and_recall():

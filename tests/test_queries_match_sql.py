@@ -34,4 +34,5 @@ def test_all_queries_run_on_tables_without_rows(spark, tmp_path):
     results = run_side_by_side(spark, write_tables(tmp_path), all_queries())
     assert {name: repr(result.exception()) for name, result in results.items() if result.exception()} == {}
     with_rows = {name for name, result in results.items() if result.result().num_rows}
-    assert with_rows == {"refit_label_classifiers", "approx_distinct_permits"}
+    # These report a row per classifier, a grand total, and a row per model version, even of nothing.
+    assert with_rows == {"refit_label_classifiers", "approx_distinct_permits", "evaluate_fuzzy_jurisdictions"}

@@ -100,3 +100,12 @@ def test_queries_scan_once_and_shuffle_no_more_than_needed(spark, data_dir, name
 def test_file_content_is_not_read_to_judge_names(spark, data_dir):
     for name in ("rename_weekly_files", "file_name_dates", "missing_weekly_files"):
         assert "content" not in plan_of(all_queries()[name](spark, data_dir))
+
+
+def test_a_file_with_a_third_of_all_records_is_written_by_several_tasks(spark, lake):
+    file_name = F.when(F.col("id") < 100_000, "hot").otherwise(F.floor(F.col("id") / 20_000).cast("string"))
+    table = lake.partitioned("t", "source_file")
+    records = spark.range(0, 300_000, 1, 1).select(F.col("id").alias("record_id"), file_name.alias("source_file"))
+    table.write(records, split_by="record_id")
+    sizes = spark.read.parquet(table.path).groupBy("_metadata.file_path").count()
+    assert sizes.agg(F.sum("count"), F.max("count") < 50_000, F.count("*") < 30).first() == (300_000, True, True)
