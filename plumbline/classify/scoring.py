@@ -18,8 +18,7 @@ from plumbline.classify import term_matrix
 from plumbline.classify.features import CLASSIFIER, Name, term_weights, terms_in
 from plumbline.classify.store import classifier_table
 from plumbline.functions.arrays import text_array
-from plumbline.operators.joins import MAX_BROADCAST_BYTES, join_lookup
-from plumbline.scratch import materialize
+from plumbline.operators.joins import MAX_BROADCAST_BYTES, Lookup, join_lookup
 from plumbline.sinks.lake import Lake
 
 _BYTES_PER_NUMBER = 8
@@ -125,13 +124,12 @@ def tfidf_vectors(
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """One row per text and known term, with its ``occurrences`` and unit-length TF-IDF ``weight``."""
-    known = materialize(known_terms.select("term", "idf"))
-    size = known.agg(F.sum(F.octet_length("term") + _BYTES_PER_NUMBER)).first()[0] or 0
-    if size > max_broadcast_bytes:
-        weights = term_weights(texts, keys, text, known).dropna(subset="weight")
+    known = Lookup(known_terms.select("term", "idf"), max_broadcast_bytes)
+    if not known.is_small:
+        weights = term_weights(texts, keys, text, known.rows).dropna(subset="weight")
         return weights.select(*keys, "term", "occurrences", "weight")
 
-    table = known.toArrow().sort_by("term").combine_chunks()
+    table = known.rows.toArrow().sort_by("term").combine_chunks()
     broadcast = texts.sparkSession.sparkContext.broadcast((pd.Index(table["term"].to_pylist(), dtype=object), table))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from plumbline.classify import features, regression, term_matrix
 from plumbline.classify.features import CLASSIFIER, TRAINING_TEXT, Name, TrainingSets
 from plumbline.classify.store import STORED_COLUMNS, classifier_table
 from plumbline.functions.arrays import text_array
-from plumbline.operators.joins import collect_if_few, stored_lookup
+from plumbline.operators.joins import Lookup, collect_if_few
 from plumbline.operators.ordering import number_rows
 from plumbline.scratch import new_folder
 from plumbline.session import concurrently
@@ -68,24 +68,24 @@ def fit_classifiers(
     training = features.examples(labelled, sets, text)
     known_terms, summaries = concurrently(
         spark,
-        lambda: stored_lookup(_with_slots(features.vocabulary(training), max_slots)),
+        lambda: Lookup(_with_slots(features.vocabulary(training), max_slots)),
         lambda: _summaries(training, sets),
     )
-    for feature, subset, terms in known_terms.groupBy(*CLASSIFIER).count().collect():
+    for feature, subset, terms in known_terms.rows.groupBy(*CLASSIFIER).count().collect():
         summaries[feature, subset].terms = terms
         if terms > max_slots:
             log.warning("%s/%s has %d terms; the rarest share coefficients", feature, subset, terms)
 
     folder = new_folder(spark, "shards")
     shard_counts = {name: max(math.ceil(s.occurrences / terms_per_shard), 1) for name, s in summaries.items()}
-    _shards(training, known_terms, summaries, shard_counts).write.partitionBy("classifier").parquet(folder)
+    _shards(training, known_terms.join_side, summaries, shard_counts).write.partitionBy("classifier").parquet(folder)
     fits = [
         partial(_fit, spark, f"{folder}/classifier={number}", shard_counts[name], max_slots, name, summary)
         for number, (name, summary) in enumerate(summaries.items())
     ]
     fitted = spark.createDataFrame(pa.concat_tables(concurrently(spark, *fits)))
 
-    term_rows = known_terms.join(fitted, [*CLASSIFIER, "slot"])
+    term_rows = known_terms.rows.join(fitted, [*CLASSIFIER, "slot"])
     intercept_rows = fitted.where(F.col("slot") == regression.INTERCEPT_SLOT)
     stored = term_rows.unionByName(intercept_rows, allowMissingColumns=True)
     classifier_table(lake).write(stored.select(*STORED_COLUMNS))

@@ -5,18 +5,20 @@ header per file and stable positions, so their text is cut with expressions. Eve
 patterns is possessive or atomic, which keeps matching linear and off the stack however long a cell is.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plumbline.functions.arrays import text_array
-from plumbline.functions.cells import is_blank, replace_missing
+from plumbline.functions.cells import MISSING_MARKERS, is_blank, replace_missing
 
 _QUOTED = r'"((?:[^"]+|"")*+)"'
 _LINE_END = r"(?:\r?\n|\z)"
 _NON_BLANK_RECORD = rf'(?<![^\n])(?! *+{_LINE_END})(?:[^"\r\n]+|"[^"]*"|\r(?!\n))++'
 _COMMA_AND_CELL = r',((?:[^",]+|"[^"]*"|")*+)'
+_FILLED_CELL = r'(?:[^",]+|"[^"]*")++'
 _STRICT_CELL = rf'(?>{_QUOTED}|[^",\n]*)'
 
 # The placeholder takes the most cells that may follow a row's first, or nothing for any number.
@@ -42,10 +44,14 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.contains('"'), bare).otherwise(cell)
 
 
+def first_row(text: Column) -> Column:
+    """A file's first non-blank row as it is written; null if it has none."""
+    return F.regexp_substr(text, F.lit(_NON_BLANK_RECORD))
+
+
 def header_names(text: Column) -> Column:
     """The cells of a file's first row; none if it has no row."""
-    first_row = F.regexp_substr(text, F.lit(_NON_BLANK_RECORD))
-    return F.coalesce(split_cells(first_row), text_array([]))
+    return F.coalesce(split_cells(first_row(text)), text_array([]))
 
 
 def is_well_quoted(text: Column) -> Column:
@@ -59,6 +65,17 @@ def format_problem(text: Column, width: Column) -> Column:
     return F.when(~F.rlike(text, within_header), F.when(is_well_quoted(text), TOO_MANY_CELLS).otherwise(BAD_QUOTING))
 
 
+def without_missing_markers(record: Column) -> Column:
+    """A well-quoted row with its missing cells emptied. All other cells stay as they are written."""
+    marker = "|".join(re.escape(marker) for marker in MISSING_MARKERS if marker)
+    return F.regexp_replace(record, rf'(?:"(?:{marker})?"|{marker})(?![^,])|({_FILLED_CELL})', "$1")
+
+
+def outline(record: Column) -> Column:
+    """A well-quoted row with an ``x`` for each cell that isn't empty, as in ``x,,x``, for counting cells."""
+    return F.regexp_replace(record, _FILLED_CELL, "x")
+
+
 def join_cells(cells: Column) -> Column:
     """Cells as one row of text that ``split_cells`` reads back. A row that would be blank is quoted."""
 

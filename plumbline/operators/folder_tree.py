@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plumbline.errors import fail_if_any
 from plumbline.functions.arrays import text_array
-from plumbline.operators.joins import join_lookup, stored_lookup
+from plumbline.operators.joins import Lookup, join_lookup
 from plumbline.operators.listings import current_pages, entries
 from plumbline.scratch import materialize
 
@@ -52,14 +52,14 @@ def reachable(roots: DataFrame, links: DataFrame) -> DataFrame:
     folder, hops = F.col("folder"), F.col("hops")
     goes_down = folder.endswith("/") & (_slashes(folder) > 1) & (_levels_up(folder, 1) == F.col("url"))
     descents = materialize(_descents(links.where(goes_down).select(folder).distinct()))
-    starts = stored_lookup(roots.select(F.col("url").alias("root_url"), "url", F.lit(0).alias("hops")))
-    reached = starts.limit(0)
-    while not starts.isEmpty():
-        below = descents.join(starts, "url").select("root_url", folder, hops + F.col("steps"))
-        reached = materialize(_fewest_hops(below.union(starts).union(reached)))
+    starts = Lookup(roots.select(F.col("url").alias("root_url"), "url", F.lit(0).alias("hops")))
+    reached = starts.rows.limit(0)
+    while not starts.rows.isEmpty():
+        below = descents.join(starts.join_side, "url").select("root_url", folder, hops + F.col("steps"))
+        reached = materialize(_fewest_hops(below.union(starts.rows).union(reached)))
         jumped = _fewest_hops(reached.join(links.where(~goes_down), "url").select("root_url", folder, hops + 1))
         known = jumped.join(reached.withColumnRenamed("hops", "known"), ["root_url", "url"], "left")
-        starts = stored_lookup(known.where(F.coalesce(hops < F.col("known"), F.lit(True))).drop("known"))
+        starts = Lookup(known.where(F.coalesce(hops < F.col("known"), F.lit(True))).drop("known"))
     return reached
 
 
@@ -89,18 +89,18 @@ def named_subfolders(
     request = ["root_url", "folder_name"]
     requested = roots.select("url", F.explode(text_array(dict.fromkeys(names)))).toDF(*request)
     listed = entries(roots).where(F.col("is_folder") & F.col("filename").isin(*names))
-    folders = stored_lookup(listed.select("url", "filename", "file_url").distinct().toDF(*request, "url"))
+    folders = Lookup(listed.select("url", "filename", "file_url").distinct().toDF(*request, "url"))
     if strict:
-        fail_if_any(requested.join(folders, request, "left_anti"), "folders not found")
+        fail_if_any(requested.join(folders.join_side, request, "left_anti"), "folders not found")
 
-    fetched = current_pages(pages.join(folders, "url", "left_semi"))
+    fetched = current_pages(pages.join(folders.join_side, "url", "left_semi"))
     kinds = entries(fetched).select("url", "is_folder").union(fetched.select("url", F.lit(None)))
     sizes = kinds.groupBy("url").agg(
         F.count_if(~F.col("is_folder")).alias("subfiles"), F.count_if("is_folder").alias("subfolders")
     )
     status = F.when(F.col("url").isNull(), "not_found").when(F.col("subfiles").isNull(), "not_fetched")
     return (
-        requested.join(folders, request, "left")
+        requested.join(folders.join_side, request, "left")
         .join(sizes, "url", "left")
         .select(*request, status.otherwise("ok").alias("status"), "subfiles", "subfolders")
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from plumbline.functions.arrays import sql_literal
@@ -24,21 +24,25 @@ def collect_if_few(rows: DataFrame, bound: int) -> list[Row] | None:
     return fetched if len(fetched) <= bound else None
 
 
-def stored_lookup(lookup: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Store and measure the smaller side of a join, and mark it for broadcast if it is small enough.
+class Lookup:
+    """The smaller side of a join, stored and measured.
 
-    Storing it also matters when it is large. Spark splits a hot key only in a join whose two sides come
-    straight from a shuffle, which an aggregate on the join key does not.
+    ``rows`` is the stored copy, and ``join_side`` the same marked for broadcast if it is small enough. Storing
+    also matters when it is large: Spark splits a hot key only in a join whose two sides come straight from a
+    shuffle, which an aggregate on the join key does not.
     """
-    size = Observation()
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(lookup.columns)
-    stored = materialize(lookup.observe(size, F.sum(row_bytes).alias("bytes")))
-    return F.broadcast(stored) if (size.get["bytes"] or 0) <= max_broadcast_bytes else stored
 
+    def __init__(self, rows: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+        size = Observation()
+        row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(rows.columns)
+        self.rows = materialize(rows.observe(size, F.sum(row_bytes).alias("bytes")))
+        self.is_small = (size.get["bytes"] or 0) <= max_broadcast_bytes
+        self.join_side = F.broadcast(self.rows) if self.is_small else self.rows
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str | Column], how: str = "inner") -> DataFrame:
     """Join rows with a smaller table, without sending all rows of a hot key to one task."""
-    return rows.join(stored_lookup(lookup), list(keys), how)
+    return rows.join(Lookup(lookup).join_side, list(on), how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -57,6 +61,6 @@ def restrict(rows: DataFrame, wanted: DataFrame, key: str, max_listed: int = MAX
     keys = wanted.selectExpr(f"{key} AS wanted_key").dropna()
     listed = collect_if_few(keys, max_listed)
     if listed is None:
-        return rows.join(stored_lookup(keys.distinct()), F.expr(f"{key} = wanted_key"), "left_semi")
+        return join_lookup(rows, keys.distinct(), [F.expr(f"{key} = wanted_key")], "left_semi")
     values = ", ".join(sorted({sql_literal(row.wanted_key) for row in listed}))
     return rows.where(f"{key} IN ({values})" if values else "false")

@@ -13,7 +13,7 @@ from plumbline.functions.arrays import number_repeats, text_array
 from plumbline.functions.cells import is_blank, replace_missing, to_count
 from plumbline.functions.file_names import is_monthly_release
 from plumbline.functions.text import trim_white_space
-from plumbline.operators.joins import stored_lookup
+from plumbline.operators.joins import Lookup
 from plumbline.operators.ordering import first_per_key
 from plumbline.operators.projection import computed_once
 from plumbline.schemas import MEASURES, UNIT_GROUPS
@@ -125,13 +125,15 @@ class MonthlyReleases:
 
     def __init__(self, lines: DataFrame):
         self._lines = lines.where(is_monthly_release(F.col("file_name")))
-        # Numbering repeats can make a name that another column has already, so it is done once more.
         positions = csv_text.locate_columns(F.col("id_names"), list(ID_COLUMNS))
+        # Numbering repeats can make a name that another column has already, so it is done once more.
         named = layouts(self._lines).withColumn("id_names", number_repeats(F.col("id_names")))
-        self.layouts = stored_lookup(named.withColumn("positions", positions))
+        self._layouts = Lookup(named.withColumn("positions", positions))
+        self.layouts = self._layouts.rows.drop("positions")
 
     def _data_lines(self) -> DataFrame:
-        lines = self._lines.where(_is_data_line()).join(self.layouts.where(F.col("status") == "ok"), "file_name")
+        usable = self._layouts.join_side.where(F.col("status") == "ok")
+        lines = self._lines.where(_is_data_line()).join(usable, "file_name")
         return computed_once(lines.withColumn("cells", csv_text.split_cells(F.col("line"))), "cells")
 
     def overlong_lines(self) -> DataFrame:

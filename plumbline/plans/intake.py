@@ -160,6 +160,9 @@ def ingest_permit_files(
         "header",
     )
     table = permit_records(lake)
+    if ingested_files(lake).exists() and loaded.isEmpty():
+        set_malformed_aside(lake, opened.files)
+        return table
     concurrently(
         lake.spark,
         lambda: table.write(opened.records(["folder", key_of_delivery()]), clustered=True),

@@ -7,7 +7,7 @@ from plumbline.functions.paths import join_path
 from plumbline.models import rules
 from plumbline.operators import estimates, permit_updates
 from plumbline.operators.deliveries import newest_weekly_files
-from plumbline.operators.joins import join_lookup, stored_lookup
+from plumbline.operators.joins import Lookup, join_lookup
 from plumbline.operators.ordering import number_records
 from plumbline.plans.intake import set_malformed_aside
 from plumbline.schemas import PERMIT_CELLS
@@ -123,12 +123,12 @@ def merge_permit_id_summaries(lake: Lake, permits: DataFrame) -> DataFrame:
 
 def correct_permits(lake: Lake, permits: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Store the permits with the feeds' corrections applied, and report corrections for unknown permits."""
-    corrections = stored_lookup(permit_updates.winning_corrections(deliveries))
+    corrections = Lookup(permit_updates.winning_corrections(deliveries))
     table = lake.partitioned("corrected_permits", "source_file")
-    matched = permits.select("pmt_id").join(corrections, "pmt_id", "left_semi").distinct()
+    matched = permits.select("pmt_id").join(corrections.join_side, "pmt_id", "left_semi").distinct()
     concurrently(
         lake.spark,
-        lambda: table.write(permit_updates.apply_corrections(permits, corrections), split_by="record_id"),
-        lambda: lake.report_problems("unmatched_corrections", corrections.join(matched, "pmt_id", "left_anti")),
+        lambda: table.write(permit_updates.apply_corrections(permits, corrections.join_side), split_by="record_id"),
+        lambda: lake.report_problems("unmatched_corrections", corrections.rows.join(matched, "pmt_id", "left_anti")),
     )
     return table.read()

@@ -53,7 +53,7 @@ def ingest_releases(lake: Lake, lines: DataFrame) -> PartitionedTable:
         lambda: table.write(survey.to_long(reports), clustered=True),
         lambda: lake.set_aside(REJECTED_SURVEY_INPUT, overlong.unionByName(unusable, allowMissingColumns=True)),
     )
-    survey_files(lake).merge(releases.layouts.drop("positions"))
+    survey_files(lake).merge(releases.layouts)
     return table
 
 

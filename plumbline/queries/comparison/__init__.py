@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.models import rules
 from plumbline.operators import comparison, permit_updates, survey
-from plumbline.operators.joins import stored_lookup
+from plumbline.operators.joins import Lookup
 from plumbline.plans import modelling
 from plumbline.plans.refresh import Refresh
 from plumbline.sinks.lake import Lake
@@ -39,9 +39,9 @@ def survey_coverage_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_permit_survey_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap to the survey once re-sent permits count only once and the feeds' corrections are applied."""
     current = permit_updates.without_superseded(read_table(spark, data_dir, "permits"))
-    corrections = stored_lookup(permit_updates.winning_corrections(read_table(spark, data_dir, "permit_files")))
+    corrections = Lookup(permit_updates.winning_corrections(read_table(spark, data_dir, "permit_files")))
     numbers = survey.current_numbers(read_spread(spark, data_dir, "survey_lines"))
-    return comparison.gap(rules.modelled(permit_updates.apply_corrections(current, corrections)), numbers)
+    return comparison.gap(rules.modelled(permit_updates.apply_corrections(current, corrections.join_side)), numbers)
 
 
 def survey_nonresponse_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

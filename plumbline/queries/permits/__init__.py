@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.paths import join_path
-from plumbline.operators import permit_checks
+from plumbline.operators import permit_quality
 from plumbline.plans import permit_store
 from plumbline.sinks.lake import Lake
 from plumbline.sources.tables import read_deliveries, read_table
@@ -43,15 +43,15 @@ def apply_permit_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_permit_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the weekly files that hold unreadable dates or mix ways of writing them."""
-    return permit_checks.validate_dates(read_table(spark, data_dir, "permits"))
+    return permit_quality.validate_dates(read_table(spark, data_dir, "permits"))
 
 
 def profile_permit_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each column of each weekly file: missing cells, distinct values and greatest length."""
-    return permit_checks.profile(read_table(spark, data_dir, "permits"))
+    return permit_quality.profile(read_table(spark, data_dir, "permits"))
 
 
 def preview_permit_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first five records of each weekly file."""
-    first = permit_checks.preview(read_table(spark, data_dir, "permits"))
+    first = permit_quality.preview(read_table(spark, data_dir, "permits"))
     return first.select("source_file", "row_no", "record_id", *_MAIN_CELLS, "pmt_descrp")

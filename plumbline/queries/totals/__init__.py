@@ -31,7 +31,7 @@ def permit_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_total_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each state's monthly total grows week by week, to judge when a month is complete."""
+    """Show how each state's monthly total grows week by week, to tell when a month is complete."""
     return totals.weekly_growth(_modelled(spark, data_dir))
 
 

@@ -123,7 +123,7 @@ class PartitionedTable(_Table):
             # Opening a file costs more than writing a small one, so small partitions stay spread over tasks.
             scoped_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"),
             # A task with few keys keeps their files open instead of sorting its rows first.
-            scoped_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "16"),
+            scoped_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "4"),
         ):
             writer.partitionBy(*self._folder_columns).parquet(self.path)
         receipt = self._receipt(rows, counter, "/".join(f"{column}=*" for column in self._folder_columns))

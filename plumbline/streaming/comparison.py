@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plumbline.functions.cells import to_count
 from plumbline.models import rules
 from plumbline.operators import comparison, survey
-from plumbline.operators.joins import stored_lookup
+from plumbline.operators.joins import Lookup
 from plumbline.schemas import UNIT_GROUPS
 from plumbline.session import concurrently
 from plumbline.sinks.lake import Lake
@@ -71,7 +71,7 @@ class SurveyComparison:
         place_month = {"jurisdiction": F.upper("place_name"), "permit_month": F.col("survey_date")}
         new_cells = self._cells.read_where(batch_id=batch_id).select(*_PLACE_MONTH)
         new_reports = self._reports.read_where(batch_id=batch_id).select(*place_month.values())
-        touched = stored_lookup(new_cells.union(new_reports).distinct())
+        touched = Lookup(new_cells.union(new_reports).distinct()).join_side
         cells = self._cells.read().join(touched, _PLACE_MONTH, "left_semi")
         reports = self._reports.read().withColumns(place_month).join(touched, _PLACE_MONTH, "left_semi")
         totals = (

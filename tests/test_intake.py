@@ -135,6 +135,15 @@ def test_a_large_file_is_loaded_by_several_tasks_in_order(spark, lake, tmp_path,
     assert len(parquet_files(table.path)) > 2
 
 
+def test_files_that_are_not_chosen_are_not_opened(spark, tmp_path):
+    (tmp_path / "chosen.csv").write_text("PMT_ID\n1\n")
+    (tmp_path / "other.csv").write_text("too long to be opened under the limit below")
+    files = read_drop_folders(spark, [tmp_path])
+    with scoped_setting(spark, "spark.sql.sources.binaryFile.maxLength", "20"):
+        opened = permit_files.OpenedFiles(files, files.where("file_name = 'chosen.csv'"))
+        assert rows_of(opened.records([]), "pmt_id") == [("1",)]
+
+
 def test_files_read_in_splits_give_what_they_give_when_read_whole(spark, tmp_path, monkeypatch):
     contents = [content for *_, content in odd_tables.PERMIT_FILES] + [b" \n\r\n", b'PMT_ID\n"' + b"runaway\n" * 50]
     contents.append(b"PMT_ID,NOTE\r\n" + b"".join(b'%d,"a\r\n\r\n""\xe9"""\r\n\r\n' % n for n in range(20_000)))

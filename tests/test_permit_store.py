@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from plumbline.errors import NAMES_IN_MESSAGE, ValidationError
-from plumbline.operators import permit_checks
+from plumbline.operators import permit_quality
 from plumbline.plans import permit_store
 from tests.support import deliveries, delivery, frame, parquet_files, permit, rows_of
 
@@ -74,14 +74,14 @@ def test_corrections_apply_twice_alike_and_strays_are_reported(lake):
 
 def test_the_strict_date_check_names_the_files():
     fine = [permit(1, week(1)), permit(2, week(1), pmt_date="")]
-    assert permit_checks.validate_dates(frame("permits", fine), strict=True).first().accepted
+    assert permit_quality.validate_dates(frame("permits", fine), strict=True).first().accepted
     with pytest.raises(ValidationError, match=f"dates: {week(2)}$"):
         mixed = [permit(3, week(2)), permit(4, week(2), pmt_date="1/5/2021")]
-        permit_checks.validate_dates(frame("permits", fine + mixed), strict=True)
+        permit_quality.validate_dates(frame("permits", fine + mixed), strict=True)
 
 
 def test_a_long_list_of_offenders_is_counted_and_kept():
     with pytest.raises(ValidationError, match="and 3 more") as failure:
         bad = [permit(n, week(n), pmt_date="?") for n in range(NAMES_IN_MESSAGE + 3)]
-        permit_checks.validate_dates(frame("permits", bad), strict=True)
+        permit_quality.validate_dates(frame("permits", bad), strict=True)
     assert failure.value.offenders.count() == len(bad)

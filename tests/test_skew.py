@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from plumbline.operators.joins import collect_if_few, join_null_safe, restrict, stored_lookup
+from plumbline.operators.joins import Lookup, collect_if_few, join_null_safe, restrict
 from plumbline.operators.ordering import number_records, with_previous
 from plumbline.queries.catalogue import all_queries
 from plumbline.session import scoped_setting
@@ -60,8 +60,8 @@ def test_null_keys_meet_in_a_null_safe_join():
 
 def test_a_lookup_is_broadcast_only_within_its_bound(spark):
     with scoped_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        assert "Broadcast" in plan_of(spark.range(10).join(stored_lookup(spark.range(100), 10_000), "id"))
-        assert "Broadcast" not in plan_of(spark.range(10).join(stored_lookup(spark.range(100), 1_000), "id"))
+        assert "Broadcast" in plan_of(spark.range(10).join(Lookup(spark.range(100), 10_000).join_side, "id"))
+        assert "Broadcast" not in plan_of(spark.range(10).join(Lookup(spark.range(100), 1_000).join_side, "id"))
 
 
 def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
@@ -71,7 +71,7 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
         scoped_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k"),
         scoped_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k"),
     ):
-        joined = rows.join(stored_lookup(rows.groupBy("key").count(), 0), "key", "left")
+        joined = rows.join(Lookup(rows.groupBy("key").count(), 0).join_side, "key", "left")
         assert len(joined.collect()) == 60_000
         assert "skew=true" in plan_of(joined)
 
@@ -97,7 +97,7 @@ def test_queries_scan_once_and_shuffle_no_more_than_needed(spark, data_dir, name
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_file_content_is_not_read_to_judge_names(spark, data_dir):
+def test_file_content_is_not_read_by_queries_about_names(spark, data_dir):
     for name in ("rename_weekly_files", "file_name_dates", "missing_weekly_files"):
         assert "content" not in plan_of(all_queries()[name](spark, data_dir))
 
