@@ -41,7 +41,8 @@ def run_model(lake: Lake, permits: DataFrame, model: Model) -> DataFrame:
 def run_month_model(lake: Lake, permits: DataFrame, model: Model) -> DataFrame:
     """As ``run_model``, and report per file how many non-empty dates gave no month."""
     unread = model.apply(permits).where((F.col("pmt_date") != "") & F.col("permit_month").isNull())
-    per_file, total = unread.groupBy("source_file").agg(F.count("*").alias("unreadable_dates")), Observation()
+    per_file = unread.groupBy("source_file").agg(F.count("*").alias("unreadable_dates"))
+    total = Observation()
     counted = per_file.observe(total, F.sum("unreadable_dates").alias("dates"))
     stored, files = concurrently(
         lake.spark,
@@ -119,15 +120,13 @@ def complete_version_grid(lake: Lake, permits: DataFrame, models: Sequence[Model
     """
     table = lake.partitioned("version_grid", "model_combo", "source_file")
     progress = Progress(lake, table)
-    wanted = materialize(
-        permits.select("source_file").distinct().select(combinations.each_label(models), "source_file")
-    )
+    files = permits.select("source_file").distinct()
+    wanted = materialize(files.select(combinations.each_label(models), "source_file"))
     due = progress.due(wanted)
-    due_files = due.select("source_file").distinct()
-    values, column_of = combinations.side_by_side(restrict(permits, due_files, "source_file"), models)
-    numbered = materialize(
-        number_records(values.select("source_file", "record_id", *column_of.values()), "file_row_number")
-    )
+    records = restrict(permits, due.select("source_file").distinct(), "source_file")
+    with_values, column_of = combinations.side_by_side(records, models)
+    values = with_values.select("source_file", "record_id", *column_of.values())
+    numbered = materialize(number_records(values, "file_row_number"))
 
     for chosen in combinations.combinations(models):
         label = F.lit(combinations.label(chosen))

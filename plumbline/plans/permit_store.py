@@ -78,8 +78,9 @@ class WeeklyPermits:
         """
         wanted = materialize(requests.select("source_file").distinct())
         tried = self.table.read_partitions(wanted, _STORE_SCHEMA, skip_damaged=True)
-        # Hashing makes the trial decode the columns; a bare count would only read the files' footers.
-        decoded = tried.groupBy("source_file").agg(F.count(F.when(F.xxhash64(*columns) % 1 == 0, 1)).alias("rows"))
+        # The digest makes the trial decode the columns; a bare count would only read the files' footers.
+        digest = F.bit_xor(F.xxhash64(*columns)).alias("digest")
+        decoded = tried.groupBy("source_file").agg(F.count("*").alias("rows"), digest)
         whole = materialize(decoded.join(self.partitions(), ["source_file", "rows"], "left_semi"))
         not_found = wanted.join(whole, "source_file", "left_anti")
         reason = F.when(F.col("rows").isNull(), "absent").otherwise("unreadable").alias("reason")

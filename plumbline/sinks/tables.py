@@ -78,7 +78,7 @@ def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
 def folder_value(key: Column) -> Column:
     """What stands for a partition key in a folder name: the key itself, or else its digest.
 
-    Digests stand for keys that file systems mishandle: empty, overlong or not plain ASCII, and for
+    Digests stand for keys that file systems mishandle (empty, overlong or not plain ASCII) and for
     those that look like Spark's own name for a null. Spark writes ``/`` and ``=`` as three characters each.
     """
     text = key.cast("string")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plumbline import scratch
 from plumbline.operators.run_log import latest_location
+from plumbline.plans import restart
 from plumbline.session import concurrently, scoped_setting
 from plumbline.sinks.files import write_files
 from plumbline.sinks.lake import Lake
@@ -65,6 +66,23 @@ def test_a_table_keeps_its_schema(lake):
         table.write(frame("key string, n string", [("a", "1")]))
 
 
+def test_a_backlog_resumes_after_its_last_finished_step(lake, monkeypatch):
+    monkeypatch.setattr(restart, "PARTITIONS_PER_STEP", 4)
+    rows, table, asked = frame(SCHEMA, [(f"k{n}", n) for n in range(8)]), lake.partitioned("t", "key"), []
+
+    def rows_for(due):
+        asked.append(due)
+        if len(asked) == 2:
+            raise OSError("stopped for the test")
+        return rows.join(due, "key")
+
+    with pytest.raises(OSError, match="stopped"):
+        restart.Progress(lake, table).complete(rows.select("key"), rows_for)
+    first_step = parquet_files(table.path)
+    restart.Progress(lake, table).complete(rows.select("key"), rows_for)
+    assert table.read().count() == 8 and first_step and first_step.items() < parquet_files(table.path).items()
+
+
 def test_merges_fold_and_are_compacted(spark, tmp_path):
     table = MergedTable(spark, "t", str(tmp_path), lambda receipt: None, last_written("key"), max_increments=2)
     for n in range(5):
