@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plumbline.session import MIN_PARTITION_SIZE, scoped_setting
+
 # Hadoop's side files add nothing here: Parquet pages carry their own checksums, and tables have their own
 # commit markers. On a mounted file system, leaving them out saves a quarter of the cost of a small file.
 WRITE_OPTIONS = {
@@ -40,12 +42,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/plumbline-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_new(rows: DataFrame, folder: str) -> None:
+    """Write Parquet to a folder that must not exist yet."""
+    # Text compresses so well that a shuffle of under 1 MB, which Spark would give to one task, is worth sharing.
+    with scoped_setting(rows.sparkSession, MIN_PARTITION_SIZE, "64k"):
+        rows.write.options(**WRITE_OPTIONS).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a stored copy, which has no lineage and a known size."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
-    rows.write.options(**WRITE_OPTIONS).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = new_folder(rows.sparkSession, "step")
+    write_new(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from plumbline.operators.joins import restrict
 from plumbline.operators.ordering import first_per_key, rebalance
-from plumbline.scratch import WRITE_OPTIONS, empty_frame
-from plumbline.session import scoped_setting
+from plumbline.scratch import WRITE_OPTIONS, empty_frame, write_new
+from plumbline.session import MIN_PARTITION_SIZE, scoped_setting
 from plumbline.sinks.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
@@ -121,7 +121,7 @@ class PartitionedTable(_Table):
         writer = placed.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS)
         with (
             # Opening a file costs more than writing a small one, so small partitions stay spread over tasks.
-            scoped_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"),
+            scoped_setting(rows.sparkSession, MIN_PARTITION_SIZE, "1k"),
             # A task with few keys keeps their files open instead of sorting its rows first.
             scoped_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "4"),
         ):
@@ -250,9 +250,9 @@ class MergedTable(_Table):
         self._declare(rows.schema)
         folder = f"{self.version() + 1:010d}-{uuid.uuid4().hex[:8]}-{kind}"
         counted, counter = _counted(rows)
-        counted.write.options(**WRITE_OPTIONS).parquet(f"{self.path}/{folder}/rows")
+        write_new(counted, f"{self.path}/{folder}/rows")
         if sources is not None:
-            sources.toDF("source").write.options(**WRITE_OPTIONS).parquet(f"{self.path}/{folder}/sources")
+            write_new(sources.toDF("source"), f"{self.path}/{folder}/sources")
         if kind == "full" or counter.get["rows"]:
             self._files.create(f"{self.path}/_committed/{folder}")
         return self._receipt(rows, counter, f"{folder}/rows")

@@ -17,8 +17,9 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session", autouse=True)
 def spark():
     # No result may depend on the time zone, so the tests run in one with an odd offset and summer time.
+    # As on a cluster, a task that fails is tried again.
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",

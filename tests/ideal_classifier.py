@@ -38,13 +38,15 @@ class IdealClassifier:
             residual = -(vectors.T @ (chances - actual) + penalised * coefficients) * free
             if np.abs(residual).max() < 1e-6:
                 return coefficients
-            direction, enough = residual, 1e-4 * (residual**2).sum()
+            step, direction, enough = 0, residual, 1e-4 * (residual**2).sum()
             while (size := (residual**2).sum()) > enough:
                 moved = chances * (vectors @ direction)
                 bent = (vectors.T @ (moved - chances * moved.sum(axis=1, keepdims=True)) + penalised * direction) * free
                 length = size / (direction * bent).sum()
-                coefficients, residual = coefficients + length * direction, residual - length * bent
+                step, residual = step + length * direction, residual - length * bent
                 direction = residual + (residual**2).sum() / size * direction
+            # Far from the optimum a full step can overshoot, so no score may move by more than two.
+            coefficients += step / max(np.abs(vectors @ step).max() / 2, 1)
         raise AssertionError("Newton's method did not converge")
 
     def predict(self, texts) -> list[str]:

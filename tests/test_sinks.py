@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from plumbline import scratch
@@ -104,6 +105,24 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, lake):
     assert (rows_of(before), rows_of(table.read())) == ([("a", 1)], [("a", 1), ("c", 2)])
 
 
+def test_tasks_that_are_lost_in_mid_write_leave_no_trace(spark, lake, tmp_path):
+    def lost_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost for the test")
+
+    numbers = spark.range(0, 40_000, 1, 2).selectExpr("string(id % 2) AS key", "int(id) AS n")
+    flaky = numbers.mapInArrow(lost_at_first, SCHEMA)
+    partitioned, merged = lake.partitioned("p", "key"), lake.merged("m")
+    assert partitioned.write(flaky, clustered=True).rows == merged.merge(flaky).rows == 40_000
+    assert rows_of(partitioned.read()) == rows_of(merged.read()) == rows_of(numbers)
+
+    files = spark.range(2).selectExpr("'f' AS dest_folder", "string(id) AS dest_name", "X'00ff' AS content")
+    receipts = write_files(files, tmp_path)
+    assert receipts.mapInArrow(lost_at_first, receipts.schema).count() == 2
+    assert {path.name: path.read_bytes() for path in (tmp_path / "f").iterdir()} == dict.fromkeys("01", b"\x00\xff")
+
+
 def test_every_write_is_logged(spark, tmp_path):
     lake = Lake(spark, tmp_path.as_uri())
     lake.partitioned("t", "key").write(frame(SCHEMA, [("a", 1), ("b", 2)]))
