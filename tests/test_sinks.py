@@ -160,6 +160,14 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(session({}))
 
 
+def test_a_single_machine_gets_one_shared_folder_made_for_it():
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert scratch.shared_folder(session) == scratch.shared_folder(session) == folders[1]
+    assert Path(folders[1]).is_dir()
+
+
 def test_settings_are_restored_after_overlapping_scopes(spark):
     key = "spark.sql.files.maxRecordsPerFile"
 
