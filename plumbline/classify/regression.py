@@ -73,8 +73,28 @@ def _preconditioner(sum_over_shards: Callable[[Callable], np.ndarray], slots: in
     """
     head = min(slots, _FREQUENT_SLOTS)
     moments = _TYPICAL_CURVATURE * sum_over_shards(partial(_second_moments, head, slots))
-    block_inverse = np.linalg.inv(np.eye(head) + moments[slots:].reshape(head, head))
-    return lambda vector: np.hstack([vector[:, :head] @ block_inverse, vector[:, head:] / (1 + moments[head:slots])])
+    block_inverse = _inverse(np.eye(head) + moments[slots:].reshape(head, head))
+
+    def precondition(vector: np.ndarray) -> np.ndarray:
+        frequent = np.einsum("li,ij->lj", vector[:, :head], block_inverse)
+        return np.hstack([frequent, vector[:, head:] / (1 + moments[head:slots])])
+
+    return precondition
+
+
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a positive definite matrix, by Gauss-Jordan elimination.
+
+    Fits run in threads of one process, where concurrent calls into a multithreaded BLAS can stall for
+    minutes. So the code between two passes keeps to elementwise operations, and avoids ``linalg`` and ``@``.
+    """
+    size = len(matrix)
+    both = np.hstack([matrix, np.eye(size)])
+    for index in range(size):
+        pivot_row = both[index] / both[index, index]
+        both -= both[:, [index]] * pivot_row
+        both[index] = pivot_row
+    return both[:, size:]
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> float:
