@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from plumbline.llm.ranges import run_starts
 from plumbline.scratch import materialize
 from plumbline.session import scoped_setting
 from plumbline.sources.tables import spread, table_path
@@ -19,7 +21,14 @@ from plumbline.sources.tables import spread, table_path
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Working arrays are some tens of times the size of the text, so Python takes it in portions of about this size.
-BATCH_BYTES = 3 << 20
+BATCH_BYTES = 2 << 20
+
+# While a step is stored, texts are read and sent to Python in small batches, and shuffle files go when it is done.
+_STEP_SETTINGS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,7 +71,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that they were made from."""
-    with scoped_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with ExitStack() as settings:
+        for key, value in _STEP_SETTINGS.items():
+            settings.enter_context(scoped_setting(rows.sparkSession, key, value))
         return materialize(rows)
 
 
@@ -73,8 +84,8 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 def portions(texts: pa.Array) -> Iterator[slice]:
     """Consecutive runs of whole texts, of about ``BATCH_BYTES`` each."""
-    portion = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BATCH_BYTES
-    starts = np.flatnonzero(np.diff(portion, prepend=-1)).tolist()
+    lengths = pc.binary_length(texts).to_numpy()
+    starts = run_starts((np.cumsum(lengths, dtype=np.int64) - lengths) // BATCH_BYTES).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
 

@@ -1,19 +1,20 @@
 """Documents as token ids, cut to fit into training sequences."""
 
 import json
-from itertools import chain
+import os
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from plumbline.llm.frames import map_texts, valid_text
 from plumbline.llm.ranges import concatenated_ranges
 from plumbline.llm.segments import cut
 
 # A task remembers the ids of so many segments of at most so many bytes. Others are encoded again when they recur.
-REMEMBERED_SEGMENTS = 1 << 19
+REMEMBERED_SEGMENTS = 400_000
 REMEMBERED_BYTES = 64
 
 _ID = np.dtype("<u4")
@@ -56,41 +57,65 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts = _after_words if _splits_after_words(json.loads(self._tokenizer.to_str())) else _nowhere
+        description = json.loads(self._tokenizer.to_str())
+        self._token_bytes = _token_bytes(description) if _splits_after_words(description) else None
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each has."""
-        segments = cut(texts, self._cuts)
+        # A task has one core. The library's own threads would each keep a cache and a heap of their own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        if self._token_bytes is None:
+            lists = [self._ids([text]) for text in texts]
+            return np.concatenate(lists), np.array([len(ids) for ids in lists])
+        segments = cut(texts, _after_words)
         encoded = self._encode_segments(segments.distinct)
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // _ID.itemsize
         places = concatenated_ranges((np.cumsum(sizes) - sizes)[segments.codes], sizes[segments.codes])
         return np.frombuffer(b"".join(encoded), _ID)[places], segments.totals(sizes)
 
     def _encode_segments(self, segments: list[bytes]) -> list[bytes]:
-        if len(self._remembered) > REMEMBERED_SEGMENTS:
-            self._remembered.clear()
-        encoded = list(map(self._remembered.get, segments))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
+        known = self._remembered
+        if len(known) > REMEMBERED_SEGMENTS:
+            known.clear()
+        missing = [segment for segment in segments if segment not in known]
         for start in range(0, len(missing), _ENCODED_AT_ONCE):
-            places = missing[start : start + _ENCODED_AT_ONCE]
-            words = [segments[place].decode() for place in places]
-            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            data, end = np.fromiter(chain.from_iterable(lists), _ID).tobytes(), 0
-            for place, ids in zip(places, lists):
-                encoded[place] = data[end : (end := end + len(ids) * _ID.itemsize)]
-                if len(segments[place]) <= REMEMBERED_BYTES:
-                    self._remembered[segments[place]] = encoded[place]
+            words = missing[start : start + _ENCODED_AT_ONCE]
+            ids = self._ids(words)
+            # The tokens spell the words exactly, so their lengths tell which belong to which.
+            last_ids = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(list(map(len, words))))
+            data, ends = ids.tobytes(), ((last_ids + 1) * _ID.itemsize).tolist()
+            known.update(zip(words, [data[begin:end] for begin, end in zip([0, *ends], ends)]))
+        encoded = [known[segment] for segment in segments]
+        for segment in missing:
+            if len(segment) > REMEMBERED_BYTES:
+                del known[segment]
         return encoded
 
+    def _ids(self, parts: list[bytes]) -> np.ndarray:
+        """The ids of parts that are encoded separately, one after another."""
+        words = [part.decode() for part in parts]
+        [encoding] = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, _ID)
+
+
+def _token_bytes(description: dict) -> np.ndarray:
+    """How many bytes of text each id of a byte-level tokenizer stands for."""
+    lengths = {number: len(token) for token, number in description["model"]["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in description["added_tokens"]}
+    return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
+
 
 def _splits_after_words(description: dict) -> bool:
-    """Whether a tokenizer works on unchanged text with the byte-level pattern, and no added token spans a cut."""
+    """Whether a tokenizer spells out unchanged text by the byte-level pattern, and no added token spans a cut."""
     byte_level = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
-    added = description["added_tokens"]
+    model, added = description["model"], description["added_tokens"]
     return (
         description["normalizer"] is None
         and byte_level.items() <= (description["pre_tokenizer"] or {}).items()
+        and model["type"] == "BPE"
+        and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         and all(set(_AFTER_LETTERS).isdisjoint(token["content"].encode()) for token in added)
     )
@@ -105,7 +130,3 @@ def _after_words(data: np.ndarray) -> np.ndarray:
     is_letter = (left | 0x20) - ord("a") < 26
     ends_word = np.isin(np.arange(256), list(_AFTER_LETTERS)).take(right)
     return ends_word & (is_letter | visible & (right <= 0x20))
-
-
-def _nowhere(data: np.ndarray) -> np.ndarray:
-    return np.zeros_like(data[1:], bool)
