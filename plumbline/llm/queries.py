@@ -1,10 +1,13 @@
-"""Ready-made queries over the whole ``documents`` and ``embeddings`` tables of an input location."""
+"""Ready-made queries over the whole ``documents`` and ``embeddings`` tables of an input location.
+
+Each reads the texts when it is called and stores its narrow result, so using that result twice doesn't read them again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm import recipe
-from plumbline.llm.frames import read_corpus_table, tokenizer_file
+from plumbline.llm.frames import read_corpus_table, store, tokenizer_file
 from plumbline.llm.language_model import train_language_model
 from plumbline.llm.licenses import scan_licenses
 from plumbline.llm.mixing import Mixer
@@ -21,7 +24,7 @@ BASE_NOTICES = ("gnu general public license", "apache license", "cc by", "mit li
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for the context window."""
     counts = count_tokens(read_corpus_table(spark, data_dir, "documents"), tokenizer_file(recipe.PIECE_MODEL))
-    return counts.withColumn("over_limit", F.col("n_tokens") > recipe.TOKEN_LIMIT)
+    return store(counts).withColumn("over_limit", F.col("n_tokens") > recipe.TOKEN_LIMIT)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +32,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), recipe.PASSAGE_WORDS)
     # This leaves single spaces alone, which spares a replacement at nearly every word.
     kept_words = F.trim(F.regexp_replace("kept_text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
-    return cut.select("document.doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    return store(cut.select("document.doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +55,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names, and whether permissive terms alone would satisfy them."""
-    scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    scanned = store(scan_licenses(read_corpus_table(spark, data_dir, "documents")))
     scanned = scanned.withColumn("base", F.filter("notices", lambda notice: notice["phrase"].isin(*BASE_NOTICES)))
     return scanned.select(
         "doc_id",
@@ -82,7 +85,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language as judged from its text, by a model that has not seen a third of the labels."""
     documents = read_corpus_table(spark, data_dir, "documents")
     predicted = recipe.language_identifier(documents).predict(documents).select("document.doc_id", "lang_pred", "score")
-    return predicted.select("doc_id", recipe.held_out_from_language_id().alias("held_out"), "lang_pred", "score")
+    return store(predicted).select("doc_id", recipe.held_out_from_language_id().alias("held_out"), "lang_pred", "score")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
