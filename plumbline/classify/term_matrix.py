@@ -10,8 +10,6 @@ from pyspark import cloudpickle
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SHARD_ARRAYS = {"labels": np.int32, "copies": np.float64, "examples": np.int32, "slots": np.int32, "values": np.float64}
-
 
 def count_terms(term_lists: pa.ListArray, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text numbers, term numbers and counts of the known terms, ordered by text and term."""
@@ -42,32 +40,3 @@ def best_labels(
         for coefficients, intercept in zip(classifier["coefficients"], classifier["intercepts"])
     ]
     return pa.array(classifier["labels"], pa.string()).take(np.argmax(scores, axis=0))
-
-
-def pack_shard(occurrences: pa.Table) -> pa.Table:
-    """One row that holds the arrays of a shard of training examples, as ``regression`` takes them.
-
-    The input has a row per occurrence of a term, with the ``example`` and its ``label_no`` and ``copies``,
-    and the term's ``term_no``, ``slot`` and ``idf``. An example without terms has one row of zeros for these.
-    """
-    column = {name: occurrences[name].to_numpy() for name in occurrences.column_names}
-    _, first_rows, example_nos = np.unique(column["example"], return_index=True, return_inverse=True)
-    cells = example_nos * (column["term_no"].max() + 1) + column["term_no"]
-    _, rows, counts = np.unique(cells, return_index=True, return_counts=True)
-    everyone = np.arange(len(first_rows))
-    arrays = {
-        "labels": column["label_no"][first_rows],
-        "copies": column["copies"][first_rows],
-        "examples": np.concatenate([everyone, example_nos[rows]]),
-        "slots": np.concatenate([np.zeros_like(everyone), column["slot"][rows]]),
-        "values": np.concatenate(
-            [np.ones_like(everyone), unit_length(example_nos[rows], counts * column["idf"][rows])]
-        ),
-    }
-    packed = {name: [arrays[name].astype(dtype).tobytes()] for name, dtype in SHARD_ARRAYS.items()}
-    return pa.table({"classifier": occurrences["classifier"][:1], **packed})
-
-
-def unpack_shard(row) -> dict:
-    """The arrays of a row that ``pack_shard`` made."""
-    return {name: np.frombuffer(row[name], dtype) for name, dtype in SHARD_ARRAYS.items()}

@@ -1,40 +1,41 @@
 """Fitting text classifiers.
 
-Vocabularies and vectors are built by joins for all classifiers at once, and never leave the cluster. The
-vectors are stored in shards of bounded size, and the regressions then run over them side by side.
+Vocabularies and vectors are built by joins for all classifiers at once. Spark ML's logistic regressions then run over
+the stored vectors side by side.
 """
 
 import logging
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from plumbline.classify import features, regression, term_matrix
+from plumbline.classify import features
 from plumbline.classify.features import CLASSIFIER, TRAINING_TEXT, Name, TrainingSets
 from plumbline.classify.store import STORED_COLUMNS, classifier_table
 from plumbline.functions.arrays import text_array
-from plumbline.operators.joins import Lookup, collect_if_few
-from plumbline.operators.ordering import number_rows
+from plumbline.operators.joins import Lookup
+from plumbline.operators.ordering import number_rows, rebalance
 from plumbline.scratch import new_folder
 from plumbline.session import concurrently
 from plumbline.sinks.lake import Lake
 
 log = logging.getLogger(__name__)
 
-# The solver holds one coefficient per label and slot in memory, and sends them out at every step.
-MAX_LABELS = 256
-MAX_SLOTS = 1 << 19
-
-TERMS_PER_SHARD = 500_000
+# The solver rescales features internally, which makes rare terms converge slowly, so it gets many iterations.
+MAX_ITERATIONS = 2_000
+TOLERANCE = 1e-8
 
 _TERM_BUCKETS = 256
-_SHARD_SCHEMA = ", ".join(f"`{name}` binary" for name in term_matrix.SHARD_ARRAYS)
+_INTERCEPT_NO = -1
+_VECTORS_SCHEMA = StructType().add("label", "double").add("copies", "double").add("features", VectorUDT())
 
 
 @dataclass
@@ -42,7 +43,6 @@ class Summary:
     """What one classifier learns from."""
 
     training_rows: int = 0
-    occurrences: int = 0
     terms: int = 0
     labels: list[str] = field(default_factory=list)
 
@@ -52,69 +52,48 @@ class Summary:
 
 
 def fit_classifiers(
-    lake: Lake,
-    labelled: DataFrame,
-    sets: TrainingSets,
-    text: str = TRAINING_TEXT,
-    max_slots: int = MAX_SLOTS,
-    terms_per_shard: int = TERMS_PER_SHARD,
+    lake: Lake, labelled: DataFrame, sets: TrainingSets, text: str = TRAINING_TEXT
 ) -> dict[Name, Summary]:
     """Fit a logistic regression for each training set and store it, replacing one of the same name.
 
-    Every term is kept and has a coefficient of its own, up to ``max_slots`` terms. In a larger vocabulary
-    the rarest terms share coefficients.
+    Every term has a coefficient for every label. Spark ML keeps that matrix on the driver, but never the rows.
     """
     spark = labelled.sparkSession
     training = features.examples(labelled, sets, text)
     known_terms, summaries = concurrently(
-        spark,
-        lambda: Lookup(_with_slots(features.vocabulary(training), max_slots)),
-        lambda: _summaries(training, sets),
+        spark, lambda: Lookup(_numbered(features.vocabulary(training))), lambda: _summaries(training, sets)
     )
     for feature, subset, terms in known_terms.rows.groupBy(*CLASSIFIER).count().collect():
         summaries[feature, subset].terms = terms
-        if terms > max_slots:
-            log.warning("%s/%s has %d terms; the rarest share coefficients", feature, subset, terms)
 
-    folder = new_folder(spark, "shards")
-    shard_counts = {name: max(math.ceil(s.occurrences / terms_per_shard), 1) for name, s in summaries.items()}
-    _shards(training, known_terms.join_side, summaries, shard_counts).write.partitionBy("classifier").parquet(folder)
+    folder = new_folder(spark, "vectors")
+    vectors = _vectors(training, known_terms.join_side, summaries)
+    rebalance(vectors, ["classifier"]).write.partitionBy("classifier").parquet(folder)
     fits = [
-        partial(_fit, spark, f"{folder}/classifier={number}", shard_counts[name], max_slots, name, summary)
+        partial(_fit, spark, f"{folder}/classifier={number}", name, summary)
         for number, (name, summary) in enumerate(summaries.items())
     ]
     fitted = spark.createDataFrame(pa.concat_tables(concurrently(spark, *fits)))
 
-    term_rows = known_terms.rows.join(fitted, [*CLASSIFIER, "slot"])
-    intercept_rows = fitted.where(F.col("slot") == regression.INTERCEPT_SLOT)
+    term_rows = known_terms.rows.join(fitted, [*CLASSIFIER, "term_no"])
+    intercept_rows = fitted.where(F.col("term_no") == _INTERCEPT_NO)
     stored = term_rows.unionByName(intercept_rows, allowMissingColumns=True)
     classifier_table(lake).write(stored.select(*STORED_COLUMNS))
     return summaries
 
 
 def _summaries(training: DataFrame, sets: TrainingSets) -> dict[Name, Summary]:
-    occurrences = F.sum(F.greatest(F.size("terms"), F.lit(1)))
-    per_label = training.groupBy(*CLASSIFIER, "label").agg(F.count("*"), occurrences)
-    counts = collect_if_few(per_label, MAX_LABELS * len(sets))
-    if counts is None:
-        raise ValueError(f"the label columns have more than {MAX_LABELS} distinct values per classifier")
     summaries = {name: Summary() for name in sets}
-    for feature, subset, label, rows, occurrences in sorted(counts):
-        summary = summaries[feature, subset]
-        summary.labels.append(label)
-        summary.training_rows += rows
-        summary.occurrences += occurrences
+    for feature, subset, label, rows in sorted(training.groupBy(*CLASSIFIER, "label").count().collect()):
+        summaries[feature, subset].labels.append(label)
+        summaries[feature, subset].training_rows += rows
     return summaries
 
 
-def _with_slots(vocabulary: DataFrame, max_slots: int) -> DataFrame:
-    """Number each classifier's terms, frequent ones first. Slots beyond the limit wrap into its upper half."""
-    rarity = -F.floor(F.log2("examples")) * _TERM_BUCKETS + F.pmod(F.xxhash64("term"), F.lit(_TERM_BUCKETS))
-    numbered = number_rows(vocabulary, CLASSIFIER, ["term"], [rarity], "term_no")
-    term_no, own = F.col("term_no"), max_slots // 2
-    wrapped = F.when(term_no < own, term_no).otherwise(own + (term_no - own) % (max_slots - own))
-    slot = wrapped.cast("int") + regression.INTERCEPT_SLOT + 1
-    return numbered.select(*CLASSIFIER, "term", "idf", term_no, slot.alias("slot"))
+def _numbered(vocabulary: DataFrame) -> DataFrame:
+    bucket = F.pmod(F.xxhash64("term"), F.lit(_TERM_BUCKETS))
+    numbered = number_rows(vocabulary, CLASSIFIER, ["term"], [bucket], "term_no")
+    return numbered.select(*CLASSIFIER, "term", "idf", F.col("term_no").cast("int"))
 
 
 def _by_classifier(values: Mapping[Name, Column]) -> Column:
@@ -122,53 +101,76 @@ def _by_classifier(values: Mapping[Name, Column]) -> Column:
     return F.element_at(F.array(*values.values()), index.cast("int"))
 
 
-def _shards(
-    training: DataFrame, known_terms: DataFrame, summaries: dict[Name, Summary], shard_counts: dict[Name, int]
-) -> DataFrame:
-    """The vectors of the distinct examples, packed into one row per shard.
+def _vectors(training: DataFrame, known_terms: DataFrame, summaries: dict[Name, Summary]) -> DataFrame:
+    """The unit-length TF-IDF vector of each distinct example, whose ``copies`` become its weight.
 
-    Copies of an example become its weight, so that hashing spreads the examples evenly over the shards.
+    A vector is written as the struct in which Spark ML stores sparse ones, so it is read back as one without a UDF.
     """
-    example = F.xxhash64("label", "terms")
-    labels = _by_classifier({name: text_array(summary.labels) for name, summary in summaries.items()})
-    distinct = training.groupBy(*CLASSIFIER, "label", "terms").agg(F.count("*").alias("copies"))
-    placed = distinct.withColumns(
-        {
-            "classifier": _by_classifier({name: F.lit(number) for number, name in enumerate(summaries)}),
-            "shard": F.pmod(example, _by_classifier({name: F.lit(count) for name, count in shard_counts.items()})),
-            "example": example,
-            "label_no": F.array_position(labels, F.col("label")) - 1,
-        }
-    )
-    occurrences = (
-        placed.withColumn("term", F.explode_outer("terms"))
+    distinct = training.groupBy(*CLASSIFIER, "label", "terms").agg(F.count("*").cast("double").alias("copies"))
+    example = [*CLASSIFIER, "label", "copies", "text_id"]
+    weights = (
+        distinct.withColumn("text_id", F.unhex(F.sha2(F.array_join("terms", " "), 224)))
+        .select(*example, F.explode_outer("terms").alias("term"))
         .join(known_terms, [*CLASSIFIER, "term"], "left")
-        .select("classifier", "shard", "example", "label_no", "copies", "term_no", "slot", "idf")
-        .fillna(0)
+        .repartition(*example)
+        .groupBy(*example, "term_no")
+        .agg(F.sum("idf").alias("weight"))
+    )
+    cell = F.when(F.col("term_no").isNotNull(), F.struct("term_no", "weight"))
+    gathered = weights.groupBy(*example).agg(
+        F.sort_array(F.collect_list(cell)).alias("cells"), F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")
+    )
+    vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        _by_classifier({name: F.lit(summary.terms) for name, summary in summaries.items()}).alias("size"),
+        F.col("cells.term_no").alias("indices"),
+        F.transform("cells.weight", lambda weight: weight / F.col("length")).alias("values"),
+    )
+    labels = _by_classifier({name: text_array(summary.labels) for name, summary in summaries.items()})
+    return gathered.select(
+        _by_classifier({name: F.lit(number) for number, name in enumerate(summaries)}).alias("classifier"),
+        (F.array_position(labels, F.col("label")) - 1).cast("double").alias("label"),
+        "copies",
+        vector.alias("features"),
     )
-    tasks = max(sum(shard_counts.values()), training.sparkSession.sparkContext.defaultParallelism)
-    grouped = occurrences.repartition(tasks, "classifier", "shard").groupBy("classifier", "shard")
-    return grouped.applyInArrow(term_matrix.pack_shard, f"classifier int, {_SHARD_SCHEMA}")
 
 
-def _fit(spark: SparkSession, path: str, shard_count: int, max_slots: int, name: Name, summary: Summary) -> pa.Table:
-    """One row per slot with its coefficients; the intercepts' row also has the labels."""
-    labels, by_slot = [], np.zeros((1, 0))
+def _coefficients(vectors: DataFrame, summary: Summary) -> np.ndarray:
+    """A column per label: the intercept, then a coefficient per term.
+
+    They minimise the summed log loss plus half the sum of the squared coefficients.
+    """
+    is_binomial = len(summary.labels) == 2
+    model = LogisticRegression(
+        family="binomial" if is_binomial else "multinomial",
+        weightCol="copies",
+        regParam=1 / summary.training_rows,
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+    ).fit(vectors)
+    log.info("a classifier of %d rows took %d iterations", summary.training_rows, model.summary.totalIterations)
+    columns = np.vstack([model.interceptVector.toArray(), model.coefficientMatrix.toArray().T])
+    # A binomial model scores only its second label, against zero for the first.
+    return np.hstack([np.zeros_like(columns), columns]) if is_binomial else columns
+
+
+def _fit(spark: SparkSession, path: str, name: Name, summary: Summary) -> pa.Table:
+    """One row per term with its coefficients, and one with the intercepts and the labels."""
+    labels, by_term = [], np.zeros((1, 0))
     if summary.can_be_fitted:
-        labels = summary.labels
-        shards = spark.read.schema(_SHARD_SCHEMA).parquet(path).rdd.map(term_matrix.unpack_shard)
-        by_slot = regression.fit(shards, shard_count, len(labels), min(summary.terms, max_slots) + 1).T
+        labels, by_term = summary.labels, _coefficients(spark.read.schema(_VECTORS_SCHEMA).parquet(path), summary)
     else:
         log.warning("%s/%s is not fitted: it needs two labels and a term", *name)
 
-    slots = len(by_slot)
-    offsets = np.arange(slots + 1, dtype=np.int32) * len(labels)
+    rows = len(by_term)
+    offsets = np.arange(rows + 1, dtype=np.int32) * len(labels)
     return pa.table(
         {
-            "feature": pa.repeat(name.feature, slots),
-            "subset": pa.repeat(name.subset, slots),
-            "slot": np.arange(slots, dtype=np.int32),
-            "coefficients": pa.ListArray.from_arrays(offsets, by_slot.ravel()),
-            "labels": pa.array([labels] + [None] * (slots - 1), pa.list_(pa.string())),
+            "feature": pa.repeat(name.feature, rows),
+            "subset": pa.repeat(name.subset, rows),
+            "term_no": np.arange(rows, dtype=np.int32) + _INTERCEPT_NO,
+            "coefficients": pa.ListArray.from_arrays(offsets, by_term.ravel()),
+            "labels": pa.array([labels] + [None] * (rows - 1), pa.list_(pa.string())),
         }
     )

@@ -12,6 +12,7 @@ from plumbline.classify.scoring import Classifiers
 from plumbline.classify.store import classifier_table
 from plumbline.classify.training import fit_classifiers
 from plumbline.plans import labelling
+from plumbline.session import scoped_setting
 from plumbline.sinks.lake import Lake
 from plumbline.sources.folders import read_training_csv
 from tests import odd_tables
@@ -47,8 +48,8 @@ IDEAL = {
 }
 
 
-def fit(lake, **limits):
-    return fit_classifiers(lake, frame("labeled_permits", EXAMPLES), training_sets(subsets=[GENERAL]), **limits)
+def fit(lake):
+    return fit_classifiers(lake, frame("labeled_permits", EXAMPLES), training_sets(subsets=[GENERAL]))
 
 
 def texts():
@@ -75,16 +76,17 @@ def test_multinomial_and_binomial_fits_reach_the_optimum(fitted):
     assert_at_optimum(fitted)
 
 
-def test_a_fit_over_many_shards_reaches_the_same_optimum(lake):
-    fit(lake, terms_per_shard=300)
+def test_a_fit_over_many_partitions_reaches_the_same_optimum(spark, lake):
+    with scoped_setting(spark, "spark.sql.files.maxRecordsPerFile", "40"):
+        fit(lake)
     assert_at_optimum(lake)
 
 
-def test_beyond_the_limit_rare_terms_share_coefficients_and_none_is_lost(lake):
-    assert fit(lake, max_slots=20)[CATEGORY].terms == len(IDEAL[CATEGORY].terms) > 20
-    assert classifier_table(lake).read_where(feature="Category").count() == len(IDEAL[CATEGORY].terms) + 1
-    predicted = [label for _, label in rows_of(scoring.score(lake, CATEGORY, texts(), "text"), "n", "predicted")]
-    assert predicted[:3] == ["New", "Repair", "Demolition"]
+def test_hundreds_of_labels_are_all_learned(lake):
+    examples = frame("labeled_permits", [(n, None, f"job{n}", f"kind {n}") for n in range(300)])
+    fit_classifiers(lake, examples, training_sets(["Category"], [GENERAL]))
+    scored = scoring.score(lake, CATEGORY, examples, "description_processed")
+    assert scored.where("predicted = label_category").count() == 300
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
