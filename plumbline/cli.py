@@ -6,24 +6,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from plumbline.classify.cleaning import Lexicon
 from plumbline.classify.features import training_sets
 from plumbline.models.registry import ModelRegistry
 from plumbline.plans import labelling
-from plumbline.plans.refresh import STAGES, Refresh
-from plumbline.plans.registry import Registry
+from plumbline.plans.refresh import STAGES, Extras, Refresh
 from plumbline.queries.catalogue import all_queries
+from plumbline.scratch import released_afterwards
 from plumbline.session import build_session
 from plumbline.sinks.lake import Lake
 from plumbline.sources.folders import read_training_csv
 from plumbline.sources.inputs import RawInputs
 from plumbline.sources.tables import read_spread
-from plumbline.streaming import arrivals
-from plumbline.streaming.intake import PermitIngest, SurveyIngest
+from plumbline.streaming.arrivals import Polling
+from plumbline.streaming.refresh import ContinuousRefresh
+
+
+def _extras(spark: SparkSession, inputs: RawInputs, options: argparse.Namespace) -> Extras:
+    active = ModelRegistry().active(inputs.model_versions()) if options.active_versions else None
+    labeller = None
+    if options.classifiers:
+        labeller = labelling.Labeller(Lake(spark, options.classifiers), Lexicon(inputs.lexicon()))
+    return Extras(options.outbound, active, labeller)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Go from raw files to model tables and the survey comparison, doing only what is unfinished."""
-    Refresh(Lake(spark, options.output), RawInputs(spark, options.input)).run(options.stages)
+    """Go from raw files to model tables and the survey comparison, doing only what is missing or out of date."""
+    inputs = RawInputs(spark, options.input)
+    with released_afterwards(spark):
+        Refresh(Lake(spark, options.output), inputs, _extras(spark, inputs, options)).run(options.stages)
 
 
 def _refit(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -36,13 +47,11 @@ def _refit(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load and model the permit files that arrive in INPUT/drop/*/, and load the releases in INPUT/survey/."""
-    lake = Lake(spark, options.output)
-    polling = arrivals.Polling(options.files_per_poll, options.interval, options.stop_when_idle)
-    deliveries = arrivals.stream_drop_folders(spark, f"{options.input}/drop/*", polling)
-    lines = arrivals.stream_survey_folder(spark, f"{options.input}/survey/*", polling)
-    permits = PermitIngest(lake, Registry(lake).read(), ModelRegistry().standard())
-    arrivals.await_all([permits.start(deliveries, polling), SurveyIngest(lake).start(lines, polling)])
+    """Keep the tables of a refresh current as permit files, survey releases and county codes arrive."""
+    inputs = RawInputs(spark, options.input)
+    polling = Polling(options.files_per_poll, options.interval, options.stop_when_idle)
+    job = ContinuousRefresh(Lake(spark, options.output), inputs, _extras(spark, inputs, options))
+    job.start(polling).awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -63,13 +72,20 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("refresh", _refresh).add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
+    refresh = command("refresh", _refresh)
+    refresh.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     command("refit", _refit)
     command("query", _query).add_argument("name", choices=all_queries(), metavar="NAME")
-    watch, usual = command("watch", _watch), arrivals.Polling()
+    watch, usual = command("watch", _watch), Polling()
     watch.add_argument("--files-per-poll", type=int, default=usual.files_per_poll)
     watch.add_argument("--interval", type=float, default=usual.interval_seconds, help="seconds between polls")
     watch.add_argument("--stop-when-idle", action="store_true", help="end once all present files are loaded")
+    for job in (refresh, watch):
+        job.add_argument("--outbound", help="copy each new permit file, unchanged, to this location")
+        job.add_argument("--classifiers", help="label the records with the classifiers that refit stored here")
+        job.add_argument(
+            "--active-versions", action="store_true", help="run the versions that INPUT/model_versions.parquet marks"
+        )
     return parser
 
 

@@ -1,5 +1,7 @@
 """Jurisdiction models that consult another table. Register the returned rule under a version of your choice."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,13 +28,16 @@ def nearest_survey_place(places: DataFrame, max_distance: int = fuzzy.MAX_DISTAN
     return rule
 
 
-def place_of_address(address_ranges: DataFrame) -> Rule:
-    """The jurisdiction in which the permit's address lies, or the usual one where that cannot be told."""
+def place_of_address(address_ranges: DataFrame, keys: Sequence[str] = ("record_id",)) -> Rule:
+    """The jurisdiction in which the permit's address lies, or the usual one where that cannot be told.
+
+    ``keys`` tell the permits apart; for ingested files they are ``file_id`` and ``row_no``.
+    """
 
     def rule(permits: DataFrame) -> DataFrame:
         usual = rules.jurisdiction(permits)
-        moved = geocoding.geocode(usual, address_ranges).where(F.col("geocode_status") == "reassigned")
-        located = join_lookup(usual, moved.select("record_id", "geocoded_jurisdiction"), ["record_id"], "left")
+        moved = geocoding.geocode(usual, address_ranges, keys).where(F.col("geocode_status") == "reassigned")
+        located = join_lookup(usual, moved.select(*keys, "geocoded_jurisdiction"), keys, "left")
         return _preferring(located, "geocoded_jurisdiction")
 
     return rule

@@ -1,5 +1,7 @@
 """Which rule each version of a model stands for, and which versions are active."""
 
+import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -22,8 +24,9 @@ FIELD_COLUMNS = {
     "unit_group": ("unit_group",),
 }
 
-# Versions shape the query plan, so they are configuration and must be few.
+# Versions and their combinations shape the query plan. More than these are taken for a mistake, unless asked for.
 MAX_ACTIVE_VERSIONS = 1_000
+MAX_COMBINATIONS = 10_000
 
 
 def dotted(version_name: str) -> str:
@@ -36,12 +39,12 @@ def table_name(field: str, version_name: str) -> str:
     return f"{MODEL_TABLE_PREFIX}{field}_{dotted(version_name)}"
 
 
-def active_versions(model_versions: DataFrame) -> list[tuple[str, str]]:
+def active_versions(model_versions: DataFrame, max_versions: int = MAX_ACTIVE_VERSIONS) -> list[tuple[str, str]]:
     """The (field, version name) of the active rows, sorted."""
     active = model_versions.where("is_active").select("field_name", "version_name")
-    rows = collect_if_few(active, MAX_ACTIVE_VERSIONS)
+    rows = collect_if_few(active, max_versions)
     if rows is None:
-        raise ValueError(f"more than {MAX_ACTIVE_VERSIONS} model versions are active")
+        raise ValueError(f"more than max_versions={max_versions} model versions are active")
     return sorted({tuple(row) for row in rows})
 
 
@@ -64,7 +67,7 @@ class Model:
     @property
     def columns(self) -> list[str]:
         """The columns of the output, the version stamp last."""
-        return [*FIELD_COLUMNS[self.field], f"{self.field}_version"]
+        return [*FIELD_COLUMNS.get(self.field, [self.field]), f"{self.field}_version"]
 
     def apply(self, permits: DataFrame) -> DataFrame:
         """The permits with this model's columns and its version stamp."""
@@ -93,24 +96,38 @@ class ModelRegistry:
         }
 
     def register(self, field: str, version_name: str, rule: Rule) -> None:
-        """Add a version. Its rule must keep every row and column, and add the field's ``FIELD_COLUMNS``."""
-        if field not in FIELD_COLUMNS:
-            raise ValueError(f"{field} is none of the fields {', '.join(FIELD_COLUMNS)}")
+        """Add a version, of a built-in field or of a new one.
+
+        Its rule must keep every row and column, and add the field's ``FIELD_COLUMNS`` or a column of the new name.
+        """
+        if not field.isidentifier():
+            raise ValueError(f"{field!r} cannot name a field")
         if (field, version_name) in self._rules:
             raise ValueError(f"{field} {version_name} is registered already; give a changed rule a new version")
         self._rules[field, version_name] = rule
 
     def model(self, field: str, version_name: str = STANDARD_VERSION) -> Model:
-        standard = self._rules[field, STANDARD_VERSION]
-        return Model(field, version_name, self._rules.get((field, version_name), standard))
+        rule = self._rules.get((field, version_name)) or self._rules.get((field, STANDARD_VERSION))
+        if rule is None:
+            raise ValueError(f"no rule is registered for {field} {version_name}")
+        return Model(field, version_name, rule)
 
     def standard(self) -> list[Model]:
         """The standard version of each field."""
         return [self.model(field) for field in FIELD_COLUMNS]
 
-    def active(self, model_versions: DataFrame) -> list[Model]:
-        """The active versions of the rule-based fields."""
-        return [self.model(field, name) for field, name in active_versions(model_versions) if field in FIELD_COLUMNS]
+    def active(
+        self,
+        model_versions: DataFrame,
+        max_versions: int = MAX_ACTIVE_VERSIONS,
+        max_combinations: int = MAX_COMBINATIONS,
+    ) -> list[Model]:
+        """The active versions of the fields that have rules."""
+        fields = {field for field, _ in self._rules}
+        active = [(field, name) for field, name in active_versions(model_versions, max_versions) if field in fields]
+        if (count := math.prod(Counter(field for field, _ in active).values())) > max_combinations:
+            raise ValueError(f"the active versions make {count} combinations, over max_combinations={max_combinations}")
+        return [self.model(field, name) for field, name in active]
 
 
 def apply_all(permits: DataFrame, models: Sequence[Model], keys: Sequence[str]) -> DataFrame:

@@ -18,10 +18,10 @@ _QUANTILE_ACCURACY = 2_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def permit_id_summaries(modelled: DataFrame) -> DataFrame:
+def permit_id_summaries(modelled: DataFrame, *within: str) -> DataFrame:
     """Per state and month, the number of ``records`` and a HyperLogLog ``sketch`` of their permit ids."""
     permit_id = F.nullif(F.col("pmt_id"), F.lit(""))
-    return modelled.groupBy(*STATE_MONTH).agg(
+    return modelled.groupBy(*within, *STATE_MONTH).agg(
         F.count("*").alias("records"), F.hll_sketch_agg(permit_id, _REGISTER_BITS).alias("sketch")
     )
 

@@ -18,16 +18,17 @@ def has_permit_id() -> Column:
     return F.coalesce(F.col("pmt_id") != "", F.lit(False))
 
 
-def latest_per_permit(records: DataFrame) -> DataFrame:
+def latest_per_permit(records: DataFrame, *within: str) -> DataFrame:
     """One row per ``pmt_id``: its record from the latest week, and ``times_sent`` over all its records.
 
-    Takes plain records or its own output, in any order, so it can also fold a stored table.
+    Takes plain records or its own output, in any order, so it can also fold a stored table. With ``within``, a
+    permit has a row for each value of those columns.
     """
     sent = F.col("times_sent") if "times_sent" in records.columns else F.lit(1)
     version = F.struct(week_order(F.col("source_file")).alias("week"), *CURRENT_COLUMNS)
     return (
         records.where(has_permit_id())
-        .groupBy("pmt_id")
+        .groupBy("pmt_id", *within)
         .agg(F.max(version).alias("current"), F.sum(sent).alias("times_sent"))
         .select("pmt_id", *[f"current.{name}" for name in CURRENT_COLUMNS], "times_sent")
     )

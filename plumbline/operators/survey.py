@@ -11,9 +11,10 @@ from plumbline.errors import fail_if_any
 from plumbline.functions import csv_text
 from plumbline.functions.arrays import number_repeats, text_array
 from plumbline.functions.cells import is_blank, replace_missing, to_count
+from plumbline.functions.digests import content_digest
 from plumbline.functions.file_names import is_monthly_release
 from plumbline.functions.text import trim_white_space
-from plumbline.operators.joins import Lookup
+from plumbline.operators.joins import Lookup, join_lookup
 from plumbline.operators.ordering import first_per_key
 from plumbline.operators.projection import computed_once
 from plumbline.schemas import MEASURES, UNIT_GROUPS
@@ -55,21 +56,40 @@ def _id_names(upper: Column, lower: Column, count: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), count), name)
 
 
+def _digest() -> Column:
+    return content_digest("line_no", "line").alias("digest")
+
+
+def release_digests(lines: DataFrame) -> DataFrame:
+    """Each monthly release with a ``digest`` of its lines."""
+    return lines.where(is_monthly_release(F.col("file_name"))).groupBy("file_name").agg(_digest())
+
+
 def layouts(lines: DataFrame) -> DataFrame:
-    """One row per file: its ``status``, ``width``, number of ``lines`` and, if usable, its ``id_names``."""
+    """One row per file: its ``status``, ``width``, number of ``lines``, ``digest`` and, if usable, its ``id_names``.
+
+    An aggregate of text would sort every line. So a first pass finds, by numbers alone, the few lines that matter.
+    """
     line, line_no = F.col("line"), F.col("line_no")
-    heads = lines.groupBy("file_name").agg(
-        F.max(F.when(line_no == 0, line)).alias("upper"),
-        F.max(F.when(line_no == 1, line)).alias("lower"),
-        F.min_by(line, F.when(_is_data_line(), line_no)).alias("first_data_line"),
+    sizes = lines.groupBy("file_name").agg(
         F.count("*").alias("lines"),
+        _digest(),
+        F.min(line_no).alias("first_no"),
+        F.min(F.when(_is_data_line(), line_no)).alias("first_data_no"),
+    )
+    numbers = {"upper": F.lit(0), "lower": F.lit(1), "first_data_line": F.col("first_data_no")}
+    heads = (
+        join_lookup(lines, sizes, ["file_name"])
+        .where(line_no.isin(F.col("first_no"), *numbers.values()))
+        .groupBy("file_name", "lines", "digest")
+        .agg(*[F.max(F.when(line_no == number, line)).alias(name) for name, number in numbers.items()])
     )
     upper, lower, width = F.col("upper"), F.col("lower"), F.col("width")
     return (
         heads.withColumn("width", F.array_size(csv_text.split_cells(F.col("first_data_line"))))
         .withColumn("status", _status(upper.isNotNull() & lower.isNotNull(), width))
         .withColumn("names", F.when(F.col("status") == "ok", _id_names(upper, lower, width - FIGURES)))
-        .select("file_name", "status", "width", "lines", number_repeats(F.col("names")).alias("id_names"))
+        .select("file_name", "status", "width", "lines", "digest", number_repeats(F.col("names")).alias("id_names"))
     )
 
 
@@ -131,19 +151,21 @@ class MonthlyReleases:
         self._layouts = Lookup(named.withColumn("positions", positions))
         self.layouts = self._layouts.rows.drop("positions")
 
-    def _data_lines(self) -> DataFrame:
+    def _data_lines(self, worth_splitting: Column) -> DataFrame:
         usable = self._layouts.join_side.where(F.col("status") == "ok")
-        lines = self._lines.where(_is_data_line()).join(usable, "file_name")
+        lines = self._lines.where(_is_data_line()).join(usable, "file_name").where(worth_splitting)
         return computed_once(lines.withColumn("cells", csv_text.split_cells(F.col("line"))), "cells")
 
     def overlong_lines(self) -> DataFrame:
         """The data lines with more cells than their file is wide, which cannot be assigned to columns."""
-        return self._data_lines().where(F.size("cells") > F.col("width")).select(*LINE_KEY, "line")
+        commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
+        suspects = self._data_lines(commas >= F.col("width"))
+        return suspects.where(F.size("cells") > F.col("width")).select(*LINE_KEY, "line")
 
     def reports(self) -> DataFrame:
         """One row per other data line, with ``REPORT_KEY``, ``other_ids`` and ``figures``."""
         cells, positions, width = F.col("cells"), F.col("positions"), F.col("width")
-        fitting = self._data_lines().where(F.size(cells) <= width)
+        fitting = self._data_lines(F.lit(True)).where(F.size(cells) <= width)
         return fitting.select(
             *LINE_KEY,
             *csv_text.known_cells(cells, positions, REPORT_KEY, None),

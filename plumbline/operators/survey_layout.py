@@ -1,5 +1,7 @@
 """Permit totals in the wide layout of a survey release."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,3 +65,14 @@ def release_files(totals: DataFrame, lines_per_file: int = LINES_PER_FILE) -> Da
     name = F.format_string(f"permits-%s-%s{MONTHLY_RELEASE_ENDING}", "permit_month", "part")
     files = placed.groupBy("permit_month", "part").agg(F.encode(text, "UTF-8").alias("content"))
     return files.select("permit_month", name.alias("dest_name"), "content")
+
+
+def with_leftovers_emptied(files: DataFrame, present: DataFrame) -> DataFrame:
+    """Add a release without lines for each ``file_name`` of ``present`` that is a former part of a month in ``files``.
+
+    Writing all of these replaces each month as a whole, also when it now has fewer parts.
+    """
+    month = F.regexp_extract("file_name", rf"\Apermits-(\d+)-\d+{re.escape(MONTHLY_RELEASE_ENDING)}\z", 1)
+    parts = present.select(month.alias("permit_month"), F.col("file_name").alias("dest_name"))
+    leftovers = parts.join(files, "permit_month", "left_semi").join(files, "dest_name", "left_anti")
+    return files.unionByName(leftovers.withColumn("content", F.lit(_PREAMBLE.encode())))

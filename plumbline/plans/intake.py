@@ -20,6 +20,8 @@ from plumbline.sources.permit_files import OpenedFiles
 
 MALFORMED_FILES = "malformed_files"
 
+_OWNER_SCHEMA = "folder string, partition_key string, file_id bigint, modified_at timestamp_ntz, records bigint"
+
 
 def permit_records(lake: Lake) -> PartitionedTable:
     """The records of ingested permit files, one partition per folder and key."""
@@ -31,6 +33,11 @@ def ingested_files(lake: Lake) -> MergedTable:
     return lake.merged("ingested_files", last_written(*FILE_KEY))
 
 
+def partition_owners(lake: Lake) -> MergedTable:
+    """The delivery that each partition stands for, also if that was empty or malformed."""
+    return lake.merged("partition_owners", last_written(*FILE_KEY))
+
+
 def set_malformed_aside(lake: Lake, files: DataFrame) -> None:
     """Quarantine the files that have a ``problem``, with it as the reason."""
     path = join_path(F.col("folder"), F.col("file_name")).alias("file_path")
@@ -139,35 +146,47 @@ def export_files(lake: Lake, deliveries: DataFrame, files: DataFrame, outbound:
     return receipts.select(*FILE_KEY, "dest_name", "size_bytes", "sha256")
 
 
+def _due_files(lake: Lake, registry: Registry, deliveries: DataFrame, is_whole: bool) -> DataFrame:
+    """The deliveries that come first for their partition, as far as is known now, and have not been taken in."""
+    registered_elsewhere = registry.read()
+    if ingested_files(lake).exists():
+        registered_elsewhere = registered_elsewhere.join(ingested_files(lake).read(), FILE_KEY, "left_anti")
+    arrival, owner = F.struct("modified_at", "file_id"), F.col("owner")
+    owners = partition_owners(lake).read(_OWNER_SCHEMA).select(*FILE_KEY, arrival.alias("owner"), "records")
+    useless_and_gone = F.lit(is_whole) & (F.col("records") == 0) & (arrival > owner)
+    claims = choose.new_files(deliveries, registered_elsewhere).join(owners, FILE_KEY, "left")
+    return claims.where(owner.isNull() | (arrival < owner) | useless_and_gone).select("file_id")
+
+
 def ingest_permit_files(
-    lake: Lake, registry: Registry, deliveries: DataFrame, files: DataFrame | None = None
+    lake: Lake, registry: Registry, deliveries: DataFrame, outbound: str | None = None, is_whole: bool = True
 ) -> PartitionedTable:
-    """Load permit files, and register those that have records.
+    """Load the first delivery of each new partition, and register those that have records.
+
+    With ``outbound``, each such file is first copied there, whether or not it can be parsed. An earlier delivery that
+    turns up late takes its partition over, and leaves it empty if it has no records. ``is_whole`` says that
+    ``deliveries`` are all there are rather than the latest arrivals; a first delivery without records that is no longer
+    among them, such as an upload that has since been finished, then gives way.
 
-    ``files`` lists them by ``file_id``, as discovery does. By default they are those that the registry
-    doesn't hold. Registering comes last, so files that a stopped run had begun are still new to the next.
+    Owners are noted last, so files that a stopped run had begun are still due for the next.
     """
-    opened = OpenedFiles(deliveries, choose.new_files(deliveries, registry.read()) if files is None else files)
-    loaded = opened.with_records().select("*", key_of_delivery())
-    sources = loaded.select(
-        *FILE_KEY,
-        "file_id",
-        join_path(F.col("folder"), F.col("file_name")).alias("file_path"),
-        "file_size",
-        "modified_at",
-        "records",
-        F.size("header").alias("columns"),
-        "header",
-    )
-    table = permit_records(lake)
-    if ingested_files(lake).exists() and loaded.isEmpty():
-        set_malformed_aside(lake, opened.files)
+    table, ingested = permit_records(lake), ingested_files(lake)
+    opened = OpenedFiles(deliveries, _due_files(lake, registry, deliveries, is_whole))
+    if partition_owners(lake).exists() and opened.files.isEmpty():
         return table
+    files = opened.files.select("*", key_of_delivery()).fillna(0, "records")
+    if outbound:
+        export_files(lake, deliveries, files, outbound)
     concurrently(
         lake.spark,
-        lambda: table.write(opened.records(["folder", key_of_delivery()]), clustered=True),
-        lambda: set_malformed_aside(lake, opened.files),
+        lambda: table.write(opened.records(["folder", key_of_delivery()]), clustered=True, replacing=files),
+        lambda: set_malformed_aside(lake, files),
     )
-    ingested_files(lake).merge(sources)
+    changed = loaded = files.where(F.col("records") > 0)
+    if ingested.exists():
+        changed = loaded.unionByName(files.where(F.col("records") == 0).join(ingested.read(), FILE_KEY, "left_semi"))
+    path, columns = join_path(F.col("folder"), F.col("file_name")).alias("file_path"), F.size("header").alias("columns")
+    ingested.merge(changed.select(*FILE_KEY, "file_id", path, "file_size", "modified_at", "records", columns, "header"))
     registry.add(loaded.withColumn("partition_set", F.lit(choose.RAW_FILES)))
+    partition_owners(lake).merge(files.select(*FILE_KEY, "file_id", "modified_at", "records"))
     return table

@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from plumbline.functions.digests import content_digest
 from plumbline.models import combinations, rules
 from plumbline.models.registry import FIELD_COLUMNS, Model, ModelRegistry
 from plumbline.operators import comparison
@@ -24,6 +25,7 @@ log = logging.getLogger(__name__)
 
 COMBINATIONS_SET = "model_combinations"
 POSITION = ["source_file", "file_row_number"]
+PAIR_VALUES = ["jurisdiction", "permit_month", "unit_group", "permit_dwellings", "survey_value"]
 
 _VALUES_SCHEMA = "record_id bigint, field_name string, version string, asset_name string, value string"
 _GRID_SCHEMA = "model_combo string, source_file string, file_row_number bigint, " + ", ".join(
@@ -78,6 +80,11 @@ def positional_table(lake: Lake, model: Model) -> PartitionedTable:
     return lake.partitioned(f"{model.table_name}_by_position", "source_file")
 
 
+def combined_table(lake: Lake, models: Sequence[Model]) -> PartitionedTable:
+    """The outputs of a combination of models side by side, by combination and file."""
+    return lake.partitioned(combinations.table_name("combined_models", models), "model_combo", "source_file")
+
+
 def store_by_position(lake: Lake, permits: DataFrame, models: Sequence[Model]) -> None:
     """Store each model's output separately, with every record's file and position in it.
 
@@ -101,27 +108,27 @@ def combine_stored_outputs(lake: Lake, label: str, registry: ModelRegistry) -> D
     """
     models = combinations.from_label(label, registry)
     stored = concurrently(lake.spark, *[positional_table(lake, model).read for model in models])
-    combined = combinations.join_by_position(stored, POSITION).withColumn("model_combo", F.lit(label))
+    combined = combinations.join_by_position(stored, *POSITION).withColumn("model_combo", F.lit(label))
     uneven = combinations.uneven_files({model.field: rows for model, rows in zip(models, stored)}, "source_file")
-    table = lake.partitioned("combined_models", "model_combo", "source_file")
+    table = combined_table(lake, models)
     concurrently(
         lake.spark,
-        lambda: table.write(combined, split_by="file_row_number"),
+        lambda: table.write(combined, clustered=True),
         lambda: lake.report_problems("files_with_uneven_outputs", uneven),
     )
     return table.read_where(model_combo=label)
 
 
 def complete_version_grid(lake: Lake, permits: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Write the combined table for every pair of combination and weekly file that is not finished yet.
+    """Write the combined table for every pair of combination and weekly file that is missing or out of date.
 
     Each version runs once, and the records are numbered once. A combination is then just a choice of
     columns, written without a shuffle and noted as finished before the next one starts.
     """
-    table = lake.partitioned("version_grid", "model_combo", "source_file")
+    table = lake.partitioned(combinations.table_name("version_grid", models), "model_combo", "source_file")
     progress = Progress(lake, table)
-    files = permits.select("source_file").distinct()
-    wanted = materialize(files.select(combinations.each_label(models), "source_file"))
+    files = permits.groupBy("source_file").agg(content_digest(*permits.columns).alias("digest"))
+    wanted = materialize(files.select(combinations.each_label(models), "source_file", "digest"))
     due = progress.due(wanted)
     records = restrict(permits, due.select("source_file").distinct(), "source_file")
     with_values, column_of = combinations.side_by_side(records, models)
@@ -140,18 +147,12 @@ def complete_version_grid(lake: Lake, permits: DataFrame, models: Sequence[Model
 
 
 def compare_with_survey(lake: Lake, permits: DataFrame, reports: DataFrame) -> DataFrame:
-    """Store every pair of a permit and a survey line for its place and month, and return the pairs."""
+    """Store every pair of a permit and a survey line for its place and month, and return the stored pairs.
+
+    The pairs of each file among ``permits`` replace its earlier ones, also if it now has none.
+    """
     table = lake.partitioned("permit_survey_pairs", "source_file")
-    pairs = comparison.pairs(rules.modelled(permits), reports).select(
-        "record_id",
-        "survey_file",
-        "line_no",
-        "source_file",
-        "jurisdiction",
-        "permit_month",
-        "unit_group",
-        "permit_dwellings",
-        "survey_value",
-    )
-    table.write(pairs, split_by="record_id")
+    pairs = comparison.pairs(rules.modelled(permits), reports)
+    stored = pairs.select("record_id", "survey_file", "line_no", "source_file", *PAIR_VALUES)
+    table.write(stored, split_by="record_id", replacing=permits.select("source_file").distinct())
     return table.read()

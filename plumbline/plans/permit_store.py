@@ -1,8 +1,11 @@
 """Stored permits: weekly partitions that can be replaced, and tables that later files are merged into."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions.digests import content_digest
 from plumbline.functions.paths import join_path
 from plumbline.models import rules
 from plumbline.operators import estimates, permit_updates
@@ -14,12 +17,12 @@ from plumbline.schemas import PERMIT_CELLS
 from plumbline.scratch import materialize
 from plumbline.session import concurrently
 from plumbline.sinks.lake import Lake
-from plumbline.sinks.tables import MergedTable, last_written
+from plumbline.sinks.tables import Fold, MergedTable, last_written
 from plumbline.sources.permit_files import OpenedFiles
 
 _STORE_SCHEMA = "source_file string, row_no bigint, record_id bigint, " + ", ".join(f"{c} string" for c in PERMIT_CELLS)
 _STORE_COLUMNS = ["source_file", "row_no", "record_id", *PERMIT_CELLS]
-_PARTITIONS_SCHEMA = "source_file string, path string, rows bigint"
+_PARTITIONS_SCHEMA = "source_file string, path string, rows bigint, stamp bigint"
 
 
 class WeeklyPermits:
@@ -35,22 +38,27 @@ class WeeklyPermits:
         self._partitions = lake.merged("weekly_partitions", last_written("source_file"))
 
     def partitions(self) -> DataFrame:
-        """The ``path`` and number of ``rows`` with which each partition was last written."""
+        """Each partition's ``path`` and number of ``rows``, and a ``stamp`` that changes when its records do."""
         return self._partitions.read(_PARTITIONS_SCHEMA)
 
     def store(self, permits: DataFrame) -> None:
         """Write whole weekly files, replacing those of the same ``source_file``."""
         self.table.write(number_records(permits, "row_no").select(*_STORE_COLUMNS), clustered=True)
-        self._note(permits.groupBy("source_file").agg(F.count("*").alias("rows")))
+        stamp = content_digest("record_id", *PERMIT_CELLS).alias("stamp")
+        self._note(permits.groupBy("source_file").agg(F.count("*").alias("rows"), stamp))
 
     def _note(self, sizes: DataFrame) -> None:
-        self._partitions.merge(sizes.select("source_file", self.table.partition_path().alias("path"), "rows"))
+        self._partitions.merge(sizes.select("source_file", self.table.partition_path().alias("path"), "rows", "stamp"))
 
     def backfill(self, deliveries: DataFrame) -> DataFrame:
+        """Apply the deliveries, and return the whole table with each partition's ``origin``."""
+        origins = self.apply(deliveries)
+        return with_origin(self.table.read(), origins)
+
+    def apply(self, deliveries: DataFrame) -> DataFrame:
         """Replace or add a partition for each weekly name whose newest delivery has records.
 
-        Other partitions are not touched. Returns the whole table, with each partition's ``origin``:
-        ``kept``, ``replaced`` or ``added``.
+        Other partitions are not touched. Returns the ``origin`` of each written one: ``replaced`` or ``added``.
         """
         source_file = join_path(F.col("folder"), F.col("file_name")).alias("source_file")
         before = self.partitions().select("source_file", F.lit("replaced").alias("origin"))
@@ -65,10 +73,9 @@ class WeeklyPermits:
             lambda: set_malformed_aside(self._lake, opened.files),
             lambda: self._lake.report_problems("empty_deliveries", empty),
         )
-        written = opened.with_records().select(source_file, F.col("records").alias("rows"))
+        written = opened.with_records().select(source_file, "records", "file_id").toDF("source_file", "rows", "stamp")
         self._note(written)
-        origins = written.select("source_file").join(before, "source_file", "left").fillna("added", "origin")
-        return join_lookup(self.table.read(), origins, ["source_file"], "left").fillna("kept", "origin")
+        return written.select("source_file").join(before, "source_file", "left").fillna("added", "origin")
 
     def load(self, requests: DataFrame, columns: list[str]) -> DataFrame:
         """The ``columns`` of the partitions that ``requests`` names in ``source_file``, with ``found`` true.
@@ -92,6 +99,11 @@ class WeeklyPermits:
         )
 
 
+def with_origin(rows: DataFrame, origins: DataFrame) -> DataFrame:
+    """Add the ``origin`` that ``WeeklyPermits.apply`` gave each row's file, and ``kept`` for the other files."""
+    return join_lookup(rows, origins, ["source_file"], "left").fillna("kept", "origin")
+
+
 def current_permits(lake: Lake) -> MergedTable:
     """One current record per permit, with the number of times it was sent."""
     return lake.merged("current_permits", permit_updates.latest_per_permit)
@@ -102,24 +114,52 @@ def permit_id_summaries(lake: Lake) -> MergedTable:
     return lake.merged("permit_id_summaries", estimates.merge_summaries)
 
 
+def _merge_files(
+    lake: Lake, table: MergedTable, permits: DataFrame, share_of_files: Callable[[DataFrame], DataFrame], fold: Fold
+) -> DataFrame:
+    """Merge the weekly files that are new or have changed, known by name and digest, and return the table.
+
+    Each file's share is also kept apart. A fold cannot be undone, so when a file has changed, the table is folded anew
+    from all shares.
+    """
+    shares = lake.partitioned(f"{table.name}_by_file", "source_file")
+    source = F.concat_ws(" ", content_digest(*permits.columns), "source_file").alias("source")
+    fresh = materialize(table.not_yet_merged(permits.groupBy("source_file").agg(source), "source"))
+    records = join_lookup(permits, fresh.select("source_file"), ["source_file"], "left_semi").select(permits.columns)
+    shares.write(share_of_files(records), replacing=fresh)
+
+    if (merged := table.merged_sources()) is not None:
+        merged = merged.withColumn("source_file", F.regexp_replace("source", r"\A\S+ ", ""))
+        changed = fresh.join(merged, "source_file", "left_semi").select("source_file")
+        if lake.report_problems(f"files_changed_in_{table.name}", changed):
+            every = merged.join(fresh, "source_file", "left_anti").unionByName(fresh)
+            table.replace(fold(shares.read_partitions(every)), every.select("source"))
+            return table.read()
+    table.merge(fold(shares.read_partitions(fresh)), fresh.select("source"))
+    return table.read()
+
+
 def merge_latest_permits(lake: Lake, permits: DataFrame) -> DataFrame:
     """Merge whole weekly files into the table of one current record per permit, and return that table.
 
-    Files that were merged before are passed over, so ``times_sent`` never counts a file twice.
+    A file that was merged before is passed over, and a changed one takes the place of its earlier state. So
+    ``times_sent`` never counts a file twice.
     """
-    table = current_permits(lake)
-    fresh = table.not_yet_merged(permits, "source_file")
-    lake.set_aside("permits_without_id", fresh.where(~permit_updates.has_permit_id()))
-    table.merge(permit_updates.latest_per_permit(fresh), fresh.select("source_file").distinct())
-    return table.read()
+
+    def share_of_files(records: DataFrame) -> DataFrame:
+        lake.set_aside("permits_without_id", records.where(~permit_updates.has_permit_id()))
+        return permit_updates.latest_per_permit(records, "source_file")
+
+    return _merge_files(lake, current_permits(lake), permits, share_of_files, permit_updates.latest_per_permit)
 
 
 def merge_permit_id_summaries(lake: Lake, permits: DataFrame) -> DataFrame:
-    """Merge whole weekly files into the stored summaries of permit ids, each file once, and return them."""
-    table = permit_id_summaries(lake)
-    fresh = table.not_yet_merged(permits, "source_file")
-    table.merge(estimates.permit_id_summaries(rules.modelled(fresh)), fresh.select("source_file").distinct())
-    return table.read()
+    """Merge whole weekly files into the stored summaries of permit ids, each in its latest state, and return them."""
+
+    def share_of_files(records: DataFrame) -> DataFrame:
+        return estimates.permit_id_summaries(rules.modelled(records), "source_file")
+
+    return _merge_files(lake, permit_id_summaries(lake), permits, share_of_files, estimates.merge_summaries)
 
 
 def correct_permits(lake: Lake, permits: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -3,15 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions.digests import content_digest
 from plumbline.operators import county_codes, survey, survey_layout
 from plumbline.operators.ordering import rebalance
+from plumbline.scratch import materialize
 from plumbline.session import concurrently
 from plumbline.sinks.files import write_files
+from plumbline.sinks.filesystem import FileSystem
 from plumbline.sinks.lake import Lake
 from plumbline.sinks.tables import MergedTable, PartitionedTable, last_written
+from plumbline.sources.folders import read_visible_files
 
 REJECTED_SURVEY_INPUT = "rejected_survey_input"
 
+_MONTHS_SCHEMA = "file_name string, digest bigint, months array<struct<permit_month:string,month_digest:bigint>>"
+
 
 def survey_rows(lake: Lake) -> PartitionedTable:
     """The long survey table, one partition per release."""
@@ -24,7 +30,7 @@ def stored_reports(lake: Lake) -> DataFrame:
 
 
 def survey_files(lake: Lake) -> MergedTable:
-    """For each monthly release that was read: its status, width, id columns and number of lines."""
+    """For each monthly release that was read: its status, width, id columns, number of lines and digest."""
     return lake.merged("survey_files", last_written("file_name"))
 
 
@@ -33,8 +39,34 @@ def current_survey(lake: Lake) -> MergedTable:
     return lake.merged("current_survey", survey.latest_reports)
 
 
+def months_reported(lake: Lake) -> DataFrame:
+    """Each stored release's months, with a ``month_digest`` of the units that it reports for them.
+
+    They are worked out once for each state of a release, and kept.
+    """
+    table = lake.merged("survey_months", last_written("file_name"))
+    state = ["file_name", "digest"]
+    unread = materialize(survey_files(lake).read().select(state).join(table.read(_MONTHS_SCHEMA), state, "left_anti"))
+    if not unread.isEmpty():
+        units = survey_rows(lake).read_partitions(unread).where(F.col("measure") == "Units")
+        months = (
+            units.groupBy("file_name", F.col("survey_date").alias("permit_month"))
+            .agg(content_digest(*survey.LONG_COLUMNS).alias("month_digest"))
+            .where(F.col("permit_month").rlike(r"\A\d{6}\z"))
+            .groupBy("file_name")
+            .agg(F.collect_list(F.struct("permit_month", "month_digest")).alias("months"))
+        )
+        table.merge(unread.join(months, "file_name", "left"))
+    return table.read(_MONTHS_SCHEMA).select("file_name", F.inline("months"))
+
+
+def county_code_rows(lake: Lake) -> PartitionedTable:
+    """The county codes, one partition per file."""
+    return lake.partitioned("county_codes", "file_name")
+
+
 def county_code_files(lake: Lake) -> MergedTable:
-    """For each code file that was read: its number of rows and columns."""
+    """For each code file that was read: its number of rows and columns, and its digest."""
     return lake.merged("county_code_files", last_written("file_name"))
 
 
@@ -50,7 +82,7 @@ def ingest_releases(lake: Lake, lines: DataFrame) -> PartitionedTable:
     unusable = releases.layouts.where(F.col("status") != "ok").select("file_name", F.col("status").alias("reason"))
     concurrently(
         lake.spark,
-        lambda: table.write(survey.to_long(reports), clustered=True),
+        lambda: table.write(survey.to_long(reports), clustered=True, replacing=releases.layouts),
         lambda: lake.set_aside(REJECTED_SURVEY_INPUT, overlong.unionByName(unusable, allowMissingColumns=True)),
     )
     survey_files(lake).merge(releases.layouts)
@@ -59,8 +91,8 @@ def ingest_releases(lake: Lake, lines: DataFrame) -> PartitionedTable:
 
 def ingest_county_codes(lake: Lake, files: DataFrame) -> PartitionedTable:
     """Load code files into a table with one partition per file, replacing files of the same name."""
-    table = lake.partitioned("county_codes", "file_name")
-    table.write(county_codes.code_rows(files))
+    table = county_code_rows(lake)
+    table.write(county_codes.code_rows(files), replacing=files)
     county_code_files(lake).merge(county_codes.file_sizes(files))
     return table
 
@@ -88,10 +120,17 @@ def merge_releases(lake: Lake, lines: DataFrame) -> DataFrame:
 
 
 def publish_permit_totals(lake: Lake, modelled: DataFrame, folder: str) -> DataFrame:
-    """Total the permits in the survey's wide layout, and write them as monthly releases into ``folder``."""
+    """Total the permits in the survey's wide layout, and write them as monthly releases into ``folder``.
+
+    A month that is there already is replaced as a whole.
+    """
     totals = lake.report("permits_in_survey_layout", survey_layout.wide_totals(modelled))
-    parent, _, name = str(folder).rstrip("/").rpartition("/")
-    files = survey_layout.release_files(totals).withColumn("dest_folder", F.lit(name))
+    folder = str(folder).rstrip("/")
+    parent, _, name = folder.rpartition("/")
+    files = survey_layout.release_files(totals)
+    if FileSystem(lake.spark, folder).exists(folder):
+        files = survey_layout.with_leftovers_emptied(materialize(files), read_visible_files(lake.spark, [folder]))
+    files = files.withColumn("dest_folder", F.lit(name))
     receipts = lake.report("published_releases", write_files(files, parent or "."))
     if failed := receipts.dropna(subset="error").first():
         raise OSError(f"could not publish {failed.dest_name}: {failed.error}")

@@ -11,7 +11,9 @@ from plumbline.classify.training import fit_classifiers
 from plumbline.models import rules
 from plumbline.operators import contingency, totals
 from plumbline.plans import labelling
+from plumbline.plans.refresh import Extras, Refresh
 from plumbline.sinks.lake import Lake
+from plumbline.sources.inputs import RawInputs
 from plumbline.sources.tables import read_spread, read_table
 
 _LABELS_BY_PLACE = ("place", "label_category", "label_class")
@@ -72,6 +74,16 @@ def model_permit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.drop("source_file")
 
 
+def label_ingested_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the six classifiers, then load the new permit files and label their records with the stored copies."""
+    lake = Lake.scratch(spark)
+    fit_classifiers(lake, _labelled(spark, data_dir), training_sets())
+    extras = Extras(labeller=labelling.Labeller(lake, _lexicon(spark, data_dir)))
+    refresh = Refresh(lake, RawInputs(spark, data_dir), extras)
+    refresh.run(["permits", "labels"])
+    return refresh.labelled.read()
+
+
 def compare_classifier_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per feature how the city's predictions relate to the general ones, with a chi-square test."""
     lake = Lake.scratch(spark)

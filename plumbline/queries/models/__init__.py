@@ -6,8 +6,10 @@ from plumbline.models import combinations
 from plumbline.models.registry import Model, ModelRegistry
 from plumbline.operators import survey
 from plumbline.plans import modelling
+from plumbline.plans.refresh import Extras, Refresh
 from plumbline.plans.registry import Registry
 from plumbline.sinks.lake import Lake
+from plumbline.sources.inputs import RawInputs
 from plumbline.sources.tables import read_spread, read_table
 
 
@@ -77,3 +79,12 @@ def evaluate_model_combinations(spark: SparkSession, data_dir: str) -> DataFrame
     numbers = survey.current_numbers(read_spread(spark, data_dir, "survey_lines"))
     permits = read_table(spark, data_dir, "permits")
     return combinations.rank_by_survey_gap(permits, _active_models(spark, data_dir), numbers)
+
+
+def refresh_active_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take new raw files through outbound copy, ingest and every active version to each combination's table."""
+    lake = Lake.scratch(spark)
+    extras = Extras(outbound=lake.path("outbound"), active_models=_active_models(spark, data_dir))
+    refresh = Refresh(lake, RawInputs(spark, data_dir), extras)
+    refresh.run(["permits", "models", "grid"])
+    return refresh.read_grid()

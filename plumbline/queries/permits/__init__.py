@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.paths import join_path
-from plumbline.operators import permit_quality
+from plumbline.operators import permit_quality, survey
 from plumbline.plans import permit_store
+from plumbline.plans.backfill import WeeklyModels
+from plumbline.scratch import materialize
 from plumbline.sinks.lake import Lake
-from plumbline.sources.tables import read_deliveries, read_table
+from plumbline.sources.tables import read_deliveries, read_spread, read_table
 
 _MAIN_CELLS = ["pmt_id", "pmt_date", "pmt_units", "site_juris"]
 
@@ -19,6 +21,20 @@ def overwrite_permit_partitions(spark: SparkSession, data_dir: str) -> DataFrame
     return weekly.backfill(read_deliveries(spark, data_dir)).select("source_file", "row_no", "origin", *_MAIN_CELLS)
 
 
+def propagate_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the permits with their models and survey pairs, backfill, and redo only the weeks that changed."""
+    lake = Lake.scratch(spark)
+    weekly, derived = permit_store.WeeklyPermits(lake), WeeklyModels(lake)
+    reports = materialize(survey.reports(read_spread(spark, data_dir, "survey_lines")).drop("other_ids"))
+    weekly.store(read_table(spark, data_dir, "permits"))
+    derived.update(reports)
+    origins = weekly.apply(read_deliveries(spark, data_dir))
+    derived.update(reports)
+    records = permit_store.with_origin(derived.read(), origins).withColumnRenamed("file_row_number", "row_no")
+    fields = ["permit_month", "unit_group", "jurisdiction", "permit_dwellings"]
+    return records.select("source_file", "row_no", "origin", *fields, "survey_matches", "survey_units")
+
+
 def load_permit_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the permits by week and read back the registered weeks; an absent one counts as empty."""
     weekly = permit_store.WeeklyPermits(Lake.scratch(spark))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.models import combinations, place_rules, rules
 from plumbline.models.registry import Model, ModelRegistry
-from plumbline.operators import comparison, fuzzy, survey
+from plumbline.operators import comparison, fuzzy, geocoding, survey
 from plumbline.scratch import materialize
 from plumbline.session import concurrently
 from plumbline.sources.tables import read_spread, read_table
@@ -36,3 +36,9 @@ def evaluate_fuzzy_jurisdictions(spark: SparkSession, data_dir: str) -> DataFram
     trial = Model("jurisdiction", "nearest", place_rules.nearest_survey_place(comparison.survey_places(reports)))
     permits, numbers = read_table(spark, data_dir, "permits"), survey.as_numbers(survey.latest_reports(reports))
     return combinations.rank_by_survey_gap(permits, [*ModelRegistry().standard(), trial], numbers)
+
+
+def geocode_jurisdictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign each permit to the jurisdiction in which the address file puts its street address."""
+    permits = rules.jurisdiction(read_spread(spark, data_dir, "permits"))
+    return geocoding.geocode(permits, read_spread(spark, data_dir, "address_ranges"))

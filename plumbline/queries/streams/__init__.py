@@ -5,12 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbline.classify.cleaning import Lexicon
 from plumbline.operators.deliveries import FILE_KEY
 from plumbline.operators.survey import LONG_COLUMNS
+from plumbline.plans.refresh import Extras
 from plumbline.sinks.lake import Lake
+from plumbline.sources.inputs import RawInputs
 from plumbline.sources.tables import read_spread, read_table, with_file_size
 from plumbline.streaming.arrivals import CATCH_UP, stream_table
 from plumbline.streaming.comparison import SurveyComparison
 from plumbline.streaming.intake import FetchRequests, PermitIngest, SurveyIngest
 from plumbline.streaming.permits import ModelRefresh, MonthlyTotals, PermitLabels
+from plumbline.streaming.refresh import ContinuousRefresh
 
 
 def _arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +71,11 @@ def stream_survey_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     permits, lines = _arriving(spark, data_dir, "permits"), _arriving(spark, data_dir, "survey_lines")
     job.start(permits, lines, CATCH_UP).awaitTermination()
     return job.read()
+
+
+def stream_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep outbound copies, registry, models and comparison current as permits, releases and county codes arrive."""
+    lake = Lake.scratch(spark)
+    job = ContinuousRefresh(lake, RawInputs(spark, data_dir), Extras(outbound=lake.path("outbound")))
+    job.start(CATCH_UP).awaitTermination()
+    return job.read()

@@ -26,6 +26,10 @@ TABLE_SCHEMAS = {
     ),
     "survey_lines": "file_name string, line_no bigint, line string",
     "county_code_files": "file_name string, content string",
+    "address_ranges": (
+        "range_id bigint, state string, street string, first_number bigint, last_number bigint, "
+        "jurisdiction string, county_fips string"
+    ),
     "listing_pages": "page_id bigint, url string, fetched_at timestamp_ntz, html string",
     "labeled_permits": (
         "example_id bigint, juris_name string, description_processed string, "

@@ -7,12 +7,15 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.session import MIN_PARTITION_SIZE, scoped_setting
+from plumbline.sinks.filesystem import FileSystem
 
 # Hadoop's side files add nothing here: Parquet pages carry their own checksums, and tables have their own
 # commit markers. On a mounted file system, leaving them out saves a quarter of the cost of a small file.
@@ -22,6 +25,9 @@ WRITE_OPTIONS = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# The thread's property that names the folder of the ``released_afterwards`` block it runs in.
+_BLOCK_FOLDER = "plumbline.scratch.folder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session gets one made for it."""
@@ -37,9 +43,27 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _own_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    return context.getLocalProperty(_BLOCK_FOLDER) or f"{shared_folder(spark)}/plumbline-{context.applicationId}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/plumbline-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def released_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends. No frame made in it can be used after that."""
+    context, parent = spark.sparkContext, _own_folder(spark)
+    outer = context.getLocalProperty(_BLOCK_FOLDER)
+    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+        context.setLocalProperty(_BLOCK_FOLDER, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_BLOCK_FOLDER, outer)
 
 
 def write_new(rows: DataFrame, folder: str) -> None:

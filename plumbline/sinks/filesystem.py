@@ -1,7 +1,10 @@
 """The few file operations that table bookkeeping needs, on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +20,21 @@ class FileSystem:
         """The path with the scheme and host that Spark would assume for it."""
         return self._files.makeQualified(self._path(path)).toString()
 
+    def arrow_uri(self, path: str) -> str:
+        """The path as Arrow spells it. Without a scheme it is on Spark's default file system, not a local disk."""
+        uri = re.sub(r"\Afile:/+", "file:///", self.qualified(path))
+        return quote(re.sub(r"\As3[an]:", "s3:", uri), safe=":/@")
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a new name in ``parent``, and remove just that folder at the end of the block."""
+        folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 

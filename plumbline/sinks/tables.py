@@ -9,21 +9,25 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plumbline.operators.joins import restrict
 from plumbline.operators.ordering import first_per_key, rebalance
 from plumbline.scratch import WRITE_OPTIONS, empty_frame, write_new
-from plumbline.session import MIN_PARTITION_SIZE, scoped_setting
+from plumbline.session import MIN_PARTITION_SIZE, concurrently, scoped_setting
 from plumbline.sinks.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
 
 Fold = Callable[[DataFrame], DataFrame]
 
+_SCHEMA_FILE = "_schema.json"
+_FOLDERS_PER_PATTERN = 64
+
 
 @dataclass(frozen=True)
 class Receipt:
@@ -41,7 +45,7 @@ class _Table:
         self.spark, self.name, self.path = spark, name, path
         self._files = FileSystem(spark, path)
         self._on_write = on_write
-        self._schema_file = f"{path}/_schema.json"
+        self._schema_file = f"{path}/{_SCHEMA_FILE}"
 
     def exists(self) -> bool:
         """Whether the table has been written to, if only without rows."""
@@ -109,13 +113,18 @@ class PartitionedTable(_Table):
     def _with_folders(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({f"{key}_dir": folder_value(F.col(key)) for key in self.keys})
 
-    def write(self, rows: DataFrame, split_by: str | None = None, clustered: bool = False) -> Receipt:
+    def write(
+        self, rows: DataFrame, split_by: str | None = None, clustered: bool = False, replacing: DataFrame | None = None
+    ) -> Receipt:
         """Replace the partitions that ``rows`` has rows for, and leave all others as they are.
 
+        Partitions whose keys ``replacing`` lists are replaced in any case: without rows, they become empty.
+
         Rows are rebalanced by key, which gives a small partition one file and splits a large one over many
         tasks; ``split_by`` may name an id or position to split along. Pass ``clustered`` to save that
         shuffle when each task holds few keys already.
         """
+        outdated = self._files_of(replacing) if replacing is not None and self.exists() else set()
         self._declare(rows.schema)
         placed, counter = _counted(self._with_folders(rows if clustered else rebalance(rows, self.keys, split_by)))
         writer = placed.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS)
@@ -127,48 +136,75 @@ class PartitionedTable(_Table):
         ):
             writer.partitionBy(*self._folder_columns).parquet(self.path)
         receipt = self._receipt(rows, counter, "/".join(f"{column}=*" for column in self._folder_columns))
-        if not receipt.rows:
+        if outdated:
+            self._empty_folders_of(outdated)
+        elif not receipt.rows:
             log.warning("%s: the output is empty and replaces nothing", self.name)
         return receipt
 
-    def _scan(self, if_absent: StructType | str | None, skip_damaged: bool = False) -> DataFrame:
-        schema = StructType(list(self._schema(if_absent)))
-        for column in self._folder_columns:
-            schema.add(column, "string")
-        if not self._files.exists(self.path):
+    def _files_of(self, partitions: DataFrame) -> set[str]:
+        return set(map(unquote, self.read_partitions(partitions).inputFiles()))
+
+    def _empty_folders_of(self, outdated: set[str]) -> None:
+        """Write no rows to each partition that a write has left with its earlier files."""
+        one_file_each = {path.rpartition("/")[0]: path for path in outdated}
+        nothing = empty_frame(self.spark, self._schema())
+
+        def empty_if_left(folder: str, earlier_file: str) -> None:
+            if self._files.exists(earlier_file):
+                nothing.write.mode("overwrite").options(**WRITE_OPTIONS).parquet(folder)
+                log.info("emptied %s", folder)
+
+        concurrently(self.spark, *[partial(empty_if_left, *entry) for entry in one_file_each.items()])
+
+    def _scan(self, paths: Sequence[str], if_absent: StructType | str | None, skip_damaged: bool = False) -> DataFrame:
+        schema = self._schema(if_absent)
+        if not paths or not self.exists():
             return empty_frame(self.spark, schema)
+        reader = self._reader(schema).options(recursiveFileLookup=True, ignoreCorruptFiles=skip_damaged)
         # Left alone, Spark lists each folder in a task of its own.
         listers = str(self.spark.sparkContext.defaultParallelism)
         with scoped_setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listers):
-            return self._reader(schema).option("ignoreCorruptFiles", skip_damaged).parquet(self.path)
+            return reader.parquet(*paths)
 
     def read(self, if_absent: StructType | str | None = None) -> DataFrame:
         """All rows. A table that was never written is an error, unless ``if_absent`` gives its schema."""
-        return self._scan(if_absent).drop(*self._folder_columns)
+        return self._scan([self.path], if_absent)
 
     def read_partitions(
         self, wanted: DataFrame, if_absent: StructType | str | None = None, skip_damaged: bool = False
     ) -> DataFrame:
-        """The rows of the partitions whose keys ``wanted`` lists. No other partition is opened."""
-        rows = self._scan(if_absent, skip_damaged)
-        folders = self._with_folders(wanted.select(*self.keys))
-        partition = f"concat_ws('|', {', '.join(self._folder_columns)})"
-        return restrict(rows, folders, partition).drop(*self._folder_columns)
-
-    def read_where(self, **values: str) -> DataFrame:
-        """The rows of the partitions in which the named keys have these values."""
-        rows = self._scan(None)
-        for key, value in values.items():
-            rows = rows.where(F.col(f"{key}_dir") == folder_value(F.lit(value)))
-        return rows.drop(*self._folder_columns)
+        """The rows of the partitions that ``wanted`` lists, by all their keys or by the leading ones.
+
+        They are read by path, so no other partition is listed or opened, however many are wanted. The driver holds
+        one name for each, as it does for each file of any scan.
+        """
+        keys = [key for key in self.keys if key in wanted.columns]
+        if not keys or keys != self.keys[: len(keys)]:
+            raise ValueError(f"partitions of {self.name} are named by {', '.join(self.keys)}")
+        folders = sorted(wanted.select(_folder_name(keys)).distinct().toArrow()[0].to_pylist())
+        # Hadoop looks up alternatives with a slash one by one, and skips absent ones. The schema file, which scans
+        # ignore, keeps a pattern from matching nothing.
+        groups = (folders[at : at + _FOLDERS_PER_PATTERN] for at in range(0, len(folders), _FOLDERS_PER_PATTERN))
+        patterns = [f"{self.path}/{{{'/,'.join([*group, _SCHEMA_FILE])}}}" for group in groups]
+        return self._scan(patterns, if_absent, skip_damaged)
+
+    def read_where(self, **values: str | int) -> DataFrame:
+        """The rows of the partitions in which the leading keys have these values."""
+        keys = [F.lit(value).alias(key) for key, value in values.items()]
+        return self.read_partitions(self.spark.range(1, numPartitions=1).select(*keys))
 
     def partition_path(self) -> Column:
         """The folder of the partition that a row's key columns name."""
-        folders = []
-        for key in self.keys:
-            escaped = F.regexp_replace(F.regexp_replace(folder_value(F.col(key)), "/", "%2F"), "=", "%3D")
-            folders.append(F.concat(F.lit(f"{key}_dir="), escaped))
-        return F.concat_ws("/", F.lit(self.path), *folders)
+        return F.concat_ws("/", F.lit(self.path), _folder_name(self.keys))
+
+
+def _folder_name(keys: Sequence[str]) -> Column:
+    folders = []
+    for key in keys:
+        escaped = F.regexp_replace(F.regexp_replace(folder_value(F.col(key)), "/", "%2F"), "=", "%3D")
+        folders.append(F.concat(F.lit(f"{key}_dir="), escaped))
+    return F.concat_ws("/", *folders)
 
 
 def last_written(*keys: str) -> Fold:
@@ -236,9 +272,9 @@ class MergedTable(_Table):
         merged = self.merged_sources()
         return rows if merged is None else rows.join(merged, rows[source] == merged["source"], "left_anti")
 
-    def replace(self, rows: DataFrame) -> Receipt:
-        """Make ``rows`` the whole table."""
-        return self._commit(rows, None, "full")
+    def replace(self, rows: DataFrame, sources: DataFrame | None = None) -> Receipt:
+        """Make ``rows`` the whole table, and ``sources`` all its sources."""
+        return self._commit(rows, sources, "full")
 
     def merge(self, rows: DataFrame, sources: DataFrame | None = None) -> Receipt:
         """Add ``rows``, which must be folded already, and in the same step note their ``sources``."""

@@ -1,0 +1,63 @@
+"""The files in a folder that Spark's file sources pass over: empty ones, and names that start with ``.`` or ``_``."""
+
+import re
+import sys
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from plumbline.scratch import materialize
+from plumbline.sinks.filesystem import FileSystem
+
+# Tasks carry this module's functions with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_FOLDER = pa.schema([("uri", pa.string()), ("folder", pa.string())])
+_FILE = pa.schema([*_FOLDER, ("file_name", pa.string()), ("modified_at", pa.timestamp("us")), ("size", pa.int64())])
+
+
+def read_hidden_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """These files as deliveries. Tasks list the folders, and open only the files whose content a job uses."""
+    places = []
+    for folder in folders:
+        files = FileSystem(spark, folder)
+        places.append({"uri": files.arrow_uri(folder), "folder": re.sub(r"\Afile:(//)?", "", files.qualified(folder))})
+    to_list = spark.createDataFrame(pa.Table.from_pylist(places, _FOLDER))
+    listed = materialize(to_list.mapInArrow(_list, from_arrow_schema(_FILE, prefer_timestamp_ntz=True)))
+    return listed.select(
+        F.xxhash64("folder", "file_name", "modified_at").alias("file_id"),
+        "folder",
+        "file_name",
+        "modified_at",
+        F.arrow_udf(_contents, "binary")("uri", "file_name").alias("content"),
+        F.col("size").alias("file_size"),
+    )
+
+
+def _is_hidden(entry: fs.FileInfo) -> bool:
+    name = entry.base_name
+    # Spark does show a name with an underscore in front if it looks like a partition.
+    return entry.is_file and (entry.size == 0 or name.startswith(".") or name.startswith("_") and "=" not in name)
+
+
+def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for place in batch.to_pylist():
+            store, path = fs.FileSystem.from_uri(place["uri"])
+            hidden = filter(_is_hidden, store.get_file_info(fs.FileSelector(path)))
+            rows = [{"file_name": e.base_name, "modified_at": e.mtime_ns // 1000, "size": e.size} for e in hidden]
+            yield pa.RecordBatch.from_pylist([place | row for row in rows], _FILE)
+
+
+def _contents(uris: pa.Array, names: pa.Array) -> pa.Array:
+    contents = []
+    for uri, name in zip(uris.to_pylist(), names.to_pylist()):
+        store, path = fs.FileSystem.from_uri(uri)
+        with store.open_input_stream(f"{path}/{name}", compression=None) as stream:
+            contents.append(stream.readall())
+    return pa.array(contents, pa.binary())

@@ -1,6 +1,6 @@
 """Watching folders for new files, and starting the queries that take them in."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from plumbline.operators.deliveries import FILES_PER_POLL
 from plumbline.schemas import TABLE_SCHEMAS
+from plumbline.scratch import released_afterwards
 from plumbline.sinks.lake import Lake
 from plumbline.sources.folders import as_deliveries, utf8_text
 from plumbline.sources.tables import table_path
@@ -66,19 +67,14 @@ def start(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query, or resume it from the checkpoint that the lake keeps under its name."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
+
+    def write_and_release(batch: DataFrame, batch_id: int) -> None:
+        with released_afterwards(lake.spark):
+            write_batch(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_and_release)
     if polling.stop_when_idle:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{polling.interval_seconds} seconds")
     return writer.option("checkpointLocation", lake.path(f"{name}_checkpoint")).start()
-
-
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all the queries have ended. If one fails, stop the others and raise its error."""
-    try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
-    finally:
-        for query in queries:
-            query.stop()

@@ -9,11 +9,11 @@ from plumbline.models import rules
 from plumbline.operators import comparison, survey
 from plumbline.operators.joins import Lookup
 from plumbline.schemas import UNIT_GROUPS
+from plumbline.scratch import materialize
 from plumbline.session import concurrently
 from plumbline.sinks.lake import Lake
 from plumbline.sinks.tables import last_written
 from plumbline.streaming.arrivals import Polling, start
-from plumbline.streaming.permits import write_as_batch
 
 _PERMIT_CELL = [*comparison.MATCH_KEY, "unit_group"]
 _SURVEY_CELL = ["survey_file", "line_no", "unit_group"]
@@ -25,8 +25,8 @@ class SurveyComparison:
 
     A join of two streams without a watermark would hold every permit in its state for good. Here a batch
     stores its permits as totals per cell, and its survey reports. Only the places and months that it
-    touched are then paired again, against everything stored so far. Both inputs run as one query, so no
-    two batches ever miss each other.
+    touched are then paired again, against what is stored for those months. Both inputs run as one query, so
+    no two batches ever miss each other.
     """
 
     _SCHEMA = (
@@ -36,8 +36,8 @@ class SurveyComparison:
 
     def __init__(self, lake: Lake):
         self._lake = lake
-        self._cells = lake.partitioned("streamed_permit_cells", "batch_id")
-        self._reports = lake.partitioned("streamed_survey_reports", "batch_id")
+        self._cells = lake.partitioned("streamed_permit_cells", "permit_month", "batch_id")
+        self._reports = lake.partitioned("streamed_survey_reports", "permit_month", "batch_id")
         self._comparison = lake.merged("streamed_comparison", last_written(*_SURVEY_CELL))
 
     def start(self, permits: DataFrame, survey_lines: DataFrame, polling: Polling = Polling()) -> StreamingQuery:
@@ -46,14 +46,10 @@ class SurveyComparison:
         return start(self._lake, self._comparison.name, arrivals, polling, self.write_batch)
 
     def write_batch(self, arrivals: DataFrame, batch_id: int) -> None:
-        arrivals.persist()
-        try:
-            self._store(arrivals, batch_id)
-        finally:
-            arrivals.unpersist()
-        self._pair_again(batch_id)
+        self._pair_again(self._store(materialize(arrivals), batch_id))
 
-    def _store(self, arrivals: DataFrame, batch_id: int) -> None:
+    def _store(self, arrivals: DataFrame, batch_id: int) -> Lookup:
+        """Write the batch's partitions, which a replay replaces, and return the places and months in them."""
         cells = (
             arrivals.where(F.col("unit_group").isin(*UNIT_GROUPS))
             .dropna(subset=_PLACE_MONTH)
@@ -61,21 +57,24 @@ class SurveyComparison:
             .agg(F.count("*").alias("permits"), F.sum("dwellings").alias("dwellings"))
         )
         lines = arrivals.dropna(subset="file_name").select("file_name", "line_no", "line")
-        concurrently(
+        place_month = {"jurisdiction": F.upper("place_name"), "permit_month": F.col("survey_date")}
+        reports = materialize(survey.reports(lines).drop("other_ids").withColumns(place_month))
+        batch = F.lit(batch_id).cast("bigint")
+        touched, *_ = concurrently(
             self._lake.spark,
-            lambda: write_as_batch(self._cells, cells, batch_id),
-            lambda: write_as_batch(self._reports, survey.reports(lines).drop("other_ids"), batch_id),
+            lambda: Lookup(cells.select(_PLACE_MONTH).union(reports.select(_PLACE_MONTH)).distinct()),
+            lambda: self._cells.write(cells.withColumn("batch_id", batch)),
+            lambda: self._reports.write(reports.withColumn("batch_id", batch)),
         )
+        return touched
 
-    def _pair_again(self, batch_id: int) -> None:
-        place_month = {"jurisdiction": F.upper("place_name"), "permit_month": F.col("survey_date")}
-        new_cells = self._cells.read_where(batch_id=batch_id).select(*_PLACE_MONTH)
-        new_reports = self._reports.read_where(batch_id=batch_id).select(*place_month.values())
-        touched = Lookup(new_cells.union(new_reports).distinct()).join_side
-        cells = self._cells.read().join(touched, _PLACE_MONTH, "left_semi")
-        reports = self._reports.read().withColumns(place_month).join(touched, _PLACE_MONTH, "left_semi")
+    def _pair_again(self, touched: Lookup) -> None:
+        cells, reports = (
+            table.read_partitions(touched.rows).join(touched.join_side, _PLACE_MONTH, "left_semi")
+            for table in (self._cells, self._reports)
+        )
         totals = (
-            comparison.pairs(cells, reports.drop(*place_month))
+            comparison.pairs(cells, reports.drop(*_PLACE_MONTH))
             .groupBy(*_SURVEY_CELL, *_PLACE_MONTH, "survey_value")
             .agg(F.sum("permits").alias("permits"), F.coalesce(F.sum("dwellings"), F.lit(0)).alias("dwellings"))
         )

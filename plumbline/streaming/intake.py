@@ -1,76 +1,40 @@
 """Taking in permit files, survey releases and listing polls as they arrive."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plumbline.models.registry import Model, apply_all
-from plumbline.operators import deliveries as choose
 from plumbline.operators import listings
-from plumbline.operators.deliveries import FILE_KEY
 from plumbline.plans import intake, survey_store
+from plumbline.plans.registry import Registry
 from plumbline.schemas import PERMIT_CELLS
-from plumbline.scratch import materialize
-from plumbline.session import concurrently
 from plumbline.sinks.lake import Lake
-from plumbline.sources.permit_files import OpenedFiles
 from plumbline.sources.tables import spread
 from plumbline.streaming.arrivals import Polling, start
 
 
 class PermitIngest:
-    """Loads the earliest delivery of each partition that the static ``registry`` doesn't hold.
+    """Loads the earliest delivery of each partition that ``registry`` doesn't hold, into the batch ingest's tables.
 
-    An earlier delivery that arrives late takes its partition over. If it has no records, the partition is
-    overwritten with a single placeholder row, which has no ``row_no`` and which ``read`` leaves out.
-    Any ``models`` are run on a partition as soon as it has landed.
+    An earlier delivery that arrives late takes its partition over.
     """
 
-    _OWNER_COLUMNS = (*FILE_KEY, "file_id", "modified_at")
-    _OWNER_SCHEMA = "folder string, partition_key string, file_id bigint, modified_at timestamp_ntz"
-    _RECORD_SCHEMA = (
+    _SCHEMA = (
         "file_id bigint, folder string, partition_key string, row_no bigint, "
         f"{', '.join(f'{cell} string' for cell in PERMIT_CELLS)}, extra_columns map<string,string>"
     )
 
-    def __init__(self, lake: Lake, registry: DataFrame, models: Sequence[Model] = ()):
-        self._lake, self._registry, self._models = lake, registry, models
-        self._records = lake.partitioned("streamed_permit_records", *FILE_KEY)
-        self._modelled = lake.partitioned("streamed_modelled_records", *FILE_KEY)
-        self._owners = lake.merged("streamed_permit_files", choose.first_deliveries)
+    def __init__(self, lake: Lake, registry: DataFrame):
+        self._lake, self._registry, self._records = lake, Registry(lake, registry), intake.permit_records(lake)
 
     def start(self, deliveries: DataFrame, polling: Polling = Polling()) -> StreamingQuery:
         return start(self._lake, self._records.name, deliveries, polling, self.write_batch)
 
     def write_batch(self, deliveries: DataFrame, batch_id: int) -> None:
-        """Owners are noted last, so a replay finds the same files due until they are fully written."""
-        arrival = F.struct("modified_at", "file_id")
-        owners = self._owners.read(self._OWNER_SCHEMA).select(*FILE_KEY, arrival.alias("owner"))
-        claims = choose.new_files(deliveries, self._registry).join(owners, FILE_KEY, "left")
-        due = materialize(claims.where(F.coalesce(arrival < F.col("owner"), F.lit(True))).drop("file_size"))
-
-        opened = OpenedFiles(spread(deliveries), due)
-        emptied = due.dropna(subset="owner").join(opened.with_records(), "file_id", "left_anti")
-        rows = opened.records(["folder", intake.key_of_delivery()]).unionByName(
-            emptied.select("file_id", *FILE_KEY), allowMissingColumns=True
-        )
-        concurrently(
-            self._lake.spark,
-            lambda: self._records.write(rows, clustered=True),
-            lambda: intake.set_malformed_aside(self._lake, opened.files),
-        )
-        if self._models:
-            landed = self._records.read_partitions(due)
-            self._modelled.write(apply_all(landed, self._models, [*FILE_KEY, "row_no"]), clustered=True)
-        self._owners.merge(due.select(*self._OWNER_COLUMNS))
+        intake.ingest_permit_files(self._lake, self._registry, spread(deliveries), is_whole=False)
 
     def read(self) -> DataFrame:
-        return self._records.read(self._RECORD_SCHEMA).dropna(subset="row_no")
-
-    def read_modelled(self) -> DataFrame:
-        return self._modelled.read().dropna(subset="row_no")
+        return self._records.read(self._SCHEMA)
 
 
 class SurveyIngest:

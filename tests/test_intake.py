@@ -7,7 +7,6 @@ from datetime import UTC
 import pytest
 
 from plumbline.operators import deliveries as choose
-from plumbline.operators import permit_csv
 from plumbline.plans import intake
 from plumbline.plans.registry import Registry
 from plumbline.session import scoped_setting
@@ -147,6 +146,8 @@ def test_files_that_are_not_chosen_are_not_opened(spark, tmp_path):
 def test_files_read_in_splits_give_what_they_give_when_read_whole(spark, tmp_path, monkeypatch):
     contents = [content for *_, content in odd_tables.PERMIT_FILES] + [b" \n\r\n", b'PMT_ID\n"' + b"runaway\n" * 50]
     contents.append(b"PMT_ID,NOTE\r\n" + b"".join(b'%d,"a\r\n\r\n""\xe9"""\r\n\r\n' % n for n in range(20_000)))
+    contents.append(b'PMT_ID\n5" pipe\n' + b"between two stray quotes\n" * 50 + b'6" pipe\n')
+    contents.append(b'PMT_ID\n"' + b"\n" * (2**20 + 1) + b'"\nafter a very long record')
     for number, content in enumerate(contents):
         (tmp_path / f"[{number}] 100%.csv").write_bytes(content)
 
@@ -157,7 +158,6 @@ def test_files_read_in_splits_give_what_they_give_when_read_whole(spark, tmp_pat
 
     whole = opened()
     monkeypatch.setattr(permit_files, "HUGE_FILE_BYTES", 0)
-    monkeypatch.setattr(permit_csv, "MAX_LINES_PER_ROW", 10)
     with (
         scoped_setting(spark, "spark.sql.files.maxPartitionBytes", "100k"),
         scoped_setting(spark, "spark.sql.sources.binaryFile.maxLength", "1"),
@@ -179,3 +179,28 @@ def test_exports_are_exact_copies_and_one_failure_stops_no_other(lake, tmp_path)
         }
     assert rows_of(receipts, "size_bytes") == [(None,), (0,), (4,)]
     assert lake.merged("failed_exports").read().count() == 1
+
+
+def test_empty_and_hidden_files_are_discovered_exported_and_loaded(spark, lake, tmp_path):
+    contents = {"x-y-2021-1.csv": "", "x-y-2021-01.csv": "PMT_ID\nlater", "_x.csv": "PMT_ID\n1", ".y.csv": "PMT_ID\n2"}
+    contents["_a=b.csv"] = "PMT_ID\n3"
+    feed = tmp_path / "feed 100%"
+    feed.mkdir()
+    for minute, (name, text) in enumerate(contents.items()):
+        (feed / name).write_text(text)
+        os.utime(feed / name, (0, at(minute).replace(tzinfo=UTC).timestamp()))
+
+    def ingest() -> list[tuple]:
+        table = intake.ingest_permit_files(lake, Registry(lake), read_drop_folders(spark, [feed]), tmp_path / "out")
+        return rows_of(table.read(), "pmt_id")
+
+    listed = rows_of(read_drop_folders(spark, [feed]), "modified_at", "folder", "file_name", "file_size")
+    assert listed == [(at(minute), str(feed), name, len(contents[name])) for minute, name in enumerate(contents)]
+    assert ingest() == [("1",), ("2",), ("3",)]
+    assert {path.name: path.read_text() for path in (tmp_path / "out").glob("*/*")} == {
+        "cm_orig_2021_01_04.csv": "",
+        **{f"{name}.csv": contents[name] for name in ("_x.csv", ".y.csv", "_a=b.csv")},
+    }
+    (feed / "x-y-2021-1.csv").write_text("PMT_ID\nuploaded")
+    os.utime(feed / "x-y-2021-1.csv", (0, at(0.5).replace(tzinfo=UTC).timestamp()))
+    assert ingest() == [("1",), ("2",), ("3",), ("uploaded",)]

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from plumbline.models import combinations, rules
 from plumbline.models.registry import FIELD_COLUMNS, ModelRegistry
+from plumbline.operators import survey
 from plumbline.plans import modelling
 from plumbline.plans.registry import Registry
-from tests.support import at, frame, parquet_files, permit, rows_of
+from tests.support import at, frame, parquet_files, permit, release, report_line, rows_of
 
 STANDARD = "jurisdiction=v0_0_2;permit_dwellings=v0_0_2;permit_month=v0_0_2;unit_group=v0_0_2"
 
@@ -59,8 +60,8 @@ def test_a_user_adds_a_version_without_changing_the_job(lake):
     assert rows_of(lake.writes(), "asset_name", "row_count") == [(name, 1)]
 
 
-def test_unknown_fields_taken_versions_and_bad_labels_are_refused():
-    for field, version in (("colour", "v1"), ("unit_group", "v0_0_2")):
+def test_bad_field_names_taken_versions_and_bad_labels_are_refused():
+    for field, version in (("a=b", "v1"), ("unit_group", "v0_0_2")):
         with pytest.raises(ValueError):
             ModelRegistry().register(field, version, rules.unit_group)
     for label in ("", "jurisdiction=v0_0_2", f"{STANDARD};"):
@@ -104,3 +105,26 @@ def test_the_grid_completes_only_what_is_missing(lake):
         group for *_, group in rows_of(grid, "model_combo", "source_file", "unit_group")
     ] == ["unknown", *["1_unit"] * 3]
     assert finished.items() < parquet_files(lake.path("version_grid")).items() and len(finished) == 1
+
+
+def test_the_grid_follows_a_backfilled_file(lake):
+    models, other = ModelRegistry().standard(), permit(9, "g")
+    modelling.complete_version_grid(lake, frame("permits", [permit(1, "f"), permit(2, "f"), other]), models)
+    grid = modelling.complete_version_grid(lake, frame("permits", [permit(1, "f", pmt_units="2"), other]), models)
+    assert rows_of(grid, "source_file", "unit_group") == [("f", "2_units"), ("g", "1_unit")]
+    assert rows_of(lake.writes().where("asset_name = 'version_grid'"), "row_count") == [(1,), (3,)]
+
+
+def test_a_file_that_loses_all_its_pairs_keeps_none(lake):
+    reports = survey.reports(frame("survey_lines", release("so2101c.txt", report_line())))
+    modelling.compare_with_survey(lake, frame("permits", [permit(1, "f"), permit(2, "g")]), reports)
+    pairs = modelling.compare_with_survey(lake, frame("permits", [permit(1, "f", site_juris="Birch")]), reports)
+    assert rows_of(pairs, "record_id") == [(2,)]
+
+
+def test_the_limits_on_versions_and_combinations_can_be_chosen():
+    versions = frame("model_versions", [(field, f"v{n}", True) for field in FIELD_COLUMNS for n in range(11)])
+    assert len(ModelRegistry().active(versions, max_combinations=11**4)) == 44
+    for limits in ({}, {"max_versions": 43, "max_combinations": 11**4}):
+        with pytest.raises(ValueError):
+            ModelRegistry().active(versions, **limits)

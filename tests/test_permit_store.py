@@ -5,9 +5,11 @@ from pathlib import Path
 import pytest
 
 from plumbline.errors import NAMES_IN_MESSAGE, ValidationError
-from plumbline.operators import permit_quality
+from plumbline.operators import estimates, permit_quality, survey
 from plumbline.plans import permit_store
-from tests.support import deliveries, delivery, frame, parquet_files, permit, rows_of
+from plumbline.plans.backfill import WeeklyModels
+from plumbline.sinks.tables import PartitionedTable
+from tests.support import deliveries, delivery, frame, parquet_files, permit, release, report_line, rows_of
 
 
 def week(number: int) -> str:
@@ -49,6 +51,55 @@ def test_absent_and_unreadable_partitions_count_as_empty(lake, weekly, caplog):
     assert "partitions not found: 2" in caplog.text
 
 
+def test_very_many_requests_never_open_a_damaged_partition_that_is_not_among_them(spark, lake):
+    store = permit_store.WeeklyPermits(lake)
+    store.store(frame("permits", [permit(1, "1"), permit(2, "2"), permit(3, "unasked")]))
+    for (folder,) in rows_of(store.partitions().where("source_file <> '1'"), "path"):
+        for path in parquet_files(folder):
+            path.write_bytes(b"damage made up for the test")
+    loaded = store.load(spark.range(100_500).selectExpr("string(id) AS source_file"), ["pmt_id"])
+    assert rows_of(loaded.where("found")) == [("1", "P1", True)] and loaded.count() == 100_500
+
+
+def test_a_backfill_reaches_models_and_pairs_after_a_stop(lake, weekly, monkeypatch):
+    reports = survey.reports(frame("survey_lines", release("so2101c.txt", report_line(units="7"))))
+    derived = WeeklyModels(lake)
+    derived.update(reports)
+    untouched = {path: time for path, time in parquet_files(lake.root).items() if "2021-2.csv" in str(path)}
+    header = "PMT_DATE,PMT_UNITS,SITE_JURIS\n"
+    texts = {1: header + "20210105,2,Birch", 3: header + "20210105,1,Alder"}
+    weekly.apply(deliveries(*[delivery(n, Path(week(n)).name, text) for n, text in texts.items()]))
+    write = PartitionedTable.write
+
+    def write_all_but_pairs(table, *arguments, **options):
+        if table.name == derived.pairs.name:
+            raise OSError("stopped for the test")
+        return write(table, *arguments, **options)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped for the test"):
+        patched.setattr(PartitionedTable, "write", write_all_but_pairs)
+        derived.update(reports)
+    derived.update(reports)
+    assert rows_of(derived.read(), "source_file", "jurisdiction", "survey_matches", "survey_units") == [
+        (week(1), "BIRCH", 0, None),
+        (week(2), "ALDER", 1, 7),
+        (week(3), "ALDER", 1, 7),
+    ]
+    sizes = rows_of(derived.written(derived.pairs).read(), "source_file", "rows")
+    assert sizes == [(week(1), 0), (week(2), 1), (week(3), 1)]
+    assert len(untouched) == 7 and untouched.items() < parquet_files(lake.root).items()
+
+
+def test_a_changed_file_takes_the_place_of_its_earlier_state(lake):
+    first = [permit(1, week(1), pmt_id="A"), permit(2, week(2), pmt_id="A"), permit(3, week(2), pmt_id="B")]
+    changed = [permit(3, week(2), pmt_id="B", pmt_units="9")]
+    for records in (first, changed, changed):
+        current = permit_store.merge_latest_permits(lake, frame("permits", records))
+        summaries = permit_store.merge_permit_id_summaries(lake, frame("permits", records))
+    assert rows_of(current, "pmt_id", "record_id", "pmt_units", "times_sent") == [("A", 1, "1", 1), ("B", 3, "9", 1)]
+    assert set(rows_of(estimates.distinct_permits(summaries), "records", "distinct_permits")) == {(2, 2)}
+
+
 def test_a_store_that_was_never_written_has_no_partitions(lake):
     loaded = permit_store.WeeklyPermits(lake).load(frame("source_file string", [(week(1),)]), ["pmt_id"])
     assert rows_of(loaded) == [(week(1), None, False)]

@@ -53,6 +53,9 @@ def test_addresses_are_located_in_ranges():
         ("QA", "Main St", 1, 99, "Cedar", "003"),
         ("QA", "Main St", 50, 99, "Cedar", "003"),
         ("QB", "Oak Rd", 1, 99, "Elsewhere", "001"),
+        (" qa", "FIR  CT ", 300, 100, " cedar  hill", "001"),
+        ("QA", "Long Rd", 500, 999_999, "Birch", ""),
+        ("QA", "Long Rd", None, 400, "", "001"),
     ]
     cases = [
         ({"site_addrs": "2499 elm st., Unit 2"}, "ALDER", "confirmed"),
@@ -67,6 +70,11 @@ def test_addresses_are_located_in_ranges():
         ({"site_addrs": "5 Elm St", "site_state": None}, None, "not_found"),
         ({"site_addrs": "Elm St"}, None, "no_address"),
         ({"site_addrs": None}, None, "no_address"),
+        ({"site_addrs": "5 Elm St", "site_juris": "Aldr"}, "ALDER", "reassigned"),
+        ({"site_addrs": "200 Fir Ct", "site_juris": "Cedar Hill ", "site_cnty_fips": None}, "CEDAR HILL", "confirmed"),
+        ({"site_addrs": "70000 Long Rd", "site_cnty_fips": None}, "BIRCH", "reassigned"),
+        ({"site_addrs": "70000 Long Rd", "site_juris": "Birch"}, "BIRCH", "confirmed"),
+        ({"site_addrs": "400 Long Rd", "site_cnty_fips": None}, None, "not_found"),
     ]
     permits = rules.jurisdiction(frame("permits", [permit(n, **case[0]) for n, case in enumerate(cases)]))
     address_file = frame(geocoding.ADDRESS_RANGE_SCHEMA, ranges)

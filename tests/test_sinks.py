@@ -57,6 +57,22 @@ def test_partitions_that_are_not_wanted_are_not_opened(lake):
     ) == rows_of(table.read_where(key="a")) == [("a", 1)]
 
 
+def test_partitions_that_are_being_replaced_end_up_empty_without_rows(lake):
+    table = lake.partitioned("t", "key")
+    table.write(frame(SCHEMA, [("/a b=c", 1), ("b", 2), ("c", 3)]))
+    table.write(frame(SCHEMA, [("b", 4)]), replacing=frame("key string", [("/a b=c",), ("b",), ("absent",)]))
+    assert rows_of(table.read()) == rows_of(lake.spark.read.parquet(table.path), "key", "n") == [("b", 4), ("c", 3)]
+
+
+def test_intermediate_results_of_a_block_are_released_and_no_others(spark):
+    before = scratch.materialize(spark.range(3))
+    with scratch.released_afterwards(spark):
+        inside = [scratch.materialize(spark.range(3)), *concurrently(spark, lambda: scratch.materialize(before))]
+    after = scratch.materialize(before)
+    exist = [Path(rows.inputFiles()[0].removeprefix("file:")).exists() for rows in (before, *inside, after)]
+    assert exist == [True, False, False, True]
+
+
 def test_a_table_keeps_its_schema(lake):
     table = lake.partitioned("t", "key")
     with pytest.raises(FileNotFoundError):

@@ -7,11 +7,14 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from plumbline.models.combinations import join_by_position
+from plumbline.operators import comparison, survey
 from plumbline.operators.joins import Lookup, collect_if_few, join_null_safe, restrict
 from plumbline.operators.ordering import number_records, with_previous
 from plumbline.queries.catalogue import all_queries
+from plumbline.scratch import materialize
 from plumbline.session import scoped_setting
-from tests.support import frame, rows_of
+from tests.support import frame, release, report_line, rows_of
 
 
 def plan_of(rows) -> str:
@@ -109,3 +112,37 @@ def test_a_file_with_a_third_of_all_records_is_written_by_several_tasks(spark, l
     table.write(records, split_by="record_id")
     sizes = spark.read.parquet(table.path).groupBy("_metadata.file_path").count()
     assert sizes.agg(F.sum("count"), F.max("count") < 50_000, F.count("*") < 30).first() == (300_000, True, True)
+
+
+def test_a_dominant_place_is_split_when_permits_meet_the_survey(spark):
+    lines = release("so2101c.txt", *[report_line(f"P{n}") for n in range(300)])
+    reports = materialize(survey.reports(frame("survey_lines", lines)))
+    modelled = spark.range(0, 60_000, 1, 8).selectExpr(
+        "id",
+        "concat('P', if(id % 3 > 0, 0, id % 300)) AS jurisdiction",
+        "'202101' AS permit_month",
+        "'01' AS state_fips",
+        "'' AS county_fips",
+        "'1_unit' AS unit_group",
+    )
+    with (
+        scoped_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        scoped_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k"),
+        scoped_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k"),
+    ):
+        pairs = comparison.pairs(modelled, reports).select("id", "line_no")
+        assert sorted(pairs.collect()) == [(n, 3 + (0 if n % 3 else n % 300)) for n in range(60_000)]
+        assert "skew=true" in plan_of(pairs)
+
+
+def test_outputs_are_put_side_by_side_with_one_shuffle(spark):
+    outputs = [spark.range(9).selectExpr("'f' AS file", "id AS n", f"id * {k} AS times_{k}") for k in range(4)]
+    joined = join_by_position(outputs, "file", "n")
+    assert len(re.findall(r"\bExchange ", plan_of(joined))) == 1
+    assert rows_of(joined) == [("f", n, 0, n, 2 * n, 3 * n) for n in range(9)]
+
+
+def test_only_the_first_lines_of_releases_are_sorted_to_find_their_layouts():
+    lines = materialize(frame("survey_lines", release("so2101c.txt", report_line())))
+    above_join, _, below_join = plan_of(survey.layouts(lines)).partition("BroadcastHashJoin")
+    assert "Sort" in above_join and "first_data_no" in below_join.splitlines()[0] and "Sort" not in below_join

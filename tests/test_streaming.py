@@ -10,14 +10,28 @@ from pyspark.errors import StreamingQueryException
 
 from plumbline.classify.cleaning import Lexicon
 from plumbline.plans.intake import MALFORMED_FILES
+from plumbline.plans.refresh import Extras
 from plumbline.queries.equivalent_sql import sql
+from plumbline.sources.inputs import RawInputs
 from plumbline.sources.tables import with_file_size
 from plumbline.streaming.arrivals import Polling, stream_table
 from plumbline.streaming.comparison import SurveyComparison
 from plumbline.streaming.intake import FetchRequests, PermitIngest, SurveyIngest
 from plumbline.streaming.permits import ModelRefresh, MonthlyTotals, PermitLabels
+from plumbline.streaming.refresh import ContinuousRefresh
 from tests import odd_tables
-from tests.support import arrow_table, assert_same_rows, delivery, duckdb_over, frame, parquet_files, permit, rows_of
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    delivery,
+    duckdb_over,
+    frame,
+    parquet_files,
+    permit,
+    release,
+    report_line,
+    rows_of,
+)
 
 ONE_BY_ONE = Polling(files_per_poll=1, stop_when_idle=True)
 
@@ -101,6 +115,38 @@ def test_earlier_deliveries_take_their_partition_over(lake, arrivals, registry):
     assert parquet_files(lake.root) == written
 
 
+def test_all_tables_follow_late_releases_codes_and_earlier_deliveries(spark, lake, arrivals, tmp_path):
+    header = "PMT_DATE,PMT_UNITS,SITE_JURIS,SITE_STATE,SITE_STATE_FIPS,SITE_CNTY_FIPS\n"
+    record = "20210105,1,Alder,QA,01,001\n"
+    on_time = [delivery(n, f"{name}.csv", header + record * 2) for n, name in enumerate("abcd", 10)]
+    texts = {"a": header + record, "b": "", "c": "PMT_ID\nlacks the required columns"}
+    late = [delivery(n, f"{name}.csv", text, minutes=-1) for n, (name, text) in enumerate(texts.items(), 1)]
+    arrivals.add("permit_files", on_time, late)
+    arrivals.add("survey_lines", [], release("so2101c.txt", report_line(units="4")))
+    arrivals.add("county_code_files", [], [("st01.txt", "STATEFP|COUNTYFP|COUNTYNAME\n01|001|Elm")])
+    arrivals.add("permits", [])
+    job = ContinuousRefresh(lake, RawInputs(spark, tmp_path / "input"), Extras(outbound=str(tmp_path / "out")))
+    run_with_a_stop(job)
+    assert rows_of(job.read(), "file_id", "county_name", "survey_units") == [(1, "Elm", 4), *[(13, "Elm", 4)] * 2]
+    arrivals.assert_batch_result(job.read(), "stream_all_tables")
+    assert spark.read.parquet(lake.path("cm_models_unit_group_v0.0.2_by_delivery")).count() == 3
+    copies = {path.name[0]: path.read_text() for path in (tmp_path / "out").glob("*/*")}
+    assert copies == texts | {"d": header + record * 2}
+
+
+def test_a_batch_of_the_comparison_reads_only_its_own_months(lake, arrivals):
+    arrivals.add("permits", [permit(1)])
+    arrivals.add("survey_lines", release("so2101c.txt", report_line(), report_line(month="202102")))
+    job, streams = SurveyComparison(lake), (arrivals.stream("permits"), arrivals.stream("survey_lines"))
+    job.start(*streams, ONE_BY_ONE).awaitTermination()
+    january = [path for path in parquet_files(lake.root) if "permit_month_dir=202101" in str(path)]
+    for path in january:
+        path.write_bytes(b"damage made up for the test")
+    arrivals.add("permits", [permit(2, pmt_date="20210201")])
+    job.start(*streams, ONE_BY_ONE).awaitTermination()
+    assert len(january) == 2 and rows_of(job.read(), "permit_month", "permits") == [("202101", 1), ("202102", 1)]
+
+
 def test_survey_ingest(lake, arrivals):
     arrivals.add("survey_lines", *whole_releases())
     job = SurveyIngest(lake)
