@@ -9,7 +9,7 @@ from plumbline.llm.frames import store
 def component_roots(links: DataFrame) -> DataFrame:
     """For links between the numbers ``a`` and ``b``, each ``node`` with the ``root``, the least of its component.
 
-    Roots have no row. The number of rounds grows with the logarithm of the longest path, and the links never grow in
+    Roots have no row. The number of steps grows with the logarithm of the longest path, and the links never grow in
     number. A node's neighbours are only ever reduced to their minimum, which is stored so that Spark can split the
     join on a node with very many.
     """

@@ -130,14 +130,14 @@ def train_language_model(
     documents: DataFrame,
     context: int = 4,
     dimensions: int = 16,
-    rounds: int = 3,
+    shares: int = 3,
     epochs: int = 1,
     seed: int = 0,
     listed_words: int = LISTED_WORDS,
 ) -> LanguageModel:
     """Count all tokens of the ``text`` of ``documents``, and train the network on all of them.
 
-    An epoch deals the texts out over ``rounds``. In a round, every task trains the current model on its texts, and the
+    An epoch deals the texts into ``shares``. For each share, every task trains the current model on its part, and the
     results are averaged. Null texts are empty, and repeated rows count each time. Without rows, no word is known and
     all classes are equally likely.
     """
@@ -152,9 +152,9 @@ def train_language_model(
     classes = _word_classes(_commonest(counts, max(listed_words, OWN_CLASSES)), tokens + SMOOTHING * (words + 1))
 
     network = LogBilinear.untrained(classes.unigram, context, dimensions, seed)
-    for step in range(epochs * rounds):
-        share = texts.where(F.pmod(F.xxhash64("text", F.lit(step // rounds)), F.lit(rounds)) == step % rounds)
-        network = _train_round(share, classes, network, LEARNING_RATE / math.sqrt(step + 1), [seed, step])
+    for step in range(epochs * shares):
+        share = texts.where(F.pmod(F.xxhash64("text", F.lit(step // shares)), F.lit(shares)) == step % shares)
+        network = _train_share(share, classes, network, LEARNING_RATE / math.sqrt(step + 1), [seed, step])
     return LanguageModel(counts.drop("ending"), int(tokens.sum()), int(words.sum()), classes, network)
 
 
@@ -185,7 +185,7 @@ def _word_classes(listed: pa.Table, ending_masses: np.ndarray) -> WordClasses:
     return WordClasses(words, counts, np.concatenate([own_counts + SMOOTHING, ending_masses - moved]))
 
 
-def _train_round(
+def _train_share(
     texts: DataFrame, classes: WordClasses, network: LogBilinear, rate: float, seed: list[int]
 ) -> LogBilinear:
     """The mean of the models that the tasks arrive at, weighted by their tokens."""

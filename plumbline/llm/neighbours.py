@@ -1,7 +1,7 @@
 """Nearest neighbours by Euclidean distance, from a vantage-point tree per shard.
 
 Vectors are dealt into shards, and queries into blocks, by a hash of the whole row, so no id or popular vector crowds
-one. A task searches one tree with one block. Neither trees nor queries pass through the driver.
+one. A task searches one tree with one block. Neither trees nor queries are ever collected.
 """
 
 from collections.abc import Callable, Iterator

@@ -60,7 +60,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _histogram(parts: DataFrame, capacity: int) -> np.ndarray:
-    """The number of pieces of each length, which is all that the driver sees of them."""
+    """The number of pieces of each length, which is all that is collected of them."""
     counts = np.zeros(capacity + 1, np.int64)
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     for length, pieces in parts.groupBy(valid_length).agg(F.sum("pieces")).collect():
