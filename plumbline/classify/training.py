@@ -56,7 +56,7 @@ def fit_classifiers(
 ) -> dict[Name, Summary]:
     """Fit a logistic regression for each training set and store it, replacing one of the same name.
 
-    Every term has a coefficient for every label. Spark ML keeps that matrix on the driver, but never the rows.
+    Every term has a coefficient for every label. Spark ML holds that matrix in one place, but never the rows.
     """
     spark = labelled.sparkSession
     training = features.examples(labelled, sets, text)

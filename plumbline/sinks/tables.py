@@ -176,8 +176,8 @@ class PartitionedTable(_Table):
     ) -> DataFrame:
         """The rows of the partitions that ``wanted`` lists, by all their keys or by the leading ones.
 
-        They are read by path, so no other partition is listed or opened, however many are wanted. The driver holds
-        one name for each, as it does for each file of any scan.
+        They are read by path, so no other partition is listed or opened, however many are wanted. One name is
+        collected for each, fewer than the names of their files, which any scan collects.
         """
         keys = [key for key in self.keys if key in wanted.columns]
         if not keys or keys != self.keys[: len(keys)]:
