@@ -13,6 +13,7 @@ from plumbline.llm.language_id import has_letter
 from plumbline.llm.mixing import Mixer
 from plumbline.llm.simhash import drop_near_duplicates
 from plumbline.llm.substring_dedup import remove_repeated_passages
+from plumbline.operators.projection import computed_once
 from plumbline.sources.tables import spread, table_path
 
 
@@ -38,7 +39,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` follows a changed text. Documents that lose nothing, null and empty ones too, stay exactly as they are.
     """
-    cut = remove_repeated_passages(spread(docs), recipe.PASSAGE_WORDS).where("n_removed = 0 OR n_removed < n_words")
+    cut = remove_repeated_passages(spread(docs), recipe.PASSAGE_WORDS)
+    cut = computed_once(cut, "n_words", "n_removed").where("n_removed = 0 OR n_removed < n_words")
     shortened = F.col("document").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
