@@ -60,12 +60,14 @@ class Mixer:
 
     def __init__(self, documents: DataFrame, sources: Column | None = None, size: Column | None = None, seed: int = 0):
         sources = F.array("source") if sources is None else sources
+        has_size = whole_text().rlike(WORD) if size is None else size.cast("bigint") > 0
         size = F.regexp_count(whole_text(), F.lit(WORD)) if size is None else size
         self._described = documents.select(
             F.struct("*").alias("document"),
             "doc_id",
             F.sort_array(F.array_distinct(sources.cast("array<string>"))).alias("pool"),
             F.coalesce(size.cast("bigint"), F.lit(0)).alias("size"),
+            has_size.alias("has_size"),
             F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"),
         )
         self._inventory = store(self._described.drop("document"))
@@ -99,7 +101,7 @@ class Mixer:
         def copies_for(mark: Column, place: Column) -> Column:
             return F.array_repeat(mark["source"], copies_before(mark) - copies_before(F.get("marks", place - 1)))
 
-        drawn_for = F.when(F.col("size") > 0, F.flatten(F.transform("marks", copies_for)))
+        drawn_for = F.when(F.col("has_size"), F.flatten(F.transform("marks", copies_for)))
         return join_lookup(rows, marks, ["pool"], "left").withColumn("drawn_for", F.coalesce(drawn_for, F.array()))
 
     def _cuts(self, targets: DataFrame, max_passes: int) -> DataFrame:
