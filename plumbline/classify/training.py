@@ -30,7 +30,7 @@ from plumbline.sinks.lake import Lake
 log = logging.getLogger(__name__)
 
 # The solver rescales features internally, which makes rare terms converge slowly, so it gets many iterations.
-MAX_ITERATIONS = 2_000
+MAX_ITERATIONS = 500
 TOLERANCE = 1e-8
 
 _TERM_BUCKETS = 256
