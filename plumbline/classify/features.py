@@ -74,12 +74,21 @@ def label_counts(training: DataFrame) -> DataFrame:
 
 def vocabulary(training: DataFrame) -> DataFrame:
     """Each classifier's terms, with the number of ``examples`` that hold them and their smoothed ``idf``."""
+    return term_statistics(training).drop("presence")
+
+
+def term_statistics(training: DataFrame) -> DataFrame:
+    """The ``vocabulary``, with each term's ``presence``: the sum over its examples of one over their length.
+
+    The presence is in whole millionths, so the order of summing cannot change it.
+    """
     sizes = training.groupBy(*CLASSIFIER).agg(F.count("*").alias("training_rows"))
-    held = training.select(*CLASSIFIER, F.explode(F.array_distinct("terms")).alias("term"))
-    counts = held.groupBy(*CLASSIFIER, "term").agg(F.count("*").alias("examples"))
+    shares = training.withColumn("share", F.expr("1000000 div greatest(size(terms), 1)"))
+    held = shares.select(*CLASSIFIER, "share", F.explode(F.array_distinct("terms")).alias("term"))
+    counts = held.groupBy(*CLASSIFIER, "term").agg(F.count("*").alias("examples"), F.sum("share").alias("presence"))
     idf = 1 + F.ln((1 + F.col("training_rows")) / (1 + F.col("examples")))
     # The broadcast side has one row per classifier.
-    return counts.join(F.broadcast(sizes), CLASSIFIER).select(*CLASSIFIER, "term", "examples", idf.alias("idf"))
+    return counts.join(F.broadcast(sizes), CLASSIFIER).withColumn("idf", idf).drop("training_rows")
 
 
 def terms_in(rows: DataFrame, text: str) -> Column:

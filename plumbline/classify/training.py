@@ -2,6 +2,11 @@
 
 Vocabularies and vectors are built by joins for all classifiers at once. Spark ML's logistic regressions then run over
 the stored vectors side by side.
+
+Spark ML divides each feature by its standard deviation while it solves. A term that occurs once, in a long text, then
+has a penalty a million times steeper than a common term's, and the solver crawls. So the faintest term is paired with
+the strongest, the next with the next, and the solver sees each pair's sum and difference. That is a rotation: it evens
+out the deviations, and changes neither the scores nor the penalty, so the optimum is the same.
 """
 
 import logging
@@ -29,9 +34,8 @@ from plumbline.sinks.lake import Lake
 
 log = logging.getLogger(__name__)
 
-# The solver rescales features internally, which makes rare terms converge slowly, so it gets many iterations.
-MAX_ITERATIONS = 500
-TOLERANCE = 1e-8
+MAX_ITERATIONS = 2000
+TOLERANCE = 1e-6
 
 _TERM_BUCKETS = 256
 _INTERCEPT_NO = -1
@@ -50,6 +54,11 @@ class Summary:
     def can_be_fitted(self) -> bool:
         return len(self.labels) > 1 and self.terms > 0
 
+    @property
+    def width(self) -> int:
+        """The number of features. Before an odd number of terms stands one more, which never occurs."""
+        return self.terms + self.terms % 2
+
 
 def fit_classifiers(
     lake: Lake, labelled: DataFrame, sets: TrainingSets, text: str = TRAINING_TEXT
@@ -61,7 +70,7 @@ def fit_classifiers(
     spark = labelled.sparkSession
     training = features.examples(labelled, sets, text)
     known_terms, summaries = concurrently(
-        spark, lambda: Lookup(_numbered(features.vocabulary(training))), lambda: _summaries(training, sets)
+        spark, lambda: Lookup(_numbered(features.term_statistics(training))), lambda: _summaries(training, sets)
     )
     for feature, subset, terms in known_terms.rows.groupBy(*CLASSIFIER).count().collect():
         summaries[feature, subset].terms = terms
@@ -90,9 +99,11 @@ def _summaries(training: DataFrame, sets: TrainingSets) -> dict[Name, Summary]:
     return summaries
 
 
-def _numbered(vocabulary: DataFrame) -> DataFrame:
-    bucket = F.pmod(F.xxhash64("term"), F.lit(_TERM_BUCKETS))
-    numbered = number_rows(vocabulary, CLASSIFIER, ["term"], [bucket], "term_no")
+def _numbered(terms: DataFrame) -> DataFrame:
+    """Number each classifier's terms from faint to strong, to within a factor of two."""
+    # The coarse bucket is the presence's number of bits, so a classifier has at most 64 * _TERM_BUCKETS buckets.
+    bucket = F.length(F.bin("presence")) * _TERM_BUCKETS + F.pmod(F.xxhash64("term"), F.lit(_TERM_BUCKETS))
+    numbered = number_rows(terms, CLASSIFIER, ["term"], [bucket], "term_no")
     return numbered.select(*CLASSIFIER, "term", "idf", F.col("term_no").cast("int"))
 
 
@@ -102,29 +113,31 @@ def _by_classifier(values: Mapping[Name, Column]) -> Column:
 
 
 def _vectors(training: DataFrame, known_terms: DataFrame, summaries: dict[Name, Summary]) -> DataFrame:
-    """The unit-length TF-IDF vector of each distinct example, whose ``copies`` become its weight.
+    """The rotated unit-length TF-IDF vector of each distinct example, whose ``copies`` become its weight.
 
     A vector is written as the struct in which Spark ML stores sparse ones, so it is read back as one without a UDF.
     """
     distinct = training.groupBy(*CLASSIFIER, "label", "terms").agg(F.count("*").cast("double").alias("copies"))
     example = [*CLASSIFIER, "label", "copies", "text_id"]
+    width = _by_classifier({name: F.lit(summary.width) for name, summary in summaries.items()})
+    place = F.col("term_no") + _by_classifier({name: F.lit(summary.terms % 2) for name, summary in summaries.items()})
+    partner = width - 1 - place
     weights = (
         distinct.withColumn("text_id", F.unhex(F.sha2(F.array_join("terms", " "), 224)))
         .select(*example, F.explode_outer("terms").alias("term"))
         .join(known_terms, [*CLASSIFIER, "term"], "left")
         .repartition(*example)
-        .groupBy(*example, "term_no")
-        .agg(F.sum("idf").alias("weight"))
-    )
-    cell = F.when(F.col("term_no").isNotNull(), F.struct("term_no", "weight"))
-    gathered = weights.groupBy(*example).agg(
-        F.sort_array(F.collect_list(cell)).alias("cells"), F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")
+        .groupBy(*example, F.least(place, partner).alias("pair"))
+        .agg(F.sum("idf").alias("sum"), F.sum(F.signum(partner - place) * F.col("idf")).alias("difference"))
     )
+    cell = F.when(F.col("pair").isNotNull(), F.struct("pair", "sum", "difference"))
+    length = F.sqrt(F.sum(F.col("sum") ** 2 + F.col("difference") ** 2))
+    gathered = weights.groupBy(*example).agg(F.sort_array(F.collect_list(cell)).alias("cells"), length.alias("length"))
     vector = F.struct(
         F.lit(0).cast("tinyint").alias("type"),
-        _by_classifier({name: F.lit(summary.terms) for name, summary in summaries.items()}).alias("size"),
-        F.col("cells.term_no").alias("indices"),
-        F.transform("cells.weight", lambda weight: weight / F.col("length")).alias("values"),
+        width.alias("size"),
+        F.expr("flatten(transform(cells, c -> array(2 * c.pair, 2 * c.pair + 1)))").alias("indices"),
+        F.expr("flatten(transform(cells, c -> array(c.sum / length, c.difference / length)))").alias("values"),
     )
     labels = _by_classifier({name: text_array(summary.labels) for name, summary in summaries.items()})
     return gathered.select(
@@ -149,8 +162,13 @@ def _coefficients(vectors: DataFrame, summary: Summary) -> np.ndarray:
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     ).fit(vectors)
-    log.info("a classifier of %d rows took %d iterations", summary.training_rows, model.summary.totalIterations)
-    columns = np.vstack([model.interceptVector.toArray(), model.coefficientMatrix.toArray().T])
+    iterations = model.summary.totalIterations
+    level = logging.INFO if iterations < MAX_ITERATIONS else logging.WARNING
+    log.log(level, "a fit to %d rows took %d of %d iterations", summary.training_rows, iterations, MAX_ITERATIONS)
+    rotated = model.coefficientMatrix.toArray().T / np.sqrt(2)
+    sums, differences = rotated[::2], rotated[1::2]
+    by_term = np.vstack([sums + differences, (sums - differences)[::-1]])[-summary.terms :]
+    columns = np.vstack([model.interceptVector.toArray(), by_term])
     # A binomial model scores only its second label, against zero for the first.
     return np.hstack([np.zeros_like(columns), columns]) if is_binomial else columns
 

@@ -63,8 +63,8 @@ def fitted(spark, tmp_path_factory) -> Lake:
     return lake
 
 
-def assert_at_optimum(lake) -> None:
-    for name, ideal in IDEAL.items():
+def assert_at_optimum(lake, ideals=IDEAL) -> None:
+    for name, ideal in ideals.items():
         rows = {row.term: row for row in classifier_table(lake).read_where(**name._asdict()).collect()}
         assert rows[None].labels == ideal.labels and rows.keys() == {None, *ideal.terms}
         assert [rows[term].idf for term in ideal.terms] == pytest.approx(ideal.idf)
@@ -82,6 +82,17 @@ def test_a_fit_over_many_partitions_reaches_the_same_optimum(spark, lake):
     assert_at_optimum(lake)
 
 
+@pytest.mark.parametrize("faint_terms", [5, 6])
+def test_terms_that_occur_once_in_a_long_text_do_not_slow_the_fit(lake, caplog, faint_terms):
+    long_text = "new home " * 5000 + " ".join(f"faint{n}" for n in range(faint_terms))
+    examples = [*EXAMPLES, (len(EXAMPLES), "Alder", long_text, "Repair", None, None)]
+    with caplog.at_level("INFO", "plumbline.classify.training"):
+        fit_classifiers(lake, frame("labeled_permits", examples), training_sets(["Category"], [GENERAL]))
+    [(_, iterations, _)] = [record.args for record in caplog.records if "iterations" in record.msg]
+    assert iterations < 100
+    assert_at_optimum(lake, {CATEGORY: IdealClassifier([(e[2], e[3]) for e in examples])})
+
+
 def test_hundreds_of_labels_are_all_learned(lake):
     examples = frame("labeled_permits", [(n, None, f"job{n}", f"kind {n}") for n in range(300)])
     fit_classifiers(lake, examples, training_sets(["Category"], [GENERAL]))
