@@ -143,6 +143,15 @@ def test_files_that_are_not_chosen_are_not_opened(spark, tmp_path):
         assert rows_of(opened.records([]), "pmt_id") == [("1",)]
 
 
+def test_a_chosen_file_is_read_only_once(spark, tmp_path):
+    (tmp_path / "weekly.csv").write_text("PMT_ID\n" + "".join(f"{n}\n" for n in range(65)))
+    files = read_drop_folders(spark, [tmp_path])
+    opened = permit_files.OpenedFiles(files, files)
+    (tmp_path / "weekly.csv").write_text("PMT_ID\nchanged\n")
+    assert rows_of(opened.files, "records") == [(65,)]
+    assert rows_of(opened.records([]), "row_no", "pmt_id") == [(n, str(n)) for n in range(65)]
+
+
 def test_files_read_in_splits_give_what_they_give_when_read_whole(spark, tmp_path, monkeypatch):
     contents = [content for *_, content in odd_tables.PERMIT_FILES] + [b" \n\r\n", b'PMT_ID\n"' + b"runaway\n" * 50]
     contents.append(b"PMT_ID,NOTE\r\n" + b"".join(b'%d,"a\r\n\r\n""\xe9"""\r\n\r\n' % n for n in range(20_000)))
