@@ -73,9 +73,12 @@ def write_new(rows: DataFrame, folder: str) -> None:
         rows.write.options(**WRITE_OPTIONS).parquet(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return a stored copy, which has no lineage and a known size."""
-    folder = new_folder(rows.sparkSession, "step")
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once and return a stored copy, which has no lineage and a known size.
+
+    A ``folder`` that was named before a ``released_afterwards`` block lets the copy outlive that block.
+    """
+    folder = folder or new_folder(rows.sparkSession, "step")
     write_new(rows, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
