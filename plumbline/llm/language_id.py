@@ -28,6 +28,8 @@ DOCUMENTS_PER_LANGUAGE = 10_000
 MAX_LANGUAGES = 512
 # Every language spreads this share evenly over the pieces, so that an unseen piece costs the same in all of them.
 UNIFORM_SHARE = 0.01
+# The prior odds that a text is in none of the learned languages. Such a text is taken to use all pieces evenly.
+UNKNOWN_ODDS = 0.001
 
 _LETTER = r"\p{L}"
 _SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
@@ -79,11 +81,13 @@ class LanguageIdentifier:
         """Identify the language of each row from its whole ``text`` alone, in one pass without a shuffle.
 
         Returns ``document`` (the input row as a struct, so that none of its columns can clash with the others),
-        ``lang_pred`` and ``score``, the posterior probability of that language. Ties go to the first language by code
-        point. A text that is null or has no letter is ``und`` with score 0, as is any text if no language was learned.
+        ``lang_pred``, ``score`` (the posterior probability of that language among the learned ones) and ``known`` (that
+        of the text being in any of them, which is low for gibberish and for other languages). Ties go to the first
+        language by code point. A text that is null or has no letter is ``und`` with both probabilities 0, as is any
+        text if no language was learned.
         """
 
-        @F.arrow_udf("lang_pred string, score double")
+        @F.arrow_udf("lang_pred string, score double, known double")
         def identify(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._identify(texts[portion]) for portion in portions(texts)])
 
@@ -91,17 +95,27 @@ class LanguageIdentifier:
         return predicted.select("document", "prediction.*")
 
     def _identify(self, texts: pa.Array) -> pa.StructArray:
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        names, (scores, known) = np.full(len(texts), UNDETERMINED, object), np.zeros((2, len(texts)))
         if self.languages:
-            segments = self.reader.segments(texts)
-            of_segments = np.empty((len(segments.distinct), len(self.languages)))
-            for run, lattice in self.reader.lattices(segments.distinct, len(self.languages)):
-                of_segments[run] = lattice.log_likelihoods(self.log_probabilities)
-            readable = segments.owners[run_starts(segments.owners)]
-            joint = np.stack([segments.totals(column) for column in of_segments.T], axis=1)[readable] + self.log_priors
+            readable, likelihoods = self._log_likelihoods(texts)
+            joint = likelihoods[:, :-1] + self.log_priors
             names[readable] = np.array(self.languages, object)[joint.argmax(axis=1)]
             scores[readable] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
+            learned = np.logaddexp.reduce(joint, axis=1) - np.logaddexp.reduce(self.log_priors)
+            known[readable] = np.exp(-np.logaddexp(0, likelihoods[:, -1] + np.log(UNKNOWN_ODDS) - learned))
+        columns = {"lang_pred": pa.array(names, pa.string()), "score": scores, "known": known}
+        return pa.record_batch(columns).to_struct_array()
+
+    def _log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the texts with a letter, and a row for each: a column per language, then one for none."""
+        even = np.full((self.reader.n_pieces, 1), -np.log(self.reader.n_pieces), np.float32)
+        models = np.hstack([self.log_probabilities, even])
+        segments = self.reader.segments(texts)
+        of_segments = np.empty((len(segments.distinct), models.shape[1]))
+        for run, lattice in self.reader.lattices(segments.distinct, models.shape[1]):
+            of_segments[run] = lattice.log_likelihoods(models)
+        readable = segments.owners[run_starts(segments.owners)]
+        return readable, np.stack([segments.totals(column) for column in of_segments.T], axis=1)[readable]
 
 
 def train_language_identifier(

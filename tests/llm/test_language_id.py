@@ -48,6 +48,14 @@ def test_a_sample_suffices_and_scripts_outside_the_vocabulary_are_learned():
     assert rows_of(predicted, "document.doc_id", "lang_pred") == [(0, "en"), (1, "ru"), (2, "runic")]
 
 
+def test_other_languages_and_gibberish_are_not_taken_for_known():
+    rows = [(prose(40, n, lang), lang) for n in range(50) for lang in ("en", "de")]
+    model = train_language_identifier(frame(LABELLED, rows), tokenizer_file(PIECE_MODEL))
+    texts = [prose(5, -1), prose(3000, -1, "de"), prose(30, -1, "ru"), prose(30, -1, "fr"), "xqzj kvwp " * 9, None]
+    known = rows_of(model.predict(texts_frame(texts)), "document.doc_id", "known")
+    assert [probability for _, probability in known] == pytest.approx([1, 1, 0, 0, 0, 0], abs=1e-6)
+
+
 def test_a_tie_goes_to_the_first_language_and_too_many_are_refused():
     twins = frame(LABELLED, [("same words", "b"), ("same words", "a")])
     model = train_language_identifier(twins, tokenizer_file(PIECE_MODEL))
