@@ -15,6 +15,10 @@ from plumbline.llm.bin_plan import Bins, plan_bins
 from plumbline.llm.frames import arrow_schema, shuffle_partitions, store
 from plumbline.operators.joins import join_lookup
 
+# A row with more repeats than this is numbered by several tasks.
+REPEATS_PER_TASK = 1024
+
+_PART = ["part", "crowd", "salt"]
 _SLOTS = (
     "length bigint, first_slot bigint, slots bigint, per_sequence bigint, first_sequence bigint, first_offset bigint"
 )
@@ -28,18 +32,14 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     Which of the pieces of a length gets which place follows from hashes of the rows, so reruns agree.
     """
     spark = pieces.sparkSession
-    pieces = pieces.drop("sequence_id", "offset")
-    rows = pieces.select(F.struct("*").alias("piece"), F.col("length").cast("bigint"))
-    rows = store(rows.withColumn("lot", F.xxhash64(F.col("piece").cast("string"))))
-    # Any length may be very common, the full one above all, so each is numbered in as many parts as there are tasks.
-    rows = rows.withColumn("part", F.pmod("lot", F.lit(shuffle_partitions(spark))))
-    parts = rows.groupBy("length", "part").agg(F.count("*").alias("pieces"))
-    before = F.sum("pieces").over(Window.partitionBy("length").orderBy("part")) - F.col("pieces")
+    rows = _in_parts(pieces.drop("sequence_id", "offset"))
+    parts = rows.groupBy("length", *_PART).agg(F.count("*").alias("pieces"))
+    before = F.sum("pieces").over(Window.partitionBy("length").orderBy(*_PART)) - F.col("pieces")
     parts = store(parts.withColumn("before", before))
 
     slots = spark.createDataFrame(_slots(plan_bins(_histogram(parts, capacity), capacity)), _SLOTS)
-    slot = F.col("before") + F.row_number().over(Window.partitionBy("length", "part").orderBy("lot")) - 1
-    numbered = rows.join(parts, ["length", "part"]).withColumn("slot", slot)
+    slot = F.col("before") + F.row_number().over(Window.partitionBy("length", *_PART).orderBy("lot")) - 1
+    numbered = rows.join(parts, ["length", *_PART]).withColumn("slot", slot)
     placed = join_lookup(numbered, slots, ["length"]).withColumn("place", F.col("slot") - F.col("first_slot"))
     return placed.where("place >= 0 AND place < slots").selectExpr(
         "piece.*",
@@ -59,6 +59,23 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
 
 
+def _in_parts(pieces: DataFrame) -> DataFrame:
+    """Each ``piece`` with its ``length``, its ``lot`` and the columns that name the part in which it is numbered.
+
+    Any length may be very common, the full one above all, so the lots deal each into as many parts as there are tasks.
+    The repeats of a row share a lot. A crowd of them gets consecutive parts of its own, and since they are equal it
+    doesn't matter which goes where.
+    """
+    tasks = F.lit(shuffle_partitions(pieces.sparkSession))
+    rows = pieces.select(F.struct("*").alias("piece"), F.col("length").cast("bigint"))
+    lot, salt = F.xxhash64(F.col("piece").cast("string")), F.pmod(F.monotonically_increasing_id(), tasks)
+    rows = store(rows.withColumns({"lot": lot, "salt": salt}))
+    crowds = rows.groupBy("lot").count().where(F.col("count") > REPEATS_PER_TASK).selectExpr("lot", "lot AS crowd")
+    rows = join_lookup(rows, crowds, ["lot"], "left")
+    salt_in_crowd = F.when(F.col("crowd").isNotNull(), F.col("salt"))
+    return rows.withColumns({"part": F.pmod("lot", tasks), "salt": salt_in_crowd}).fillna(0, ["crowd", "salt"])
+
+
 def _histogram(parts: DataFrame, capacity: int) -> np.ndarray:
     """The number of pieces of each length, which is all that is collected of them."""
     counts = np.zeros(capacity + 1, np.int64)
