@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plumbline.llm.ranges import run_starts
-from plumbline.scratch import materialize
+from plumbline.scratch import materialize, new_folder, released_afterwards
 from plumbline.session import scoped_setting
 from plumbline.sources.tables import spread, table_path
 
@@ -23,12 +23,12 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Working arrays are some tens of times the size of the text, so Python takes it in portions of about this size.
 BATCH_BYTES = 2 << 20
 
-# While a step is stored, texts are read and sent to Python in small batches, and shuffle files go when it is done.
-_STEP_SETTINGS = {
+# Spark's own batches suit narrow rows. Thousands of whole texts at once crowd a small executor.
+_SMALL_BATCHES = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+_STEP_SETTINGS = {**_SMALL_BATCHES, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,12 +69,29 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def store(rows: DataFrame) -> DataFrame:
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session read texts, and send them to Python, in small batches, unless it has sizes of its own.
+
+    ``store`` sees to that for its own writes. This is for results that the caller writes.
+    """
+    for key, value in _SMALL_BATCHES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that they were made from."""
     with ExitStack() as settings:
         for key, value in _STEP_SETTINGS.items():
             settings.enter_context(scoped_setting(rows.sparkSession, key, value))
-        return materialize(rows)
+        return materialize(rows, folder)
+
+
+def store_only_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``job`` returns, and then remove the steps that it stored on the way."""
+    folder = new_folder(spark, "result")
+    with released_afterwards(spark):
+        return store(job(), folder)
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
