@@ -4,11 +4,13 @@ Each stage takes the session, the documents that the stage before it kept, and t
 return the columns that they were given, whatever those are, and an empty table passes through every stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm import recipe
-from plumbline.llm.frames import store
+from plumbline.llm.frames import store_only_result
 from plumbline.llm.language_id import has_letter
 from plumbline.llm.mixing import Mixer
 from plumbline.llm.simhash import drop_near_duplicates
@@ -26,7 +28,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     identifier = recipe.language_identifier(docs)
     if not identifier.languages:
         return docs.where(has_letter())
-    return identifier.predict(docs).where(F.col("score") >= recipe.MIN_LANGUAGE_SCORE).select("document.*")
+    is_clear = F.col("score") * F.col("known") >= recipe.MIN_LANGUAGE_SCORE
+    return identifier.predict(docs).where(is_clear).select("document.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +72,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each result is written as Parquet, and the next stage reads that."""
+    """Apply the stages to the ``documents`` table. Each result is written as Parquet, and the next stage reads that.
+
+    A stage's intermediate tables are removed as soon as its result is written.
+    """
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_only_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
