@@ -1,7 +1,9 @@
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
 from plumbline.llm.frames import store
+from plumbline.scratch import new_folder, released_afterwards
 from tests.llm.corpus import DOCUMENTS, prose, words_of
 from tests.llm.test_simhash import groups_of, plain_simhash
 from tests.llm.test_substring_dedup import kept_by_brute_force
@@ -32,8 +34,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, awkward_dir):
     assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(row.doc_id for row in mixed)
 
 
-def test_an_empty_table_passes_through(spark, empty_dir):
-    assert rows_of(corpus_pipeline.run(spark, empty_dir)) == []
+def test_an_empty_table_passes_through_and_only_the_results_stay(spark, empty_dir):
+    with released_afterwards(spark):
+        scratch = Path(new_folder(spark, "unused").removeprefix("file:")).parent
+        assert rows_of(corpus_pipeline.run(spark, empty_dir)) == []
+        assert len(list(scratch.iterdir())) == len(corpus_pipeline.STAGES)
+
+
+def test_texts_in_a_language_without_labels_go(spark):
+    rows = [(n, prose(40, n), "en") for n in range(60)] + [(60, prose(40, 60)), (61, prose(40, 61, "ru"))]
+    kept = corpus_pipeline.keep_identified_languages(spark, frame(DOCUMENTS, rows), "")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("identify(") == 1
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(61)]
 
 
 def test_without_labels_only_texts_without_letters_go(spark):
