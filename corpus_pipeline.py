@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the input location. All but the last
-return the columns that they were given, whatever those are, and an empty table passes through every stage.
+return the columns that they were given, whatever those are, and an empty table passes through every stage. Stages give a
+session that has no batch sizes of its own small ones.
 """
 
 from functools import partial
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm import recipe
-from plumbline.llm.frames import store_only_result
+from plumbline.llm.frames import prefer_small_batches, store_only_result
 from plumbline.llm.language_id import has_letter
 from plumbline.llm.mixing import Mixer
 from plumbline.llm.simhash import drop_near_duplicates
@@ -19,12 +20,17 @@ from plumbline.operators.projection import computed_once
 from plumbline.sources.tables import spread, table_path
 
 
+def _stage_input(docs: DataFrame) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
+    return spread(docs)
+
+
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is null or has no letter, or is not clearly in one of the corpus's languages.
 
     Documents without a ``lang`` are judged like the others. If none has one, any text with a letter stays.
     """
-    docs = spread(docs)
+    docs = _stage_input(docs)
     identifier = recipe.language_identifier(docs)
     if not identifier.languages:
         return docs.where(has_letter())
@@ -34,7 +40,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, the one with the smallest id, of each group of near copies and repeated rows."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(_stage_input(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +48,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` follows a changed text. Documents that lose nothing, null and empty ones too, stay exactly as they are.
     """
-    cut = remove_repeated_passages(spread(docs), recipe.PASSAGE_WORDS)
+    cut = remove_repeated_passages(_stage_input(docs), recipe.PASSAGE_WORDS)
     cut = computed_once(cut, "n_words", "n_removed").where("n_removed = 0 OR n_removed < n_words")
     shortened = F.col("document").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
@@ -53,13 +59,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights: each document appears not at all, once or twice, under its own id."""
-    mixer = Mixer(spread(docs))
+    mixer = Mixer(_stage_input(docs))
     return mixer.mix(recipe.source_targets(mixer), recipe.MAX_PASSES)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row, repeats included, in training sequences."""
-    return recipe.packing_manifest(spread(docs))
+    return recipe.packing_manifest(_stage_input(docs))
 
 
 STAGES = [
