@@ -8,7 +8,7 @@ from plumbline.functions.cells import month_of
 from plumbline.functions.file_names import CSV_NAME_PATTERN
 from plumbline.functions.paths import base_name, join_path, parent_folder
 from plumbline.operators.joins import join_lookup
-from plumbline.operators.ordering import first_per_key, number_rows
+from plumbline.operators.ordering import first_per_key, number_in_order
 from plumbline.operators.projection import computed_once
 from plumbline.operators.registry_keys import REGISTRY_KEY, reconcile, unregistered
 
@@ -91,7 +91,7 @@ def new_files(deliveries: DataFrame, registry: DataFrame, name_pattern: str = CS
 
 def assign_polls(files: DataFrame, files_per_poll: int = FILES_PER_POLL) -> DataFrame:
     """Add ``poll_no``: the poll of its folder, from 1, that takes each file. Older files go first."""
-    queued = number_rows(files, ["folder"], ["modified_at", "file_id"], [F.to_date("modified_at")], "place")
+    queued = number_in_order(files, ["folder"], ["modified_at", "file_id"], "place")
     return queued.withColumn("poll_no", F.floor(F.col("place") / files_per_poll) + 1).drop("place")
 
 

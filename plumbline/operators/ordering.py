@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumbline.scratch import materialize
+
 # A block spans from 2**14 to 2**22 ids. Its size follows a rough estimate and has no effect on results.
 _BLOCK_BITS = (14, 22)
 _STORED_BYTES_PER_ROW = 32
@@ -41,7 +43,7 @@ def rebalance(rows: DataFrame, keys: Sequence[str], unique_id: str | None = None
 def number_rows(
     rows: DataFrame,
     group: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[Column | str],
     buckets: Sequence[Column],
     name: str,
     counting: Column | None = None,
@@ -84,6 +86,20 @@ def number_records(permits: DataFrame, name: str) -> DataFrame:
     return number_rows(permits, ["source_file"], ["record_id"], buckets, name)
 
 
+def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add a ``range_no`` that never falls along ``order``: a bucket for values that may lie in any way.
+
+    The bounds come from a sample, so the ranges are of like size even if most rows share one day or instant. The rows
+    are stored, since another sample would give other numbers.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
+
+
+def number_in_order(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add column ``name``: each row's position in its group, from 0, by any ``order`` that has no ties."""
+    return number_rows(in_ranges(rows, *group, *order), group, order, [F.col("range_no")], name).drop("range_no")
+
+
 def with_previous(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], bucket: Column, value: str, name: str
 ) -> DataFrame:

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbline.models.combinations import join_by_position
-from plumbline.operators import comparison, survey
+from plumbline.operators import comparison, deliveries, survey
 from plumbline.operators.joins import Lookup, collect_if_few, join_null_safe, restrict
-from plumbline.operators.ordering import number_records, with_previous
+from plumbline.operators.ordering import in_ranges, number_records, with_previous
 from plumbline.queries.catalogue import all_queries
 from plumbline.scratch import materialize
 from plumbline.session import scoped_setting
@@ -42,6 +42,19 @@ def test_previous_rows_are_found_across_buckets():
     assert rows_of(found) == [(key, *pair) for key in times for pair in zip(times[key], [None, *times[key]])]
 
 
+def test_a_backfill_at_one_instant_is_queued_by_several_tasks(spark):
+    files = spark.range(0, 30_000, 1, 4).selectExpr(
+        "if(id < 27000, 'backfilled', 'other') AS folder", "timestamp_ntz'2021-03-01' AS modified_at", "id AS file_id"
+    )
+    # Left alone, Spark would merge ranges that are as tiny as these.
+    with scoped_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        ranges = in_ranges(files, *files.columns).groupBy("range_no").count()
+    assert ranges.agg(F.max("count")).first()[0] < 6000
+    assert rows_of(deliveries.assign_polls(files), "file_id", "poll_no") == [
+        (n, n % 27_000 // 4 + 1) for n in range(30_000)
+    ]
+
+
 @pytest.mark.parametrize("max_listed", [100, 1])
 def test_restricting_by_list_and_by_join_agree(max_listed):
     rows = frame("key string", [("a",), ("a",), ("it's é",), ("c",), (None,)])
