@@ -131,16 +131,21 @@ def land_weekly_files(lake: Lake, deliveries: DataFrame, landing: str) -> DataFr
 def export_files(lake: Lake, deliveries: DataFrame, files: DataFrame, outbound: str) -> DataFrame:
     """Copy the deliveries that ``files`` lists by ``file_id`` to ``outbound``, named by partition key.
 
-    Returns a receipt per file. A copy that fails is reported, and has a null size and digest.
+    Files that have a ``location`` are copied from there without being held in memory. Returns a receipt per file. A
+    copy that fails is reported, and has a null size and digest.
     """
-    key = file_names.partition_key(F.col("file_name"))
-    copies = restrict(deliveries, files, "file_id").select(
-        "folder",
-        key.alias("partition_key"),
+    chosen = restrict(deliveries, files, "file_id").select("*", key_of_delivery())
+    names = [
+        *FILE_KEY,
         feed_folder(F.col("folder")).alias("dest_folder"),
-        F.concat(key, F.lit(".csv")).alias("dest_name"),
-        "content",
-    )
+        F.concat("partition_key", F.lit(".csv")).alias("dest_name"),
+    ]
+    if "location" in chosen.columns:
+        located = chosen.where("location IS NOT NULL").select(*names, F.col("location").alias("copy_of"))
+        held = chosen.where("location IS NULL").select(*names, "content")
+        copies = located.unionByName(held, allowMissingColumns=True)
+    else:
+        copies = chosen.select(*names, "content")
     receipts = lake.report("export_receipts", write_files(copies, outbound))
     lake.report_problems("failed_exports", receipts.dropna(subset="error").select(*FILE_KEY, "error"))
     return receipts.select(*FILE_KEY, "dest_name", "size_bytes", "sha256")

@@ -9,6 +9,12 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 
+def as_arrow_uri(qualified: str) -> str:
+    """A path that has its scheme and is not percent-encoded, as Arrow spells it."""
+    uri = re.sub(r"\Afile:/+", "file:///", qualified)
+    return quote(re.sub(r"\As3[an]:", "s3:", uri), safe=":/@")
+
+
 class FileSystem:
     """The Hadoop file system of a location, with the session's credentials."""
 
@@ -22,8 +28,7 @@ class FileSystem:
 
     def arrow_uri(self, path: str) -> str:
         """The path as Arrow spells it. Without a scheme it is on Spark's default file system, not a local disk."""
-        uri = re.sub(r"\Afile:/+", "file:///", self.qualified(path))
-        return quote(re.sub(r"\As3[an]:", "s3:", uri), safe=":/@")
+        return as_arrow_uri(self.qualified(path))
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
