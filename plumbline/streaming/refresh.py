@@ -9,10 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from plumbline.plans.refresh import Extras, Refresh
 from plumbline.scratch import materialize
 from plumbline.sinks.lake import Lake
-from plumbline.sources.folders import as_county_code_files
+from plumbline.sources import folders
 from plumbline.sources.inputs import ArrivedInputs, RawInputs
 from plumbline.sources.tables import spread, with_file_size
-from plumbline.streaming.arrivals import Polling, start, stream_drop_folders, stream_survey_folder, stream_table
+from plumbline.streaming.arrivals import Polling, start, stream_drop_folders, stream_table
+
+# For each source, where its raw files lie and how they are read.
+_RAW_FILES = {
+    "permit_files": ("drop/*", folders.read_visible_files),
+    "survey_lines": ("survey/*", folders.read_survey_files),
+    "county_code_files": ("county_codes/*", folders.read_county_code_files),
+}
 
 
 class ContinuousRefresh:
@@ -20,37 +27,40 @@ class ContinuousRefresh:
 
     It writes the same tables as a batch refresh and keeps the same notes of what they stand for, so either takes up
     where the other left off. The three sources run as one query, which gives each table a single writer.
+
+    Of raw files only the names are streamed. A batch opens them as a refresh does, so huge ones are read in splits.
     """
 
     def __init__(self, lake: Lake, inputs: RawInputs, extras: Extras = Extras()):
         self._lake, self._inputs, self._extras = lake, inputs, extras
 
     def start(self, polling: Polling = Polling()) -> StreamingQuery:
-        tagged = [rows.select(F.struct("*").alias(name)) for name, rows in self._streams(polling).items()]
+        tagged = [self._stream(name, polling).select(F.struct("*").alias(name)) for name in _RAW_FILES]
         arrivals = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
         return start(self._lake, "continuous_refresh", arrivals, polling, self.write_batch)
 
     def write_batch(self, arrivals: DataFrame, batch_id: int) -> None:
         stored = materialize(arrivals)
-        by_source = [spread(stored.dropna(subset=name).select(f"{name}.*")) for name in stored.columns]
+        by_source = [self._opened(name, stored.dropna(subset=name).select(f"{name}.*")) for name in _RAW_FILES]
         Refresh(self._lake, ArrivedInputs(*by_source, self._inputs.registry()), self._extras).run()
 
     def read(self) -> DataFrame:
         """The comparison as of the last batch. Before the first, there is no table to read."""
         return Refresh(self._lake, self._inputs, self._extras).read_comparison()
 
-    def _streams(self, polling: Polling) -> dict[str, DataFrame]:
-        """Each source from its table if the input location has that, and otherwise from its folder."""
+    def _stream(self, name: str, polling: Polling) -> DataFrame:
+        """The rows of a source's table if the input location has that, and otherwise each new file's ``location``."""
         spark, location = self._lake.spark, self._inputs.location
-        from_folder = {
-            "permit_files": lambda: stream_drop_folders(spark, f"{location}/drop/*", polling),
-            "survey_lines": lambda: stream_survey_folder(spark, f"{location}/survey/*", polling),
-            "county_code_files": lambda: as_county_code_files(
-                stream_drop_folders(spark, f"{location}/county_codes/*", polling)
-            ),
-        }
-        streams = {
-            name: stream_table(spark, location, name, polling) if self._inputs.has_table(name) else stream()
-            for name, stream in from_folder.items()
-        }
-        return streams | {"permit_files": with_file_size(streams["permit_files"])}
+        if self._inputs.has_table(name):
+            rows = stream_table(spark, location, name, polling)
+            return with_file_size(rows) if name == "permit_files" else rows
+        pattern, _ = _RAW_FILES[name]
+        return stream_drop_folders(spark, f"{location}/{pattern}", polling).select("location")
+
+    def _opened(self, name: str, arrived: DataFrame) -> DataFrame:
+        """A batch of ``_stream`` as rows of the source. The names collected are those of one poll."""
+        if "location" not in arrived.columns:
+            return spread(arrived)
+        _, read = _RAW_FILES[name]
+        paths = [row.location for row in arrived.collect()]
+        return read(self._lake.spark, folders.existing_paths(self._lake.spark, paths))

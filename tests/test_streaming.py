@@ -12,9 +12,10 @@ from plumbline.classify.cleaning import Lexicon
 from plumbline.plans.intake import MALFORMED_FILES
 from plumbline.plans.refresh import Extras
 from plumbline.queries.equivalent_sql import sql
+from plumbline.sources.folders import read_survey_folder
 from plumbline.sources.inputs import RawInputs
 from plumbline.sources.tables import with_file_size
-from plumbline.streaming.arrivals import Polling, stream_table
+from plumbline.streaming.arrivals import Polling, start, stream_survey_folder, stream_table
 from plumbline.streaming.comparison import SurveyComparison
 from plumbline.streaming.intake import FetchRequests, PermitIngest, SurveyIngest
 from plumbline.streaming.permits import ModelRefresh, MonthlyTotals, PermitLabels
@@ -154,6 +155,15 @@ def test_survey_ingest(lake, arrivals):
     arrivals.assert_batch_result(job.read(), "stream_survey_ingest")
 
 
+def test_a_folder_of_releases_streams_the_lines_that_a_scan_gives(spark, lake, tmp_path):
+    folder, streamed = tmp_path / "survey", []
+    folder.mkdir()
+    (folder / "so2101c.txt").write_bytes("\ufeffé\r\n\r\nlast\r\n".encode())
+    lines = stream_survey_folder(spark, str(folder), ONE_BY_ONE)
+    start(lake, "lines", lines, ONE_BY_ONE, lambda batch, _: streamed.extend(rows_of(batch))).awaitTermination()
+    assert streamed == rows_of(read_survey_folder(spark, folder)) == release("so2101c.txt", "é", "", "last", header=[])
+
+
 def test_late_polls_correct_the_first_sighting(lake, arrivals, registry):
     pages = odd_tables.LISTING_PAGES
     arrivals.add("listing_pages", pages[1:10] + pages[11:], [pages[0], pages[10]])
