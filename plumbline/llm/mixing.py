@@ -4,46 +4,56 @@ Documents with the same sources form a *pool*. A minimum-cost flow decides how m
 its sources. The pool's documents are then thought of as a tape in seeded order, run through as often as needed, from
 which the sources cut their words one after another. Only the places of the cuts are computed. Each document can tell
 from them what becomes of it, so the texts are never shuffled and no source is sorted in one task.
+
+A pool's few *bulky* documents stay off the tape and are drawn first, so that no cut falls into a very long text.
 """
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumbline.llm.bulky_documents import split_draws
 from plumbline.llm.components import component_roots
 from plumbline.llm.frames import WORD, arrow_schema, store, whole_text
 from plumbline.llm.min_cost_flow import route
 from plumbline.operators.joins import join_lookup, join_null_safe
+from plumbline.operators.ordering import number_in_order
+
+# A document is bulky if it is more than one in so many parts of its pool. No pool can have that many of them.
+BULKY_PARTS = 256
 
-_CUTS = "pool array<string>, pool_size bigint, source string, cut bigint"
+_SHARES = "pool array<string>, pool_size bigint, source string, up_to bigint"
+_CUTS = (
+    "pool array<string>, up_to bigint, source string, "
+    "passes int, into_pass bigint, bulky array<struct<lot:bigint, copies:int>>"
+)
 
 
 def weigh_in_turn(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
     """Add ``weight`` to a table with a row per ``source``: ``weights`` over and over, by code point and null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return sources.withColumn("weight", F.lit([float(weight) for weight in weights])[place % len(weights)])
+    placed = number_in_order(sources.drop("weight"), [], [F.asc_nulls_last("source")], "weight")
+    return placed.withColumn("weight", F.lit([float(weight) for weight in weights])[F.col("weight") % len(weights)])
 
 
 def capped_targets(sources: DataFrame, total_share: float, max_passes: int) -> DataFrame:
     """Add ``target`` to a table with a row per source that has ``source_size`` and a positive ``weight``.
 
     The sources share ``total_share`` times the sum of their sizes by weight. A target stops at ``max_passes`` times its
-    source's size, and what is over is shared among the others.
+    source's size, and what is over is shared among the others. Only sums are collected, so sources may be very many.
     """
-    cap = F.col("source_size") * max_passes
-    by_headroom = Window.orderBy(cap / F.col("weight"), "source")
-    everything = by_headroom.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    capped_before = F.sum(cap).over(by_headroom.rowsBetween(Window.unboundedPreceding, 0)) - cap
-    weight_before = F.sum("weight").over(by_headroom.rowsBetween(Window.unboundedPreceding, 0)) - F.col("weight")
-    # The words per unit of weight, were all sources before this one capped. It rises just as long as they really are.
-    rate = (total_share * F.sum("source_size").over(everything) - capped_before) / (
-        F.sum("weight").over(everything) - weight_before
-    )
-    target = F.least(cap.cast("double"), F.max("target").over(everything) * F.col("weight"))
-    return sources.withColumn("target", rate).withColumn("target", target)
+    sources, cap, weight = store(sources), F.col("source_size") * max_passes, F.col("weight")
+    words_per_weight = 0.0
+    while True:
+        is_capped = cap <= words_per_weight * weight
+        to_share = total_share * F.sum("source_size") - F.sum(F.when(is_capped, cap).otherwise(0))
+        reshared = sources.agg(to_share / F.sum(F.when(~is_capped, weight))).first()[0]
+        if reshared is None or reshared <= words_per_weight:
+            return sources.withColumn("target", F.least(cap.cast("double"), words_per_weight * weight))
+        words_per_weight = reshared
 
 
 class Mixer:
@@ -53,9 +63,10 @@ class Mixer:
     other, and a document with a null or empty array is never drawn. ``size`` gives its size, by default its number of
     words; a null text has none, and a document of size 0 is never drawn.
 
-    Documents are drawn whole, so a source can miss its target by half a document at each cut. The same ``seed`` gives
-    the same mix however the input is partitioned. Ids may be null or used twice; rows that agree in id, text and
-    sources are drawn together. Other columns are carried along, whatever their names.
+    Documents are drawn whole, so a source can miss its target by half a document at each cut. That is a bulky one only
+    where the others are too few to make up for it. The same ``seed`` gives the same mix however the input is
+    partitioned. Ids may be null or used twice; rows that agree in id, text and sources are drawn together. Other
+    columns are carried along, whatever their names.
     """
 
     def __init__(self, documents: DataFrame, sources: Column | None = None, size: Column | None = None, seed: int = 0):
@@ -66,7 +77,7 @@ class Mixer:
             F.struct("*").alias("document"),
             "doc_id",
             F.sort_array(F.array_distinct(sources.cast("array<string>"))).alias("pool"),
-            F.coalesce(size.cast("bigint"), F.lit(0)).alias("size"),
+            F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
             has_size.alias("has_size"),
             F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"),
         )
@@ -92,11 +103,15 @@ class Mixer:
         return copies.select("document.*")
 
     def _drawn(self, rows: DataFrame, targets: DataFrame, max_passes: int) -> DataFrame:
-        marks = self._marks(self._cuts(targets, max_passes))
+        lots = join_lookup(self._inventory, self._pools, ["pool"])
+        is_bulky = F.col("size") * BULKY_PARTS > F.col("pool_size")
+        cuts = _cuts(self._shares(targets, max_passes), lots.where(is_bulky))
+        marks = _marks(cuts, lots.where(~is_bulky), self._inventory.count())
 
         def copies_before(mark: Column) -> Column:
             in_last_pass = F.coalesce(F.col("lot") <= mark["last_lot"], F.lit(False))
-            return F.coalesce(mark["passes"] + in_last_pass.cast("int"), F.lit(0))
+            if_bulky = F.try_element_at(F.map_from_entries(mark["bulky"]), F.col("lot"))
+            return F.coalesce(if_bulky, mark["passes"] + in_last_pass.cast("int"), F.lit(0))
 
         def copies_for(mark: Column, place: Column) -> Column:
             return F.array_repeat(mark["source"], copies_before(mark) - copies_before(F.get("marks", place - 1)))
@@ -104,8 +119,8 @@ class Mixer:
         drawn_for = F.when(F.col("has_size"), F.flatten(F.transform("marks", copies_for)))
         return join_lookup(rows, marks, ["pool"], "left").withColumn("drawn_for", F.coalesce(drawn_for, F.array()))
 
-    def _cuts(self, targets: DataFrame, max_passes: int) -> DataFrame:
-        """Where on its pool's tape the words of each source end.
+    def _shares(self, targets: DataFrame, max_passes: int) -> DataFrame:
+        """The sources that each pool serves, one after another: each has the pool's words ``up_to`` a running total.
 
         Only sources that share documents, directly or through others, compete. Each such family has a flow problem of
         its own, whose size is that of its pools' names, not of their documents.
@@ -115,43 +130,68 @@ class Mixer:
         roots = component_roots(members.selectExpr("node AS a", "first_node AS b"))
         members = members.join(roots, "node", "left").withColumn("family", F.coalesce("root", "node"))
         quotas = targets.select("source", F.round("target").cast("bigint").alias("quota"))
-        fields = arrow_schema(_CUTS)
+        fields = arrow_schema(_SHARES)
 
         def solve(family: pa.Table) -> pa.Table:
             rows = sorted(family.to_pylist(), key=repr)
             pools = {tuple(row["pool"]): row["pool_size"] for row in rows}
             routed = route(pools, {row["source"]: max(row["quota"] or 0, 0) for row in rows}, max_passes)
-            ends, cuts = dict.fromkeys(pools, 0), []
+            given, shares = Counter(), []
             for (pool, source), words in routed.items():
                 if words:
-                    ends[pool] += words
-                    cuts.append({"pool": pool, "pool_size": pools[pool], "source": source, "cut": ends[pool]})
-            return pa.Table.from_pylist(cuts, fields)
+                    given[pool] += words
+                    shares.append({"pool": pool, "pool_size": pools[pool], "source": source, "up_to": given[pool]})
+            return pa.Table.from_pylist(shares, fields)
 
         problems = join_null_safe(members, quotas, ["source"], "left")
         problems = problems.select("family", "pool", "pool_size", "source", "quota")
-        return store(problems.groupBy("family").applyInArrow(solve, _CUTS))
+        return problems.groupBy("family").applyInArrow(solve, _SHARES)
 
-    def _marks(self, cuts: DataFrame) -> DataFrame:
-        """Each pool's cuts in order, as whole passes over the pool and the last lot that is drawn once more.
 
-        The lots are split into as many ranges as each holds documents. Sums over the ranges tell in which one a cut
-        falls, and only that one is put in order. A document belongs before a cut if its middle does.
-        """
-        range_bits = max(1, math.isqrt(self._inventory.count()).bit_length())
-        lots = self._inventory.withColumn("range", F.shiftright("lot", 64 - range_bits))
-        ranges = lots.groupBy("pool", "range").agg(F.sum("size").alias("range_size"))
-        range_start = F.sum("range_size").over(Window.partitionBy("pool").orderBy("range")) - F.col("range_size")
-        into_range = F.col("cut") % F.col("pool_size") - F.col("range_start")
-        cut_ranges = ranges.withColumn("range_start", range_start).join(cuts, "pool")
-        cut_ranges = cut_ranges.withColumn("into_range", into_range).where("into_range BETWEEN 0 AND range_size - 1")
-
-        cut_key = ["pool", "cut", "source", "pool_size", "into_range"]
-        near = join_lookup(lots, cut_ranges.select(*cut_key, "range"), ["pool", "range"])
-        near = near.groupBy(*cut_key, "lot").agg(F.sum("size").alias("size"))
-        middle = F.sum("size").over(Window.partitionBy(*cut_key).orderBy("lot")) - F.col("size") / 2
-        before_cut = F.when(F.col("middle") < F.col("into_range"), F.col("lot"))
-        last_lot = F.coalesce(F.max(before_cut), F.try_subtract(F.min("lot"), F.lit(1)))
-        marks = near.withColumn("middle", middle).groupBy(*cut_key).agg(last_lot.alias("last_lot"))
-        mark = F.struct("cut", "source", F.expr("int(cut div pool_size) AS passes"), "last_lot")
-        return marks.groupBy("pool").agg(F.sort_array(F.collect_list(mark)).alias("marks"))
+def _cuts(shares: DataFrame, bulky: DataFrame) -> DataFrame:
+    """Where each share ends: after so many copies of each bulky document, and so many passes and words of the tape."""
+    fields = arrow_schema(_CUTS)
+
+    def cuts_of(pool: dict) -> Iterator[dict]:
+        sizes = Counter()
+        for document in pool["bulky"] or []:
+            sizes[document["lot"]] += document["size"]
+        tape_size = pool["pool_size"] - sizes.total()
+        draws = split_draws(sizes, tape_size, [share["up_to"] for share in pool["shares"]])
+        for share, (copies, cut) in zip(pool["shares"], draws):
+            passes, into_pass = divmod(cut, tape_size or 1)
+            yield share | {"pool": pool["pool"], "passes": passes, "into_pass": into_pass, "bulky": [*copies.items()]}
+
+    def cut_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([cut for pool in batch.to_pylist() for cut in cuts_of(pool)], fields)
+
+    in_turn = F.sort_array(F.collect_list(F.struct("up_to", "source"))).alias("shares")
+    listed = bulky.groupBy("pool").agg(F.collect_list(F.struct("lot", "size")).alias("bulky"))
+    pools = shares.groupBy("pool", "pool_size").agg(in_turn).join(listed, "pool", "left")
+    return store(pools.mapInArrow(cut_pools, _CUTS))
+
+
+def _marks(cuts: DataFrame, tape: DataFrame, n_documents: int) -> DataFrame:
+    """Each pool's cuts in order, with the last lot that is drawn once more than the whole passes over the tape.
+
+    The lots are split into as many ranges as each holds documents. Sums over the ranges tell in which one a cut
+    falls, and only that one is put in order. A document belongs before a cut if its middle does.
+    """
+    range_bits = max(1, math.isqrt(n_documents).bit_length())
+    lots = tape.select("pool", "lot", "size", F.shiftright("lot", 64 - range_bits).alias("range"))
+    ranges = lots.groupBy("pool", "range").agg(F.sum("size").alias("range_size"))
+    range_start = F.sum("range_size").over(Window.partitionBy("pool").orderBy("range")) - F.col("range_size")
+    cut_ranges = ranges.withColumn("range_start", range_start).join(cuts, "pool")
+    cut_ranges = cut_ranges.withColumn("into_range", F.col("into_pass") - F.col("range_start"))
+    cut_ranges = cut_ranges.where("into_range BETWEEN 0 AND range_size - 1")
+
+    cut_key = ["pool", "up_to"]
+    near = join_lookup(lots, cut_ranges.select(*cut_key, "into_range", "range"), ["pool", "range"])
+    near = near.groupBy(*cut_key, "into_range", "lot").agg(F.sum("size").alias("size"))
+    middle = F.sum("size").over(Window.partitionBy(*cut_key).orderBy("lot")) - F.col("size") / 2
+    before_cut = F.when(F.col("middle") < F.col("into_range"), F.col("lot"))
+    last_lot = F.coalesce(F.max(before_cut), F.try_subtract(F.min("lot"), F.lit(1)))
+    last_lots = near.withColumn("middle", middle).groupBy(*cut_key).agg(last_lot.alias("last_lot"))
+    marks = F.sort_array(F.collect_list(F.struct("up_to", "source", "passes", "last_lot", "bulky")))
+    return cuts.join(last_lots, cut_key, "left").groupBy("pool").agg(marks.alias("marks"))

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbline.llm import queries
+from plumbline.llm.bulky_documents import split_draws
 from plumbline.llm.min_cost_flow import STEPS_PER_PASS, route
-from plumbline.llm.mixing import Mixer
+from plumbline.llm.mixing import Mixer, capped_targets, weigh_in_turn
 from tests.llm.corpus import ordered, words_of
 from tests.support import frame, rows_of
 
@@ -43,15 +44,54 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, corpus):
     assert all(abs(taken[source] - targets[source]) <= max(repeated_sizes[source].values()) / 2 + 1 for source in sizes)
 
 
-def test_overlapping_sources_share_documents_without_needless_repeats():
-    memberships = [["a"]] * 100 + [["b", "a", "b"]] * 100 + [["b", None]] * 100 + [["c"]] * 10 + [["d"], [], None]
+@pytest.mark.parametrize("scale", [1, 30], ids=["all bulky", "none bulky"])
+def test_overlapping_sources_share_documents_without_needless_repeats(scale):
+    shared = [["a"], ["b", "a", "b"], ["b", None]] * 100 * scale
+    memberships = shared + [["c"]] * 10 * scale + [["d"], [], None]
     rows = [(n, "w " * 10, tags) for n, tags in enumerate(memberships)]
     documents = frame("doc_id bigint, text string, tags array<string>", rows)
-    targets = frame(TARGETS, [("a", 1800.0), ("b", 700.0), (None, 500.0), ("c", 9999.0), ("absent", 50.0)])
+    wanted = {"a": 1800.0, "b": 700.0, None: 500.0, "c": 9999.0, "absent": 50.0}
+    targets = frame(TARGETS, [(source, words * scale) for source, words in wanted.items()])
     allotted = Mixer(documents, F.col("tags")).allot(targets, max_passes=3).collect()
-    assert Counter(source for row in allotted for source in row.drawn_for) == {"a": 180, "b": 70, None: 50, "c": 30}
+    drawn = Counter(source for row in allotted for source in row.drawn_for)
+    assert drawn == {"a": 180 * scale, "b": 70 * scale, None: 50 * scale, "c": 30 * scale}
     assert all(set(row.drawn_for) <= set(memberships[row.doc_id] or []) for row in allotted)
-    assert [len(row.drawn_for) for row in sorted(allotted)] == [1] * 300 + [3] * 10 + [0] * 3
+    assert [len(row.drawn_for) for row in sorted(allotted)] == [1] * 300 * scale + [3] * 10 * scale + [0] * 3
+
+
+def test_short_documents_make_up_for_a_very_long_one(spark):
+    documents = spark.range(12 * 1001).selectExpr(
+        "id AS doc_id", "repeat('w ', if(id < 12, 1500, 2)) AS text", "string(id % 12) AS source"
+    )
+    wanted = {str(n): 300.0 + 600 * n for n in range(12)}
+    mixed = Mixer(documents).mix(frame(TARGETS, wanted.items()), max_passes=2)
+    assert dict(mixed.groupBy("source").agg(F.sum(F.length("text") / 2)).collect()) == wanted
+
+
+def test_very_many_sources_get_their_weights_and_targets():
+    chance = random.Random(0)
+    sizes = {source: int(chance.paretovariate(2) * 100) for source in [None, "é", *map(str, range(20_000))]}
+    sources = frame("source string, source_size bigint", sizes.items())
+    targets = capped_targets(weigh_in_turn(sources, (5, 2, 1)), total_share=1.5, max_passes=2)
+    assert dict(targets.select("source", "target").collect()) == pytest.approx(reshared_targets(sizes))
+
+
+def test_bulky_documents_and_the_tape_add_up_to_each_total():
+    chance = random.Random(0)
+    for _ in range(3000):
+        bulky = {lot: chance.randint(1, 60) for lot in chance.sample(range(-50, 50), chance.randint(1, 6))}
+        tape_size = chance.choice([0, 3, 30, 200])
+        pool_size = sum(bulky.values()) + tape_size
+        totals = sorted({chance.randint(1, 3 * pool_size) for _ in range(4)})
+        earlier_copies, earlier_cut = Counter(), 0
+        for total, (copies, cut) in zip(totals, split_draws(bulky, tape_size, totals)):
+            fewest, most = total // pool_size, -(-total // pool_size)
+            assert all(max(fewest, earlier_copies[lot]) <= copies[lot] <= most for lot in bulky)
+            assert max(fewest * tape_size, earlier_cut) <= cut <= most * tape_size
+            miss = abs(cut + sum(copies[lot] * bulky[lot] for lot in bulky) - total)
+            spare = tape_size if total == totals[0] else 0
+            assert miss <= max(0, max(bulky.values()) - spare) / 2
+            earlier_copies, earlier_cut = copies, cut
 
 
 def test_the_seed_alone_decides_the_mix_of_a_dominant_source(spark):
