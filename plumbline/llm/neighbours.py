@@ -1,10 +1,13 @@
 """Nearest neighbours by Euclidean distance, from a vantage-point tree per shard.
 
 Vectors are dealt into shards, and queries into blocks, by a hash of the whole row, so no id or popular vector crowds
-one. A task searches one tree with one block. Neither trees nor queries are ever collected.
+one. The trees are stored and never shuffled again. Each scan of them is sent a bounded number of blocks, so the space
+that a search needs grows with the vectors and with the queries, not with their product.
 """
 
+import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,53 +17,72 @@ from pyspark.sql import functions as F
 from plumbline.llm.frames import arrow_schema, store
 from plumbline.llm.vantage_tree import VantageTree
 from plumbline.operators.joins import join_lookup
+from plumbline.session import scoped_setting
 
-# The mean size of a shard and of a block of queries, in vector components: 4 MB and 1 MB.
+# The mean size of a shard, of a block of queries and of the queries of one scan, in vector components: 4, 1 and 16 MB.
 SHARD_COMPONENTS = 1 << 19
 BLOCK_COMPONENTS = 1 << 17
+SCAN_COMPONENTS = 1 << 21
+
+# Parquet buffers a hundred rows whatever their size, and these rows are megabytes each.
+_GROUPS_PER_FILE = 8
 
 _TREE = "ids binary, points binary, vantages binary, shells binary"
 _BLOCK = "query_ids binary, query_hashes binary, queries binary"
 _FOUND = "query_id bigint, query_hash bigint, vec_id bigint, score double"
 
 
-def nearest_neighbours(
-    vectors: DataFrame,
-    queries: DataFrame,
-    k: int,
-    factor: float = 1.0,
-    shard_components: int = SHARD_COMPONENTS,
-    block_components: int = BLOCK_COMPONENTS,
-) -> DataFrame:
-    """The ``k`` nearest ``vectors`` to each of ``queries``; both have ``vec_id`` and ``embedding``.
-
-    Returns ``query_id``, ``rank`` (from 1; ties go to the smaller id), ``vec_id`` and ``score``, the distance in double
-    precision. With ``factor`` 1 the search is exact. A larger one prunes more, and no distance returned is more than
-    ``factor`` times the true one of its rank.
-
-    A query doesn't find its own id, and gets all candidates if there are fewer than ``k``. Rows with a null id take no
-    part, nor do vectors that are null, empty or zero or have a null or non-finite component. Only vectors of equal
-    length are compared. A repeated row counts once; different vectors under one id count separately. Other columns
-    are ignored.
+class VectorIndex:
+    """The stored trees of ``vectors``, which have ``vec_id`` and ``embedding``. It can be searched many times.
+
+    Rows with a null id take no part, nor do vectors that are null, empty or zero or have a null or non-finite
+    component. A repeated row counts once; different vectors under one id count separately. Other columns are ignored.
+    The same holds for queries.
     """
-    if k < 1 or factor < 1:
-        raise ValueError("k and factor must be at least 1")
-    vectors, queries = _usable(vectors), _usable(queries)
-    grid = _groups_needed(vectors, shard_components, "shards").join(
-        _groups_needed(queries, block_components, "blocks"), "dimensions"
-    )
-    trees = _packed(join_lookup(vectors, grid, ["dimensions"]), "shard", "block", _pack_tree, _TREE)
-    blocks = _packed(join_lookup(queries, grid, ["dimensions"]), "block", "shard", _pack_block, _BLOCK)
-    fields = arrow_schema(_FOUND)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                yield pa.record_batch(_search(batch.slice(row, 1).to_pylist()[0], k, factor), schema=fields)
-
-    found = trees.join(blocks.hint("merge"), ["dimensions", "shard", "block"]).mapInArrow(search, _FOUND)
-    rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy("score", "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def __init__(self, vectors: DataFrame, shard_components: int = SHARD_COMPONENTS):
+        self._trees = _packed(_usable(vectors), shard_components, _pack_tree, _TREE).drop("group_no")
+
+    def search(
+        self,
+        queries: DataFrame,
+        k: int,
+        factor: float = 1.0,
+        block_components: int = BLOCK_COMPONENTS,
+        scan_components: int = SCAN_COMPONENTS,
+    ) -> DataFrame:
+        """The ``k`` nearest vectors to each of ``queries``, among those of its own length.
+
+        Returns ``query_id``, ``rank`` (from 1; ties go to the smaller id), ``vec_id`` and ``score``, the distance in
+        double precision. With ``factor`` 1 the search is exact. A larger one prunes more, and no distance returned is
+        more than ``factor`` times the true one of its rank. A query doesn't find its own id, and gets all candidates
+        if there are fewer than ``k``.
+        """
+        if k < 1 or factor < 1:
+            raise ValueError("k and factor must be at least 1")
+        queries = _usable(queries)
+        blocks = _packed(queries, block_components, _pack_block, _BLOCK)
+        n_scans = math.ceil((queries.agg(F.sum("dimensions")).first()[0] or 1) / scan_components)
+        scan_no = (F.col("group_no") + F.col("dimensions")) % n_scans
+        return reduce(DataFrame.union, [self._scan(blocks.where(scan_no == n), k, factor) for n in range(n_scans)])
+
+    def _scan(self, blocks: DataFrame, k: int, factor: float) -> DataFrame:
+        fields = arrow_schema(_FOUND)
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(len(batch)):
+                    yield pa.record_batch(_search(batch.slice(row, 1).to_pylist()[0], k, factor), schema=fields)
+
+        found = join_lookup(self._trees, blocks, ["dimensions"]).mapInArrow(search, _FOUND)
+        rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy("score", "vec_id"))
+        nearest = found.withColumn("rank", rank).where(F.col("rank") <= k)
+        return store(nearest.select("query_id", "rank", "vec_id", "score"))
+
+
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, factor: float = 1.0) -> DataFrame:
+    """Build a ``VectorIndex`` and search it once."""
+    return VectorIndex(vectors).search(queries, k, factor)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -79,13 +101,9 @@ def _usable(rows: DataFrame) -> DataFrame:
     return store(usable.withColumns({"dimensions": F.size("embedding"), "row_hash": F.xxhash64("vec_id", "embedding")}))
 
 
-def _groups_needed(rows: DataFrame, components: int, name: str) -> DataFrame:
-    return rows.groupBy("dimensions").agg(F.ceil(F.sum("dimensions") / components).alias(name))
-
-
-def _packed(rows: DataFrame, own: str, other: str, pack: Callable[..., tuple], schema: str) -> DataFrame:
-    """Deal rows into groups of the ``own`` kind, pack each into a row, and address it to each of the ``other`` kind."""
-    schema = f"dimensions int, {own} bigint, {other}s bigint, {schema}"
+def _packed(rows: DataFrame, components: int, pack: Callable[..., tuple], schema: str) -> DataFrame:
+    """Deal the vectors of each length into groups of about so many components, and store each group as one row."""
+    schema = f"dimensions int, group_no bigint, {schema}"
     fields = arrow_schema(schema)
 
     def pack_group(key: tuple, group: pa.Table) -> pa.Table:
@@ -94,9 +112,10 @@ def _packed(rows: DataFrame, own: str, other: str, pack: Callable[..., tuple], s
         arrays = pack(group["vec_id"].to_numpy(), group["row_hash"].to_numpy(), points)
         return pa.table([[part.as_py()] for part in key] + [[array.tobytes()] for array in arrays], schema=fields)
 
-    dealt = rows.withColumn(own, F.pmod("row_hash", f"{own}s"))
-    groups = dealt.groupBy("dimensions", own, f"{other}s").applyInArrow(pack_group, schema)
-    return groups.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))).drop(f"{other}s")
+    needed = rows.groupBy("dimensions").agg(F.ceil(F.sum("dimensions") / components).alias("n_groups"))
+    dealt = join_lookup(rows, needed, ["dimensions"]).withColumn("group_no", F.pmod("row_hash", "n_groups"))
+    with scoped_setting(rows.sparkSession, "spark.sql.files.maxRecordsPerFile", str(_GROUPS_PER_FILE)):
+        return store(dealt.groupBy("dimensions", "group_no").applyInArrow(pack_group, schema))
 
 
 def _pack_tree(ids: np.ndarray, _: np.ndarray, points: np.ndarray) -> tuple:
