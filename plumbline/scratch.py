@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plumbline.session import MIN_PARTITION_SIZE, scoped_setting
 from plumbline.sinks.filesystem import FileSystem
 
 # Hadoop's side files add nothing here: Parquet pages carry their own checksums, and tables have their own
@@ -66,20 +65,18 @@ def released_afterwards(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_BLOCK_FOLDER, outer)
 
 
-def write_new(rows: DataFrame, folder: str) -> None:
-    """Write Parquet to a folder that must not exist yet."""
-    # Text compresses so well that a shuffle of under 1 MB, which Spark would give to one task, is worth sharing.
-    with scoped_setting(rows.sparkSession, MIN_PARTITION_SIZE, "64k"):
-        rows.write.options(**WRITE_OPTIONS).parquet(folder)
+def write_new(rows: DataFrame, folder: str, **options: str | int) -> None:
+    """Write Parquet to a folder that must not exist yet. ``options`` are those of Spark's writer."""
+    rows.write.options(**WRITE_OPTIONS, **options).parquet(folder)
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None, **options: str | int) -> DataFrame:
     """Compute ``rows`` once and return a stored copy, which has no lineage and a known size.
 
     A ``folder`` that was named before a ``released_afterwards`` block lets the copy outlive that block.
     """
     folder = folder or new_folder(rows.sparkSession, "step")
-    write_new(rows, folder)
+    write_new(rows, folder, **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,4 +1,8 @@
-"""Starting a Spark session, and sharing one between jobs that run side by side."""
+"""Starting a Spark session, and sharing one between jobs that run side by side.
+
+No job changes a setting of the session that it is given. Spark reads some settings both when it plans a write and when
+it runs it, so a change in between can break another thread's job. A job that needs settings takes a session of its own.
+"""
 
 import threading
 from collections import Counter
@@ -8,9 +12,10 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-MIN_PARTITION_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+# Sessions with isolated artifacts each get their own Python workers and generated code on every executor.
+_SHARED_WORKERS = {"spark.sql.artifact.isolation.enabled": "false"}
 
 # No result depends on these; the library also runs in a session that it did not start.
 DEFAULT_SETTINGS = {
@@ -19,10 +24,16 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    MIN_PARTITION_SIZE: "64k",
+    # Text compresses so well that a shuffle of under 1 MB, which Spark would give to one task, is worth sharing.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # A task with few keys keeps their files open instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Left alone, Spark lists each folder in a task of its own, and tries a limit on one partition first.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    "spark.sql.limit.initialNumPartitions": "32",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **_SHARED_WORKERS,
 }
 
 MAX_CONCURRENT_ACTIONS = 12
@@ -33,11 +44,36 @@ _value_before_scope: dict[tuple, str | None] = {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or fetch a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("plumbline").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    """Start a session, beside any that is running. Without ``master``, the one given to ``spark-submit`` applies."""
+    settings = {**DEFAULT_SETTINGS, **(settings or {})}
+    if running := SparkSession.getActiveSession():
+        return session_with(running, {key: value for key, value in settings.items() if running.conf.isModifiable(key)})
+    builder = SparkSession.builder.appName("plumbline").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same executors that has these settings, and otherwise those of ``spark`` as they are now.
+
+    That is ``spark`` itself if it has them already. It is never changed.
+    """
+    inherited = spark.conf.getAll
+    if settings.items() <= inherited.items():
+        return spark
+    own = spark.newSession()
+    for key, value in {**inherited, **_SHARED_WORKERS, **settings}.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    return own
+
+
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, to be computed under the settings of another session. So are all frames derived from them."""
+    if rows.sparkSession is spark:
+        return rows
+    plan = rows._jdf.queryExecution().analyzed()
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, plan), spark)
+
+
 @contextmanager
 def scoped_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Hold a SQL setting for the length of a block; the last thread to leave restores it."""

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from plumbline.operators.ordering import first_per_key, rebalance
 from plumbline.scratch import WRITE_OPTIONS, empty_frame, write_new
-from plumbline.session import MIN_PARTITION_SIZE, concurrently, scoped_setting
+from plumbline.session import concurrently
 from plumbline.sinks.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
@@ -128,13 +128,7 @@ class PartitionedTable(_Table):
         self._declare(rows.schema)
         placed, counter = _counted(self._with_folders(rows if clustered else rebalance(rows, self.keys, split_by)))
         writer = placed.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS)
-        with (
-            # Opening a file costs more than writing a small one, so small partitions stay spread over tasks.
-            scoped_setting(rows.sparkSession, MIN_PARTITION_SIZE, "1k"),
-            # A task with few keys keeps their files open instead of sorting its rows first.
-            scoped_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "4"),
-        ):
-            writer.partitionBy(*self._folder_columns).parquet(self.path)
+        writer.partitionBy(*self._folder_columns).parquet(self.path)
         receipt = self._receipt(rows, counter, "/".join(f"{column}=*" for column in self._folder_columns))
         if outdated:
             self._empty_folders_of(outdated)
@@ -161,11 +155,7 @@ class PartitionedTable(_Table):
         schema = self._schema(if_absent)
         if not paths or not self.exists():
             return empty_frame(self.spark, schema)
-        reader = self._reader(schema).options(recursiveFileLookup=True, ignoreCorruptFiles=skip_damaged)
-        # Left alone, Spark lists each folder in a task of its own.
-        listers = str(self.spark.sparkContext.defaultParallelism)
-        with scoped_setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listers):
-            return reader.parquet(*paths)
+        return self._reader(schema).options(recursiveFileLookup=True, ignoreCorruptFiles=skip_damaged).parquet(*paths)
 
     def read(self, if_absent: StructType | str | None = None) -> DataFrame:
         """All rows. A table that was never written is an error, unless ``if_absent`` gives its schema."""

@@ -1,8 +1,11 @@
 """Comparing results, and building small inputs."""
 
 import math
+import uuid
 from collections import Counter
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -44,6 +47,37 @@ def run_side_by_side(spark: SparkSession, data_dir: str, names) -> dict[str, Fut
         return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), queries[name]) for name in names}
 
 
+@contextmanager
+def scoped_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the tests' session for a block, while no other job runs."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+@contextmanager
+def spark_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, once the block has ended, holds the ids of the Spark jobs that it started."""
+    context, group, started = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield started
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    started.extend(context.statusTracker().getJobIdsForGroup(group))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns and rows, in any order. Doubles may differ in their last digits."""
     assert actual.column_names == expected.column_names

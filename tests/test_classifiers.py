@@ -12,12 +12,12 @@ from plumbline.classify.scoring import Classifiers
 from plumbline.classify.store import classifier_table
 from plumbline.classify.training import fit_classifiers
 from plumbline.plans import labelling
-from plumbline.session import scoped_setting
+from plumbline.session import moved_to
 from plumbline.sinks.lake import Lake
 from plumbline.sources.folders import read_training_csv
 from tests import odd_tables
 from tests.ideal_classifier import IdealClassifier
-from tests.support import assert_same_rows, frame, permit, rows_of
+from tests.support import assert_same_rows, frame, permit, rows_of, scoped_setting
 
 CATEGORY, TYPE, CLASS = (Name(feature, GENERAL) for feature in features.FEATURE_LABELS)
 TEXTS = ["NEW home", "fix, fix the roof!", "raze", "unheard of", "", None, "été " * 500 + "shop"]
@@ -49,7 +49,8 @@ IDEAL = {
 
 
 def fit(lake):
-    return fit_classifiers(lake, frame("labeled_permits", EXAMPLES), training_sets(subsets=[GENERAL]))
+    examples = moved_to(lake.spark, frame("labeled_permits", EXAMPLES))
+    return fit_classifiers(lake, examples, training_sets(subsets=[GENERAL]))
 
 
 def texts():

@@ -9,11 +9,10 @@ import pytest
 from plumbline.operators import deliveries as choose
 from plumbline.plans import intake
 from plumbline.plans.registry import Registry
-from plumbline.session import scoped_setting
 from plumbline.sources import permit_files
 from plumbline.sources.folders import read_drop_folders
 from tests import odd_tables
-from tests.support import at, deliveries, delivery, frame, listing, parquet_files, rows_of
+from tests.support import at, deliveries, delivery, frame, listing, parquet_files, rows_of, scoped_setting
 
 KEY = ("partition_set", "folder", "partition_key")
 

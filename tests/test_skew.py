@@ -13,8 +13,7 @@ from plumbline.operators.joins import Lookup, collect_if_few, join_null_safe, re
 from plumbline.operators.ordering import in_ranges, number_records, with_previous
 from plumbline.queries.catalogue import all_queries
 from plumbline.scratch import materialize
-from plumbline.session import scoped_setting
-from tests.support import frame, release, report_line, rows_of
+from tests.support import frame, release, report_line, rows_of, scoped_setting
 
 
 def plan_of(rows) -> str:
