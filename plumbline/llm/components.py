@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from plumbline.llm.frames import store
+from plumbline.llm.frames import in_corpus_session, store
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -13,6 +13,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     number. A node's neighbours are only ever reduced to their minimum, which is stored so that Spark can split the
     join on a node with very many.
     """
+    # An observation reports only to the session that it was made in.
+    links = in_corpus_session(links)
     edges = store(links.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
     while True:
         ends = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")

@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from plumbline.llm.ranges import run_starts
 from plumbline.scratch import materialize, new_folder, released_afterwards
-from plumbline.session import scoped_setting
+from plumbline.session import moved_to, session_with
 from plumbline.sources.tables import spread, table_path
 
 # A word is a run of anything but ASCII white space, which is also where ``bytes.split`` cuts.
@@ -28,7 +28,9 @@ _SMALL_BATCHES = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
 }
-_STEP_SETTINGS = {**_SMALL_BATCHES, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FREED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Query = Callable[[SparkSession, str], DataFrame]
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,22 +71,33 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Have the session read texts, and send them to Python, in small batches, unless it has sizes of its own.
+def corpus_session(spark: SparkSession) -> SparkSession:
+    """A session beside ``spark`` that frees its shuffle files after each action.
 
-    ``store`` sees to that for its own writes. This is for results that the caller writes.
+    It reads texts, and sends them to Python, in small batches, unless ``spark`` has sizes of its own.
     """
-    for key, value in _SMALL_BATCHES.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    batches = {key: spark.conf.get(key, size) for key, size in _SMALL_BATCHES.items()}
+    return session_with(spark, batches | _FREED_SHUFFLES)
+
+
+def in_corpus_session(rows: DataFrame) -> DataFrame:
+    """The same rows, such that they and all that is derived from them are computed in a ``corpus_session``."""
+    return moved_to(corpus_session(rows.sparkSession), rows)
+
+
+def corpus_query(query: Query) -> Query:
+    """Have a query do its work in a ``corpus_session``, and hand its result back to the caller's session."""
+
+    @wraps(query)
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return moved_to(spark, query(corpus_session(spark), data_dir))
+
+    return run
 
 
-def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def store(rows: DataFrame, folder: str | None = None, **options: str | int) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that they were made from."""
-    with ExitStack() as settings:
-        for key, value in _STEP_SETTINGS.items():
-            settings.enter_context(scoped_setting(rows.sparkSession, key, value))
-        return materialize(rows, folder)
+    return moved_to(rows.sparkSession, materialize(in_corpus_session(rows), folder, **options))
 
 
 def store_only_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:

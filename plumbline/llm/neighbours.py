@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from plumbline.llm.frames import arrow_schema, store
 from plumbline.llm.vantage_tree import VantageTree
 from plumbline.operators.joins import join_lookup
-from plumbline.session import scoped_setting
 
 # The mean size of a shard, of a block of queries and of the queries of one scan, in vector components: 4, 1 and 16 MB.
 SHARD_COMPONENTS = 1 << 19
@@ -114,8 +113,8 @@ def _packed(rows: DataFrame, components: int, pack: Callable[..., tuple], schema
 
     needed = rows.groupBy("dimensions").agg(F.ceil(F.sum("dimensions") / components).alias("n_groups"))
     dealt = join_lookup(rows, needed, ["dimensions"]).withColumn("group_no", F.pmod("row_hash", "n_groups"))
-    with scoped_setting(rows.sparkSession, "spark.sql.files.maxRecordsPerFile", str(_GROUPS_PER_FILE)):
-        return store(dealt.groupBy("dimensions", "group_no").applyInArrow(pack_group, schema))
+    packed = dealt.groupBy("dimensions", "group_no").applyInArrow(pack_group, schema)
+    return store(packed, maxRecordsPerFile=_GROUPS_PER_FILE)
 
 
 def _pack_tree(ids: np.ndarray, _: np.ndarray, points: np.ndarray) -> tuple:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm import recipe
-from plumbline.llm.frames import read_corpus_table, store, tokenizer_file
+from plumbline.llm.frames import corpus_query, read_corpus_table, store, tokenizer_file
 from plumbline.llm.language_model import train_language_model
 from plumbline.llm.licenses import scan_licenses
 from plumbline.llm.mixing import Mixer
@@ -21,12 +21,14 @@ from plumbline.operators.joins import join_lookup
 BASE_NOTICES = ("gnu general public license", "apache license", "cc by", "mit license")
 
 
+@corpus_query
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for the context window."""
     counts = count_tokens(read_corpus_table(spark, data_dir, "documents"), tokenizer_file(recipe.PIECE_MODEL))
     return store(counts).withColumn("over_limit", F.col("n_tokens") > recipe.TOKEN_LIMIT)
 
 
+@corpus_query
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages that occur twice, and a digest of the words that stay."""
     cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), recipe.PASSAGE_WORDS)
@@ -35,6 +37,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(cut.select("document.doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")))
 
 
+@corpus_query
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a model of nine tenths of the corpus, beside a unigram baseline."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -46,6 +49,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@corpus_query
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings to each one whose id is divisible by 100."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
@@ -53,6 +57,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(embeddings, queries, recipe.NEIGHBOURS, recipe.PRUNING_FACTOR)
 
 
+@corpus_query
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names, and whether permissive terms alone would satisfy them."""
     scanned = store(scan_licenses(read_corpus_table(spark, data_dir, "documents")))
@@ -71,6 +76,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@corpus_query
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the sources by weight takes from each document, repeats counted."""
     mixer = Mixer(read_corpus_table(spark, data_dir, "documents"))
@@ -81,6 +87,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return allotted.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
 
 
+@corpus_query
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language as judged from its text, by a model that has not seen a third of the labels."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -88,11 +95,13 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(predicted).select("doc_id", recipe.held_out_from_language_id().alias("held_out"), "lang_pred", "score")
 
 
+@corpus_query
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2,048 tokens."""
     return recipe.packing_manifest(read_corpus_table(spark, data_dir, "documents"))
 
 
+@corpus_query
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the first document of its group of near copies."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))

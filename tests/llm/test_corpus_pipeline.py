@@ -11,9 +11,10 @@ from tests.support import frame, rows_of
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, awkward_dir):
-    tables = [spark.read.parquet(f"{awkward_dir}/documents.parquet")]
+    tables, settings = [spark.read.parquet(f"{awkward_dir}/documents.parquet")], spark.conf.getAll
     for _, stage in corpus_pipeline.STAGES:
         tables.append(store(stage(spark, tables[-1], awkward_dir)))
+    assert spark.conf.getAll == settings
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
     raw, identified, distinct, cut, mixed, packed = (table.collect() for table in tables)
 
