@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the input location. All but the last
-return the columns that they were given, whatever those are, and an empty table passes through every stage. Stages give a
-session that has no batch sizes of its own small ones.
+return the columns that they were given, whatever those are, and an empty table passes through every stage. Stages work
+in a session of their own, with small batches, and leave the caller's settings alone.
 """
 
 from functools import partial
@@ -11,18 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm import recipe
-from plumbline.llm.frames import prefer_small_batches, store_only_result
+from plumbline.llm.frames import in_corpus_session, store_only_result
 from plumbline.llm.language_id import has_letter
 from plumbline.llm.mixing import Mixer
 from plumbline.llm.simhash import drop_near_duplicates
 from plumbline.llm.substring_dedup import remove_repeated_passages
 from plumbline.operators.projection import computed_once
+from plumbline.session import moved_to
 from plumbline.sources.tables import spread, table_path
 
 
 def _stage_input(docs: DataFrame) -> DataFrame:
-    prefer_small_batches(docs.sparkSession)
-    return spread(docs)
+    return spread(in_corpus_session(docs))
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,4 +85,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for _, stage in STAGES:
         docs = store_only_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    return moved_to(spark, docs)
