@@ -4,11 +4,8 @@ No job changes a setting of the session that it is given. Spark reads some setti
 it runs it, so a change in between can break another thread's job. A job that needs settings takes a session of its own.
 """
 
-import threading
-from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -38,10 +35,6 @@ DEFAULT_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 12
 
-_scope_lock = threading.Lock()
-_scope_depth: Counter = Counter()
-_value_before_scope: dict[tuple, str | None] = {}
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, beside any that is running. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -57,12 +50,12 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
     That is ``spark`` itself if it has them already. It is never changed.
     """
-    inherited = spark.conf.getAll
-    if settings.items() <= inherited.items():
+    if all(spark.conf.get(key, None) == value for key, value in settings.items()):
         return spark
     own = spark.newSession()
-    for key, value in {**inherited, **_SHARED_WORKERS, **settings}.items() - own.conf.getAll.items():
-        own.conf.set(key, value)
+    for key, value in {**spark.conf.getAll, **_SHARED_WORKERS, **settings}.items():
+        if own.conf.get(key, None) != value:
+            own.conf.set(key, value)
     return own
 
 
@@ -74,29 +67,6 @@ def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, plan), spark)
 
 
-@contextmanager
-def scoped_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Hold a SQL setting for the length of a block; the last thread to leave restores it."""
-    scope = (id(spark), key)
-    with _scope_lock:
-        if not _scope_depth[scope]:
-            _value_before_scope[scope] = spark.conf.get(key, None)
-            spark.conf.set(key, value)
-        _scope_depth[scope] += 1
-    try:
-        yield
-    finally:
-        with _scope_lock:
-            _scope_depth[scope] -= 1
-            if not _scope_depth[scope]:
-                del _scope_depth[scope]
-                before = _value_before_scope.pop(scope)
-                if before is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, before)
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that small ones don't leave the cluster idle.
 
