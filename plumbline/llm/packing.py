@@ -8,7 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbline.llm.bin_plan import Bins, plan_bins
@@ -31,13 +31,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     Other columns are carried along; ones named like the two new ones are replaced. Repeated rows each get a place.
     Which of the pieces of a length gets which place follows from hashes of the rows, so reruns agree.
     """
-    spark = pieces.sparkSession
     rows = _in_parts(pieces.drop("sequence_id", "offset"))
     parts = rows.groupBy("length", *_PART).agg(F.count("*").alias("pieces"))
     before = F.sum("pieces").over(Window.partitionBy("length").orderBy(*_PART)) - F.col("pieces")
     parts = store(parts.withColumn("before", before))
 
-    slots = spark.createDataFrame(_slots(plan_bins(_histogram(parts, capacity), capacity)), _SLOTS)
+    # Making a frame would turn a job's own session into the active one, for everybody.
+    slots = SparkSession.active().createDataFrame(_slots(plan_bins(_histogram(parts, capacity), capacity)), _SLOTS)
     slot = F.col("before") + F.row_number().over(Window.partitionBy("length", *_PART).orderBy("lot")) - 1
     numbered = rows.join(parts, ["length", *_PART]).withColumn("slot", slot)
     placed = join_lookup(numbered, slots, ["length"]).withColumn("place", F.col("slot") - F.col("first_slot"))
