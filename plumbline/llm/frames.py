@@ -1,5 +1,6 @@
 """What the corpus operators share on the DataFrame side: inputs, stored steps and Arrow batches."""
 
+import math
 import os
 from collections.abc import Callable, Iterator, Sequence
 from functools import wraps
@@ -107,6 +108,18 @@ def store_only_result(spark: SparkSession, job: Callable[[], DataFrame]) -> Data
         return store(job(), folder)
 
 
+def bounded_blocks(rows: DataFrame, row_hash: Column, row_bytes: Column, block_bytes: int) -> list[DataFrame]:
+    """Stored rows in as many blocks as it takes for each to measure ``block_bytes`` at most, or to hold one row."""
+    n_blocks = 1
+    while True:
+        block = F.pmod(row_hash, F.lit(n_blocks))
+        sizes = rows.groupBy(block).agg(F.sum(row_bytes).alias("size"), F.count("*").alias("rows")).where("rows > 1")
+        largest = sizes.agg(F.max("size")).first()[0] or 0
+        if largest <= block_bytes:
+            return [rows.where(block == number) for number in range(n_blocks)]
+        n_blocks = math.ceil(n_blocks * largest / block_bytes)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     return to_arrow_schema(StructType.fromDDL(ddl))

@@ -1,26 +1,37 @@
-"""Ready-made queries over the whole ``documents`` and ``embeddings`` tables of an input location.
+"""Ready-made queries over the whole ``documents``, ``embeddings`` and ``benchmark`` tables of an input location.
 
 Each reads the texts when it is called and stores its narrow result, so using that result twice doesn't read them again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm import recipe
+from plumbline.llm.decontamination import Benchmark
 from plumbline.llm.frames import corpus_query, read_corpus_table, store, tokenizer_file
 from plumbline.llm.language_model import train_language_model
+from plumbline.llm.lexical_search import LexicalIndex
 from plumbline.llm.licenses import scan_licenses
 from plumbline.llm.mixing import Mixer
 from plumbline.llm.neighbours import nearest_neighbours
+from plumbline.llm.periodic_runs import collapse_periodic_runs
 from plumbline.llm.simhash import near_duplicate_groups
 from plumbline.llm.substring_dedup import remove_repeated_passages
 from plumbline.llm.token_counts import count_tokens
 from plumbline.operators.joins import join_lookup
+from plumbline.sources.tables import table_path
 
 # The notices of the four commonest licences, which the report counts separately.
 BASE_NOTICES = ("gnu general public license", "apache license", "cc by", "mit license")
 
 
+def _digest_of_words(text: str, name: str) -> Column:
+    """The SHA-256 of a text's words joined by single spaces. A null text has none."""
+    # This leaves single spaces alone, which spares a replacement at nearly every word.
+    words = F.trim(F.regexp_replace(text, r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
+    return F.sha2(F.coalesce(words, F.lit("")), 256).alias(name)
+
+
 @corpus_query
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for the context window."""
@@ -32,9 +43,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages that occur twice, and a digest of the words that stay."""
     cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), recipe.PASSAGE_WORDS)
-    # This leaves single spaces alone, which spares a replacement at nearly every word.
-    kept_words = F.trim(F.regexp_replace("kept_text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
-    return store(cut.select("document.doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")))
+    return store(cut.select("document.doc_id", "n_words", "n_removed", _digest_of_words("kept_text", "kept_sha256")))
 
 
 @corpus_query
@@ -106,3 +115,43 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the first document of its group of near copies."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+@corpus_query
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in the benchmark too, and a digest of the items that they are from."""
+    benchmark = Benchmark(spark.read.parquet(table_path(data_dir, "benchmark")))
+    found = benchmark.find_in(read_corpus_table(spark, data_dir, "documents"))
+    report = found.select(
+        "document.doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+    return store(report)
+
+
+@corpus_query
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, which is where reworded copies of it would be."""
+    index = LexicalIndex.build(read_corpus_table(spark, data_dir, "documents"))
+    return index.search(spark.read.parquet(table_path(data_dir, "benchmark")), recipe.SEARCH_RESULTS)
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """Each document's number of runs and its longest one, with digests of all runs and of the words that stay."""
+    runs = F.col("runs")
+    # Runs are in the order of start and period, which is also how ties in length go.
+    longest = F.get(runs, (F.array_position(runs["length"], F.array_max(runs["length"])) - 1).cast("int"))
+    lines = F.transform(runs, lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    report = collapse_periodic_runs(documents).withColumn("longest", longest).select(
+        "document.doc_id",
+        F.size(runs).cast("bigint").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        _digest_of_words("collapsed_text", "collapsed_sha256"),
+    )
+    return store(report)

@@ -19,6 +19,7 @@ NEIGHBOURS, PRUNING_FACTOR = 10, 2.0
 SOURCE_WEIGHTS, MIX_SHARE, MAX_PASSES = (5, 2, 1), 1.5, 2
 MIN_LANGUAGE_SCORE = 0.65
 SEQUENCE_TOKENS, END_ID = 2048, 0
+SEARCH_RESULTS = 50
 
 
 def in_fold(fold: int, folds: int) -> Column:

@@ -10,6 +10,11 @@ class Corpus(NamedTuple):
     folder: str
     rows: list[dict]
 
+    @property
+    def items(self) -> list[tuple]:
+        table = pq.read_table(f"{self.folder}/benchmark.parquet")
+        return list(zip(table["item_id"].to_pylist(), table["text"].to_pylist()))
+
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:

@@ -1,5 +1,6 @@
 """Small corpora. All texts are made up for the tests."""
 
+import hashlib
 import random
 import re
 from pathlib import Path
@@ -12,12 +13,14 @@ from pyspark.sql import DataFrame
 from tests.support import arrow_table, frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+ITEMS = "item_id bigint, text string"
 
 # Names that the operators use for their own columns.
 CLASHING = (
     "document key_id key_hash n_bytes n_tokens n_words n_removed kept_text cut score lang_pred prediction language "
     "fingerprint component_id root repeat size pool lot marks drawn_for target taken piece length ids offset "
-    "sequence_id held_out labels sketch block key word count"
+    "sequence_id held_out labels sketch block key word count words hash place first spans pieces n_hit item_ids "
+    "item_id term weight rank query_no found runs kept longest collapsed_text"
 ).split()
 
 SYLLABLES = {
@@ -58,6 +61,14 @@ def ascii_lower(text: str | None) -> str:
     return re.sub("[A-Z]+", lambda letters: letters[0].lower(), text or "")
 
 
+def terms_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def texts_frame(texts: list[str | None]) -> DataFrame:
     """The texts with their places as ids."""
     return frame("doc_id bigint, text string", list(enumerate(texts)))
@@ -88,12 +99,27 @@ def awkward_rows() -> list[tuple]:
     return [(*row, None if row[1] is None else len(row[1])) for row in rows]
 
 
+def awkward_items() -> list[tuple]:
+    """Benchmark items of all lengths that are drawn from ``awkward_rows``, with null and shared ids and repeated rows."""
+    long_text = prose(40_000, 300).split()
+    items = [
+        (2, ", ".join(prose(60, 900).split()[5:40]).upper()),
+        (10, " ".join(prose(60, 900).split()[30:50])),
+        (10, " ".join(long_text[250:800])),
+        (11, " ".join(long_text[-7:]) + " mit-license!"),
+        (None, " ".join(prose(90, 308).split()[:10])),
+        *[(12, prose(30 + 70, 10, "fr")[:120])] * 2,
+    ]
+    return items + [(100 + n, text) for n, text in enumerate(AWKWARD_TEXTS)]
+
+
 def write_documents(folder: Path, rows: list[tuple]) -> str:
-    """Store a ``documents`` table that also has columns named like the operators' own."""
-    table = arrow_table(DOCUMENTS, rows)
-    for name in [*CLASHING, "dotted.name"]:
-        table = table.append_column(name, pa.array(["extra"] * len(rows), pa.string()))
-    pq.write_table(table, folder / "documents.parquet")
+    """Store a ``documents`` table and the awkward ``benchmark``, both with columns named like the operators' own."""
+    tables = {"documents": arrow_table(DOCUMENTS, rows), "benchmark": arrow_table(ITEMS, awkward_items())}
+    for table_name, table in tables.items():
+        for name in [name for name in (*CLASHING, "dotted.name") if name not in table.column_names]:
+            table = table.append_column(name, pa.array(["extra"] * len(table), pa.string()))
+        pq.write_table(table, folder / f"{table_name}.parquet")
     return str(folder)
 
 
