@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.frames import bounded_blocks, row_key, store
-from plumbline.llm.words import terms
+from plumbline.llm.words import BETWEEN_TERMS, TERM, ascii_lower, terms, terms_as_written
 from plumbline.operators.joins import MAX_BROADCAST_BYTES, join_lookup
 
 WINDOW_WORDS = 10
@@ -23,7 +23,6 @@ _BYTES_PER_ENTRY = 64
 _KEY = ["key_id", "key_hash"]
 _WINDOW_ID = ["hash", "variant"]
 _SPANS = "array<struct<start:int,end:int>>"
-_BETWEEN_WORDS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 
 class Benchmark:
@@ -47,7 +46,7 @@ class Benchmark:
             windows.select(
                 "item_id",
                 F.size("words").alias("length"),
-                _hash(F.transform("words", lambda word: F.xxhash64(word))).alias("hash"),
+                _hash(_word_hashes()).alias("hash"),
                 F.array_join("words", " ").alias("window"),
             )
         )
@@ -75,7 +74,7 @@ class Benchmark:
             F.sort_array(F.flatten(F.collect_list("spans.end"))).alias("ends"),
         )
         findings = stretches.select(*_KEY, _united_spans()).join(self._items_of(hits), _KEY)
-        n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(f"[^{_BETWEEN_WORDS}]+")).cast("bigint")
+        n_words = F.size(terms_as_written(F.col("text"))).cast("bigint")
         rows = documents.select(*row_key(), F.struct("*").alias("document"), n_words.alias("n_words"))
         spans = F.coalesce("spans", F.array().cast(_SPANS))
         return join_lookup(rows, findings, _KEY, "left").select(
@@ -92,9 +91,9 @@ class Benchmark:
         A word goes with the punctuation and white space after it. All else stays as it is, null texts too.
         """
         # Piece 0 is what stands before the first word, and piece n + 1 is word n.
-        piece = f"[^{_BETWEEN_WORDS}]+[{_BETWEEN_WORDS}]*"
+        piece = f"{TERM}[{BETWEEN_TERMS}]*"
         text, is_hit = F.col("document.text"), F.size("spans") > 0
-        opening = F.regexp_extract(text, rf"\A[{_BETWEEN_WORDS}]*", 0)
+        opening = F.regexp_extract(text, rf"\A[{BETWEEN_TERMS}]*", 0)
         pieces = F.when(is_hit, F.array_prepend(F.regexp_extract_all(text, F.lit(piece), 0), opening))
         firsts = F.array_prepend(F.col("spans.end"), -1)
         stops = F.array_append(F.col("spans.start"), F.size("pieces") - 1)
@@ -110,7 +109,7 @@ class Benchmark:
 
     def _hits(self, documents: DataFrame, block: DataFrame) -> DataFrame:
         """For each distinct document with a hit: the ``spans`` that a block's windows cover, and these ``windows``."""
-        worded = documents.select(*row_key(), terms(F.col("text")).alias("words"))
+        worded = documents.select(*row_key(), terms_as_written(F.col("text")).alias("words"))
         firsts = F.sequence(F.lit(0), F.size("words"), F.lit(_PART_WINDOWS))
 
         def part(first: Column) -> Column:
@@ -121,12 +120,12 @@ class Benchmark:
         place, length = F.col("place"), F.col("length")
         last_place = F.least(F.size("words") - length, F.lit(_PART_WINDOWS - 1))
         windows = (
-            parts.withColumn("word_hashes", F.transform("words", lambda word: F.xxhash64(word)))
+            parts.withColumn("word_hashes", _word_hashes())
             .withColumn("length", F.explode(F.lit(self._lengths).cast("array<int>")))
             .withColumn("place", F.explode(F.when(last_place >= 0, F.sequence(F.lit(0), last_place))))
             .withColumn("hash", _hash(F.slice("word_hashes", place + 1, length)))
         )
-        variant = F.array_position("variants", F.array_join(F.slice("words", place + 1, length), " "))
+        variant = F.array_position("variants", ascii_lower(F.array_join(F.slice("words", place + 1, length), " ")))
         verified = windows.join(F.broadcast(block), "hash").withColumn("variant", variant).where("variant > 0")
         start = F.col("first") + place
         by_document = verified.groupBy(*_KEY).agg(
@@ -143,6 +142,11 @@ class Benchmark:
         return owned.groupBy(*_KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
+def _word_hashes() -> Column:
+    # Folding the case of all letters is far cheaper than that of A to Z alone. Verification tells the others apart.
+    return F.transform("words", lambda word: F.xxhash64(F.upper(word)))
+
+
 def _hash(word_hashes: Column) -> Column:
     return F.xxhash64(word_hashes)
 

@@ -10,8 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A term is a run of ASCII letters, digits and any characters beyond ASCII.
-_TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_TERM_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
+_SEPARATORS = bytes(byte for byte in range(0x80) if not chr(byte).isalnum())
+_TERM_BYTES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)).lower()
+
+# The separators, for a character class. Java looks single characters up in a table, but tries ranges one by one.
+BETWEEN_TERMS = "".join(rf"\x{byte:02X}" for byte in _SEPARATORS)
+TERM = f"[^{BETWEEN_TERMS}]+"
 
 
 class Words(NamedTuple):
@@ -23,10 +27,19 @@ class Words(NamedTuple):
     counts: np.ndarray  # for each text, how many words it has
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z, and no other letters, in lower case."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def terms_as_written(text: Column) -> Column:
+    """The terms of a text. A null text has none."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TERM), 0)
+
+
 def terms(text: Column) -> Column:
-    """The terms of a text, with A to Z in lower case. A null text has none."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_TERM), 0)
+    """The terms of a text, with A to Z in lower case."""
+    return terms_as_written(ascii_lower(text))
 
 
 def number_terms(texts: pa.Array) -> Words:

@@ -69,6 +69,10 @@ def test_equal_hashes_are_no_hit_unless_the_words_are_equal(monkeypatch):
     assert_like_brute_force(*random_case(3), size=5)
 
 
+def test_only_the_case_of_a_to_z_is_ignored():
+    assert_like_brute_force([(1, "École Straße")], ["ÉCOLE STRAßE", "école straße", "École STRASSE"], 2)
+
+
 def test_spans_or_documents_are_removed_and_all_else_stays():
     benchmark = Benchmark(frame(ITEMS, [(1, "What is the capital of Peru?"), (2, "Lima, surely")]), 4)
     texts = ["  «Quiz»: WHAT is the\tcapital of Peru?\nLima surely. Next,  é", "- lima surely", "is the capital", "", None]
