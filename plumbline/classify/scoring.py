@@ -25,7 +25,10 @@ _BYTES_PER_NUMBER = 8
 
 
 class Classifiers:
-    """Stored classifiers, loaded once and applied to any number of batches. A missing one is an error."""
+    """Stored classifiers, loaded once and applied to any number of batches. A missing one is an error.
+
+    ``fit_id`` names the fit that they are from, or all of those fits if they were refitted singly.
+    """
 
     def __init__(self, lake: Lake, names: Iterable[Name], max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         self.names = [Name(*name) for name in names]
@@ -35,16 +38,22 @@ class Classifiers:
         heads = stored.groupBy(*CLASSIFIER).agg(
             F.max("labels").alias("labels"),
             F.max(intercepts).alias("intercepts"),
+            F.max("fit_id").alias("fit_id"),
             F.count("term").alias("terms"),
             F.sum(F.coalesce(F.octet_length("term"), F.lit(0))).alias("term_bytes"),
         )
         self._heads = {Name(head.feature, head.subset): head for head in heads.collect()}
         if missing := ["/".join(name) for name in self.names if name not in self._heads]:
             raise FileNotFoundError(f"{table.path} has no classifier {', '.join(missing)}")
-        self._term_rows = stored.dropna(subset="term")
+        self.fit_id = "+".join(sorted({head.fit_id for head in self._heads.values()}))
+        self._table, self._term_rows = table, stored.dropna(subset="term")
         fits = self._size_in_memory() <= max_broadcast_bytes
         self._broadcast = lake.spark.sparkContext.broadcast(self._as_arrays()) if fits else None
 
+    def are_replaced(self) -> bool:
+        """Whether the lake's classifiers have been written to since these were loaded."""
+        return set(self._table.read().inputFiles()) != set(self._term_rows.inputFiles())
+
     def predict(self, rows: DataFrame, text: str, outputs: Mapping[Name, str]) -> DataFrame:
         """Add, for each classifier in ``outputs``, a column with its most probable label for ``text``.
 
@@ -76,7 +85,7 @@ class Classifiers:
 
         Place 0 holds zeros, for the terms that a classifier doesn't know.
         """
-        table = self._term_rows.drop("labels").toArrow()
+        table = self._term_rows.drop("labels", "fit_id").toArrow()
         vocabulary = pd.Index(sorted(table["term"].unique().to_pylist()), dtype=object)
         classifiers = {}
         for name, head in self._heads.items():

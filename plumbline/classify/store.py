@@ -3,15 +3,22 @@
 Each classifier is one partition, named by feature and subset. It has a row per term, with the term's
 ``idf`` and its ``coefficients``, one per label. One more row has a null term; it lists the ``labels`` and
 has the intercepts as its coefficients. A classifier that could not be fitted has only that row, empty.
+
+Every row has the ``fit_id`` of the fit that made it, which labels are stamped with in turn.
 """
 
 from plumbline.classify.features import CLASSIFIER
 from plumbline.sinks.lake import Lake
-from plumbline.sinks.tables import PartitionedTable
+from plumbline.sinks.tables import MergedTable, PartitionedTable
 
-STORED_COLUMNS = [*CLASSIFIER, "term", "idf", "coefficients", "labels"]
+STORED_COLUMNS = [*CLASSIFIER, "term", "idf", "coefficients", "labels", "fit_id"]
 
 
 def classifier_table(lake: Lake) -> PartitionedTable:
     """The table in which a lake keeps its classifiers."""
     return lake.partitioned("classifiers", *CLASSIFIER)
+
+
+def fit_history(lake: Lake) -> MergedTable:
+    """A row for each ``fit_id`` and classifier that a lake has ever fitted, with the size of what it learnt from."""
+    return lake.merged("classifier_fits")

@@ -9,6 +9,7 @@ the strongest, the next with the next, and the solver sees each pair's sum and d
 out the deviations, and changes neither the scores nor the penalty, so the optimum is the same.
 """
 
+import hashlib
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -24,11 +25,12 @@ from pyspark.sql.types import StructType
 
 from plumbline.classify import features
 from plumbline.classify.features import CLASSIFIER, TRAINING_TEXT, Name, TrainingSets
-from plumbline.classify.store import STORED_COLUMNS, classifier_table
+from plumbline.classify.store import STORED_COLUMNS, classifier_table, fit_history
 from plumbline.functions.arrays import text_array
+from plumbline.functions.digests import content_digest
 from plumbline.operators.joins import Lookup
 from plumbline.operators.ordering import number_rows, rebalance
-from plumbline.scratch import new_folder
+from plumbline.scratch import WRITE_OPTIONS, new_folder
 from plumbline.session import concurrently
 from plumbline.sinks.lake import Lake
 
@@ -49,6 +51,7 @@ class Summary:
     training_rows: int = 0
     terms: int = 0
     labels: list[str] = field(default_factory=list)
+    digest: int = 0
 
     @property
     def can_be_fitted(self) -> bool:
@@ -77,25 +80,45 @@ def fit_classifiers(
 
     folder = new_folder(spark, "vectors")
     vectors = _vectors(training, known_terms.join_side, summaries)
-    rebalance(vectors, ["classifier"]).write.partitionBy("classifier").parquet(folder)
+    rebalance(vectors, ["classifier"]).write.options(**WRITE_OPTIONS).partitionBy("classifier").parquet(folder)
     fits = [
         partial(_fit, spark, f"{folder}/classifier={number}", name, summary)
         for number, (name, summary) in enumerate(summaries.items())
     ]
-    fitted = spark.createDataFrame(pa.concat_tables(concurrently(spark, *fits)))
+    fit_id, *coefficients = concurrently(spark, partial(_note_fit, lake, summaries), *fits)
+    fitted = spark.createDataFrame(pa.concat_tables(coefficients))
 
     term_rows = known_terms.rows.join(fitted, [*CLASSIFIER, "term_no"])
     intercept_rows = fitted.where(F.col("term_no") == _INTERCEPT_NO)
     stored = term_rows.unionByName(intercept_rows, allowMissingColumns=True)
-    classifier_table(lake).write(stored.select(*STORED_COLUMNS))
+    classifier_table(lake).write(stored.withColumn("fit_id", F.lit(fit_id)).select(*STORED_COLUMNS))
     return summaries
 
 
+def summary_table(spark: SparkSession, summaries: Mapping[Name, Summary]) -> DataFrame:
+    """Each classifier with its numbers of ``training_rows``, ``labels`` and ``terms``."""
+    sizes = [
+        {**name._asdict(), "training_rows": s.training_rows, "labels": len(s.labels), "terms": s.terms}
+        for name, s in summaries.items()
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(sizes))
+
+
+def _note_fit(lake: Lake, summaries: Mapping[Name, Summary]) -> str:
+    """Give a fit its identity: its number in the lake, which is never used again, and a digest of its examples."""
+    history = fit_history(lake)
+    fit_id = f"fit-{history.version() + 1}-{hashlib.sha256(repr(summaries).encode()).hexdigest()[:16]}"
+    history.merge(summary_table(lake.spark, summaries).coalesce(1).withColumn("fit_id", F.lit(fit_id)))
+    return fit_id
+
+
 def _summaries(training: DataFrame, sets: TrainingSets) -> dict[Name, Summary]:
     summaries = {name: Summary() for name in sets}
-    for feature, subset, label, rows in sorted(training.groupBy(*CLASSIFIER, "label").count().collect()):
+    by_label = training.groupBy(*CLASSIFIER, "label").agg(F.count("*"), content_digest("label", "terms"))
+    for feature, subset, label, rows, digest in sorted(by_label.collect()):
         summaries[feature, subset].labels.append(label)
         summaries[feature, subset].training_rows += rows
+        summaries[feature, subset].digest ^= digest
     return summaries
 
 
