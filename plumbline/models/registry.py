@@ -1,10 +1,14 @@
 """Which rule each version of a model stands for, and which versions are active."""
 
+import importlib
+import importlib.util
 import math
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from pathlib import Path
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,6 +110,29 @@ class ModelRegistry:
             raise ValueError(f"{field} {version_name} is registered already; give a changed rule a new version")
         self._rules[field, version_name] = rule
 
+    def load(self, source: str) -> None:
+        """Run the function ``register(models)`` of a module, given by its name or as a ``.py`` file, on this registry.
+
+        Tasks carry the module's own code with them, so executors need not have it.
+        """
+        if source.endswith(".py"):
+            found = importlib.util.spec_from_file_location(f"model_rules_{Path(source).stem}", source)
+            module = importlib.util.module_from_spec(found)
+            found.loader.exec_module(module)
+        else:
+            module = importlib.import_module(source)
+            cloudpickle.register_pickle_by_value(module)
+        if not callable(getattr(module, "register", None)):
+            raise ValueError(f"{source} has no function register(models)")
+        module.register(self)
+
+    def named(self, choice: str) -> Model:
+        """The model that ``field=version`` names. Unlike in ``model_versions``, it needs a rule of its own."""
+        field, _, version_name = choice.partition("=")
+        if (field, version_name) not in self._rules:
+            raise ValueError(f"no rule is registered for {choice}; there are {', '.join(map('='.join, self._rules))}")
+        return self.model(field, version_name)
+
     def model(self, field: str, version_name: str = STANDARD_VERSION) -> Model:
         rule = self._rules.get((field, version_name)) or self._rules.get((field, STANDARD_VERSION))
         if rule is None:
@@ -125,9 +152,15 @@ class ModelRegistry:
         """The active versions of the fields that have rules."""
         fields = {field for field, _ in self._rules}
         active = [(field, name) for field, name in active_versions(model_versions, max_versions) if field in fields]
-        if (count := math.prod(Counter(field for field, _ in active).values())) > max_combinations:
-            raise ValueError(f"the active versions make {count} combinations, over max_combinations={max_combinations}")
-        return [self.model(field, name) for field, name in active]
+        return together([self.model(field, name) for field, name in active], max_combinations)
+
+
+def together(models: Iterable[Model], max_combinations: int = MAX_COMBINATIONS) -> list[Model]:
+    """The distinct models in order, to be run side by side and in all their combinations."""
+    distinct = sorted(set(models), key=lambda model: (model.field, model.version_name))
+    if (count := math.prod(Counter(model.field for model in distinct).values())) > max_combinations:
+        raise ValueError(f"the active versions make {count} combinations, over max_combinations={max_combinations}")
+    return distinct
 
 
 def apply_all(permits: DataFrame, models: Sequence[Model], keys: Sequence[str]) -> DataFrame:
