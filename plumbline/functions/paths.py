@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 MAX_NAME_LENGTH = 255
 
+# What a template gets for a run that has no upstream key.
+DEFAULT_UPSTREAM_KEY = "default_upstream"
+
 # What file systems forbid in a name, the separators of combination labels, and runs of white space.
 _UNSAFE = r'[<>:"/\\|?*;=]|\p{IsWhite_Space}+'
 
@@ -47,6 +50,13 @@ def fill_template(template: Column, values: Mapping[str, Column]) -> Column:
     return F.array_join(F.transform(pieces, filled), "")
 
 
+def resolve_template(template: Column, data_set: Column, partition: Column) -> Column:
+    """The path of a data set's output for a ``partition_path``: by its template, or else in a folder of its name."""
+    values = {"filename": data_set, "partition_path": partition, "upstream_partition_key": F.lit(DEFAULT_UPSTREAM_KEY)}
+    standard = F.concat(join_path(safe_name(data_set), partition), F.lit(".parquet"))
+    return F.when(partition.isNotNull() & (template != ""), fill_template(template, values)).otherwise(standard)
+
+
 def sibling_wildcard(path: Column) -> Column:
     """A pattern for all Parquet files in the folder of ``path``, with forward slashes."""
     forward = F.translate(path, "\\", "/")
