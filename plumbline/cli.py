@@ -8,33 +8,88 @@ from pyspark.sql import SparkSession
 
 from plumbline.classify.cleaning import Lexicon
 from plumbline.classify.features import training_sets
-from plumbline.models.registry import ModelRegistry
-from plumbline.plans import labelling
+from plumbline.functions.file_names import CSV_NAME_PATTERN
+from plumbline.models.registry import MAX_ACTIVE_VERSIONS, MAX_COMBINATIONS, Model, ModelRegistry, together
+from plumbline.plans import labelling, sharing
+from plumbline.plans.outbox import Outbox
 from plumbline.plans.refresh import STAGES, Extras, Refresh
 from plumbline.queries.catalogue import all_queries
 from plumbline.scratch import released_afterwards
 from plumbline.session import build_session
 from plumbline.sinks.lake import Lake
+from plumbline.sinks.templated import PathTemplates
 from plumbline.sources.folders import read_training_csv
 from plumbline.sources.inputs import RawInputs
 from plumbline.sources.tables import read_spread
 from plumbline.streaming.arrivals import Polling
 from plumbline.streaming.refresh import ContinuousRefresh
 
+_LIST = {"nargs": "+", "action": "extend", "default": []}
+_PAIRS = {"nargs": 2, "action": "append", "default": []}
+_NEEDS = {"resend": "outbound", "retry_failed_uploads": "outbound", "template": "share"}
 
-def _extras(spark: SparkSession, inputs: RawInputs, options: argparse.Namespace) -> Extras:
-    active = ModelRegistry().active(inputs.model_versions()) if options.active_versions else None
+
+def _active_models(inputs: RawInputs, options: argparse.Namespace) -> list[Model] | None:
+    registry = ModelRegistry()
+    for source in options.models:
+        registry.load(source)
+    if options.active_versions:
+        usual = registry.active(inputs.table("model_versions"), options.max_versions, options.max_combinations)
+    elif options.activate:
+        usual = registry.standard()
+    else:
+        return None
+    return together([*usual, *map(registry.named, options.activate)], options.max_combinations)
+
+
+def _templates(options: argparse.Namespace) -> PathTemplates | None:
+    return PathTemplates(options.share, dict(options.template)) if options.share else None
+
+
+def _prepared(spark: SparkSession, options: argparse.Namespace) -> tuple[Lake, RawInputs, Extras]:
+    """What both a refresh and a watch work with. Copies that the options ask for are put into the outbox."""
+    lake, inputs = Lake(spark, options.output), RawInputs(spark, options.input, options.drop)
     labeller = None
     if options.classifiers:
         labeller = labelling.Labeller(Lake(spark, options.classifiers), Lexicon(inputs.lexicon()))
-    return Extras(options.outbound, active, labeller)
+    extras = Extras(
+        outbound=options.outbound,
+        active_models=_active_models(inputs, options),
+        labeller=labeller,
+        name_pattern=options.name_pattern,
+        landing=options.landing,
+        announced_only=options.announced_only,
+        templates=_templates(options),
+    )
+    with released_afterwards(spark):
+        if options.retry_failed_uploads:
+            Outbox(lake).add_failed_uploads(inputs.table("transfer_log"))
+        if options.resend:
+            Outbox(lake).request(spark.createDataFrame(options.resend, "folder string, partition_key string"))
+    return lake, inputs, extras
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Go from raw files to model tables and the survey comparison, doing only what is missing or out of date."""
+    with released_afterwards(spark):
+        Refresh(*_prepared(spark, options)).run(options.stages)
+
+
+def _relabel(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring the stored labels of the permits table up to the classifiers' latest fit, and count what changed."""
+    with released_afterwards(spark):
+        lexicon = Lexicon(RawInputs(spark, options.input).lexicon())
+        labels = labelling.StoredLabels(Lake(spark, options.output), lexicon, Lake(spark, options.classifiers))
+        labels.update(read_spread(spark, options.input, "permits"))
+        labels.changes().groupBy("old_fit", "new_fit", "feature", "changed").count().show(truncate=False)
+
+
+def _share(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the permits table and its model values where path templates say. OUTPUT keeps the record of it."""
     inputs = RawInputs(spark, options.input)
+    models = _active_models(inputs, options) or ModelRegistry().standard()
     with released_afterwards(spark):
-        Refresh(Lake(spark, options.output), inputs, _extras(spark, inputs, options)).run(options.stages)
+        sharing.store_by_templates(Lake(spark, options.output), _templates(options), inputs.table("permits"), models)
 
 
 def _refit(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -49,10 +104,8 @@ def _refit(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep the tables of a refresh current as permit files, survey releases and county codes arrive."""
-    inputs = RawInputs(spark, options.input)
     polling = Polling(options.files_per_poll, options.interval, options.stop_when_idle)
-    job = ContinuousRefresh(Lake(spark, options.output), inputs, _extras(spark, inputs, options))
-    job.start(polling).awaitTermination()
+    ContinuousRefresh(*_prepared(spark, options)).run(polling)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -81,17 +134,44 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--files-per-poll", type=int, default=usual.files_per_poll)
     watch.add_argument("--interval", type=float, default=usual.interval_seconds, help="seconds between polls")
     watch.add_argument("--stop-when-idle", action="store_true", help="end once all present files are loaded")
+    command("relabel", _relabel).add_argument("--classifiers", required=True, help="where refit stored the classifiers")
+    share = command("share", _share)
     for job in (refresh, watch):
-        job.add_argument("--outbound", help="copy each new permit file, unchanged, to this location")
-        job.add_argument("--classifiers", help="label the records with the classifiers that refit stored here")
-        job.add_argument(
-            "--active-versions", action="store_true", help="run the versions that INPUT/model_versions.parquet marks"
-        )
+        _add_source_options(job)
+    for job in (refresh, watch, share):
+        _add_model_options(job)
+        job.add_argument("--share", required=job is share, metavar="BASE", help="store copies by template under BASE")
+        job.add_argument("--template", **_PAIRS, metavar=("DATA_SET", "TEMPLATE"), help="where a data set's copies go")
     return parser
 
 
+def _add_source_options(job: argparse.ArgumentParser) -> None:
+    add = job.add_argument
+    add("--drop", **_LIST, metavar="FOLDER", help="the feeds' folders, instead of those in INPUT/drop")
+    add("--name-pattern", default=CSV_NAME_PATTERN, help="a regular expression that a permit file's name must contain")
+    add("--landing", help="route what the feeds offer, land the new weekly files here, and load only those")
+    add("--announced-only", action="store_true", help="load only published files that INPUT/listing_pages announces")
+    add("--outbound", help="copy each new permit file, unchanged, to this location")
+    add("--retry-failed-uploads", action="store_true", help="also copy those whose upload failed in INPUT/transfer_log")
+    add("--resend", **_PAIRS, metavar=("FOLDER", "KEY"), help="copy this partition's file once more")
+    add("--classifiers", help="label the records with the classifiers that refit stored here")
+
+
+def _add_model_options(job: argparse.ArgumentParser) -> None:
+    add = job.add_argument
+    add("--models", **_LIST, metavar="MODULE", help="modules or .py files whose register(models) adds versions")
+    add("--activate", **_LIST, metavar="FIELD=VERSION", help="run these versions too, and all their combinations")
+    add("--active-versions", action="store_true", help="run the versions that INPUT/model_versions marks as active")
+    add("--max-versions", type=int, default=MAX_ACTIVE_VERSIONS, help="refuse more active versions than this")
+    add("--max-combinations", type=int, default=MAX_COMBINATIONS, help="refuse more combinations than this")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    for option, needed in _NEEDS.items():
+        if getattr(options, option, None) and not getattr(options, needed):
+            parser.error(f"--{option.replace('_', '-')} needs --{needed}")
     if options.command == "list":
         for name, query in all_queries().items():
             print(f"{name}: {query.__doc__}")

@@ -73,10 +73,10 @@ def first_deliveries(files: DataFrame) -> DataFrame:
     return first_per_key(files, FILE_KEY, "modified_at", "file_id")
 
 
-def new_files(deliveries: DataFrame, registry: DataFrame, name_pattern: str = CSV_NAME_PATTERN) -> DataFrame:
-    """Among the files whose name matches, the first for each unregistered partition, without its content."""
+def candidates(deliveries: DataFrame, name_pattern: str = CSV_NAME_PATTERN) -> DataFrame:
+    """The files whose name matches and gives a ``partition_key``, without their content."""
     name = F.col("file_name")
-    candidates = deliveries.where(name.rlike(name_pattern)).select(
+    named = deliveries.where(name.rlike(name_pattern)).select(
         F.lit(RAW_FILES).alias("partition_set"),
         "folder",
         file_names.partition_key(name).alias("partition_key"),
@@ -85,8 +85,12 @@ def new_files(deliveries: DataFrame, registry: DataFrame, name_pattern: str = CS
         "modified_at",
         "file_size",
     )
-    keyed = computed_once(candidates, "partition_key").dropna(subset="partition_key")
-    return first_deliveries(unregistered(keyed, registry))
+    return computed_once(named, "partition_key").dropna(subset="partition_key")
+
+
+def new_files(deliveries: DataFrame, registry: DataFrame, name_pattern: str = CSV_NAME_PATTERN) -> DataFrame:
+    """The first of the ``candidates`` for each unregistered partition."""
+    return first_deliveries(unregistered(candidates(deliveries, name_pattern), registry))
 
 
 def assign_polls(files: DataFrame, files_per_poll: int = FILES_PER_POLL) -> DataFrame:

@@ -9,7 +9,8 @@ from plumbline.functions.arrays import sql_literal
 from plumbline.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
-MAX_LISTED_KEYS = 100_000
+# Up to so many keys are handed to a scan as a hint for what to skip.
+HINTED_KEYS = 256
 
 _BYTES_PER_FIELD = 16
 
@@ -48,15 +49,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(right_names), equal, how).drop(*right_names.values())
 
 
-def restrict(rows: DataFrame, wanted: DataFrame, key: str, max_listed: int = MAX_LISTED_KEYS) -> DataFrame:
-    """Keep the rows whose ``key``, a column or SQL expression, is also that of a row of ``wanted``.
+def restrict(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Keep the rows whose ``keys`` are also those of a row of ``wanted``."""
+    return join_lookup(rows, wanted.select(*keys), keys, "left_semi").select(*rows.columns)
 
-    Up to ``max_listed`` keys become a filter, with which the scan skips whole partitions and files.
-    More are applied by a semi join.
+
+def scan_hint(wanted: DataFrame, *keys: str) -> Column:
+    """A condition with which a scan of sorted Parquet skips the pages that hold none of a few wanted keys.
+
+    It lets through at least the rows whose ``keys`` are wanted, so it never changes a join with ``wanted``.
     """
-    keys = wanted.selectExpr(f"{key} AS wanted_key").dropna()
-    listed = collect_if_few(keys, max_listed)
-    if listed is None:
-        return join_lookup(rows, keys.distinct(), [F.expr(f"{key} = wanted_key")], "left_semi")
-    values = ", ".join(sorted({sql_literal(row.wanted_key) for row in listed}))
-    return rows.where(f"{key} IN ({values})" if values else "false")
+    few = collect_if_few(wanted.select(*keys).dropna(), HINTED_KEYS)
+    if not few:
+        return F.lit(few is None)
+    listed = [", ".join(sorted(set(map(sql_literal, values)))) for values in zip(*few)]
+    return F.expr(" AND ".join(f"{key} IN ({values})" for key, values in zip(keys, listed)))

@@ -1,4 +1,4 @@
-"""Taking in what the feeds deliver and the survey publishes: find it, land it, load it, hand it on."""
+"""Taking in what the feeds deliver and the survey publishes: find it, register it, load it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,18 +7,19 @@ from plumbline.functions import file_names
 from plumbline.functions.cells import utc_iso_text
 from plumbline.functions.paths import join_path
 from plumbline.operators import deliveries as choose
-from plumbline.operators import listings, permit_csv
+from plumbline.operators import listings
 from plumbline.operators.deliveries import FILE_KEY, FILES_PER_POLL
-from plumbline.operators.joins import restrict
+from plumbline.operators.joins import scan_hint
+from plumbline.operators.registry_keys import unregistered
 from plumbline.plans.registry import Registry
 from plumbline.scratch import materialize
 from plumbline.session import concurrently
-from plumbline.sinks.files import feed_folder, write_files
 from plumbline.sinks.lake import Lake
-from plumbline.sinks.tables import MergedTable, PartitionedTable, last_written
+from plumbline.sinks.tables import MergedTable, PartitionedTable
 from plumbline.sources.permit_files import OpenedFiles
 
 MALFORMED_FILES = "malformed_files"
+UNREADABLE_FILES = "unreadable_files"
 
 _OWNER_SCHEMA = "folder string, partition_key string, file_id bigint, modified_at timestamp_ntz, records bigint"
 
@@ -30,12 +31,12 @@ def permit_records(lake: Lake) -> PartitionedTable:
 
 def ingested_files(lake: Lake) -> MergedTable:
     """For each partition of ``permit_records``: its source path, size, time, header and records."""
-    return lake.merged("ingested_files", last_written(*FILE_KEY))
+    return lake.keyed("ingested_files", *FILE_KEY)
 
 
 def partition_owners(lake: Lake) -> MergedTable:
     """The delivery that each partition stands for, also if that was empty or malformed."""
-    return lake.merged("partition_owners", last_written(*FILE_KEY))
+    return lake.keyed("partition_owners", *FILE_KEY)
 
 
 def set_malformed_aside(lake: Lake, files: DataFrame) -> None:
@@ -109,79 +110,43 @@ def discover_published_files(
     return discovered
 
 
-def land_weekly_files(lake: Lake, deliveries: DataFrame, landing: str) -> DataFrame:
-    """Write the newest delivery of each weekly file to its feed's folder under ``landing``.
-
-    The files stay ISO-8859-1, so a landing folder can be read like a drop folder. Returns one row per
-    weekly name. A file that cannot be written fails the job, after all others have been.
-    """
-    newest = restrict(deliveries, choose.newest_weekly_files(deliveries), "file_id")
-    files = permit_csv.normalise(newest).withColumns(
-        {"dest_folder": feed_folder(F.col("folder")), "dest_name": F.col("file_name")}
-    )
-    receipts = lake.report("landed_files", write_files(files, landing))
-    _, failed = concurrently(
-        lake.spark, lambda: set_malformed_aside(lake, receipts), lambda: receipts.dropna(subset="error").first()
-    )
-    if failed:
-        raise OSError(f"could not land {failed.file_name} of {failed.folder}: {failed.error}")
-    return receipts.select("folder", "file_name", "file_id", "status", "records", "column_count", "missing_cells")
-
-
-def export_files(lake: Lake, deliveries: DataFrame, files: DataFrame, outbound: str) -> DataFrame:
-    """Copy the deliveries that ``files`` lists by ``file_id`` to ``outbound``, named by partition key.
-
-    Files that have a ``location`` are copied from there without being held in memory. Returns a receipt per file. A
-    copy that fails is reported, and has a null size and digest.
-    """
-    chosen = restrict(deliveries, files, "file_id").select("*", key_of_delivery())
-    names = [
-        *FILE_KEY,
-        feed_folder(F.col("folder")).alias("dest_folder"),
-        F.concat("partition_key", F.lit(".csv")).alias("dest_name"),
-    ]
-    if "location" in chosen.columns:
-        located = chosen.where("location IS NOT NULL").select(*names, F.col("location").alias("copy_of"))
-        held = chosen.where("location IS NULL").select(*names, "content")
-        copies = located.unionByName(held, allowMissingColumns=True)
-    else:
-        copies = chosen.select(*names, "content")
-    receipts = lake.report("export_receipts", write_files(copies, outbound))
-    lake.report_problems("failed_exports", receipts.dropna(subset="error").select(*FILE_KEY, "error"))
-    return receipts.select(*FILE_KEY, "dest_name", "size_bytes", "sha256")
-
-
-def _due_files(lake: Lake, registry: Registry, deliveries: DataFrame, is_whole: bool) -> DataFrame:
-    """The deliveries that come first for their partition, as far as is known now, and have not been taken in."""
-    registered_elsewhere = registry.read()
+def _due_files(lake: Lake, registry: Registry, claims: DataFrame, hint: Column, is_whole: bool) -> DataFrame:
+    """Of each partition's first delivery, as far as is known now, those that have not been taken in."""
+    registered_elsewhere = registry.read().where(hint)
     if ingested_files(lake).exists():
-        registered_elsewhere = registered_elsewhere.join(ingested_files(lake).read(), FILE_KEY, "left_anti")
+        registered_elsewhere = registered_elsewhere.join(ingested_files(lake).read().where(hint), FILE_KEY, "left_anti")
     arrival, owner = F.struct("modified_at", "file_id"), F.col("owner")
-    owners = partition_owners(lake).read(_OWNER_SCHEMA).select(*FILE_KEY, arrival.alias("owner"), "records")
+    owners = partition_owners(lake).read(_OWNER_SCHEMA).where(hint).select(*FILE_KEY, arrival.alias("owner"), "records")
     useless_and_gone = F.lit(is_whole) & (F.col("records") == 0) & (arrival > owner)
-    claims = choose.new_files(deliveries, registered_elsewhere).join(owners, FILE_KEY, "left")
-    return claims.where(owner.isNull() | (arrival < owner) | useless_and_gone).select("file_id")
+    contested = unregistered(claims, registered_elsewhere).join(owners, FILE_KEY, "left")
+    return contested.where(owner.isNull() | (arrival < owner) | useless_and_gone).select("file_id")
 
 
 def ingest_permit_files(
-    lake: Lake, registry: Registry, deliveries: DataFrame, outbound: str | None = None, is_whole: bool = True
+    lake: Lake,
+    registry: Registry,
+    deliveries: DataFrame,
+    is_whole: bool = True,
+    name_pattern: str = file_names.CSV_NAME_PATTERN,
 ) -> PartitionedTable:
     """Load the first delivery of each new partition, and register those that have records.
 
-    With ``outbound``, each such file is first copied there, whether or not it can be parsed. An earlier delivery that
-    turns up late takes its partition over, and leaves it empty if it has no records. ``is_whole`` says that
-    ``deliveries`` are all there are rather than the latest arrivals; a first delivery without records that is no longer
-    among them, such as an upload that has since been finished, then gives way.
+    An earlier delivery that turns up late takes its partition over, and leaves it empty if it has no records.
+    ``is_whole`` says that ``deliveries`` are all that their partitions have, rather than the latest arrivals; a first
+    delivery without records that is no longer among them, such as an upload that has since been finished, then gives
+    way. A file that cannot be read is listed, and stays due.
 
     Owners are noted last, so files that a stopped run had begun are still due for the next.
     """
     table, ingested = permit_records(lake), ingested_files(lake)
-    opened = OpenedFiles(deliveries, _due_files(lake, registry, deliveries, is_whole))
+    claims = materialize(choose.first_deliveries(choose.candidates(deliveries, name_pattern).drop("file_size")))
+    hint = scan_hint(claims, *FILE_KEY)
+    opened = OpenedFiles(deliveries, _due_files(lake, registry, claims, hint, is_whole))
+    if "location" in deliveries.columns:
+        lake.report_problems(UNREADABLE_FILES, opened.unreadable)
     if partition_owners(lake).exists() and opened.files.isEmpty():
         return table
     files = opened.files.select("*", key_of_delivery()).fillna(0, "records")
-    if outbound:
-        export_files(lake, deliveries, files, outbound)
     concurrently(
         lake.spark,
         lambda: table.write(opened.records(["folder", key_of_delivery()]), clustered=True, replacing=files),
@@ -189,9 +154,10 @@ def ingest_permit_files(
     )
     changed = loaded = files.where(F.col("records") > 0)
     if ingested.exists():
-        changed = loaded.unionByName(files.where(F.col("records") == 0).join(ingested.read(), FILE_KEY, "left_semi"))
+        emptied = files.where(F.col("records") == 0).join(ingested.read().where(hint), FILE_KEY, "left_semi")
+        changed = loaded.unionByName(emptied)
     path, columns = join_path(F.col("folder"), F.col("file_name")).alias("file_path"), F.size("header").alias("columns")
     ingested.merge(changed.select(*FILE_KEY, "file_id", path, "file_size", "modified_at", "records", columns, "header"))
-    registry.add(loaded.withColumn("partition_set", F.lit(choose.RAW_FILES)))
+    registry.add(loaded.withColumn("partition_set", F.lit(choose.RAW_FILES)), hint)
     partition_owners(lake).merge(files.select(*FILE_KEY, "file_id", "modified_at", "records"))
     return table

@@ -1,5 +1,7 @@
 """The lake's own copy of the partition registry."""
 
+import threading
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from plumbline.sinks.lake import Lake
 _SCHEMA = TABLE_SCHEMAS["partition_registry"]
 _KEY_COLUMNS = ["partition_key", "partition_set", "folder"]
 
+# A table takes one writer at a time, but stages that run side by side all register keys.
+_turns: dict[str, threading.Lock] = {}
+
 
 def _now() -> Column:
     return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
@@ -20,21 +25,24 @@ class Registry:
     """The keys that a lake knows. A lake without a registry starts with a copy of ``initial``."""
 
     def __init__(self, lake: Lake, initial: DataFrame | None = None):
-        self._table = lake.merged("partition_registry")
-        if initial is not None and not self._table.version():
-            self._table.replace(initial.select(*_KEY_COLUMNS, "registered_at"))
+        self._table = lake.merged("partition_registry", sorted_by=REGISTRY_KEY)
+        self._turn = _turns.setdefault(self._table.path, threading.Lock())
+        with self._turn:
+            if initial is not None and not self._table.version():
+                self._table.replace(initial.select(*_KEY_COLUMNS, "registered_at"))
 
     def read(self) -> DataFrame:
         """The registered keys as they are now. Later changes don't show in the returned frame."""
         return self._table.read(_SCHEMA)
 
-    def _entries(self, keys: DataFrame) -> DataFrame:
-        unknown = join_null_safe(keys.select(*_KEY_COLUMNS).distinct(), self.read(), REGISTRY_KEY, "left_anti")
+    def _entries(self, keys: DataFrame, hint: Column | str = "true") -> DataFrame:
+        unknown = join_null_safe(keys.select(*_KEY_COLUMNS).distinct(), self.read().where(hint), REGISTRY_KEY, "anti")
         return unknown.withColumn("registered_at", _now())
 
-    def add(self, keys: DataFrame) -> int:
-        """Register those of the keys that are not known yet, and return their number."""
-        return self._table.merge(self._entries(keys)).rows
+    def add(self, keys: DataFrame, hint: Column | str = "true") -> int:
+        """Register those of the keys that are not known yet, and return their number. ``hint`` is a ``scan_hint``."""
+        with self._turn:
+            return self._table.merge(self._entries(keys, hint)).rows
 
     def apply(self, changes: DataFrame) -> None:
         """Add and remove keys, as their ``action`` says, in one step. All other rows stay as they are.
@@ -48,6 +56,7 @@ class Registry:
             added = added.withColumn("folder", F.lit(None).cast("string"))
         if removed.isEmpty():
             self.add(added)
-        else:
+            return
+        with self._turn:
             kept = join_null_safe(self.read(), removed, matched_on, "left_anti")
             self._table.replace(kept.union(self._entries(added)))

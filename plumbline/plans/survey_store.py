@@ -1,22 +1,26 @@
 """Storing the survey's releases and the county codes, and publishing permits in the survey's layout."""
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.digests import content_digest
 from plumbline.operators import county_codes, survey, survey_layout
+from plumbline.operators.joins import Lookup, scan_hint
 from plumbline.operators.ordering import rebalance
 from plumbline.scratch import materialize
 from plumbline.session import concurrently
 from plumbline.sinks.files import write_files
 from plumbline.sinks.filesystem import FileSystem
 from plumbline.sinks.lake import Lake
-from plumbline.sinks.tables import MergedTable, PartitionedTable, last_written
-from plumbline.sources.folders import read_visible_files
+from plumbline.sinks.tables import Cursor, MergedTable, PartitionedTable
+from plumbline.sources.folders import list_folders
 
-REJECTED_SURVEY_INPUT = "rejected_survey_input"
+log = logging.getLogger(__name__)
 
-_MONTHS_SCHEMA = "file_name string, digest bigint, months array<struct<permit_month:string,month_digest:bigint>>"
+REJECTED_SURVEY_INPUT = "rejected_survey_input"
 
 
 def survey_rows(lake: Lake) -> PartitionedTable:
@@ -31,7 +35,7 @@ def stored_reports(lake: Lake) -> DataFrame:
 
 def survey_files(lake: Lake) -> MergedTable:
     """For each monthly release that was read: its status, width, id columns, number of lines and digest."""
-    return lake.merged("survey_files", last_written("file_name"))
+    return lake.keyed("survey_files", "file_name")
 
 
 def current_survey(lake: Lake) -> MergedTable:
@@ -39,25 +43,28 @@ def current_survey(lake: Lake) -> MergedTable:
     return lake.merged("current_survey", survey.latest_reports)
 
 
-def months_reported(lake: Lake) -> DataFrame:
-    """Each stored release's months, with a ``month_digest`` of the units that it reports for them.
+def months_reported(lake: Lake) -> MergedTable:
+    """An index from each month to the stored releases on it, with a ``month_digest`` of the units that they report.
 
-    They are worked out once for each state of a release, and kept.
+    It is brought up to date from the releases that have changed. A month that a release has lost gets a null digest.
     """
-    table = lake.merged("survey_months", last_written("file_name"))
-    state = ["file_name", "digest"]
-    unread = materialize(survey_files(lake).read().select(state).join(table.read(_MONTHS_SCHEMA), state, "left_anti"))
-    if not unread.isEmpty():
-        units = survey_rows(lake).read_partitions(unread).where(F.col("measure") == "Units")
+    table = lake.keyed("survey_months", "permit_month", "file_name")
+    cursor = Cursor(survey_files(lake), table.name)
+    if cursor.is_behind:
+        changed = cursor.changes().select("file_name")
+        units = survey_rows(lake).read_partitions(changed).where(F.col("measure") == "Units")
         months = (
-            units.groupBy("file_name", F.col("survey_date").alias("permit_month"))
+            units.groupBy(F.col("survey_date").alias("permit_month"), "file_name")
             .agg(content_digest(*survey.LONG_COLUMNS).alias("month_digest"))
             .where(F.col("permit_month").rlike(r"\A\d{6}\z"))
-            .groupBy("file_name")
-            .agg(F.collect_list(F.struct("permit_month", "month_digest")).alias("months"))
         )
-        table.merge(unread.join(months, "file_name", "left"))
-    return table.read(_MONTHS_SCHEMA).select("file_name", F.inline("months"))
+        if table.has_rows():
+            before = table.read().where(scan_hint(changed, "file_name")).join(changed, "file_name", "left_semi")
+            both = months.join(before.withColumnRenamed("month_digest", "old"), ["permit_month", "file_name"], "full")
+            months = both.where("NOT month_digest <=> old").drop("old")
+        table.merge(months)
+        cursor.advance()
+    return table
 
 
 def county_code_rows(lake: Lake) -> PartitionedTable:
@@ -67,7 +74,7 @@ def county_code_rows(lake: Lake) -> PartitionedTable:
 
 def county_code_files(lake: Lake) -> MergedTable:
     """For each code file that was read: its number of rows and columns, and its digest."""
-    return lake.merged("county_code_files", last_written("file_name"))
+    return lake.keyed("county_code_files", "file_name")
 
 
 def ingest_releases(lake: Lake, lines: DataFrame) -> PartitionedTable:
@@ -97,6 +104,28 @@ def ingest_county_codes(lake: Lake, files: DataFrame) -> PartitionedTable:
     return table
 
 
+def ingest_changed_releases(lake: Lake, lines: DataFrame) -> None:
+    """Load those of the releases that are new or have changed."""
+    _ingest_changed(lake, lines, survey.release_digests(lines), survey_files(lake), ingest_releases)
+
+
+def ingest_changed_codes(lake: Lake, files: DataFrame) -> None:
+    """Load those of the code files that are new or have changed."""
+    _ingest_changed(lake, files, county_codes.file_sizes(files), county_code_files(lake), ingest_county_codes)
+
+
+def _ingest_changed(lake: Lake, rows: DataFrame, digests: DataFrame, files_read: MergedTable, ingest: Callable) -> None:
+    if files_read.exists():
+        digests = materialize(digests)
+        known = files_read.read().where(scan_hint(digests, "file_name"))
+        changed = Lookup(digests.join(known, ["file_name", "digest"], "left_anti").select("file_name"))
+        if changed.rows.isEmpty():
+            log.info("%s is up to date", files_read.name)
+            return
+        rows = rows.join(changed.join_side, "file_name", "left_semi")
+    ingest(lake, rows)
+
+
 def id_column_names(lake: Lake, lines: DataFrame) -> DataFrame:
     """The id column names of every usable file. Files that lack a header line are reported."""
     layouts = lake.report("survey_layouts", survey.layouts(lines))
@@ -129,7 +158,7 @@ def publish_permit_totals(lake: Lake, modelled: DataFrame, folder: str) -> DataF
     parent, _, name = folder.rpartition("/")
     files = survey_layout.release_files(totals)
     if FileSystem(lake.spark, folder).exists(folder):
-        files = survey_layout.with_leftovers_emptied(materialize(files), read_visible_files(lake.spark, [folder]))
+        files = survey_layout.with_leftovers_emptied(materialize(files), list_folders(lake.spark, [folder]))
     files = files.withColumn("dest_folder", F.lit(name))
     receipts = lake.report("published_releases", write_files(files, parent or "."))
     if failed := receipts.dropna(subset="error").first():

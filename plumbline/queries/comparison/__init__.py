@@ -6,7 +6,7 @@ from plumbline.models import rules
 from plumbline.operators import comparison, permit_updates, survey
 from plumbline.operators.joins import Lookup
 from plumbline.plans import modelling
-from plumbline.plans.refresh import Refresh
+from plumbline.plans.refresh import Extras, Refresh
 from plumbline.sinks.lake import Lake
 from plumbline.sources.inputs import RawInputs
 from plumbline.sources.tables import read_spread, read_table
@@ -19,6 +19,15 @@ def refresh_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.comparison.read().drop("file_id", "state_fips", "county_fips")
 
 
+def refresh_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route and land what the feeds offer, load what the listings announce, and carry both to the comparison."""
+    lake = Lake.scratch(spark)
+    extras = Extras(outbound=lake.path("outbound"), landing=lake.path("landing"), announced_only=True)
+    refresh = Refresh(lake, RawInputs(spark, data_dir), extras)
+    refresh.run()
+    return refresh.read_comparison()
+
+
 def compare_permits_with_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each permit with the units that any release reports for its place, month and unit group."""
     reports = survey.reports(read_spread(spark, data_dir, "survey_lines"))

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.operators import deliveries, permit_csv
-from plumbline.plans import intake
+from plumbline.plans import intake, landing
+from plumbline.plans.outbox import Outbox
 from plumbline.plans.registry import Registry
 from plumbline.schemas import PERMIT_CELLS
 from plumbline.sinks.lake import Lake
 from plumbline.sources.tables import read_deliveries, read_table, with_file_size
 
+_COPY = ("dest_name", "size_bytes", "sha256")
+
 
 def route_release_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort delivered names into weekly, imputation and issued-date files, and register the new ones."""
@@ -34,7 +37,7 @@ def discover_permit_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_permit_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the newest delivery of each weekly file to a landing folder, unless it is empty or malformed."""
     lake = Lake.scratch(spark)
-    return intake.land_weekly_files(lake, read_deliveries(spark, data_dir), lake.path("landing"))
+    return landing.land_weekly_files(lake, read_deliveries(spark, data_dir), lake.path("landing"))
 
 
 def ingest_permit_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,11 +48,25 @@ def ingest_permit_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*deliveries.FILE_KEY, "row_no", *PERMIT_CELLS)
 
 
+def _sent_outbound(spark: SparkSession, data_dir: str, transfer_log: DataFrame | None = None) -> DataFrame:
+    lake, files = Lake.scratch(spark), read_deliveries(spark, data_dir)
+    outbox = Outbox(lake)
+    outbox.add_files(deliveries.new_files(files, read_table(spark, data_dir, "partition_registry")))
+    if transfer_log is not None:
+        outbox.add_failed_uploads(transfer_log)
+    outbox.send(files, lake.path("outbound"))
+    return outbox.read()
+
+
 def export_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy each new permit file, byte for byte, to its feed's outbound folder, with size and digest."""
-    lake, files = Lake.scratch(spark), read_deliveries(spark, data_dir)
-    new = deliveries.new_files(files, read_table(spark, data_dir, "partition_registry"))
-    return intake.export_files(lake, files, new, lake.path("outbound"))
+    return _sent_outbound(spark, data_dir).select(*deliveries.FILE_KEY, *_COPY)
+
+
+def resend_failed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the new permit files and the failed uploads into an outbox, send them, and show where each stands."""
+    entries = _sent_outbound(spark, data_dir, read_table(spark, data_dir, "transfer_log"))
+    return entries.select(*deliveries.FILE_KEY, "reason", "logged_failures", "status", "file_id", *_COPY)
 
 
 def check_permit_layouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plumbline.classify import features, scoring
 from plumbline.classify.cleaning import Lexicon
-from plumbline.classify.features import GENERAL, Name, training_sets
+from plumbline.classify.features import CITY, GENERAL, Name, training_sets
 from plumbline.classify.predictions import LABEL_PAIR, PREDICTION_COLUMNS
 from plumbline.classify.training import fit_classifiers
 from plumbline.models import rules
@@ -81,7 +81,17 @@ def label_ingested_files(spark: SparkSession, data_dir: str) -> DataFrame:
     extras = Extras(labeller=labelling.Labeller(lake, _lexicon(spark, data_dir)))
     refresh = Refresh(lake, RawInputs(spark, data_dir), extras)
     refresh.run(["permits", "labels"])
-    return refresh.labelled.read()
+    return refresh.labelled.read().drop("fit_id")
+
+
+def relabel_after_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label the permits with a fit on one city's examples, refit on all, and show which stored labels that changes."""
+    lake, labelled = Lake.scratch(spark), _labelled(spark, data_dir)
+    labels = labelling.StoredLabels(lake, _lexicon(spark, data_dir))
+    for examples in (labelled.where(features.in_subset(CITY, "juris_name")), labelled):
+        fit_classifiers(lake, examples, training_sets(subsets=[GENERAL]))
+        labels.update(_permits(spark, data_dir))
+    return labels.changes()
 
 
 def compare_classifier_subsets(spark: SparkSession, data_dir: str) -> DataFrame:

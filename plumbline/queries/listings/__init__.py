@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.operators import folder_tree, listings
 from plumbline.plans import intake
+from plumbline.plans.published import PublishedFiles
 from plumbline.plans.registry import Registry
 from plumbline.sinks.lake import Lake
+from plumbline.sources.inputs import RawInputs
 from plumbline.sources.tables import read_spread, read_table
 
 
@@ -21,6 +23,15 @@ def discover_published_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.discover_published_files(lake, registry, read_table(spark, data_dir, "listing_pages"))
 
 
+def load_published_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each release and code file that the listing pages newly announce, and record where it came from."""
+    lake, inputs = Lake.scratch(spark), RawInputs(spark, data_dir)
+    files = PublishedFiles(lake)
+    files.discover(Registry(lake, inputs.registry()), inputs.listing_pages())
+    files.load(inputs)
+    return files.read().drop("url").withColumnRenamed("file_name", "filename")
+
+
 def flatten_folder_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all folders and files of each site, to any depth."""
     return folder_tree.flatten(read_table(spark, data_dir, "listing_pages"))

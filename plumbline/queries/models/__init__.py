@@ -86,5 +86,5 @@ def refresh_active_models(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     extras = Extras(outbound=lake.path("outbound"), active_models=_active_models(spark, data_dir))
     refresh = Refresh(lake, RawInputs(spark, data_dir), extras)
-    refresh.run(["permits", "models", "grid"])
+    refresh.run(["permits", "export", "models", "grid"])
     return refresh.read_grid()

@@ -1,17 +1,35 @@
-"""The logs of earlier runs and transfers."""
+"""Where outputs go, and the logs of earlier runs and transfers."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.models.registry import active_versions, table_name
+from plumbline.models.registry import ModelRegistry, active_versions, table_name
 from plumbline.operators import run_log, transfers
+from plumbline.plans.sharing import store_by_templates
+from plumbline.sinks.lake import Lake
+from plumbline.sinks.templated import PathTemplates
 from plumbline.sources.tables import read_table
 
+# Where the ready-made query puts each data set. The dwellings have no template.
+TEMPLATES = {
+    "cm_permit_files": "share/{filename} {partition_path}.parquet",
+    "cm_models_permit_month_v0.0.2": "exports/{filename}/{partition_path}.parquet",
+    "cm_models_unit_group_v0.0.2": "exports/{filename}/{partition_path}.parquet",
+    "cm_models_jurisdiction_v0.0.2": "{upstream_partition_key}/{filename}/{partition_path}.parquet",
+}
+
 
 def resolve_output_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out a safe storage path for each planned output, from its name, key and template."""
     return run_log.planned_paths(read_table(spark, data_dir, "run_events"))
 
 
+def store_by_path_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each weekly file's permits and model values where their templates say, and count them there."""
+    lake, permits = Lake.scratch(spark), read_table(spark, data_dir, "permits")
+    templates = PathTemplates(lake.path("shared"), TEMPLATES)
+    return store_by_templates(lake, templates, permits, ModelRegistry().standard()).drop("location", "error")
+
+
 def latest_output_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where each data set was last written, as a pattern for reading all its partitions."""
     return run_log.latest_locations(read_table(spark, data_dir, "run_events"))

@@ -1,18 +1,33 @@
 """The few file operations that table bookkeeping needs, on any file system that Spark can reach."""
 
 import re
+import sys
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# Tasks carry this module's functions with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def as_arrow_uri(qualified: str) -> str:
-    """A path that has its scheme and is not percent-encoded, as Arrow spells it."""
-    uri = re.sub(r"\Afile:/+", "file:///", qualified)
-    return quote(re.sub(r"\As3[an]:", "s3:", uri), safe=":/@")
+# What Arrow raises for a file that it cannot reach.
+FILE_ERRORS = (OSError, pa.ArrowInvalid)
+
+
+def open_store(location: str) -> tuple[fs.FileSystem, str]:
+    """For use in tasks: Arrow's file system and path for a path that has its scheme and is not percent-encoded."""
+    uri = re.sub(r"\Afile:/+", "file:///", location)
+    return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe=":/@"))
+
+
+def literally(path: str) -> str:
+    """The path, such that Hadoop doesn't take it for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
 class FileSystem:
@@ -26,10 +41,6 @@ class FileSystem:
         """The path with the scheme and host that Spark would assume for it."""
         return self._files.makeQualified(self._path(path)).toString()
 
-    def arrow_uri(self, path: str) -> str:
-        """The path as Arrow spells it. Without a scheme it is on Spark's default file system, not a local disk."""
-        return as_arrow_uri(self.qualified(path))
-
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a folder with a new name in ``parent``, and remove just that folder at the end of the block."""
@@ -49,6 +60,11 @@ class FileSystem:
         for index in reversed(range(len(entries))):
             yield entries[index].getPath().getName()
 
+    def subfolders(self, folder: str) -> list[str]:
+        """The paths of the folders inside a folder; none if it is absent."""
+        entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
+        return [f"{folder}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory()]
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:
@@ -58,11 +74,15 @@ class FileSystem:
 
     def create(self, path: str, text: str = "") -> None:
         """Write a new small file, which appears under its name whole or not at all."""
-        unfinished = self._path(f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp")
-        stream = self._files.create(unfinished, False)
+        unfinished = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp"
+        self.overwrite(unfinished, text)
+        if not self._files.rename(self._path(unfinished), self._path(path)):
+            raise OSError(f"could not create {path}")
+
+    def overwrite(self, path: str, text: str) -> None:
+        """Write a small file in place. A stop can leave it cut short."""
+        stream = self._files.create(self._path(path), True)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._files.rename(unfinished, self._path(path)):
-            raise OSError(f"could not create {path}")

@@ -3,14 +3,16 @@
 import json
 import logging
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from plumbline.scratch import empty_frame, new_folder
+from plumbline.sinks.bucketed import BucketedTable
 from plumbline.sinks.filesystem import FileSystem
-from plumbline.sinks.tables import Fold, MergedTable, PartitionedTable, Receipt
+from plumbline.sinks.tables import Fold, MergedTable, PartitionedTable, Receipt, last_written
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +44,18 @@ class Lake:
         """The table of this name whose partitions can be replaced singly by ``keys``."""
         return PartitionedTable(self.spark, name, self.path(name), self._record, keys)
 
-    def merged(self, name: str, fold: Fold | None = None) -> MergedTable:
+    def bucketed(self, name: str, *keys: str, block: Column) -> BucketedTable:
+        """As ``partitioned``, and bucketed by ``block``. A new one gets as many buckets as a shuffle has partitions."""
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return BucketedTable(self.spark, name, self.path(name), self._record, keys, block, buckets)
+
+    def merged(self, name: str, fold: Fold | None = None, sorted_by: Sequence[str] = ()) -> MergedTable:
         """The table of this name that rows are merged into."""
-        return MergedTable(self.spark, name, self.path(name), self._record, fold)
+        return MergedTable(self.spark, name, self.path(name), self._record, fold, sorted_by=sorted_by)
+
+    def keyed(self, name: str, *keys: str) -> MergedTable:
+        """The merged table of this name in which a row replaces any earlier one with its ``keys``."""
+        return self.merged(name, last_written(*keys), keys)
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the current state of table ``name`` and return the stored copy."""

@@ -10,9 +10,10 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,9 @@ Fold = Callable[[DataFrame], DataFrame]
 _SCHEMA_FILE = "_schema.json"
 _FOLDERS_PER_PATTERN = 64
 
+# The kinds of write to a merged table. Those whose name ends in "full" supersede all earlier ones.
+_INCREMENT, _REPLACEMENT, _COMPACTION = "increment", "full", "compacted-full"
+
 
 @dataclass(frozen=True)
 class Receipt:
@@ -128,7 +132,7 @@ class PartitionedTable(_Table):
         self._declare(rows.schema)
         placed, counter = _counted(self._with_folders(rows if clustered else rebalance(rows, self.keys, split_by)))
         writer = placed.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS)
-        writer.partitionBy(*self._folder_columns).parquet(self.path)
+        self._save(writer.partitionBy(*self._folder_columns))
         receipt = self._receipt(rows, counter, "/".join(f"{column}=*" for column in self._folder_columns))
         if outdated:
             self._empty_folders_of(outdated)
@@ -136,6 +140,9 @@ class PartitionedTable(_Table):
             log.warning("%s: the output is empty and replaces nothing", self.name)
         return receipt
 
+    def _save(self, writer: DataFrameWriter) -> None:
+        writer.parquet(self.path)
+
     def _files_of(self, partitions: DataFrame) -> set[str]:
         return set(map(unquote, self.read_partitions(partitions).inputFiles()))
 
@@ -164,7 +171,7 @@ class PartitionedTable(_Table):
     def read_partitions(
         self, wanted: DataFrame, if_absent: StructType | str | None = None, skip_damaged: bool = False
     ) -> DataFrame:
-        """The rows of the partitions that ``wanted`` lists, by all their keys or by the leading ones.
+        """The rows of the partitions that ``wanted`` lists once each, by all their keys or by the leading ones.
 
         They are read by path, so no other partition is listed or opened, however many are wanted. One name is
         collected for each, fewer than the names of their files, which any scan collects.
@@ -172,7 +179,7 @@ class PartitionedTable(_Table):
         keys = [key for key in self.keys if key in wanted.columns]
         if not keys or keys != self.keys[: len(keys)]:
             raise ValueError(f"partitions of {self.name} are named by {', '.join(self.keys)}")
-        folders = sorted(wanted.select(_folder_name(keys)).distinct().toArrow()[0].to_pylist())
+        folders = sorted(set(wanted.select(_folder_name(keys)).toArrow()[0].to_pylist()))
         # Hadoop looks up alternatives with a slash one by one, and skips absent ones. The schema file, which scans
         # ignore, keeps a pattern from matching nothing.
         groups = (folders[at : at + _FOLDERS_PER_PATTERN] for at in range(0, len(folders), _FOLDERS_PER_PATTERN))
@@ -214,6 +221,8 @@ class MergedTable(_Table):
     rows, so it costs the same however large the table is. ``fold`` reduces the rows that several writes
     hold for one key to the current row; it is applied on reading and, every ``max_increments`` merges,
     to write a full copy that takes their place. Superseded folders are left for the operator to expire.
+
+    Files are kept ``sorted_by`` some columns, so that a filter on these reads a few pages of each, however large.
     """
 
     def __init__(
@@ -224,9 +233,10 @@ class MergedTable(_Table):
         on_write: Callable[[Receipt], None],
         fold: Fold | None = None,
         max_increments: int = 32,
+        sorted_by: Sequence[str] = (),
     ):
         super().__init__(spark, name, path, on_write)
-        self._fold, self._max_increments = fold, max_increments
+        self._fold, self._max_increments, self._sorted_by = fold, max_increments, sorted_by
 
     def live_folders(self) -> list[str]:
         """The names of the folders that make up the table, newest first."""
@@ -234,22 +244,29 @@ class MergedTable(_Table):
         for name in self._files.names_descending(f"{self.path}/_committed"):
             if not name.startswith("."):
                 live.append(name)
-            if name.endswith("-full"):
+            if name.endswith(_REPLACEMENT):
                 break
         return live
 
     def version(self) -> int:
         """How many writes have changed the table."""
-        live = self.live_folders()
-        return int(live[0].partition("-")[0]) if live else 0
+        return max(map(_version_of, self.live_folders()), default=0)
 
     def read(self, if_absent: StructType | str | None = None) -> DataFrame:
         """The current rows. Later writes don't change the returned frame."""
-        live, schema = self.live_folders(), self._schema(if_absent)
-        if not live:
+        return self.read_folders(self.live_folders(), if_absent)
+
+    def read_folders(self, folders: Sequence[str], if_absent: StructType | str | None = None) -> DataFrame:
+        """The folded rows of some of the writes."""
+        schema = self._schema(if_absent)
+        if not folders:
             return empty_frame(self.spark, schema)
-        rows = self._reader(schema).parquet(*[f"{self.path}/{folder}/rows" for folder in live])
-        return self._fold(rows).select(*schema.names) if self._fold and len(live) > 1 else rows
+        rows = self._reader(schema).parquet(*[f"{self.path}/{folder}/rows" for folder in folders])
+        return self._fold(rows).select(*schema.names) if self._fold and len(folders) > 1 else rows
+
+    def has_rows(self) -> bool:
+        """Whether the table has any row. Its markers tell, so this takes no Spark job."""
+        return any(self._files.read_text(f"{self.path}/_committed/{name}") != "0" for name in self.live_folders())
 
     def merged_sources(self) -> DataFrame | None:
         """The names, in column ``source``, that merges gave as their sources; None if none did."""
@@ -264,21 +281,60 @@ class MergedTable(_Table):
 
     def replace(self, rows: DataFrame, sources: DataFrame | None = None) -> Receipt:
         """Make ``rows`` the whole table, and ``sources`` all its sources."""
-        return self._commit(rows, sources, "full")
+        return self._commit(rows, sources, _REPLACEMENT)
 
     def merge(self, rows: DataFrame, sources: DataFrame | None = None) -> Receipt:
         """Add ``rows``, which must be folded already, and in the same step note their ``sources``."""
         if len(self.live_folders()) > self._max_increments:
-            self._commit(self.read(), self.merged_sources(), "full")
-        return self._commit(rows, sources, "increment")
+            self._commit(self.read(), self.merged_sources(), _COMPACTION)
+        return self._commit(rows, sources, _INCREMENT)
 
     def _commit(self, rows: DataFrame, sources: DataFrame | None, kind: str) -> Receipt:
         self._declare(rows.schema)
         folder = f"{self.version() + 1:010d}-{uuid.uuid4().hex[:8]}-{kind}"
-        counted, counter = _counted(rows)
+        counted, counter = _counted(rows.sortWithinPartitions(*self._sorted_by) if self._sorted_by else rows)
         write_new(counted, f"{self.path}/{folder}/rows")
         if sources is not None:
             write_new(sources.toDF("source"), f"{self.path}/{folder}/sources")
-        if kind == "full" or counter.get["rows"]:
-            self._files.create(f"{self.path}/_committed/{folder}")
+        if kind != _INCREMENT or counter.get["rows"]:
+            self._files.create(f"{self.path}/_committed/{folder}", str(counter.get["rows"]))
         return self._receipt(rows, counter, f"{folder}/rows")
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.partition("-")[0])
+
+
+class Cursor:
+    """How far one ``reader`` has followed a merged table, so that its work follows the changes and not the table.
+
+    The ``stamp`` names all else that the reader's results depend on. The cursor ``starts_over``, offering the whole
+    table, if it is new or was left under another stamp, or if unread increments have been superseded.
+    """
+
+    def __init__(self, table: MergedTable, reader: str, stamp: str = ""):
+        self._table, self._files = table, FileSystem(table.spark, table.path)
+        self._file = f"{table.path}/_cursors/{quote(reader, safe='')}"
+        live, seen = table.live_folders(), self._position(stamp)
+        self._newest = max(map(_version_of, live), default=0)
+        self._unread = [folder for folder in live if _version_of(folder) > (seen or 0)]
+        if seen and live and live[-1].endswith(_COMPACTION) and _version_of(live[-1]) == seen + 1:
+            # This copy holds just what the reader has seen.
+            self._unread.pop()
+        self.starts_over = seen is None or any(folder.endswith(_REPLACEMENT) for folder in self._unread)
+        self.is_behind = table.exists() and (self.starts_over or bool(self._unread))
+
+    def changes(self) -> DataFrame:
+        """The current rows of the keys that were written since the cursor was last advanced."""
+        return self._table.read_folders(self._unread)
+
+    def advance(self, stamp: str = "") -> None:
+        """Note that the ``changes`` are dealt with. A stop before that has them offered again."""
+        self._files.overwrite(self._file, json.dumps({stamp: self._newest}))
+
+    def _position(self, stamp: str) -> int | None:
+        try:
+            return json.loads(self._files.read_text(self._file)).get(stamp) if self._files.exists(self._file) else None
+        except (json.JSONDecodeError, Py4JJavaError):
+            log.warning("%s is damaged, so all of %s is looked at again", self._file, self._table.name)
+            return None

@@ -1,6 +1,6 @@
 """Watching folders for new files, and starting the queries that take them in."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,10 @@ from plumbline.operators.deliveries import FILES_PER_POLL
 from plumbline.schemas import TABLE_SCHEMAS
 from plumbline.scratch import released_afterwards
 from plumbline.sinks.lake import Lake
-from plumbline.sources.folders import as_deliveries, utf8_text
+from plumbline.sources.by_path import with_content, with_file_id
+from plumbline.sources.folders import utf8_text
 from plumbline.sources.tables import table_path
-
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from plumbline.streaming.folder_source import Watched, stream_folder_changes
 
 # Spark ignores files that are a week older than the newest it has seen, unless told to wait longer.
 _MAX_FILE_AGE = "36500d"
@@ -45,19 +45,31 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, polling: Polling
     return _reader(spark, TABLE_SCHEMAS[name], polling).parquet(pattern)
 
 
-def stream_drop_folders(spark: SparkSession, pattern: str, polling: Polling) -> DataFrame:
-    """The files that arrive in the folders matching ``pattern``, as a stream of deliveries."""
-    return as_deliveries(_reader(spark, _BINARY_FILE_SCHEMA, polling).format("binaryFile").load(pattern))
+def stream_changes(lake: Lake, name: str, watched: Sequence[Watched], polling: Polling) -> DataFrame:
+    """For the lake's query of this name: the files that appear, change or vanish in the watched folders."""
+    # With a source in Python, Spark gives a query that stops when idle only one batch. That has to take all files.
+    files_per_poll = None if polling.stop_when_idle else polling.files_per_poll
+    return stream_folder_changes(lake.spark, watched, f"{_checkpoint(lake, name)}/polls", files_per_poll)
+
+
+def stream_drop_folders(lake: Lake, name: str, folders: Sequence[str], polling: Polling) -> DataFrame:
+    """For the lake's query of this name: the files that arrive or change in the folders, as unopened deliveries."""
+    changes = stream_changes(lake, name, [Watched(name, str(folder)) for folder in folders], polling)
+    return with_file_id(changes.dropna(subset="file_size").drop("source"))
 
 
-def stream_survey_folder(spark: SparkSession, folder: str, polling: Polling) -> DataFrame:
-    """The UTF-8 releases that arrive in a folder, as a stream of survey lines."""
+def stream_survey_folder(lake: Lake, name: str, folder: str, polling: Polling) -> DataFrame:
+    """For the lake's query of this name: the lines of the UTF-8 releases that arrive or change in a folder."""
     text = F.regexp_replace(utf8_text(F.col("content")), r"\r?\n\z", "")
     lines = F.posexplode(F.split(text, r"\r?\n")).alias("line_no", "line")
-    numbered = stream_drop_folders(spark, folder, polling).select("file_name", lines)
+    numbered = with_content(stream_drop_folders(lake, name, [folder], polling)).select("file_name", lines)
     return numbered.withColumn("line_no", F.col("line_no").cast("bigint"))
 
 
+def _checkpoint(lake: Lake, name: str) -> str:
+    return lake.path(f"{name}_checkpoint")
+
+
 def start(
     lake: Lake,
     name: str,
@@ -77,4 +89,4 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{polling.interval_seconds} seconds")
-    return writer.option("checkpointLocation", lake.path(f"{name}_checkpoint")).start()
+    return writer.option("checkpointLocation", _checkpoint(lake, name)).start()

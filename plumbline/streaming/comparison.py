@@ -69,8 +69,9 @@ class SurveyComparison:
         return touched
 
     def _pair_again(self, touched: Lookup) -> None:
+        months = touched.rows.select("permit_month").distinct()
         cells, reports = (
-            table.read_partitions(touched.rows).join(touched.join_side, _PLACE_MONTH, "left_semi")
+            table.read_partitions(months).join(touched.join_side, _PLACE_MONTH, "left_semi")
             for table in (self._cells, self._reports)
         )
         totals = (

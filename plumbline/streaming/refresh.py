@@ -1,66 +1,85 @@
 """Keeping all tables of a refresh current while files arrive."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plumbline.plans import intake
 from plumbline.plans.refresh import Extras, Refresh
-from plumbline.scratch import materialize
+from plumbline.scratch import materialize, released_afterwards
+from plumbline.session import moved_to
 from plumbline.sinks.lake import Lake
-from plumbline.sources import folders
-from plumbline.sources.inputs import ArrivedInputs, RawInputs
-from plumbline.sources.tables import spread, with_file_size
-from plumbline.streaming.arrivals import Polling, start, stream_drop_folders, stream_table
+from plumbline.sources.inputs import RAW_FOLDERS, ArrivedInputs, RawInputs
+from plumbline.streaming.arrivals import Polling, start, stream_changes, stream_table
+from plumbline.streaming.folder_source import Watched
 
-# For each source, where its raw files lie and how they are read.
-_RAW_FILES = {
-    "permit_files": ("drop/*", folders.read_visible_files),
-    "survey_lines": ("survey/*", folders.read_survey_files),
-    "county_code_files": ("county_codes/*", folders.read_county_code_files),
-}
+_NAME = "continuous_refresh"
 
 
 class ContinuousRefresh:
-    """Runs the stages of a refresh on each batch of permit files, survey releases and county code files.
+    """Runs the stages of a refresh on each batch of permit files, survey releases, code files and listing pages.
 
     It writes the same tables as a batch refresh and keeps the same notes of what they stand for, so either takes up
-    where the other left off. The three sources run as one query, which gives each table a single writer.
+    where the other left off. All sources run as one query, which gives each table a single writer.
 
-    Of raw files only the names are streamed. A batch opens them as a refresh does, so huge ones are read in splits.
+    Of raw files only the names are streamed, whenever one appears, changes or vanishes. A batch chooses among them and
+    opens them as a refresh does, so both end with the same tables. Stages that a batch has no news for cost nothing.
     """
 
     def __init__(self, lake: Lake, inputs: RawInputs, extras: Extras = Extras()):
         self._lake, self._inputs, self._extras = lake, inputs, extras
+        self._folders = [name for name in RAW_FOLDERS if not inputs.has_table(name)]
+        self._tables = [name for name in RAW_FOLDERS if name not in self._folders]
+        if extras.announced_only:
+            self._tables.append("listing_pages")
+
+    def run(self, polling: Polling = Polling()) -> None:
+        """Watch for good or, if ``polling`` says so, until a poll finds nothing new."""
+        if not (polling.stop_when_idle and self._folders):
+            self.start(polling).awaitTermination()
+            return
+        query = self.start(replace(polling, stop_when_idle=False, interval_seconds=0))
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
 
     def start(self, polling: Polling = Polling()) -> StreamingQuery:
-        tagged = [self._stream(name, polling).select(F.struct("*").alias(name)) for name in _RAW_FILES]
+        """Do what is due without new files, such as failed copies and outdated labels. Then start the query."""
+        spark, location = self._lake.spark, self._inputs.location
+        if intake.partition_owners(self._lake).exists():
+            with released_afterwards(spark):
+                self._refresh({})
+        streams = {name: stream_table(spark, location, name, polling) for name in self._tables}
+        tagged = [rows.select(F.lit(name).alias("source"), F.struct("*").alias(name)) for name, rows in streams.items()]
+        if self._folders:
+            changes = stream_changes(self._lake, _NAME, self._watched(), polling)
+            tagged.append(changes.select("source", F.struct("*").alias("file")))
         arrivals = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-        return start(self._lake, "continuous_refresh", arrivals, polling, self.write_batch)
+        return start(self._lake, _NAME, arrivals, polling, self.write_batch)
 
     def write_batch(self, arrivals: DataFrame, batch_id: int) -> None:
-        stored = materialize(arrivals)
-        by_source = [self._opened(name, stored.dropna(subset=name).select(f"{name}.*")) for name in _RAW_FILES]
-        Refresh(self._lake, ArrivedInputs(*by_source, self._inputs.registry()), self._extras).run()
+        stored, arrived = moved_to(self._lake.spark, materialize(arrivals)), {}
+        for name in stored.agg(F.collect_set("source")).first()[0]:
+            column = "file" if name in self._folders else name
+            arrived[name] = stored.where(F.col("source") == name).select(f"{column}.*")
+        self._refresh(arrived)
 
     def read(self) -> DataFrame:
         """The comparison as of the last batch. Before the first, there is no table to read."""
         return Refresh(self._lake, self._inputs, self._extras).read_comparison()
 
-    def _stream(self, name: str, polling: Polling) -> DataFrame:
-        """The rows of a source's table if the input location has that, and otherwise each new file's ``location``."""
-        spark, location = self._lake.spark, self._inputs.location
-        if self._inputs.has_table(name):
-            rows = stream_table(spark, location, name, polling)
-            return with_file_size(rows) if name == "permit_files" else rows
-        pattern, _ = _RAW_FILES[name]
-        return stream_drop_folders(spark, f"{location}/{pattern}", polling).select("location")
+    def _refresh(self, arrived: dict[str, DataFrame]) -> None:
+        unreadable = self._lake.merged(intake.UNREADABLE_FILES)
+        if "permit_files" in self._folders and not self._extras.landing and unreadable.has_rows():
+            again = unreadable.read()
+            arrived["permit_files"] = arrived.get("permit_files", again).unionByName(again, allowMissingColumns=True)
+        Refresh(self._lake, ArrivedInputs(self._inputs, arrived), self._extras).run()
 
-    def _opened(self, name: str, arrived: DataFrame) -> DataFrame:
-        """A batch of ``_stream`` as rows of the source. The names collected are those of one poll."""
-        if "location" not in arrived.columns:
-            return spread(arrived)
-        _, read = _RAW_FILES[name]
-        paths = [row.location for row in arrived.collect()]
-        return read(self._lake.spark, folders.existing_paths(self._lake.spark, paths))
+    def _watched(self) -> list[Watched]:
+        own = [Watched("permit_files", folder) for folder in self._inputs.drop_folders]
+        usual = [Watched(name, self._inputs.folder(name), name == "permit_files") for name in self._folders]
+        return own + [place for place in usual if not (own and place.source == "permit_files")]

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
+from plumbline import cli
 from plumbline.session import build_session
 from plumbline.sinks.lake import Lake
 
@@ -15,7 +16,7 @@ settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark():
+def spark(tmp_path_factory):
     # No result may depend on the time zone, so the tests run in one with an odd offset and summer time.
     # As on a cluster, a task that fails is tried again.
     session = build_session(
@@ -25,7 +26,8 @@ def spark():
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -41,3 +43,17 @@ def data_dir() -> str:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def raw(tmp_path) -> Path:
+    """An input location without files."""
+    (tmp_path / "raw").mkdir()
+    return tmp_path / "raw"
+
+
+@pytest.fixture
+def run(spark, raw, lake, monkeypatch):
+    """Runs a command from ``raw`` to ``lake``, unless its arguments name other locations."""
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    return lambda command, *more: cli.main([command, "--input", str(raw), "--output", lake.root, *map(str, more)])

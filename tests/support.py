@@ -125,7 +125,7 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def parquet_files(folder) -> dict[Path, int]:
     """The Parquet files below a folder, each with the time it was written."""
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet") if path.is_file()}
 
 
 def evaluate(function, values, schema: str = "value string") -> list:

@@ -14,7 +14,7 @@ from plumbline.plans import restart
 from plumbline.session import concurrently
 from plumbline.sinks.files import write_files
 from plumbline.sinks.lake import Lake
-from plumbline.sinks.tables import MergedTable, last_written
+from plumbline.sinks.tables import Cursor, MergedTable, last_written
 from tests.support import frame, parquet_files, rows_of
 
 SCHEMA = "key string, n int"
@@ -109,6 +109,26 @@ def test_merges_fold_and_are_compacted(spark, tmp_path):
     assert rows_of(table.merged_sources()) == [(f"file {n}",) for n in range(5)]
 
 
+def test_a_cursor_offers_each_change_until_it_is_advanced_also_across_a_compaction(spark, tmp_path):
+    table = MergedTable(spark, "t", str(tmp_path), lambda receipt: None, last_written("key"), max_increments=2)
+    assert not Cursor(table, "prompt").is_behind
+    for n in range(5):
+        table.merge(frame(SCHEMA, [("same", n), (f"own {n}", n)]))
+        assert Cursor(table, "prompt").is_behind
+        cursor = Cursor(table, "prompt")
+        assert rows_of(cursor.changes()) == [(f"own {n}", n), ("same", n)] and cursor.starts_over == (n == 0)
+        cursor.advance()
+        if n == 0:
+            Cursor(table, "late").advance()
+    table.merge(frame(SCHEMA, []))
+    assert not Cursor(table, "prompt").is_behind
+
+    restamped = Cursor(table, "prompt", "another stamp")
+    (tmp_path / "_cursors/prompt").write_text("damage made up for the test")
+    for cursor in (Cursor(table, "late"), restamped, Cursor(table, "prompt")):
+        assert cursor.starts_over and rows_of(cursor.changes()) == rows_of(table.read())
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, lake):
     table = lake.merged("t")
     table.replace(frame(SCHEMA, [("a", 1)]))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbline.models.combinations import join_by_position
-from plumbline.operators import comparison, deliveries, survey
+from plumbline.operators import comparison, deliveries, joins, survey
 from plumbline.operators.joins import Lookup, collect_if_few, join_null_safe, restrict
 from plumbline.operators.ordering import in_ranges, number_records, with_previous
 from plumbline.queries.catalogue import all_queries
@@ -54,11 +54,14 @@ def test_a_backfill_at_one_instant_is_queued_by_several_tasks(spark):
     ]
 
 
-@pytest.mark.parametrize("max_listed", [100, 1])
-def test_restricting_by_list_and_by_join_agree(max_listed):
+@pytest.mark.parametrize("hinted_keys", [100, 1])
+def test_restricting_gives_the_same_with_and_without_a_hint(monkeypatch, hinted_keys):
+    monkeypatch.setattr(joins, "HINTED_KEYS", hinted_keys)
     rows = frame("key string", [("a",), ("a",), ("it's é",), ("c",), (None,)])
     wanted = frame("key string", [("a",), ("a",), ("it's é",), ("absent",), (None,)])
-    assert rows_of(restrict(rows, wanted, "key", max_listed)) == [("a",), ("a",), ("it's é",)]
+    hinted = rows.where(joins.scan_hint(wanted, "key"))
+    assert rows_of(restrict(hinted, wanted, "key")) == [("a",), ("a",), ("it's é",)]
+    assert hinted.count() == (3 if hinted_keys == 100 else 5)
 
 
 def test_rows_are_collected_whole_or_not_at_all(spark):

@@ -159,7 +159,7 @@ def test_a_folder_of_releases_streams_the_lines_that_a_scan_gives(spark, lake, t
     folder, streamed = tmp_path / "survey", []
     folder.mkdir()
     (folder / "so2101c.txt").write_bytes("\ufeffé\r\n\r\nlast\r\n".encode())
-    lines = stream_survey_folder(spark, str(folder), ONE_BY_ONE)
+    lines = stream_survey_folder(lake, "lines", str(folder), ONE_BY_ONE)
     start(lake, "lines", lines, ONE_BY_ONE, lambda batch, _: streamed.extend(rows_of(batch))).awaitTermination()
     assert streamed == rows_of(read_survey_folder(spark, folder)) == release("so2101c.txt", "é", "", "last", header=[])
 
