@@ -18,6 +18,7 @@ from plumbline.plans.registry import Registry
 from plumbline.plans.restart import Progress
 from plumbline.scratch import empty_frame, materialize
 from plumbline.session import concurrently
+from plumbline.sinks.bucketed import BUCKET_KEY, BucketedTable
 from plumbline.sinks.lake import Lake
 from plumbline.sinks.tables import PartitionedTable
 
@@ -75,9 +76,9 @@ def sync_combinations(lake: Lake, registry: Registry, models: Sequence[Model]) -
     return changes.select(F.col("partition_key").alias("model_combo"), "action")
 
 
-def positional_table(lake: Lake, model: Model) -> PartitionedTable:
-    """A model's output, with rows identified by file and position rather than by record id."""
-    return lake.partitioned(f"{model.table_name}_by_position", "source_file")
+def positional_table(lake: Lake, model: Model) -> BucketedTable:
+    """A model's output, with rows identified and bucketed by file and position rather than by record id."""
+    return lake.bucketed(f"{model.table_name}_by_position", "source_file", block=combinations.position_block(*POSITION))
 
 
 def combined_table(lake: Lake, models: Sequence[Model]) -> PartitionedTable:
@@ -104,18 +105,24 @@ def store_by_position(lake: Lake, permits: DataFrame, models: Sequence[Model]) -
 def combine_stored_outputs(lake: Lake, label: str, registry: ModelRegistry) -> DataFrame:
     """Join the stored outputs that a combination's label names, store the result and return it.
 
+    Each task joins one bucket of all outputs, so nothing is shuffled unless an output has another number of buckets.
     Files whose outputs differ in length are reported: their surplus rows have no partner in the join.
     """
     models = combinations.from_label(label, registry)
-    stored = concurrently(lake.spark, *[positional_table(lake, model).read for model in models])
-    combined = combinations.join_by_position(stored, *POSITION).withColumn("model_combo", F.lit(label))
-    uneven = combinations.uneven_files({model.field: rows for model, rows in zip(models, stored)}, "source_file")
+    outputs = [positional_table(lake, model) for model in models]
+    buckets = max(output.buckets for output in outputs)
+
+    def in_buckets(output: BucketedTable) -> DataFrame:
+        rows = output.read_in_buckets()
+        return rows if output.buckets == buckets else rows.repartition(buckets, BUCKET_KEY)
+
+    stored, unmatched = concurrently(lake.spark, *[partial(in_buckets, output) for output in outputs]), Observation()
+    combined = combinations.join_by_position(stored, *POSITION, unmatched).withColumn("model_combo", F.lit(label))
     table = combined_table(lake, models)
-    concurrently(
-        lake.spark,
-        lambda: table.write(combined, clustered=True),
-        lambda: lake.report_problems("files_with_uneven_outputs", uneven),
-    )
+    table.write(combined, clustered=True)
+    # The outputs are read again only if the join has left rows over.
+    suspects = {model.field: rows.where(F.lit(unmatched.get["positions"] > 0)) for model, rows in zip(models, stored)}
+    lake.report_problems("files_with_uneven_outputs", combinations.uneven_files(suspects, "source_file"))
     return table.read_where(model_combo=label)
 
 

@@ -8,7 +8,7 @@ from plumbline.models.registry import FIELD_COLUMNS, ModelRegistry
 from plumbline.operators import survey
 from plumbline.plans import modelling
 from plumbline.plans.registry import Registry
-from tests.support import at, frame, parquet_files, permit, release, report_line, rows_of
+from tests.support import at, frame, parquet_files, permit, physical_plan, release, report_line, rows_of, scoped_setting
 
 STANDARD = "jurisdiction=v0_0_2;permit_dwellings=v0_0_2;permit_month=v0_0_2;unit_group=v0_0_2"
 
@@ -93,6 +93,29 @@ def test_outputs_of_different_length_are_reported(lake):
     assert rows_of(lake.merged("files_with_uneven_outputs").read()) == [("f", 2, 2, 2, 1)]
 
 
+def test_stored_outputs_are_joined_without_a_shuffle_and_a_large_file_by_many_tasks(spark, lake, monkeypatch):
+    monkeypatch.setattr(combinations, "_POSITION_BLOCK_BITS", 3)
+    models = ModelRegistry().standard()
+    modelling.store_by_position(lake, frame("permits", [permit(n, "f", pmt_units=str(n)) for n in range(100)]), models)
+    stored = [modelling.positional_table(lake, model).read_in_buckets() for model in models]
+    joined = combinations.join_by_position(stored, *modelling.POSITION).withColumn("task", F.spark_partition_id())
+    rows = joined.collect()
+    assert "Exchange" not in physical_plan(joined) and len({row.task for row in rows}) > 3
+    assert sorted((row.file_row_number, row.permit_dwellings) for row in rows) == [(n, str(n)) for n in range(100)]
+    assert spark.catalog.listTables() == []
+
+
+def test_outputs_with_different_numbers_of_buckets_are_joined_too(spark, lake):
+    registry, permits = ModelRegistry(), frame("permits", [permit(n, f"file {n % 9}") for n in range(30)])
+    first, *others = registry.standard()
+    with scoped_setting(spark, "spark.sql.shuffle.partitions", "3"):
+        modelling.store_by_position(lake, permits, [first])
+    modelling.store_by_position(lake, permits, others)
+    assert modelling.positional_table(lake, first).buckets == 3
+    assert modelling.combine_stored_outputs(lake, STANDARD, registry).count() == 30
+    assert not lake.merged("files_with_uneven_outputs").has_rows()
+
+
 def test_the_grid_completes_only_what_is_missing(lake):
     registry = ModelRegistry()
     permits = frame("permits", [permit(1, "f", pmt_units=""), permit(2, "g")])
