@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Collection, Iterator, Mapping
+from itertools import permutations, product
 
 import ahocorasick
 import pyarrow as pa
@@ -10,6 +11,28 @@ from pyspark.sql import DataFrame
 from plumbline.llm.frames import map_texts, text_bytes
 from plumbline.llm.license_expressions import family, is_permitted, licenses_in, to_postfix
 
+# How the Creative Commons attribution licences, and each of their further conditions, are spelt.
+_ATTRIBUTION = ("cc by", "cc attribution", "creative commons attribution", "creative commons by")
+_CONDITIONS = {
+    "nc": ("nc", "noncommercial", "non commercial"),
+    "nd": ("nd", "noderivs", "noderivatives", "no derivs", "no derivatives", "no derivative works"),
+    "sa": ("sa", "sharealike", "share alike"),
+}
+
+
+def _creative_commons_notices() -> dict[str, str]:
+    """Attribution with up to two further conditions, in any order and spelling."""
+    return {
+        " ".join(spelling): "-".join(["cc-by", *sorted(conditions)])
+        for count in range(3)
+        for conditions in permutations(_CONDITIONS, count)
+        for spelling in product(_ATTRIBUTION, *map(_CONDITIONS.get, conditions))
+    }
+
+
+# What a text is that reserves all rights and grants none.
+RESERVED = "proprietary"
+
 # Phrases of licence notices, each with the family of licences that it names.
 NOTICES = {
     "gnu general public license": "gpl",
@@ -25,19 +48,10 @@ NOTICES = {
     "isc license": "isc",
     "mozilla public license": "mpl",
     "eclipse public license": "epl",
-    "cc by": "cc-by",
-    "cc by sa": "cc-by-sa",
-    "cc by nd": "cc-by-nd",
-    "cc by nc": "cc-by-nc",
-    "cc by nc sa": "cc-by-nc-sa",
-    "cc by nc nd": "cc-by-nc-nd",
-    "creative commons attribution": "cc-by",
-    "creative commons attribution sharealike": "cc-by-sa",
-    "creative commons attribution noderivatives": "cc-by-nd",
-    "creative commons attribution noncommercial": "cc-by-nc",
+    **_creative_commons_notices(),
     "cc0 1 0": "cc0",
     "free and unencumbered software released into the public domain": "unlicense",
-    "all rights reserved": "proprietary",
+    "all rights reserved": RESERVED,
 }
 
 # Families of licences that ask for no more than attribution.
@@ -69,12 +83,14 @@ def scan_licenses(
     * ``doc_id``, ``n_words``;
     * ``notices`` and ``tags``: every finding, overlapping ones too, with the number of its first word, from 0;
     * ``labels``: the families of licences that they name, distinct and sorted;
-    * ``expression``: all terms found, joined by ``and``. Of notices that start at one word, the longest counts;
+    * ``expression``: all terms found, joined by ``and``. Of notices that start at one word, the longest counts. A
+      reservation of all rights counts only in a text that grants none;
     * ``permitted``: whether that expression can be met with the ``allowed`` licences; null if there are no terms;
     * ``score``: the strongest evidence that the text declares terms, from 0 for none to 1 for a well-formed tag.
 
     A null or empty text has no words and no findings. A malformed tag is listed but sets no terms. Repeated rows and
-    null ids are scanned like any others, and columns other than ``doc_id`` and ``text`` are ignored.
+    null ids are scanned like any others, and columns other than ``doc_id`` and ``text`` are ignored. A long text
+    needs some ten times its size in memory. An empty table gives no rows.
     """
     scanner = LicenseScanner(notices, allowed)
 
@@ -111,7 +127,8 @@ class LicenseScanner:
         labels.update(family(name) for postfix in declared.values() for name in licenses_in(postfix))
         longest = {word: label for word, _, label in notices}
         terms = {f"({value})" if len(postfix) > 1 else postfix[0] for value, postfix in declared.items()}
-        expression = " and ".join(sorted({*terms, *longest.values()})) or None
+        terms.update(longest.values())
+        expression = " and ".join(sorted(terms - {RESERVED} or terms)) or None
         permitted = is_permitted(to_postfix(expression), self._allowed) if expression else None
         score = max(TAG_EVIDENCE * bool(declared), NOTICE_EVIDENCE * bool(notices), MALFORMED_TAG_EVIDENCE * bool(tags))
         judged_tags = [(word, value, parsed[value] is not None) for word, value in tags]

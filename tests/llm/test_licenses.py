@@ -5,8 +5,8 @@ from hypothesis import strategies as st
 from plumbline.llm import queries
 from plumbline.llm.equivalent_sql import BASE_LICENSE_NOTICES
 from plumbline.llm.license_expressions import is_permitted, to_postfix
-from plumbline.llm.licenses import scan_licenses
-from tests.llm.corpus import duckdb_documents, ordered, texts_frame
+from plumbline.llm.licenses import NOTICES, PERMISSIVE, LicenseScanner, scan_licenses
+from tests.llm.corpus import duckdb_documents, ordered, terms_of, texts_frame
 from tests.support import rows_of
 
 OPERATORS = st.sampled_from(["and", "or"])
@@ -35,7 +35,7 @@ def test_tags_and_notices_become_terms():
     scanned = scan_licenses(texts_frame(texts))
     assert rows_of(scanned, "doc_id", "labels", "expression", "permitted", "score") == [
         (0, ["bsd", "gpl"], "((gpl-2.0+ with linux-syscall-note) or bsd-3-clause)", True, 1.0),
-        (1, ["mit", "proprietary"], "mit and proprietary", False, 1.0),
+        (1, ["mit", "proprietary"], "mit", True, 1.0),
         (2, ["cc-by", "cc-by-nc"], "cc-by-nc", False, 0.75),
         (3, [], None, None, 0.25),
         (4, [], None, None, 0.0),
@@ -46,6 +46,40 @@ def test_tags_and_notices_become_terms():
     )
 
 
+@pytest.fixture(scope="module")
+def scanner() -> LicenseScanner:
+    return LicenseScanner(NOTICES, PERMISSIVE)
+
+
+@pytest.mark.parametrize(
+    "text, expression, permitted",
+    [
+        ("Creative Commons Attribution 4.0 International", "cc-by", True),
+        ("Creative Commons Attribution Non-Commercial License", "cc-by-nc", False),
+        ("Creative Commons Attribution-NoDerivs 3.0", "cc-by-nd", False),
+        ("Creative Commons Attribution-Share Alike 3.0", "cc-by-sa", False),
+        ("CC BY-No Derivative Works-NonCommercial", "cc-by-nc-nd", False),
+        ("All rights reserved.\n\nRedistribution and use in source and binary forms, with or without", "bsd", True),
+        ("All rights reserved.", "proprietary", False),
+    ],
+)
+def test_conditions_restrict_a_licence_and_a_grant_overrides_a_reservation(scanner, text, expression, permitted):
+    assert scanner.scan(text.encode())[4:6] == (expression, permitted)
+
+
+@settings(max_examples=200)
+@given(st.lists(st.sampled_from([*NOTICES, *" ".join(NOTICES).upper().split()[:90], "-", "é"]), max_size=9).map(" ".join))
+def test_the_automaton_finds_what_trying_every_phrase_at_every_word_does(scanner, text):
+    words = terms_of(text)
+    stretches = [(start, " ".join(words[start:end])) for end in range(len(words) + 1) for start in range(end)]
+    expected = [(start, phrase, NOTICES[phrase]) for start, phrase in stretches if phrase in NOTICES]
+    assert scanner.scan(text.encode())[1] == sorted(expected)
+
+
+def test_every_phrase_names_its_licence(scanner):
+    assert {phrase: scanner.scan(f"({phrase.title()})".encode())[4] for phrase in NOTICES} == NOTICES
+
+
 @settings(max_examples=300)
 @given(EXPRESSIONS, st.sets(st.sampled_from("abcd")))
 def test_and_binds_tighter_than_or_as_in_python(expression, allowed):
