@@ -58,7 +58,8 @@ def near_duplicate_groups(
     Shingles are runs of words with A-Z in lower case, repeats included; a shorter text is one shingle. A null text, or
     one without words, has the fingerprint 0. Fingerprints within ``max_distance`` bits are linked, and ``component_id``
     is the smallest id that links lead to; it is null only if all ids of the group are. Repeated rows are all returned.
-    Columns other than ``doc_id`` and ``text`` are ignored.
+    Columns other than ``doc_id`` and ``text`` are ignored. A long text needs some ten times its size in memory. An
+    empty table gives no rows.
     """
     prints = _fingerprints(documents, shingle_words)
     groups = _groups(prints, max_distance)
@@ -129,15 +130,16 @@ def fingerprint_links(
 def key_masks(n_prints: int, max_distance: int) -> list[int]:
     """Signed masks, under one of which any two fingerprints within ``max_distance`` are equal.
 
-    More fingerprints get more and longer keys, which keeps the trees small. The links found are the same.
+    A mask keeps only as many bits of its blocks as it takes to bring the trees down to some tens of nodes. So more
+    fingerprints get more and longer keys, and the links found are the same.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("the distance must be from 0 to 63")
-    key_bits = math.log2(max(n_prints / _MEAN_TREE_NODES, 1))
+    key_bits = math.ceil(math.log2(max(n_prints / _MEAN_TREE_NODES, 2)))
     equal = next((n for n in (1, 2) if 64 * n / (max_distance + n) >= key_bits), 3)
     n_blocks = max_distance + equal
-    blocks = [sum(1 << bit for bit in range(block, 64, n_blocks)) for block in range(n_blocks)]
-    return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(blocks, equal)]
+    choices = [[1 << bit for bit in range(64) if bit % n_blocks in own] for own in combinations(range(n_blocks), equal)]
+    return [(sum(bits[:key_bits]) + 2**63) % 2**64 - 2**63 for bits in choices]
 
 
 def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:

@@ -75,6 +75,12 @@ def test_any_three_bits_leave_one_key_unchanged(n_prints, n_keys):
     assert all(any(not mask & sum(bits) for mask in masks) for bits in combinations([1 << n for n in range(64)], 3))
 
 
+@pytest.mark.parametrize("n_prints", [10_000, 300_000])
+def test_trees_have_tens_of_nodes_at_any_size(n_prints):
+    prints = np.random.default_rng(0).integers(-(2**63), 2**63, n_prints)
+    assert all(32 <= n_prints / len(np.unique(prints & mask)) <= 64 for mask in key_masks(n_prints, 3))
+
+
 def test_a_long_chain_and_a_hub_are_each_one_component():
     chain = random.Random(0).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(1000, 4000)), (7000, 7000)]
