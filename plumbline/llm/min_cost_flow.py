@@ -1,5 +1,6 @@
 """Routing the words of overlapping pools to the quotas of sources, with as little repetition as possible."""
 
+import math
 from collections import deque
 from collections.abc import Hashable, Mapping
 
@@ -32,28 +33,48 @@ class FlowNetwork:
         return self._room[arc ^ 1]
 
     def saturate(self, origin: int, sink: int) -> None:
-        """Send the greatest flow at the least cost, along successive shortest paths."""
-        while path := self._cheapest_path(origin, sink):
-            amount = min(self._room[arc] for arc in path)
-            for arc in path:
-                self._room[arc] -= amount
-                self._room[arc ^ 1] += amount
+        """Send the greatest flow at the least cost. All paths of one cost are filled together (Dinitz, 1970)."""
+        while (distances := self._distances(origin, self._leaving, self._cost))[sink] < math.inf:
+            cheapest = self._arcs_along(distances, self._leaving, self._cost)
+            steps = [1] * len(self._head)
+            while (levels := self._distances(origin, cheapest, steps))[sink] < math.inf:
+                self._block(origin, sink, self._arcs_along(levels, cheapest, steps))
 
-    def _cheapest_path(self, origin: int, sink: int) -> list[int]:
-        """Bellman-Ford with a queue, since reverse arcs have negative costs."""
-        distance, reached_by, queue = {origin: 0}, {}, deque([origin])
+    def _distances(self, origin: int, leaving: list[list[int]], lengths: list[int]) -> list[float]:
+        """Over the arcs that have room. Bellman-Ford with a queue, since reverse arcs have negative costs."""
+        distances, queue = [math.inf] * len(leaving), deque([origin])
+        distances[origin] = 0
         while queue:
             node = queue.popleft()
-            for arc in self._leaving[node]:
-                head, through = self._head[arc], distance[node] + self._cost[arc]
-                if self._room[arc] and (head not in distance or through < distance[head]):
-                    distance[head], reached_by[head] = through, arc
-                    queue.append(head)
-        path, node = [], sink
-        while node in reached_by:
-            path.append(reached_by[node])
-            node = self._head[path[-1] ^ 1]
-        return path
+            for arc in leaving[node]:
+                if self._room[arc] and (through := distances[node] + lengths[arc]) < distances[self._head[arc]]:
+                    distances[self._head[arc]] = through
+                    queue.append(self._head[arc])
+        return distances
+
+    def _arcs_along(self, distances: list[float], leaving: list[list[int]], lengths: list[int]) -> list[list[int]]:
+        return [
+            [arc for arc in arcs if distance + lengths[arc] == distances[self._head[arc]]]
+            for distance, arcs in zip(distances, leaving)
+        ]
+
+    def _block(self, origin: int, sink: int, untried: list[list[int]]) -> None:
+        """Fill paths over these arcs, which form no cycle, until none is left. A dead end is never tried twice."""
+        path: list[int] = []
+        while untried[origin]:
+            node = self._head[path[-1]] if path else origin
+            if node == sink:
+                amount = min(self._room[arc] for arc in path)
+                for arc in path:
+                    self._room[arc] -= amount
+                    self._room[arc ^ 1] += amount
+                path.clear()
+            elif not untried[node]:
+                untried[self._head[path.pop() ^ 1]].pop()
+            elif self._room[untried[node][-1]]:
+                path.append(untried[node][-1])
+            else:
+                untried[node].pop()
 
 
 def route(

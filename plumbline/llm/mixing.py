@@ -20,6 +20,7 @@ from plumbline.llm.bulky_documents import split_draws
 from plumbline.llm.components import component_roots
 from plumbline.llm.frames import WORD, arrow_schema, store, whole_text
 from plumbline.llm.min_cost_flow import route
+from plumbline.llm.repeats import Repeats
 from plumbline.operators.joins import join_lookup, join_null_safe
 from plumbline.operators.ordering import number_in_order
 
@@ -65,13 +66,14 @@ class Mixer:
 
     Documents are drawn whole, so a source can miss its target by half a document at each cut. That is a bulky one only
     where the others are too few to make up for it. The same ``seed`` gives the same mix however the input is
-    partitioned. Ids may be null or used twice; rows that agree in id, text and sources are drawn together. Other
-    columns are carried along, whatever their names.
+    partitioned. Ids may be null or used twice; rows that agree in id, text, sources and size are drawn one by one,
+    and which of them is open. Other columns are carried along, whatever their names. An empty table gives no rows.
     """
 
     def __init__(self, documents: DataFrame, sources: Column | None = None, size: Column | None = None, seed: int = 0):
         sources = F.array("source") if sources is None else sources
         has_size = whole_text().rlike(WORD) if size is None else size.cast("bigint") > 0
+        lot = F.xxhash64(F.lit(seed), "doc_id", "text", *([] if size is None else [size]))
         size = F.regexp_count(whole_text(), F.lit(WORD)) if size is None else size
         self._described = documents.select(
             F.struct("*").alias("document"),
@@ -79,9 +81,11 @@ class Mixer:
             F.sort_array(F.array_distinct(sources.cast("array<string>"))).alias("pool"),
             F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
             has_size.alias("has_size"),
-            F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"),
+            lot.alias("lot"),
         )
-        self._inventory = store(self._described.drop("document"))
+        measured = store(self._described.drop("document"))
+        self._repeats = Repeats(measured, ["pool"])
+        self._inventory = self._repeats.with_own_lots(measured)
         self._pools = store(self._inventory.groupBy("pool").agg(F.sum("size").alias("pool_size")))
 
     def source_sizes(self) -> DataFrame:
@@ -99,8 +103,8 @@ class Mixer:
 
     def mix(self, targets: DataFrame, max_passes: int) -> DataFrame:
         """The input rows, each as many times as ``allot`` draws it."""
-        copies = self._drawn(self._described, targets, max_passes).select("document", F.explode("drawn_for"))
-        return copies.select("document.*")
+        drawn = self._drawn(self._repeats.with_own_lots(self._described), targets, max_passes)
+        return drawn.select("document", F.explode("drawn_for")).select("document.*")
 
     def _drawn(self, rows: DataFrame, targets: DataFrame, max_passes: int) -> DataFrame:
         lots = join_lookup(self._inventory, self._pools, ["pool"])

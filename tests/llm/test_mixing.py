@@ -1,5 +1,5 @@
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plumbline.llm import queries
 from plumbline.llm.bulky_documents import split_draws
-from plumbline.llm.min_cost_flow import STEPS_PER_PASS, route
+from plumbline.llm.min_cost_flow import STEPS_PER_PASS, FlowNetwork, route
 from plumbline.llm.mixing import Mixer, capped_targets, weigh_in_turn
 from tests.llm.corpus import ordered, words_of
 from tests.support import frame, rows_of
@@ -27,11 +27,11 @@ def reshared_targets(sizes: dict) -> dict:
 
 
 def test_each_source_comes_within_half_a_document_of_its_target(spark, corpus):
-    sizes, repeated_sizes, source_of = Counter(), defaultdict(Counter), {}
+    sizes, longest, source_of = Counter(), Counter(), {}
     for row in corpus.rows:
         size = len(words_of(row["text"]))
         sizes[row["source"]] += size
-        repeated_sizes[row["source"]][row["doc_id"], row["text"]] += size
+        longest[row["source"]] = max(longest[row["source"]], size)
         source_of[row["doc_id"], size] = row["source"]
     targets, taken = reshared_targets(sizes), Counter()
     mixed = rows_of(queries.source_mix(spark, corpus.folder))
@@ -41,7 +41,7 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, corpus):
         assert (source_size, target) == (sizes[source], pytest.approx(targets[source]))
         assert words in (0, size, 2 * size)
         taken[source] += words
-    assert all(abs(taken[source] - targets[source]) <= max(repeated_sizes[source].values()) / 2 + 1 for source in sizes)
+    assert all(abs(taken[source] - targets[source]) <= longest[source] / 2 + 1 for source in sizes)
 
 
 @pytest.mark.parametrize("scale", [1, 30], ids=["all bulky", "none bulky"])
@@ -68,6 +68,25 @@ def test_short_documents_make_up_for_a_very_long_one(spark):
     assert dict(mixed.groupBy("source").agg(F.sum(F.length("text") / 2)).collect()) == wanted
 
 
+def test_a_cut_can_fall_among_equal_rows():
+    rows = [(7, "w " * 10, "a")] * 1000 + [(None, "w " * 10, source) for source in "bc" * 5]
+    mixer = Mixer(frame("doc_id bigint, text string, source string", rows))
+    targets = frame(TARGETS, [("a", 14_500.0), ("b", 30.0), ("c", 70.0)])
+    drawn = Counter(source for row in mixer.allot(targets, 2).collect() for source in row.drawn_for)
+    assert drawn == Counter(row.source for row in mixer.mix(targets, 2).collect()) == {"a": 1450, "b": 3, "c": 7}
+
+
+def test_thousands_of_membership_patterns_take_few_searches(monkeypatch):
+    chance, searches, search = random.Random(0), [], FlowNetwork._distances
+    monkeypatch.setattr(FlowNetwork, "_distances", lambda *arguments: searches.append(1) or search(*arguments))
+    pools = {tuple(n for n in range(12) if pattern >> n & 1): chance.randint(1, 999) for pattern in range(1, 4096)}
+    quotas = {source: sum(pools.values()) * (source + 1) // 52 for source in range(12)}
+    given = Counter()
+    for (_, source), words in route(pools, quotas, max_passes=2).items():
+        given[source] += words
+    assert given == quotas and len(searches) < 100
+
+
 def test_very_many_sources_get_their_weights_and_targets():
     chance = random.Random(0)
     sizes = {source: int(chance.paretovariate(2) * 100) for source in [None, "é", *map(str, range(20_000))]}
