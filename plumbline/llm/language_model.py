@@ -10,17 +10,19 @@ Counts stay in a table. A bounded list of the commonest words goes to the tasks;
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.frames import arrow_schema, map_texts, portions, store, whole_text
+from plumbline.llm.frames import BATCH_BYTES, arrow_schema, map_texts, store, text_bytes, whole_text
 from plumbline.llm.log_bilinear import LEARNING_RATE, LogBilinear, Trainer
+from plumbline.llm.repeats import Repeats
 
 SMOOTHING = 0.1
 OWN_CLASSES = 256
@@ -28,6 +30,8 @@ SHARED_CLASSES = 256
 # The list that tasks hold has at most so many words of at most so many bytes. No result depends on its length.
 LISTED_WORDS = 1 << 18
 LISTED_BYTES = 64
+# A copy of the model is trained on about so many tokens before the copies are averaged.
+GROUP_TOKENS = 1 << 20
 
 # The token that ends every text. No word is empty, so it can't be mistaken for one.
 END = b""
@@ -81,8 +85,8 @@ class WordClasses:
         """The classes before each token, and its own. What lies before the start of a text counts as ``END``."""
         own = len(self.masses) - SHARED_CLASSES
         classes = np.where((places >= 0) & (places < own), places, own + endings(tokens.distinct))
-        targets = classes.astype(np.int16)[tokens.codes]
-        contexts = np.full((len(targets), context), END_CLASS, np.int16)
+        targets = classes.astype(np.min_scalar_type(len(self.masses)))[tokens.codes]
+        contexts = np.full((len(targets), context), END_CLASS, targets.dtype)
         for lag in range(1, context + 1):
             same_text = tokens.owners[lag:] == tokens.owners[:-lag]
             contexts[lag:, lag - 1] = np.where(same_text, targets[:-lag], END_CLASS)
@@ -104,7 +108,8 @@ class LanguageModel:
 
         Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``score`` (the model's log10
         probability of the text) and ``base_score`` (that of a smoothed unigram model). A null or empty text has the
-        one token ``END``. Columns other than ``doc_id`` and ``text`` are ignored.
+        one token ``END``. Columns other than ``doc_id`` and ``text`` are ignored. A long text needs some twenty
+        times its size in memory. An empty table gives no rows.
         """
         classes, network = self.classes, self.network
         texts = documents.select("doc_id", whole_text().alias("text"))
@@ -134,12 +139,17 @@ def train_language_model(
     epochs: int = 1,
     seed: int = 0,
     listed_words: int = LISTED_WORDS,
+    own_classes: int = OWN_CLASSES,
+    group_tokens: int = GROUP_TOKENS,
 ) -> LanguageModel:
     """Count all tokens of the ``text`` of ``documents``, and train the network on all of them.
 
-    An epoch deals the texts into ``shares``. For each share, every task trains the current model on its part, and the
-    results are averaged. Null texts are empty, and repeated rows count each time. Without rows, no word is known and
-    all classes are equally likely.
+    An epoch deals the rows into ``shares``, and each share into groups, by a seeded hash of ``doc_id`` and ``text``.
+    Each group trains a copy of the current model, and the copies are averaged. So the model depends on the rows and the
+    ``seed``, and not on partitions or cores. The ``own_classes`` commonest words are predicted singly.
+
+    Null texts are empty, and repeated rows count each time. Without rows, no word is known and all classes are equally
+    likely.
     """
     texts = documents.select(whole_text().alias("text"))
     per_portion = map_texts(texts, _word_counts, "word binary, ending int, occurrences bigint")
@@ -149,11 +159,15 @@ def train_language_model(
     tokens, words = np.zeros((2, SHARED_CLASSES), np.int64)
     for ending, occurrences, distinct in counts.groupBy("ending").agg(F.sum("occurrences"), F.count("*")).collect():
         tokens[ending], words[ending] = occurrences, distinct
-    classes = _word_classes(_commonest(counts, max(listed_words, OWN_CLASSES)), tokens + SMOOTHING * (words + 1))
+    listed = _commonest(counts, max(listed_words, own_classes))
+    classes = _word_classes(listed, own_classes, tokens + SMOOTHING * (words + 1))
 
     network = LogBilinear.untrained(classes.unigram, context, dimensions, seed)
+    rows = documents.select(F.xxhash64(F.lit(seed), "doc_id", whole_text()).alias("lot"), text_bytes())
+    rows, groups = Repeats(rows).with_own_lots(rows), int(tokens.sum()) // (shares * group_tokens) + 1
     for step in range(epochs * shares):
-        share = texts.where(F.pmod(F.xxhash64("text", F.lit(step // shares)), F.lit(shares)) == step % shares)
+        dealt = rows.withColumn("group", F.pmod(F.xxhash64("lot", F.lit(step // shares)), F.lit(shares * groups)))
+        share = dealt.where(F.col("group") % shares == step % shares)
         network = _train_share(share, classes, network, LEARNING_RATE / math.sqrt(step + 1), [seed, step])
     return LanguageModel(counts.drop("ending"), int(tokens.sum()), int(words.sum()), classes, network)
 
@@ -177,37 +191,51 @@ def _commonest(counts: DataFrame, bound: int) -> pa.Table:
     return pa.concat_tables([pa.table([[END], [ends]], schema=listed.schema), listed])
 
 
-def _word_classes(listed: pa.Table, ending_masses: np.ndarray) -> WordClasses:
+def _word_classes(listed: pa.Table, own_classes: int, ending_masses: np.ndarray) -> WordClasses:
     """Give the first listed words classes of their own, and take them out of their endings' classes."""
     words, counts = listed["word"].combine_chunks().cast(pa.binary()), listed["occurrences"].to_numpy()
-    own_counts = counts[:OWN_CLASSES]
-    moved = np.bincount(endings(words[:OWN_CLASSES]), own_counts + SMOOTHING * (own_counts > 0), SHARED_CLASSES)
+    own_counts = counts[:own_classes]
+    moved = np.bincount(endings(words[:own_classes]), own_counts + SMOOTHING * (own_counts > 0), SHARED_CLASSES)
     return WordClasses(words, counts, np.concatenate([own_counts + SMOOTHING, ending_masses - moved]))
 
 
 def _train_share(
     texts: DataFrame, classes: WordClasses, network: LogBilinear, rate: float, seed: list[int]
 ) -> LogBilinear:
-    """The mean of the models that the tasks arrive at, weighted by their tokens."""
+    """The mean of the models that each ``group`` arrives at, in the order of its ``lot``, weighted by its tokens."""
     schema = "examples bigint, weights array<float>"
-    fields = arrow_schema(schema)
-    classes = WordClasses(pa.concat_arrays([classes.words[:OWN_CLASSES]]), classes.counts[:OWN_CLASSES], classes.masses)
+    fields, own = arrow_schema(schema), len(classes.masses) - SHARED_CLASSES
+    classes = WordClasses(pa.concat_arrays([classes.words[:own]]), classes.counts[:own], classes.masses)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = Trainer(network, classes.unigram, rate, [*seed, TaskContext.get().partitionId()])
-        for batch in batches:
-            for portion in portions(batch["text"]):
-                tokens = Tokens.of(batch["text"][portion])
+        rows = (row for batch in batches for row in zip(batch["group"].to_pylist(), batch["text"].to_pylist()))
+        for group, members in groupby(rows, itemgetter(0)):
+            trainer = Trainer(network, classes.unigram, rate, [*seed, group])
+            for portion in _in_portions(map(itemgetter(1), members)):
+                tokens = Tokens.of(portion)
                 trainer.learn(*classes.examples(tokens, classes.places(tokens), network.context))
-        if trainer.examples:
             yield pa.record_batch([[trainer.examples], [trainer.model.weights]], schema=fields)
 
-    weights = texts.mapInArrow(train, schema).select("examples", F.posexplode("weights").alias("place", "weight"))
-    mean = F.sum(F.col("weight").cast("double") * F.col("examples")) / F.sum("examples")
-    averaged = weights.groupBy("place").agg(mean.alias("weight")).toArrow().sort_by("place")
+    in_order = texts.repartition("group").sortWithinPartitions("group", "lot").select("group", "text")
+    weights = in_order.mapInArrow(train, schema).select("examples", F.posexplode("weights").alias("place", "weight"))
+    # Sums of decimals are exact, so their order doesn't matter.
+    total = F.sum(F.col("weight").cast("decimal(15,9)") * F.col("examples")).cast("double")
+    averaged = weights.groupBy("place").agg((total / F.sum("examples")).alias("weight")).toArrow().sort_by("place")
     return network.with_weights(averaged["weight"].to_numpy()) if averaged.num_rows else network
 
 
+def _in_portions(texts: Iterator[bytes]) -> Iterator[pa.Array]:
+    """Runs of texts of about ``BATCH_BYTES``, cut by their sizes alone and not where Spark's batches end."""
+    portion, size = [], 0
+    for text in texts:
+        if size >= BATCH_BYTES:
+            yield pa.array(portion, pa.binary()).view(pa.string())
+            portion, size = [], 0
+        portion.append(text)
+        size += len(text) + 1
+    yield pa.array(portion, pa.binary()).view(pa.string())
+
+
 def _partial_scores(rows: pa.RecordBatch, classes: WordClasses, network: LogBilinear) -> list:
     """All that a task can say of its texts, and the words whose counts it doesn't have."""
     tokens = Tokens.of(rows["text"])
