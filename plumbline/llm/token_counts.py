@@ -1,6 +1,9 @@
 """Token counts by byte-pair merging, without producing the tokens."""
 
-from heapq import heapify, heappop, heappush
+from array import array
+from collections import defaultdict
+from functools import partial
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -19,25 +22,41 @@ REMEMBERED_BYTES = 64
 def count_merges(text: str, ranks: dict[str, float]) -> int:
     """How many merges turn the characters of ``text`` into pieces: lowest rank first, leftmost among equals.
 
-    Symbols form a doubly linked list and are known by where they start. The heap holds pairs of neighbours that make
-    a piece; an entry is out of date once either of its symbols has grown or gone.
+    Symbols form a doubly linked list and are known by where they start. A heap yields the pairs of neighbours that make
+    a piece; one is out of date if the symbols at its place no longer make a piece of its rank. The heap holds only
+    what is due: pairs of a higher rank wait in a compact array for that rank, so a character takes some 20 bytes.
     """
     size = len(text)
     rank_of = ranks.get
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    heap = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(text[at : at + 2])) is not None]
-    heapify(heap)
-    merges = 0
-    while heap:
-        _, left, right, end = heappop(heap)
-        if following[left] != right or following[right] != end:
-            continue
-        following[left], following[right], preceding[end] = end, -1, left
-        merges += 1
-        if left and (rank := rank_of(text[preceding[left] : end])) is not None:
-            heappush(heap, (rank, preceding[left], left, end))
-        if end < size and (rank := rank_of(text[left : following[end]])) is not None:
-            heappush(heap, (rank, left, end, following[end]))
+    following, preceding = array("i", range(1, size + 2)), array("i", range(-1, size))
+    waiting: dict[float, array] = defaultdict(partial(array, "i"))
+    for left in range(size - 1):
+        if (rank := rank_of(text[left : left + 2])) is not None:
+            waiting[rank].append(left)
+    waiting_ranks, merges = sorted(waiting), 0
+    while waiting_ranks:
+        due = heappop(waiting_ranks)
+        places = waiting.pop(due)
+        if len(places) > 1:
+            np.frombuffer(places, np.intc).sort()
+        for place in places:
+            heap = [(due, place)]
+            while heap:
+                rank, left = heappop(heap)
+                right = following[left]
+                if right >= size or rank_of(text[left : (end := following[right])]) != rank:
+                    continue
+                following[left], following[right], preceding[end] = end, size, left
+                merges += 1
+                for start, stop in ((preceding[left], end), (left, following[end])):
+                    if start < 0 or stop > size or (rank := rank_of(text[start:stop])) is None:
+                        continue
+                    if rank <= due:
+                        heappush(heap, (rank, start))
+                        continue
+                    if rank not in waiting:
+                        heappush(waiting_ranks, rank)
+                    waiting[rank].append(start)
     return merges
 
 
@@ -64,7 +83,7 @@ class TokenCounter:
     def _count_segment(self, segment: bytes) -> int:
         text, ranks = segment.decode(), self._ranks
         # A character outside the vocabulary starts as one symbol per byte, and these never merge.
-        symbols = sum([1 if character in ranks else len(character.encode()) for character in text])
+        symbols = sum(1 if character in ranks else len(character.encode()) for character in text)
         tokens = symbols - count_merges(text, ranks)
         if len(segment) <= REMEMBERED_BYTES:
             self._remembered[segment] = tokens
@@ -76,7 +95,7 @@ def count_tokens(documents: DataFrame, model_file: str) -> DataFrame:
 
     No begin or end token is added, and the names of special tokens are ordinary text. A null or empty text has no
     bytes and no tokens, and texts of any length are counted whole. Repeated rows and null ids are counted like any
-    others. Columns other than ``doc_id`` and ``text`` are ignored.
+    others. Columns other than ``doc_id`` and ``text`` are ignored. An empty table gives no rows.
     """
     counter = TokenCounter(model_file)
 

@@ -1,3 +1,6 @@
+import random
+import tracemalloc
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -49,6 +52,14 @@ def test_every_piece_of_the_vocabulary_counts_as_in_the_library(counter, library
     assert counter.count(texts).tolist() == [len(ids) for ids in library.encode(texts, num_threads=1)]
 
 
+def test_a_long_text_without_a_break_needs_little_memory(counter, library):
+    text = "".join(random.Random(0).choices("acgt", k=200_000))
+    tracemalloc.start()
+    counted, (_, peak) = counter.count([text]), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert counted.tolist() == [len(library.encode(text))] and peak < 30 * len(text)
+
+
 def test_forgetting_counts_changes_nothing(counter, library, monkeypatch):
     monkeypatch.setattr(token_counts, "REMEMBERED_SEGMENTS", 5)
     for seed in range(3):
