@@ -7,6 +7,7 @@ the vocabulary itself never changes. Text is taken in lower case, and stretches
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +16,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from plumbline.functions.arrays import text_array
 from plumbline.llm.frames import map_texts, portions, store, valid_text, whole_text
-from plumbline.llm.lattice import Lattice, PieceTrie
+from plumbline.llm.lattice import Lattice, PieceTrie, long_log_likelihoods
 from plumbline.llm.ranges import run_starts
 from plumbline.llm.segments import Segments
 from plumbline.llm.vocabulary import PieceVocabulary
-from plumbline.operators.joins import collect_if_few
 from plumbline.sources.tables import spread
 
 UNDETERMINED = "und"
 DOCUMENTS_PER_LANGUAGE = 10_000
-MAX_LANGUAGES = 512
+LANGUAGES_PER_BLOCK = 64
+# No lattice is built for a longer stretch than this.
+LATTICE_BYTES = 4096
 # Every language spreads this share evenly over the pieces, so that an unseen piece costs the same in all of them.
 UNIFORM_SHARE = 0.01
 # The prior odds that a text is in none of the learned languages. Such a text is taken to use all pieces evenly.
@@ -35,6 +38,8 @@ _LETTER = r"\p{L}"
 _SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 # A lattice is built for about so many bytes times languages at once.
 _LATTICE_CELLS = 1 << 19
+# The best language so far and its share, the log of the text's probability in all languages so far, and that in none.
+_EVIDENCE = "struct<language:string,share:double,of_all:double,of_none:double>"
 
 
 def has_letter() -> Column:
@@ -67,6 +72,17 @@ class PieceReader:
         for run in map(slice, starts, [*starts[1:], len(segments)]):
             yield run, Lattice(self._trie, segments[run])
 
+    def log_likelihoods(self, segments: list[bytes], log_probabilities: np.ndarray) -> np.ndarray:
+        """Given a row per piece and a column per model, a row per segment with the log of its probabilities."""
+        likelihoods = np.empty((len(segments), log_probabilities.shape[1]))
+        is_long = np.fromiter(map(len, segments), np.int64, len(segments)) > LATTICE_BYTES
+        short = np.flatnonzero(~is_long)
+        for run, lattice in self.lattices([segments[place] for place in short.tolist()], log_probabilities.shape[1]):
+            likelihoods[short[run]] = lattice.log_likelihoods(log_probabilities)
+        for place in np.flatnonzero(is_long):
+            likelihoods[place] = long_log_likelihoods(self._trie, segments[place], log_probabilities)
+        return likelihoods
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
@@ -84,38 +100,54 @@ class LanguageIdentifier:
         ``lang_pred``, ``score`` (the posterior probability of that language among the learned ones) and ``known`` (that
         of the text being in any of them, which is low for gibberish and for other languages). Ties go to the first
         language by code point. A text that is null or has no letter is ``und`` with both probabilities 0, as is any
-        text if no language was learned.
-        """
+        text if no language was learned. Repeated rows get the same result, and an empty table gives no rows. A long
+        text needs some ten times its size in memory, also if it has no break.
 
-        @F.arrow_udf("lang_pred string, score double, known double")
-        def identify(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._identify(texts[portion]) for portion in portions(texts)])
-
-        predicted = documents.select(F.struct("*").alias("document"), identify(valid_text()).alias("prediction"))
-        return predicted.select("document", "prediction.*")
-
-    def _identify(self, texts: pa.Array) -> pa.StructArray:
-        names, (scores, known) = np.full(len(texts), UNDETERMINED, object), np.zeros((2, len(texts)))
-        if self.languages:
-            readable, likelihoods = self._log_likelihoods(texts)
-            joint = likelihoods[:, :-1] + self.log_priors
-            names[readable] = np.array(self.languages, object)[joint.argmax(axis=1)]
-            scores[readable] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-            learned = np.logaddexp.reduce(joint, axis=1) - np.logaddexp.reduce(self.log_priors)
-            known[readable] = np.exp(-np.logaddexp(0, likelihoods[:, -1] + np.log(UNKNOWN_ODDS) - learned))
-        columns = {"lang_pred": pa.array(names, pa.string()), "score": scores, "known": known}
-        return pa.record_batch(columns).to_struct_array()
+        A task holds the models of one block of languages. With several blocks, there is a pass for each.
+        """
+        rows = documents.select(F.struct("*").alias("document"), F.lit(None).cast(_EVIDENCE).alias("evidence"))
+        for first in range(0, len(self.languages), LANGUAGES_PER_BLOCK):
+            block = slice(first, first + LANGUAGES_PER_BLOCK)
+            models = self.languages[block], self.log_priors[block], self.log_probabilities[:, block]
+            rows = LanguageIdentifier(self.reader, *models)._with_evidence(store(rows) if first else rows)
+        evidence, log_prior = F.col("evidence"), np.logaddexp.reduce(self.log_priors, initial=-np.inf)
+        odds_of_none = F.exp(evidence["of_none"] - evidence["of_all"] + float(np.log(UNKNOWN_ODDS) + log_prior))
+        return rows.select(
+            "document",
+            F.coalesce(evidence["language"], F.lit(UNDETERMINED)).alias("lang_pred"),
+            F.coalesce(evidence["share"], F.lit(0.0)).alias("score"),
+            F.coalesce(1 / (1 + odds_of_none), F.lit(0.0)).alias("known"),
+        )
+
+    def _with_evidence(self, rows: DataFrame) -> DataFrame:
+        @F.arrow_udf(_EVIDENCE)
+        def identify(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+            return pa.concat_arrays([self._identify(texts[portion], earlier[portion]) for portion in portions(texts)])
+
+        text = F.make_valid_utf8(F.coalesce("document.text", F.lit("")))
+        return rows.withColumn("evidence", identify(text, "evidence"))
+
+    def _identify(self, texts: pa.Array, earlier: pa.StructArray) -> pa.StructArray:
+        """The ``_EVIDENCE`` of each text once these languages are added to the earlier ones. Null without a letter."""
+        is_readable, likelihoods = self._log_likelihoods(texts)
+        earlier_best, earlier_share, of_earlier, _ = earlier.flatten()
+        joint = np.column_stack([of_earlier.fill_null(-np.inf), likelihoods[:, :-1] + self.log_priors])
+        shares = np.exp(joint - joint.max(axis=1, keepdims=True))
+        shares /= shares.sum(axis=1, keepdims=True)
+        shares[:, 0] *= earlier_share.fill_null(0).to_numpy()
+        # Rounding must not decide a tie with an earlier block.
+        best = np.where(shares[:, 0] > shares.max(axis=1) * (1 - 1e-9), 0, shares.argmax(axis=1))
+        names = pc.coalesce(pa.array([None, *self.languages]).take(best), earlier_best)
+        columns = [names, shares.max(axis=1), np.logaddexp.reduce(joint, axis=1), likelihoods[:, -1]]
+        return pa.StructArray.from_arrays(columns, earlier.type.names, mask=pa.array(~is_readable))
 
     def _log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the texts with a letter, and a row for each: a column per language, then one for none."""
+        """Whether each text has a letter, and a row for each: a column per language, then one for none."""
         even = np.full((self.reader.n_pieces, 1), -np.log(self.reader.n_pieces), np.float32)
-        models = np.hstack([self.log_probabilities, even])
         segments = self.reader.segments(texts)
-        of_segments = np.empty((len(segments.distinct), models.shape[1]))
-        for run, lattice in self.reader.lattices(segments.distinct, models.shape[1]):
-            of_segments[run] = lattice.log_likelihoods(models)
-        readable = segments.owners[run_starts(segments.owners)]
-        return readable, np.stack([segments.totals(column) for column in of_segments.T], axis=1)[readable]
+        of_segments = self.reader.log_likelihoods(segments.distinct, np.hstack([self.log_probabilities, even]))
+        is_readable = np.bincount(segments.owners, minlength=len(texts)) > 0
+        return is_readable, np.stack([segments.totals(column) for column in of_segments.T], axis=1)
 
 
 def train_language_identifier(
@@ -123,28 +155,27 @@ def train_language_identifier(
     model_file: str,
     iterations: int = 3,
     documents_per_language: int | None = DOCUMENTS_PER_LANGUAGE,
-    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of ``labelled``, over the pieces of a SentencePiece model file.
 
     Rows without a language or without a letter are left out, and repeated rows count each time. Of a language with more
-    than ``documents_per_language`` rows, about so many are chosen by a hash of the text; None takes all. The model goes
-    to every task and takes 4 bytes per piece and language, so more than ``max_languages`` are an error.
+    than ``documents_per_language`` rows, about so many are chosen by a hash of the text; None takes all. A stretch
+    without a break is learned from in parts of ``LATTICE_BYTES``. Any number of languages are learned, block by block.
+    The model takes 4 bytes per piece and language in the driver.
     """
     examples = labelled.select("lang", valid_text()).where(F.col("lang").isNotNull() & has_letter())
-    sizes = collect_if_few(examples.groupBy("lang").count(), max_languages)
-    if sizes is None:
-        raise ValueError(f"there are more than max_languages={max_languages} languages")
-    sizes = dict(sorted(sizes))
+    sizes = dict(sorted(examples.groupBy("lang").count().collect()))
     reader, languages = PieceReader(model_file), list(sizes)
     log_probabilities = np.full((reader.n_pieces, len(languages)), -np.log(reader.n_pieces), np.float32)
     if languages:
-        examples = examples.withColumn("language", (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int"))
+        examples = examples.withColumn("language", F.array_position(text_array(languages), F.col("lang")) - 1)
         shares = F.lit([min(1.0, (documents_per_language or size) / size) for size in sizes.values()])
         chosen = examples.where(F.shiftrightunsigned(F.xxhash64("text"), 11) < shares[F.col("language")] * 2.0**53)
         counts = _segment_counts(chosen.select("language", "text"), reader, len(languages))
-        for _ in range(iterations):
-            log_probabilities = _reestimate(counts, reader, log_probabilities)
+    for first, _ in product(range(0, len(languages), LANGUAGES_PER_BLOCK), range(iterations)):
+        block = log_probabilities[:, first : first + LANGUAGES_PER_BLOCK]
+        renumbered = counts.withColumn("language", F.col("language") - first)
+        block[:] = _reestimate(renumbered.where(F.col("language").between(0, block.shape[1] - 1)), reader, block.copy())
     return LanguageIdentifier(reader, languages, np.log(list(sizes.values())), log_probabilities)
 
 
@@ -165,9 +196,12 @@ def _reestimate(counts: DataFrame, reader: PieceReader, log_probabilities: np.nd
     """One step of expectation-maximisation: probabilities in proportion to the pieces' expected uses."""
 
     def expected_uses(rows: pa.RecordBatch) -> list:
-        languages, occurrences = rows["language"].to_numpy(), rows["occurrences"].to_numpy()
+        segments = rows["text"].to_pylist()
+        starts = [(row, at) for row, segment in enumerate(segments) for at in range(0, len(segment), LATTICE_BYTES)]
+        parts, owners = [segments[row][at : at + LATTICE_BYTES] for row, at in starts], [row for row, _ in starts]
+        languages, occurrences = rows["language"].to_numpy()[owners], rows["occurrences"].to_numpy()[owners]
         uses = np.zeros(log_probabilities.size)
-        for run, lattice in reader.lattices(rows["text"].to_pylist(), models=2):
+        for run, lattice in reader.lattices(parts, models=2):
             cells = lattice.pieces * log_probabilities.shape[1] + languages[run][lattice.segments]
             shares = lattice.edge_shares(log_probabilities.take(cells))
             np.add.at(uses, cells, shares * occurrences[run][lattice.segments])

@@ -6,6 +6,11 @@ import numpy as np
 
 from plumbline.llm.ranges import run_starts
 
+# A product of so many probabilities of pieces stays within the range of doubles.
+_STEPS_PER_MATRIX = 16
+# A long segment is taken in slabs of about so many matrix entries.
+_SLAB_CELLS = 1 << 20
+
 
 class PieceTrie:
     """Finds the pieces of a vocabulary in bytes. Every single byte is a piece too, so any text can be cut."""
@@ -82,3 +87,59 @@ class Lattice:
             nodes = node_starts[first:last]
             totals[heads[nodes]] = np.logaddexp.reduceat(arriving, nodes - start)
         return totals
+
+
+def long_log_likelihoods(trie: PieceTrie, segment: bytes, log_probabilities: np.ndarray) -> np.ndarray:
+    """As ``Lattice.log_likelihoods`` for one segment, in memory that doesn't grow with its length.
+
+    The forward algorithm needs only the totals of as many last nodes as a piece is long, and each stretch of bytes maps
+    these linearly to the next ones. The matrices of many stretches are worked out side by side and then multiplied.
+    """
+    data, lead = np.frombuffer(segment, np.uint8), max(map(len, trie.pieces)) - 1
+
+    def edges(first: int, size: int) -> tuple[np.ndarray, ...]:
+        """The last byte, from ``first``, the length and the number of each piece that ends in a slab."""
+        before = min(first, lead)
+        slab = data[first - before : first + size]
+        starts, ends, pieces = trie.matches(slab, np.full(len(slab), len(slab)))
+        return (ends - before - 1)[ends > before], (ends - starts)[ends > before], pieces[ends > before]
+
+    reach = max(edges(first, 1 << 16)[1].max() for first in range(0, len(data), 1 << 16))
+    models = log_probabilities.shape[1]
+    size = _STEPS_PER_MATRIX * max(1, _SLAB_CELLS // (models * reach * (reach + _STEPS_PER_MATRIX)))
+    totals, log_scales = np.zeros((models, reach, 1)), np.zeros(models)
+    totals[:, -1] = 1
+    for first in range(0, len(data), size):
+        lasts, lengths, pieces = edges(first, size)
+        n_bytes = min(size, len(data) - first)
+        weights = np.zeros((n_bytes + -n_bytes % _STEPS_PER_MATRIX, models, reach))
+        weights[lasts, :, reach - lengths] = np.exp(log_probabilities[pieces].astype(float))
+        # Beyond the end, a node just has the total of the one before it.
+        weights[n_bytes:, :, -1] = 1
+        matrix, log_scale = _product(_transfer_matrices(weights.reshape(-1, _STEPS_PER_MATRIX, models, 1, reach)))
+        totals = matrix @ totals
+        log_scales += log_scale + np.log(totals[:, -1, 0])
+        totals /= totals[:, -1:].copy()
+    return log_scales
+
+
+def _transfer_matrices(weights: np.ndarray) -> np.ndarray:
+    """For each stretch and model, what the totals of the last nodes before it add to those of its own last nodes."""
+    stretches, steps, models, _, reach = weights.shape
+    nodes = np.empty((stretches, models, reach + steps, reach))
+    nodes[:, :, :reach] = np.eye(reach)
+    for step in range(steps):
+        nodes[:, :, reach + step] = (weights[:, step] @ nodes[:, :, step : reach + step])[:, :, 0]
+    return nodes[:, :, steps:]
+
+
+def _product(matrices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each model, the matrix that does what all do in turn, scaled, and the logarithm of its scale."""
+    log_scale = 0
+    while True:
+        scales = matrices.max(axis=(2, 3), keepdims=True)
+        matrices, log_scale = matrices / scales, log_scale + np.log(scales).sum(axis=0).ravel()
+        if len(matrices) == 1:
+            return matrices[0], log_scale
+        paired = len(matrices) // 2 * 2
+        matrices = np.concatenate([matrices[1:paired:2] @ matrices[:paired:2], matrices[paired:]])

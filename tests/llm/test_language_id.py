@@ -1,19 +1,22 @@
 import math
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from plumbline.llm import queries
+from plumbline.llm import language_id, queries
+from plumbline.llm import lattice as lattice_module
 from plumbline.llm.frames import tokenizer_file
-from plumbline.llm.language_id import train_language_identifier
+from plumbline.llm.language_id import UNIFORM_SHARE, PieceReader, train_language_identifier
 from plumbline.llm.lattice import Lattice, PieceTrie
 from plumbline.llm.recipe import PIECE_MODEL
 from tests.llm.corpus import prose, texts_frame, write_documents
 from tests.support import frame, rows_of
 
 LABELLED = "text string, lang string"
+PIECES = {piece: place for place, piece in enumerate(PieceReader(tokenizer_file(PIECE_MODEL))._trie.pieces)}
 
 
 def is_held_out(doc_id: int | None) -> bool:
@@ -56,12 +59,64 @@ def test_other_languages_and_gibberish_are_not_taken_for_known():
     assert [probability for _, probability in known] == pytest.approx([1, 1, 0, 0, 0, 0], abs=1e-6)
 
 
-def test_a_tie_goes_to_the_first_language_and_too_many_are_refused():
+@pytest.mark.parametrize("languages_per_block", [1, 64])
+def test_a_tie_goes_to_the_first_language(monkeypatch, languages_per_block):
+    monkeypatch.setattr(language_id, "LANGUAGES_PER_BLOCK", languages_per_block)
     twins = frame(LABELLED, [("same words", "b"), ("same words", "a")])
-    model = train_language_identifier(twins, tokenizer_file(PIECE_MODEL))
+    model = train_language_identifier(twins, tokenizer_file(PIECE_MODEL), iterations=1)
     assert rows_of(model.predict(texts_frame(["same"])), "lang_pred", "score") == [("a", 0.5)]
-    with pytest.raises(ValueError):
-        train_language_identifier(twins, tokenizer_file(PIECE_MODEL), max_languages=1)
+
+
+def test_hundreds_of_languages_are_told_apart():
+    words = [piece.decode() for piece in PIECES if re.fullmatch(rb" [a-z]{5,}", piece)]
+    rows = [("".join(words[3 * n : 3 * n + 3]), f"language {n}") for n in range(600)]
+    labelled = frame(LABELLED, rows).coalesce(1)
+    predicted = train_language_identifier(labelled, tokenizer_file(PIECE_MODEL), iterations=1).predict(labelled)
+    assert predicted.where("lang_pred = document.lang AND score > 0.99").count() == 600
+
+
+def plain_sweep(text: str, log_probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log-likelihood of a whole text under each model, and the expected uses of each piece, byte by byte."""
+    data = f" {text.lower()}".encode()
+    stretches = ((start, end) for start in range(len(data)) for end in range(start + 1, min(start + 48, len(data)) + 1))
+    edges = [(start, end, PIECES[data[start:end]]) for start, end in stretches if data[start:end] in PIECES]
+    forward, backward = np.full((2, len(data) + 1, log_probabilities.shape[1]), -np.inf)
+    forward[0], backward[-1], uses = 0, 0, np.zeros(log_probabilities.shape)
+    for start, end, piece in edges:
+        forward[end] = np.logaddexp(forward[end], forward[start] + log_probabilities[piece])
+    for start, end, piece in reversed(edges):
+        backward[start] = np.logaddexp(backward[start], backward[end] + log_probabilities[piece])
+        uses[piece] += np.exp(forward[start] + log_probabilities[piece] + backward[end] - forward[-1])
+    return forward[-1], uses
+
+
+@pytest.mark.parametrize("languages_per_block", [2, 64])
+def test_training_and_scores_equal_plain_sweeps_over_whole_texts(monkeypatch, languages_per_block):
+    monkeypatch.setattr(language_id, "LANGUAGES_PER_BLOCK", languages_per_block)
+    sizes = {"a": 3, "b": 5, "c": 4}
+    rows = [(prose(60, f"{lang}{n}"), lang) for lang, size in sizes.items() for n in range(size)]
+    table = np.full((len(PIECES), len(sizes)), -np.log(len(PIECES)))
+    for _ in range(2):
+        uses = sum(plain_sweep(text, table)[1] * [lang == each for each in sizes] for text, lang in rows)
+        table = np.log((1 - UNIFORM_SHARE) * uses / uses.sum(axis=0) + UNIFORM_SHARE / len(PIECES))
+    texts, expected = [prose(n % 4 + 1, n).title() for n in range(20)] + [prose(1200, 0).replace(" ", "")], []
+    for place, text in enumerate(texts):
+        joint = plain_sweep(text, table)[0] + np.log([*sizes.values()])
+        score = np.exp(joint.max() - np.logaddexp.reduce(joint))
+        expected.append((place, "abc"[joint.argmax()], pytest.approx(score, abs=1e-4)))
+    model = train_language_identifier(frame(LABELLED, rows), tokenizer_file(PIECE_MODEL), iterations=2)
+    assert rows_of(model.predict(texts_frame(texts)), "document.doc_id", "lang_pred", "score") == expected
+    assert min(score.expected for *_, score in expected) < 0.7
+
+
+@pytest.mark.parametrize("length", [1, 15, 16, 17, 500, 5000])
+def test_a_segment_has_the_same_likelihood_in_slabs_as_in_one_lattice(monkeypatch, length):
+    monkeypatch.setattr(lattice_module, "_SLAB_CELLS", 10_000)
+    trie, chance = PieceTrie([b"ab", b"ba", b"aba", b"bb", b"abbab", b"b" * 20]), np.random.default_rng(length)
+    table = chance.uniform(-15, -1, (len(trie.pieces), 2))
+    segment = chance.choice(list(b"ab"), length, p=[0.2, 0.8]).astype(np.uint8).tobytes()
+    expected = Lattice(trie, [segment]).log_likelihoods(table)[0]
+    assert lattice_module.long_log_likelihoods(trie, segment, table) == pytest.approx(expected)
 
 
 def test_the_lattice_sums_over_every_segmentation():
