@@ -71,7 +71,8 @@ def remove_repeated_passages(documents: DataFrame, window: int, cover: Differenc
     * ``n_words``, ``n_removed`` and ``removed_spans``: ranges of word numbers from 0, ends excluded.
 
     A null text is an empty one, and texts shorter than the window stay. Repeated rows are copies of each other. Ids
-    may be null or used twice. Windows are compared by 128-bit hashes.
+    may be null or used twice. Windows are compared by 128-bit hashes. A long text is held by one task, with working
+    arrays of some tens of times its size. An empty table gives no rows.
     """
     if window < 1:
         raise ValueError("the window needs at least one word")
