@@ -58,13 +58,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: each document appears not at all, once or twice, under its own id."""
+    """Bring the sources to their weights: each document appears not at all, once or twice, under its own id.
+
+    A null source is a source of its own, and texts without words go. Seeded hashes choose among equals.
+    """
     mixer = Mixer(_stage_input(docs))
     return mixer.mix(recipe.source_targets(mixer), recipe.MAX_PASSES)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeats included, in training sequences."""
+    """Place the tokens of every row, repeats included, in training sequences.
+
+    A null or empty text is just its end token, and a long one is cut. Hashes order pieces of equal length.
+    """
     return recipe.packing_manifest(_stage_input(docs))
 
 
