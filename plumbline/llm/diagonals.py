@@ -2,8 +2,8 @@
 
 A run of period ``q`` agrees with itself, shifted by ``q``, over all its length but ``q``. That overlap is a match on
 diagonal ``q`` of the sequence against itself, and it is never shorter than ``Shape.overlap(q)``. So every run holds two
-occurrences, ``q`` apart, of a gram of that size. These *seeds* are extended along their diagonal, and a table of how far
-each diagonal is covered keeps the other seeds of a run from being extended again.
+occurrences, ``q`` apart, of a gram of that size. These *seeds* are extended along their diagonal, and a table of how
+far each diagonal is covered keeps the other seeds of a run from being extended again.
 
 Pairing all occurrences of the shortest gram would be quadratic in a text that repeats one word. Instead the periods are
 taken in bands, each with the longest gram that its first period guarantees and no period longer than that gram. A gram

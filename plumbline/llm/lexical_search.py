@@ -1,9 +1,9 @@
 """Ranking all documents for many queries by BM25 (Robertson and Zaragoza, 2009), in whole numbers.
 
 The inverted index is split by document, not by term. Each task indexes the texts that it reads, in shards of bounded
-size, so no text or posting is shuffled and a term that every document holds makes no hot key. The statistics that scores
-depend on are summed over all shards. Each shard is then searched by ``top_documents``, and only the best documents of
-each task are shuffled, to be ranked.
+size, so no text or posting is shuffled and a term that every document holds makes no hot key. The statistics that
+scores depend on are summed over all shards. Each shard is then searched by ``top_documents``, and only the best
+documents of each task are shuffled, to be ranked.
 """
 
 import heapq
@@ -23,7 +23,7 @@ from plumbline.llm.words import number_terms, terms
 from plumbline.operators.joins import join_lookup
 
 SHARD_BYTES = 16 << 20
-# A bound on the queries that one scan of the index serves, counting their terms and the scores that a task keeps for them.
+# A bound on the queries that one scan of the index serves, counting their terms and their best scores.
 QUERY_BLOCK_BYTES = 16 << 20
 # A list is short if at most this share of a shard's documents is in it.
 SHORT_LIST_SHARE = 0.25
@@ -74,7 +74,7 @@ class LexicalIndex:
     def build(cls, documents: DataFrame, folder: str | None = None, shard_bytes: int = SHARD_BYTES) -> "LexicalIndex":
         """Index the ``terms`` of every ``text`` under its ``doc_id``, in a new ``folder`` or else the shared one.
 
-        Every row is a document, repeated rows and null ids too. Texts without a term, null ones among them, are left out
+        Every row is a document, repeated rows and null ids too. Null texts and others without a term are left out
         and count in no statistic. A text longer than a shard is indexed whole, with memory of some ten times its size.
         Other columns are ignored, and an empty table gives an index in which nothing is found.
         """
@@ -96,12 +96,12 @@ class LexicalIndex:
         short_list_share: float = SHORT_LIST_SHARE,
         block_bytes: int = QUERY_BLOCK_BYTES,
     ) -> DataFrame:
-        """The ``k`` best documents for each ``item_id`` and ``text``, as ``item_id``, ``rank``, ``doc_id`` and ``score``.
+        """The ``k`` best documents for the ``text`` of each ``item_id``, by ``rank``, ``doc_id`` and ``score``.
 
         The result is exact. A term counts once however often the query has it, and a document must score above zero.
-        Equal scores go by ascending id, null last. Rows that share an ``item_id``, null too, are one query with the terms
-        of all. A query without a known term has no rows, and other columns are ignored. Any number of queries may be
-        given: the index is scanned once for each block of them.
+        Equal scores go by ascending id, null last. Rows that share an ``item_id``, null too, are one query with the
+        terms of all. A query without a known term has no rows, and other columns are ignored. Any number of queries may
+        be given: the index is scanned once for each block of them.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
@@ -160,7 +160,8 @@ class _Counted:
         pairs, occurrences = np.unique(words.codes * np.int64(len(rows)) + words.owners, return_counts=True)
         codes, self.texts = np.divmod(pairs, len(rows))
         self.terms = pa.DictionaryArray.from_arrays(codes.astype(np.int32), words.distinct)
-        self.doc_ids, self.lengths, self.occurrences = rows["doc_id"].to_pylist(), words.counts, occurrences.astype("<i4")
+        self.doc_ids, self.lengths = rows["doc_id"].to_pylist(), words.counts
+        self.occurrences = occurrences.astype("<i4")
 
 
 def _inverted(parts: list[_Counted]) -> list[pa.Array]:

@@ -1,4 +1,4 @@
-"""The best documents for one query, from its posting lists: term at a time for the short, document at a time for the long.
+"""The best documents for one query: term at a time for its short posting lists, document at a time for the long.
 
 The short lists are summed into one accumulator per document, which is cheap because they are short. The sums then stand
 as one more list, whose bound is their true maximum rather than the sum of many maxima. That list and the long ones are

@@ -100,7 +100,7 @@ def awkward_rows() -> list[tuple]:
 
 
 def awkward_items() -> list[tuple]:
-    """Benchmark items of all lengths that are drawn from ``awkward_rows``, with null and shared ids and repeated rows."""
+    """Benchmark items of all lengths from ``awkward_rows``, with null and shared ids and repeated rows."""
     long_text = prose(40_000, 300).split()
     items = [
         (2, ", ".join(prose(60, 900).split()[5:40]).upper()),

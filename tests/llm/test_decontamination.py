@@ -75,7 +75,8 @@ def test_only_the_case_of_a_to_z_is_ignored():
 
 def test_spans_or_documents_are_removed_and_all_else_stays():
     benchmark = Benchmark(frame(ITEMS, [(1, "What is the capital of Peru?"), (2, "Lima, surely")]), 4)
-    texts = ["  «Quiz»: WHAT is the\tcapital of Peru?\nLima surely. Next,  é", "- lima surely", "is the capital", "", None]
+    texts = ["  «Quiz»: WHAT is the\tcapital of Peru?\nLima surely. Next,  é", "- lima surely"]
+    texts += ["is the capital", "", None]
     documents = texts_frame(texts).withColumn("pieces", F.lit("own"))
     kept = ["  «Quiz»: Next,  é", "- ", *texts[2:]]
     assert rows_of(benchmark.remove_spans(documents)) == [(n, text, "own") for n, text in enumerate(kept)]

@@ -26,8 +26,8 @@ def ranked_by_brute_force(items: list[tuple], documents: list[tuple], k: int, k1
         scored = []
         for doc_id, counts in counted:
             damping = k1 * (100 - b + b * counts.total() * n // total)
-            shared = terms & counts.keys()
-            scored.append((doc_id, sum(weights[t] * (10**9 * counts[t] // (1000 * counts[t] + damping)) for t in shared)))
+            gains = [weights[t] * (10**9 * counts[t] // (1000 * counts[t] + damping)) for t in terms & counts.keys()]
+            scored.append((doc_id, sum(gains)))
         best = sorted(scored, key=lambda pair: (-pair[1], pair[0] is None, pair[0]))[:k]
         rows += [(item_id, rank, doc_id, score) for rank, (doc_id, score) in enumerate(best, 1) if score > 0]
     return ordered(rows)

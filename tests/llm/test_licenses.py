@@ -9,6 +9,7 @@ from plumbline.llm.licenses import NOTICES, PERMISSIVE, LicenseScanner, scan_lic
 from tests.llm.corpus import duckdb_documents, ordered, terms_of, texts_frame
 from tests.support import rows_of
 
+PHRASES_AND_WORDS = st.sampled_from([*NOTICES, *" ".join(NOTICES).upper().split()[:90], "-", "é"])
 OPERATORS = st.sampled_from(["and", "or"])
 EXPRESSIONS = st.recursive(
     st.sampled_from("abcd"),
@@ -68,7 +69,7 @@ def test_conditions_restrict_a_licence_and_a_grant_overrides_a_reservation(scann
 
 
 @settings(max_examples=200)
-@given(st.lists(st.sampled_from([*NOTICES, *" ".join(NOTICES).upper().split()[:90], "-", "é"]), max_size=9).map(" ".join))
+@given(st.lists(PHRASES_AND_WORDS, max_size=9).map(" ".join))
 def test_the_automaton_finds_what_trying_every_phrase_at_every_word_does(scanner, text):
     words = terms_of(text)
     stretches = [(start, " ".join(words[start:end])) for end in range(len(words) + 1) for start in range(end)]

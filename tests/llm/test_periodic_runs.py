@@ -86,7 +86,8 @@ def test_the_report_equals_brute_force(spark, corpus):
 
 
 def test_runs_that_tie_nest_or_would_reach_into_the_next_text():
-    texts = ["a " * 8 + "b c " * 4, ("x " * 6 + "y ") * 4, "a a a", "a a a", "a A a a a a a", (prose(3000, 1) + " ") * 5]
+    texts = ["a " * 8 + "b c " * 4, ("x " * 6 + "y ") * 4, "a a a", "a a a", "a A a a a a a"]
+    texts.append((prose(3000, 1) + " ") * 5)
     expected = [report_by_brute_force(n, words_of(text)) for n, text in enumerate(texts)]
     assert rows_of(queries.periodic_run_report(texts_frame(texts).coalesce(1))) == expected
     assert [row[1:5] for row in expected[:3]] == [(2, 0, 8, 1), (5, 0, 28, 7), (0, None, None, None)]
