@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.conf import RuntimeConfig
 
 # Sessions with isolated artifacts each get their own Python workers and generated code on every executor.
 _SHARED_WORKERS = {"spark.sql.artifact.isolation.enabled": "false"}
@@ -22,7 +23,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Text compresses so well that a shuffle of under 1 MB, which Spark would give to one task, is worth sharing.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A task with few keys keeps their files open instead of sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Left alone, Spark lists each folder in a task of its own, and tries a limit on one partition first.
@@ -52,11 +53,8 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     """
     if all(spark.conf.get(key, None) == value for key, value in settings.items()):
         return spark
-    own = spark.newSession()
-    for key, value in {**spark.conf.getAll, **_SHARED_WORKERS, **settings}.items():
-        if own.conf.get(key, None) != value:
-            own.conf.set(key, value)
-    return own
+    own, wanted = spark._jsparkSession.newSession(), {**spark.conf.getAll, **_SHARED_WORKERS, **settings}
+    return SparkSession(spark.sparkContext, own, dict(wanted.items() - RuntimeConfig(own.conf()).getAll.items()))
 
 
 def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:

@@ -74,10 +74,10 @@ def test_a_fit_survives_writes_that_start_and_end_all_the_while(plain, tmp_path)
     assert_at_optimum(lake)
 
 
-def test_only_a_new_session_is_ever_given_settings():
+def test_no_module_changes_a_setting():
     sources = Path(plumbline.__file__).parent.rglob("*.py")
     lines = [line.strip() for path in sources for line in path.read_text().splitlines()]
-    assert [line for line in lines if "conf.set(" in line or "conf.unset(" in line] == ["own.conf.set(key, value)"]
+    assert [line for line in lines if "conf.set(" in line or "conf.unset(" in line] == []
 
 
 def test_a_job_with_its_own_session_leaves_the_shared_one_alone(plain, tmp_path):
@@ -89,6 +89,11 @@ def test_a_job_with_its_own_session_leaves_the_shared_one_alone(plain, tmp_path)
     assert session_with(own, {ROWS_PER_FILE: "2"}) is own and SparkSession.active() is plain
 
 
+def test_a_session_of_its_own_inherits_settings_that_only_a_builder_can_give(spark):
+    built = SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), {"spark.checkpoint.dir": "/shared"})
+    assert session_with(built, {ROWS_PER_FILE: "2"}).conf.get("spark.checkpoint.dir") == "/shared"
+
+
 def test_starting_a_session_does_not_change_one_that_is_running(spark):
     before = spark.conf.getAll
     assert build_session(settings={ROWS_PER_FILE: "2"}).conf.get(ROWS_PER_FILE) == "2"
