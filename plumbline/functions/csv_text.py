@@ -39,6 +39,13 @@ def split_cells(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(raw_cells, _unquote)).otherwise(F.split(record, ","))
 
 
+def count_cells(record: Column) -> Column:
+    """The number of ``split_cells``, without making them."""
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    with_quotes = F.regexp_count(F.concat(F.lit(","), record), F.lit(_COMMA_AND_CELL))
+    return F.when(record.contains('"'), with_quotes).otherwise(commas + 1)
+
+
 def _unquote(cell: Column) -> Column:
     bare = F.replace(F.regexp_replace(cell, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
     return F.when(cell.contains('"'), bare).otherwise(cell)

@@ -6,6 +6,17 @@ from pyspark.sql import functions as F
 
 def content_digest(*columns: str) -> Column:
     """An aggregate that depends on the rows' values and on how often each row occurs, but not on their order."""
+    return F.xxhash64(*digest_parts(*columns))
+
+
+def digest_parts(*columns: str) -> list[Column]:
+    """Aggregates over a part of the rows, from which ``digest_of_parts`` makes the ``content_digest`` of all."""
     # The hash passes over nulls, so it is also told where they are.
     row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
-    return F.xxhash64(F.count("*"), F.bit_xor(row_hash), F.sum(F.shiftright(row_hash, 32)))
+    total = F.sum(F.shiftright(row_hash, 32))
+    return [F.count("*").alias("digest_rows"), F.bit_xor(row_hash).alias("digest_bits"), total.alias("digest_sum")]
+
+
+def digest_of_parts() -> Column:
+    """An aggregate over rows of ``digest_parts``."""
+    return F.xxhash64(F.sum("digest_rows"), F.bit_xor("digest_bits"), F.sum("digest_sum"))

@@ -11,10 +11,10 @@ from plumbline.errors import fail_if_any
 from plumbline.functions import csv_text
 from plumbline.functions.arrays import number_repeats, text_array
 from plumbline.functions.cells import is_blank, replace_missing, to_count
-from plumbline.functions.digests import content_digest
+from plumbline.functions.digests import content_digest, digest_of_parts, digest_parts
 from plumbline.functions.file_names import is_monthly_release
 from plumbline.functions.text import trim_white_space
-from plumbline.operators.joins import Lookup, join_lookup
+from plumbline.operators.joins import Lookup
 from plumbline.operators.ordering import first_per_key
 from plumbline.operators.projection import computed_once
 from plumbline.schemas import MEASURES, UNIT_GROUPS
@@ -68,26 +68,26 @@ def release_digests(lines: DataFrame) -> DataFrame:
 def layouts(lines: DataFrame) -> DataFrame:
     """One row per file: its ``status``, ``width``, number of ``lines``, ``digest`` and, if usable, its ``id_names``.
 
-    An aggregate of text would sort every line. So a first pass finds, by numbers alone, the few lines that matter.
+    An aggregate of text would sort every line. So the two header lines are groups of their own at first, and all other
+    lines of a file are summed up by numbers alone.
     """
     line, line_no = F.col("line"), F.col("line_no")
-    sizes = lines.groupBy("file_name").agg(
+    header_lines = F.when(line_no == 0, line).alias("upper"), F.when(line_no == 1, line).alias("lower")
+    parts = lines.groupBy("file_name", *header_lines).agg(
         F.count("*").alias("lines"),
-        _digest(),
-        F.min(line_no).alias("first_no"),
-        F.min(F.when(_is_data_line(), line_no)).alias("first_data_no"),
+        *digest_parts("line_no", "line"),
+        F.min_by(csv_text.count_cells(line), F.when(_is_data_line(), line_no)).alias("width"),
     )
-    numbers = {"upper": F.lit(0), "lower": F.lit(1), "first_data_line": F.col("first_data_no")}
-    heads = (
-        join_lookup(lines, sizes, ["file_name"])
-        .where(line_no.isin(F.col("first_no"), *numbers.values()))
-        .groupBy("file_name", "lines", "digest")
-        .agg(*[F.max(F.when(line_no == number, line)).alias(name) for name, number in numbers.items()])
+    heads = parts.groupBy("file_name").agg(
+        F.sum("lines").alias("lines"),
+        digest_of_parts().alias("digest"),
+        F.max("width").alias("width"),
+        F.max("upper").alias("upper"),
+        F.max("lower").alias("lower"),
     )
     upper, lower, width = F.col("upper"), F.col("lower"), F.col("width")
     return (
-        heads.withColumn("width", F.array_size(csv_text.split_cells(F.col("first_data_line"))))
-        .withColumn("status", _status(upper.isNotNull() & lower.isNotNull(), width))
+        heads.withColumn("status", _status(upper.isNotNull() & lower.isNotNull(), width))
         .withColumn("names", F.when(F.col("status") == "ok", _id_names(upper, lower, width - FIGURES)))
         .select("file_name", "status", "width", "lines", "digest", number_repeats(F.col("names")).alias("id_names"))
     )
