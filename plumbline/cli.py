@@ -104,7 +104,7 @@ def _refit(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep the tables of a refresh current as permit files, survey releases and county codes arrive."""
-    polling = Polling(options.files_per_poll, options.interval, options.stop_when_idle)
+    polling = Polling(options.files_per_poll, options.interval, options.stop_when_idle, options.retry_interval)
     ContinuousRefresh(*_prepared(spark, options)).run(polling)
 
 
@@ -133,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     watch, usual = command("watch", _watch), Polling()
     watch.add_argument("--files-per-poll", type=int, default=usual.files_per_poll)
     watch.add_argument("--interval", type=float, default=usual.interval_seconds, help="seconds between polls")
+    watch.add_argument("--retry-interval", type=float, default=usual.retry_seconds, help="seconds between idle retries")
     watch.add_argument("--stop-when-idle", action="store_true", help="end once all present files are loaded")
     command("relabel", _relabel).add_argument("--classifiers", required=True, help="where refit stored the classifiers")
     share = command("share", _share)

@@ -22,11 +22,15 @@ _MAX_FILE_AGE = "36500d"
 
 @dataclass(frozen=True)
 class Polling:
-    """How many new files a batch takes (None for all), how often to look, and whether to end when idle."""
+    """How many new files a batch takes (None for all), how often to look, and whether to end when idle.
+
+    A query on folders also has a batch every ``retry_seconds`` while no file comes, to try again what has failed.
+    """
 
     files_per_poll: int | None = FILES_PER_POLL
     interval_seconds: float = 30
     stop_when_idle: bool = False
+    retry_seconds: float = 600
 
 
 # Takes whatever has arrived in one batch, and ends.
@@ -49,7 +53,8 @@ def stream_changes(lake: Lake, name: str, watched: Sequence[Watched], polling: P
     """For the lake's query of this name: the files that appear, change or vanish in the watched folders."""
     # With a source in Python, Spark gives a query that stops when idle only one batch. That has to take all files.
     files_per_poll = None if polling.stop_when_idle else polling.files_per_poll
-    return stream_folder_changes(lake.spark, watched, f"{_checkpoint(lake, name)}/polls", files_per_poll)
+    log = f"{_checkpoint(lake, name)}/polls"
+    return stream_folder_changes(lake.spark, watched, log, files_per_poll, polling.retry_seconds)
 
 
 def stream_drop_folders(lake: Lake, name: str, folders: Sequence[str], polling: Polling) -> DataFrame:

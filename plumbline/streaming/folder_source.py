@@ -9,6 +9,7 @@ Like Spark's file stream, it lists in the driver and keeps the names of the pres
 
 import json
 import sys
+import time
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -41,17 +42,18 @@ class Watched(NamedTuple):
 
 
 def stream_folder_changes(
-    spark: SparkSession, watched: Sequence[Watched], log: str, files_per_poll: int | None
+    spark: SparkSession, watched: Sequence[Watched], log: str, files_per_poll: int | None, wake_seconds: float
 ) -> DataFrame:
     """A row for each change, with its ``source``. A file that has vanished has a null ``file_size``.
 
     A poll reports at most ``files_per_poll`` present files of each source, oldest first, and leaves the others for the
-    next. Absent folders are empty ones. The folder ``log`` belongs to one query, like its checkpoint.
+    next. Absent folders are empty ones. The folder ``log`` belongs to one query, like its checkpoint. Every
+    ``wake_seconds`` there is a batch even without a change, for work that is due for other reasons.
     """
     places = [place._replace(folder=FileSystem(spark, place.folder).qualified(place.folder)) for place in watched]
     spark.dataSource.register(FolderChanges)
-    reader = spark.readStream.format(FolderChanges.name())
-    return reader.load(watched=json.dumps(places), log=FileSystem(spark, log).qualified(log), limit=files_per_poll or 0)
+    arguments = [places, FileSystem(spark, log).qualified(log), files_per_poll, wake_seconds]
+    return spark.readStream.format(FolderChanges.name()).load(poller=json.dumps(arguments))
 
 
 class FolderChanges(DataSource):
@@ -59,13 +61,13 @@ class FolderChanges(DataSource):
         return from_arrow_schema(_CHANGE, prefer_timestamp_ntz=True)
 
     def streamReader(self, schema: StructType) -> "FolderPoller":
-        watched = [Watched(*place) for place in json.loads(self.options["watched"])]
-        return FolderPoller(watched, self.options["log"], int(self.options["limit"]) or None)
+        places, *others = json.loads(self.options["poller"])
+        return FolderPoller([Watched(*place) for place in places], *others)
 
 
 class FolderPoller(DataSourceStreamReader):
-    def __init__(self, watched: Sequence[Watched], log: str, files_per_poll: int | None):
-        self._watched, self._log, self._files_per_poll = watched, log, files_per_poll
+    def __init__(self, watched: Sequence[Watched], log: str, files_per_poll: int | None, wake_seconds: float):
+        self._watched, self._log, self._files_per_poll, self._wake_seconds = watched, log, files_per_poll, wake_seconds
         self._polls: int | None = None
         self._reported: dict[tuple[str, str], dict] = {}
 
@@ -81,7 +83,7 @@ class FolderPoller(DataSourceStreamReader):
             self._note(changes)
             if self._polls % POLLS_PER_SNAPSHOT == 0:
                 self._write(f"snapshot-{self._polls}", list(self._reported.values()))
-        return {"poll": self._polls}
+        return {"poll": self._polls, "wake": time.time() // self._wake_seconds}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         return [InputPartition(range(start["poll"] + 1, end["poll"] + 1))]

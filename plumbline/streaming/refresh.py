@@ -1,5 +1,6 @@
 """Keeping all tables of a refresh current while files arrive."""
 
+import math
 from dataclasses import replace
 from functools import reduce
 
@@ -41,7 +42,7 @@ class ContinuousRefresh:
         if not (polling.stop_when_idle and self._folders):
             self.start(polling).awaitTermination()
             return
-        query = self.start(replace(polling, stop_when_idle=False, interval_seconds=0))
+        query = self.start(replace(polling, stop_when_idle=False, interval_seconds=0, retry_seconds=math.inf))
         try:
             query.processAllAvailable()
         finally:

@@ -29,9 +29,9 @@ def test_the_source_reports_each_change_once_however_often_it_is_restarted(tmp_p
     watched = [Watched("feeds", f"file:{tmp_path}/drop", True), Watched("survey", f"file:{tmp_path}/survey")]
 
     def restarted() -> FolderPoller:
-        return FolderPoller(watched, f"file:{tmp_path}/log", files_per_poll=2)
+        return FolderPoller(watched, f"file:{tmp_path}/log", files_per_poll=2, wake_seconds=600)
 
-    assert restarted().latestOffset() == restarted().initialOffset()
+    assert poll(restarted(), 0) == []
     for minute, name in enumerate(["drop/b/_x.csv", "drop/a/.y", "drop/_c/empty", "drop/stray", "survey/s"]):
         put(tmp_path / name, "" if "empty" in name else "1", minute)
     first = [("feeds", "_x.csv", 1), ("feeds", ".y", 1), ("survey", "s", 1)]
