@@ -62,8 +62,9 @@ class BucketedTable(PartitionedTable):
         return super()._with_folders(rows.withColumn(BUCKET_KEY, self._block))
 
     def _save(self, writer: DataFrameWriter) -> None:
+        writer = writer.bucketBy(self.buckets, BUCKET_KEY).option("path", self._files.qualified(self.path))
         with self._catalog_name() as name:
-            writer.bucketBy(self.buckets, BUCKET_KEY).saveAsTable(name, "parquet", path=self._files.qualified(self.path))
+            writer.saveAsTable(name, "parquet")
 
     @contextmanager
     def _catalog_name(self) -> Iterator[str]:

@@ -149,7 +149,8 @@ def test_files_that_are_not_chosen_are_not_opened(spark, tmp_path, monkeypatch,
     with never_opened(tmp_path / "other.csv"):
         opened = permit_files.OpenedFiles(files, chosen)
         assert rows_of(opened.records(["file_name"]), "file_name", "pmt_id") == [("chosen.csv", "1")]
-    assert rows_of(opened.files, "file_name") + rows_of(opened.unreadable, "file_name") == [("chosen.csv",), ("gone.csv",)]
+    assert rows_of(opened.files, "file_name") == [("chosen.csv",)]
+    assert rows_of(opened.unreadable, "file_name") == [("gone.csv",)]
 
 
 def test_an_unreadable_file_stops_no_other_and_stays_due(spark, lake, tmp_path):
@@ -170,7 +171,8 @@ def test_every_line_is_read_by_exactly_one_split(tmp_path, text, size):
     (tmp_path / "file").write_bytes(text.encode())
     offsets = range(0, max(len(text), 1), size)
     splits = [by_path._lines_in(f"file:{tmp_path}/file", at, min(size, len(text) - at)) for at in offsets]
-    assert [line for split in splits for line in split["line"].to_pylist()] == text.encode().removesuffix(b"\n").split(b"\n")
+    lines = [line for split in splits for line in split["line"].to_pylist()]
+    assert lines == text.encode().removesuffix(b"\n").split(b"\n")
 
 
 def test_a_chosen_file_is_read_only_once(spark, tmp_path):
@@ -192,9 +194,10 @@ def test_files_read_and_landed_in_splits_give_what_they_give_when_read_whole(spa
 
     def opened_and_landed(name: str):
         files = list_folders(spark, [tmp_path])
-        result, receipts = permit_files.OpenedFiles(files, files), landing.land_files(lake, files, files, tmp_path / name)
+        result = permit_files.OpenedFiles(files, files)
+        receipts = landing.land_files(lake, files, files, tmp_path / name).drop("dest_location")
         landed = files_below(tmp_path / name)
-        return rows_of(result.files), rows_of(result.records(["file_name"])), rows_of(receipts.drop("dest_location")), landed
+        return rows_of(result.files), rows_of(result.records(["file_name"])), rows_of(receipts), landed
 
     whole = opened_and_landed("whole")
     monkeypatch.setattr(permit_files, "HUGE_FILE_BYTES", 0)
