@@ -13,11 +13,7 @@ from plumbline.operators.joins import Lookup, collect_if_few, join_null_safe, re
 from plumbline.operators.ordering import in_ranges, number_records, with_previous
 from plumbline.queries.catalogue import all_queries
 from plumbline.scratch import materialize
-from tests.support import frame, release, report_line, rows_of, scoped_setting
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support import frame, physical_plan, release, report_line, rows_of, scoped_setting
 
 
 def test_positions_are_exact_however_the_ids_lie():
@@ -78,8 +74,8 @@ def test_null_keys_meet_in_a_null_safe_join():
 
 def test_a_lookup_is_broadcast_only_within_its_bound(spark):
     with scoped_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        assert "Broadcast" in plan_of(spark.range(10).join(Lookup(spark.range(100), 10_000).join_side, "id"))
-        assert "Broadcast" not in plan_of(spark.range(10).join(Lookup(spark.range(100), 1_000).join_side, "id"))
+        assert "Broadcast" in physical_plan(spark.range(10).join(Lookup(spark.range(100), 10_000).join_side, "id"))
+        assert "Broadcast" not in physical_plan(spark.range(10).join(Lookup(spark.range(100), 1_000).join_side, "id"))
 
 
 def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
@@ -91,7 +87,7 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
     ):
         joined = rows.join(Lookup(rows.groupBy("key").count(), 0).join_side, "key", "left")
         assert len(joined.collect()) == 60_000
-        assert "skew=true" in plan_of(joined)
+        assert "skew=true" in physical_plan(joined)
 
 
 @pytest.mark.parametrize(
@@ -109,7 +105,7 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
     ],
 )
 def test_queries_scan_once_and_shuffle_no_more_than_needed(spark, data_dir, name, shuffles):
-    plan = plan_of(all_queries()[name](spark, data_dir))
+    plan = physical_plan(all_queries()[name](spark, data_dir))
     assert plan.count("FileScan") == 1
     assert len(re.findall(r"\bExchange ", plan)) == shuffles
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
@@ -117,7 +113,7 @@ def test_queries_scan_once_and_shuffle_no_more_than_needed(spark, data_dir, name
 
 def test_file_content_is_not_read_by_queries_about_names(spark, data_dir):
     for name in ("rename_weekly_files", "file_name_dates", "missing_weekly_files"):
-        assert "content" not in plan_of(all_queries()[name](spark, data_dir))
+        assert "content" not in physical_plan(all_queries()[name](spark, data_dir))
 
 
 def test_a_file_with_a_third_of_all_records_is_written_by_several_tasks(spark, lake):
@@ -147,17 +143,18 @@ def test_a_dominant_place_is_split_when_permits_meet_the_survey(spark):
     ):
         pairs = comparison.pairs(modelled, reports).select("id", "line_no")
         assert sorted(pairs.collect()) == [(n, 3 + (0 if n % 3 else n % 300)) for n in range(60_000)]
-        assert "skew=true" in plan_of(pairs)
+        assert "skew=true" in physical_plan(pairs)
 
 
 def test_outputs_are_put_side_by_side_with_one_shuffle(spark):
     outputs = [spark.range(9).selectExpr("'f' AS file", "id AS n", f"id * {k} AS times_{k}") for k in range(4)]
     joined = join_by_position(outputs, "file", "n")
-    assert len(re.findall(r"\bExchange ", plan_of(joined))) == 1
+    assert len(re.findall(r"\bExchange ", physical_plan(joined))) == 1
     assert rows_of(joined) == [("f", n, 0, n, 2 * n, 3 * n) for n in range(9)]
 
 
 def test_only_the_first_lines_of_releases_are_sorted_to_find_their_layouts():
     lines = materialize(frame("survey_lines", release("so2101c.txt", report_line())))
-    above_join, _, below_join = plan_of(survey.layouts(lines)).partition("BroadcastHashJoin")
-    assert "Sort" in above_join and "first_data_no" in below_join.splitlines()[0] and "Sort" not in below_join
+    plan = physical_plan(survey.layouts(lines))
+    per_file, _, per_line = plan.partition("HashAggregate")
+    assert "Sort" in per_file and "Scan" in per_line and "Sort" not in per_line and "Join" not in plan
