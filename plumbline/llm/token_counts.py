@@ -3,7 +3,7 @@
 from array import array
 from collections import defaultdict
 from functools import partial
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +17,40 @@ from plumbline.llm.vocabulary import SPACE_MARK, PieceVocabulary
 # A task remembers the counts of so many segments of at most so many bytes. Others are merged again when they recur.
 REMEMBERED_SEGMENTS = 1 << 19
 REMEMBERED_BYTES = 64
+# Segments of more characters than this are merged in compact arrays.
+LONG_SEGMENT = 4096
 
 
 def count_merges(text: str, ranks: dict[str, float]) -> int:
     """How many merges turn the characters of ``text`` into pieces: lowest rank first, leftmost among equals.
 
-    Symbols form a doubly linked list and are known by where they start. A heap yields the pairs of neighbours that make
-    a piece; one is out of date if the symbols at its place no longer make a piece of its rank. The heap holds only
-    what is due: pairs of a higher rank wait in a compact array for that rank, so a character takes some 20 bytes.
+    Symbols form a doubly linked list and are known by where they start. The heap holds pairs of neighbours that make
+    a piece; an entry is out of date once either of its symbols has grown or gone.
+    """
+    size = len(text)
+    rank_of = ranks.get
+    following, preceding = list(range(1, size + 2)), list(range(-1, size))
+    heap = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(text[at : at + 2])) is not None]
+    heapify(heap)
+    merges = 0
+    while heap:
+        _, left, right, end = heappop(heap)
+        if following[left] != right or following[right] != end:
+            continue
+        following[left], following[right], preceding[end] = end, -1, left
+        merges += 1
+        if left and (rank := rank_of(text[preceding[left] : end])) is not None:
+            heappush(heap, (rank, preceding[left], left, end))
+        if end < size and (rank := rank_of(text[left : following[end]])) is not None:
+            heappush(heap, (rank, left, end, following[end]))
+    return merges
+
+
+def count_merges_compactly(text: str, ranks: dict[str, float]) -> int:
+    """As ``count_merges``, in some 20 bytes a character instead of 250, but slower on short texts.
+
+    The heap holds only what is due: pairs of a higher rank wait in a compact array for that rank. A pair is out of date
+    if the symbols at its place no longer make a piece of its rank.
     """
     size = len(text)
     rank_of = ranks.get
@@ -84,7 +110,7 @@ class TokenCounter:
         text, ranks = segment.decode(), self._ranks
         # A character outside the vocabulary starts as one symbol per byte, and these never merge.
         symbols = sum(1 if character in ranks else len(character.encode()) for character in text)
-        tokens = symbols - count_merges(text, ranks)
+        tokens = symbols - (count_merges_compactly if len(text) > LONG_SEGMENT else count_merges)(text, ranks)
         if len(segment) <= REMEMBERED_BYTES:
             self._remembered[segment] = tokens
         return tokens

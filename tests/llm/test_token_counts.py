@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from plumbline.llm import queries, token_counts
 from plumbline.llm.frames import tokenizer_file
 from plumbline.llm.recipe import PIECE_MODEL
-from plumbline.llm.token_counts import TokenCounter, count_merges, count_tokens
+from plumbline.llm.token_counts import TokenCounter, count_merges, count_merges_compactly, count_tokens
 from tests.llm.corpus import ordered, prose
 from tests.support import rows_of
 
@@ -41,6 +41,12 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_among_equals():
     assert count_merges("", {}) == count_merges("a", {}) == 0
 
 
+@settings(max_examples=1000)
+@given(st.text("ab", max_size=30), st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(0, 4)))
+def test_compact_merging_gives_the_same_also_with_tied_ranks(text, ranks):
+    assert count_merges_compactly(text, ranks) == count_merges(text, ranks)
+
+
 @settings(max_examples=300)
 @given(st.lists(st.text() | st.text("ab the▁ \t\r\n.;)}=-é梦🙂", max_size=60), max_size=5))
 def test_any_text_counts_as_in_the_library(counter, library, texts):
