@@ -184,7 +184,8 @@ class PartitionedTable(_Table):
         # ignore, keeps a pattern from matching nothing.
         groups = (folders[at : at + _FOLDERS_PER_PATTERN] for at in range(0, len(folders), _FOLDERS_PER_PATTERN))
         patterns = [f"{self.path}/{{{'/,'.join([*group, _SCHEMA_FILE])}}}" for group in groups]
-        return self._scan(patterns, if_absent, skip_damaged)
+        # Given a single pattern, Spark first looks for a folder of that name and logs the failure.
+        return self._scan([*patterns, self._schema_file] if patterns else [], if_absent, skip_damaged)
 
     def read_where(self, **values: str | int) -> DataFrame:
         """The rows of the partitions in which the leading keys have these values."""
