@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.frames import BATCH_BYTES, arrow_schema, map_texts, store, text_bytes, whole_text
+from plumbline.llm.frames import BATCH_BYTES, arrow_schema, map_texts, shuffle_partitions, store, text_bytes, whole_text
 from plumbline.llm.log_bilinear import LEARNING_RATE, LogBilinear, Trainer
 from plumbline.llm.repeats import Repeats
 
@@ -165,9 +165,12 @@ def train_language_model(
     network = LogBilinear.untrained(classes.unigram, context, dimensions, seed)
     rows = documents.select(F.xxhash64(F.lit(seed), "doc_id", whole_text()).alias("lot"), text_bytes())
     rows, groups = Repeats(rows).with_own_lots(rows), int(tokens.sum()) // (shares * group_tokens) + 1
+    tasks = min(groups, shuffle_partitions(documents.sparkSession))
     for step in range(epochs * shares):
         dealt = rows.withColumn("group", F.pmod(F.xxhash64("lot", F.lit(step // shares)), F.lit(shares * groups)))
+        # The groups are of like size, so tasks get them in turn rather than by their hashes.
         share = dealt.where(F.col("group") % shares == step % shares)
+        share = share.repartitionById(tasks, F.expr(f"int(group div {shares} % {tasks})"))
         network = _train_share(share, classes, network, LEARNING_RATE / math.sqrt(step + 1), [seed, step])
     return LanguageModel(counts.drop("ending"), int(tokens.sum()), int(words.sum()), classes, network)
 
@@ -202,7 +205,10 @@ def _word_classes(listed: pa.Table, own_classes: int, ending_masses: np.ndarray)
 def _train_share(
     texts: DataFrame, classes: WordClasses, network: LogBilinear, rate: float, seed: list[int]
 ) -> LogBilinear:
-    """The mean of the models that each ``group`` arrives at, in the order of its ``lot``, weighted by its tokens."""
+    """The mean of the models that each ``group`` arrives at, in the order of its ``lot``, weighted by its tokens.
+
+    Each group's rows lie in one partition.
+    """
     schema = "examples bigint, weights array<float>"
     fields, own = arrow_schema(schema), len(classes.masses) - SHARED_CLASSES
     classes = WordClasses(pa.concat_arrays([classes.words[:own]]), classes.counts[:own], classes.masses)
@@ -216,7 +222,7 @@ def _train_share(
                 trainer.learn(*classes.examples(tokens, classes.places(tokens), network.context))
             yield pa.record_batch([[trainer.examples], [trainer.model.weights]], schema=fields)
 
-    in_order = texts.repartition("group").sortWithinPartitions("group", "lot").select("group", "text")
+    in_order = texts.sortWithinPartitions("group", "lot").select("group", "text")
     weights = in_order.mapInArrow(train, schema).select("examples", F.posexplode("weights").alias("place", "weight"))
     # Sums of decimals are exact, so their order doesn't matter.
     total = F.sum(F.col("weight").cast("decimal(15,9)") * F.col("examples")).cast("double")

@@ -8,6 +8,8 @@ NOISE_GROUP = 64
 LEARNING_RATE = 0.1
 # The scores of so many examples against all symbols are held at once; more would leave the processor's cache.
 _SCORED_AT_ONCE = 256
+# Within this of zero, a power of e loses nothing in single precision.
+_SAFE_EXPONENT = 60
 
 
 class LogBilinear:
@@ -42,15 +44,21 @@ class LogBilinear:
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, normalised over all symbols."""
         inputs, positions, outputs, biases = self.parameters()
-        result = np.empty(len(targets))
+        # With a constant last component, one product also adds the biases.
+        outputs, ones = np.column_stack([outputs, biases]), np.ones(self.symbols, np.float32)
+        padded, result = np.ones((_SCORED_AT_ONCE, self.dimensions + 1), np.float32), np.empty(len(targets))
         for start in range(0, len(targets), _SCORED_AT_ONCE):
             part = slice(start, start + _SCORED_AT_ONCE)
-            predicted = inputs.take(contexts[part], axis=0).reshape(-1, len(positions)) @ positions
+            predicted = padded[: len(targets[part])]
+            predicted[:, :-1] = inputs.take(contexts[part], axis=0).reshape(-1, len(positions)) @ positions
             scores = outputs @ predicted.T
-            scores += biases[:, None]
-            scores -= scores.max(axis=0)
             chosen = scores[targets[part], np.arange(len(predicted))]
-            result[part] = chosen - np.log(np.exp(scores, out=scores).sum(axis=0))
+            # Contrastive training leaves the scores all but normalised, so they hardly ever need shifting.
+            with np.errstate(all="ignore"):
+                log_totals = np.log(ones @ np.exp(scores, out=scores))
+            if not np.abs(log_totals).max() < _SAFE_EXPONENT:
+                log_totals = np.logaddexp.reduce(outputs @ predicted.T, dtype=float)
+            result[part] = chosen - log_totals
         return result
 
     def contrastive_gradient(
