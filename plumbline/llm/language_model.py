@@ -79,7 +79,12 @@ class WordClasses:
 
     def places(self, tokens: Tokens) -> np.ndarray:
         """Where each distinct token stands in the list; -1 if it isn't listed."""
-        return pc.index_in(tokens.distinct, self.words).fill_null(-1).to_numpy()
+        if len(self.words) < len(tokens.distinct):
+            return pc.index_in(tokens.distinct, self.words).fill_null(-1).to_numpy()
+        # Arrow builds a hash table of its second argument for each call, so that is the shorter one.
+        places = np.full(len(tokens.distinct) + 1, -1, np.int32)
+        places[pc.index_in(self.words, tokens.distinct).fill_null(-1).to_numpy()] = np.arange(len(self.words))
+        return places[:-1]
 
     def examples(self, tokens: Tokens, places: np.ndarray, context: int) -> tuple[np.ndarray, np.ndarray]:
         """The classes before each token, and its own. What lies before the start of a text counts as ``END``."""

@@ -90,9 +90,9 @@ class LogBilinear:
 
     def _per_symbol(self, symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Given a row for each item of ``symbols``, the sum of the rows of each symbol, flattened."""
-        symbols = symbols.ravel().astype(np.intp)
-        columns = rows.reshape(len(symbols), -1).T
-        return np.stack([np.bincount(symbols, column, self.symbols) for column in columns], axis=1).ravel()
+        sums = np.zeros(self.symbols * (rows.size // symbols.size), rows.dtype)
+        np.add.at(sums, np.arange(len(sums)).reshape(self.symbols, -1).take(symbols, axis=0).ravel(), rows.ravel())
+        return sums
 
 
 class Trainer:
