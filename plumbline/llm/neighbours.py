@@ -1,46 +1,64 @@
 """Nearest neighbours by Euclidean distance, from a vantage-point tree per shard.
 
-Vectors are dealt into shards, and queries into blocks, by a hash of the whole row, so no id or popular vector crowds
-one. The trees are stored and never shuffled again. Each scan of them is sent a bounded number of blocks, so the space
-that a search needs grows with the vectors and with the queries, not with their product.
+Top-level vantage points divide the vectors into cells. A cell is a shard, or several if it is crowded; these are dealt
+by a hash of the whole row, so no id or popular vector fills one. A query first searches a shard of its own cell. The
+distance that it finds there rules out other cells by the triangle inequality, and prunes the trees of the rest.
+
+The trees are stored and never shuffled again. Each scan of them is sent a bounded number of blocks of nearby queries,
+so the space that a search needs grows with the vectors and with the queries, not with their product.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plumbline.llm.frames import arrow_schema, store
+from plumbline.llm.vantage_cells import UNDIVIDED, Cells
 from plumbline.llm.vantage_tree import VantageTree
-from plumbline.operators.joins import join_lookup
+from plumbline.operators.joins import Lookup, join_lookup
 
 # The mean size of a shard, of a block of queries and of the queries of one scan, in vector components: 4, 1 and 16 MB.
 SHARD_COMPONENTS = 1 << 19
 BLOCK_COMPONENTS = 1 << 17
 SCAN_COMPONENTS = 1 << 21
+# The cells are fitted to a seeded sample of about so many components, 32 MB, which the driver holds.
+SAMPLE_COMPONENTS = 1 << 22
 
+# There is at most one cell for so many sampled vectors, so the vantage points that tasks carry measure about 2 MB.
+_SAMPLES_PER_CELL = 16
 # Parquet buffers a hundred rows whatever their size, and these rows are megabytes each.
 _GROUPS_PER_FILE = 8
 
+_GROUP = ["dimensions", "cell", "group_no"]
 _TREE = "ids binary, points binary, vantages binary, shells binary"
-_BLOCK = "query_ids binary, query_hashes binary, queries binary"
-_FOUND = "query_id bigint, query_hash bigint, vec_id bigint, score double"
+_BLOCK = "query_ids binary, homes binary, queries binary"
+_VISIT = "dimensions int, block string, cell bigint"
+_FOUND = "block string, place bigint, query_id bigint, vec_id bigint, score double, is_kth boolean"
 
 
 class VectorIndex:
-    """The stored trees of ``vectors``, which have ``vec_id`` and ``embedding``. It can be searched many times.
+    """The stored ``shards`` of ``vectors``, which have ``vec_id`` and ``embedding``. It can be searched many times.
 
     Rows with a null id take no part, nor do vectors that are null, empty or zero or have a null or non-finite
     component. A repeated row counts once; different vectors under one id count separately. Other columns are ignored.
-    The same holds for queries.
+    The same holds for queries. An empty table gives an index in which nothing is found.
+
+    Only the borders of the cells come from the sample. Every vector is indexed.
     """
 
-    def __init__(self, vectors: DataFrame, shard_components: int = SHARD_COMPONENTS):
-        self._trees = _packed(_usable(vectors), shard_components, _pack_tree, _TREE).drop("group_no")
+    def __init__(
+        self, vectors: DataFrame, shard_components: int = SHARD_COMPONENTS, sample_components: int = SAMPLE_COMPONENTS
+    ):
+        vectors, components = _usable(vectors)
+        self.cells = _fitted_cells(vectors, min(1.0, sample_components / components), shard_components)
+        self.shards = _packed(self._placed(vectors), 1, shard_components, _pack_tree, _TREE)
 
     def search(
         self,
@@ -59,23 +77,34 @@ class VectorIndex:
         """
         if k < 1 or factor < 1:
             raise ValueError("k and factor must be at least 1")
-        queries = _usable(queries)
-        blocks = _packed(queries, block_components, _pack_block, _BLOCK)
-        n_scans = math.ceil((queries.agg(F.sum("dimensions")).first()[0] or 1) / scan_components)
-        scan_no = (F.col("group_no") + F.col("dimensions")) % n_scans
-        return reduce(DataFrame.union, [self._scan(blocks.where(scan_no == n), k, factor) for n in range(n_scans)])
-
-    def _scan(self, blocks: DataFrame, k: int, factor: float) -> DataFrame:
-        fields = arrow_schema(_FOUND)
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries, components = _usable(queries)
+        n_cells = sum(len(cells.cuts) for cells in self.cells.values())
+        cells_per_block = max(1, n_cells * block_components // components)
+        packed = _packed(self._placed(queries), cells_per_block, block_components, _pack_block, _BLOCK)
+        blocks = packed.withColumn("block", F.concat_ws("/", *_GROUP)).drop("cell", "group_no")
+        n_scans = math.ceil(components / scan_components)
+        scans = (blocks.where(F.pmod(F.xxhash64("block"), F.lit(n_scans)) == n) for n in range(n_scans))
+        return reduce(DataFrame.union, [self._scan(scan, k, factor) for scan in scans])
+
+    def _placed(self, vectors: DataFrame) -> DataFrame:
+        """Add the cell that is each vector's ``home``."""
+        cells = self.cells
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row in range(len(batch)):
-                    yield pa.record_batch(_search(batch.slice(row, 1).to_pylist()[0], k, factor), schema=fields)
+                homes = np.zeros(len(batch), np.int64)
+                for rows, points in _by_length(batch):
+                    homes[rows] = cells.get(points.shape[1], UNDIVIDED).homes(points)
+                yield batch.append_column("home", pa.array(homes))
+
+        return vectors.mapInArrow(place, StructType(list(vectors.schema)).add("home", "long"))
 
-        found = join_lookup(self._trees, blocks, ["dimensions"]).mapInArrow(search, _FOUND)
-        rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy("score", "vec_id"))
-        nearest = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    def _scan(self, blocks: DataFrame, k: int, factor: float) -> DataFrame:
+        at_home = store(_meet(self.shards.where("group_no = 0"), blocks, partial(_HomeSearch, self.cells, k, factor)))
+        radii = at_home.where("is_kth").groupBy("block").agg(F.collect_list(F.struct("place", "score")).alias("radii"))
+        elsewhere = _meet(self.shards, blocks.join(radii, "block", "left"), partial(_WideSearch, self.cells, k, factor))
+        rank = F.row_number().over(Window.partitionBy("block", "place").orderBy("score", "vec_id"))
+        nearest = at_home.union(elsewhere).withColumn("rank", rank).where(F.col("rank") <= k)
         return store(nearest.select("query_id", "rank", "vec_id", "score"))
 
 
@@ -92,47 +121,122 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hit / wanted if wanted else 1.0
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    vectors = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
+def _usable(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The vectors that take part, stored no wider than they came, and their number of components, at least 1."""
+    width = "float" if rows.schema["embedding"].dataType.simpleString() == "array<float>" else "double"
+    vectors = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"array<{width}>"))
     # Spark orders NaN above infinity. A null component makes the whole test null, which drops the row too.
     finite = F.forall("embedding", lambda component: F.abs(component) < float("inf"))
     usable = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda c: c != 0)).distinct()
-    return store(usable.withColumns({"dimensions": F.size("embedding"), "row_hash": F.xxhash64("vec_id", "embedding")}))
+    keyed = usable.withColumns({"dimensions": F.size("embedding"), "row_hash": F.xxhash64("vec_id", "embedding")})
+    stored = store(keyed)
+    return stored, stored.agg(F.sum("dimensions")).first()[0] or 1
 
 
-def _packed(rows: DataFrame, components: int, pack: Callable[..., tuple], schema: str) -> DataFrame:
-    """Deal the vectors of each length into groups of about so many components, and store each group as one row."""
-    schema = f"dimensions int, group_no bigint, {schema}"
+def _by_length(vectors: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the numbers of the rows that have it, and their vectors as a matrix of doubles."""
+    lengths = vectors["dimensions"].to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, pc.list_flatten(vectors["embedding"].take(rows)).to_numpy().astype(float).reshape(-1, length)
+
+
+def _fitted_cells(vectors: DataFrame, share: float, shard_components: int) -> dict[int, Cells]:
+    """For each length that a ``share`` of the vectors has, cells of a shard each, or as many as that sample allows."""
+    is_drawn = F.pmod(F.xxhash64("row_hash"), F.lit(1 << 52)) < share * (1 << 52)
+    fitted = {}
+    for _, sample in _by_length(vectors.where(is_drawn).toArrow().sort_by("row_hash")):
+        wanted, allowed = math.ceil(sample.size / share / shard_components), len(sample) // _SAMPLES_PER_CELL
+        fitted[sample.shape[1]] = Cells.fit(sample, min((wanted - 1).bit_length(), (allowed // 2).bit_length()))
+    return fitted
+
+
+def _packed(placed: DataFrame, n_cells: int, components: int, pack: Callable[..., tuple], schema: str) -> DataFrame:
+    """Store the vectors of every ``n_cells`` adjacent cells as one row, or as several of about so many components."""
+    schema = f"dimensions int, cell bigint, group_no bigint, {schema}"
     fields = arrow_schema(schema)
 
     def pack_group(key: tuple, group: pa.Table) -> pa.Table:
         group = group.sort_by("row_hash")
-        points = group["embedding"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
-        arrays = pack(group["vec_id"].to_numpy(), group["row_hash"].to_numpy(), points)
+        [(_, points)] = _by_length(group)
+        arrays = pack(group["vec_id"].to_numpy(), group["home"].to_numpy(), points)
         return pa.table([[part.as_py()] for part in key] + [[array.tobytes()] for array in arrays], schema=fields)
 
-    needed = rows.groupBy("dimensions").agg(F.ceil(F.sum("dimensions") / components).alias("n_groups"))
-    dealt = join_lookup(rows, needed, ["dimensions"]).withColumn("group_no", F.pmod("row_hash", "n_groups"))
-    packed = dealt.groupBy("dimensions", "group_no").applyInArrow(pack_group, schema)
-    return store(packed, maxRecordsPerFile=_GROUPS_PER_FILE)
+    rows = placed.withColumn("cell", F.col("home") - F.col("home") % n_cells)
+    needed = rows.groupBy("dimensions", "cell").agg(F.ceil(F.sum("dimensions") / components).alias("n_groups"))
+    dealt = join_lookup(rows, needed, ["dimensions", "cell"]).withColumn("group_no", F.pmod("row_hash", "n_groups"))
+    return store(dealt.groupBy(*_GROUP).applyInArrow(pack_group, schema), maxRecordsPerFile=_GROUPS_PER_FILE)
 
 
 def _pack_tree(ids: np.ndarray, _: np.ndarray, points: np.ndarray) -> tuple:
     return VantageTree.build(ids, points)
 
 
-def _pack_block(ids: np.ndarray, hashes: np.ndarray, points: np.ndarray) -> tuple:
-    return ids, hashes, points
+def _pack_block(ids: np.ndarray, homes: np.ndarray, points: np.ndarray) -> tuple:
+    return ids, homes, points
+
+
+def _meet(shards: DataFrame, blocks: DataFrame, search: Callable[[dict], "_HomeSearch"]) -> DataFrame:
+    """Join each block with the shards of just the cells that its ``search`` visits, and search those."""
+    blocks = Lookup(blocks)
+    visits = _row_by_row(blocks.rows, lambda block: search(block).visits(), _VISIT)
+    pairs = join_lookup(shards, visits, ["dimensions", "cell"]).join(blocks.join_side, ["dimensions", "block"])
+    return _row_by_row(pairs, lambda pair: search(pair).finds(pair), _FOUND)
+
+
+def _row_by_row(groups: DataFrame, columns_of: Callable[[dict], Sequence], schema: str) -> DataFrame:
+    """Apply a function to rows that each hold thousands of vectors. It returns the columns of ``schema``."""
+    fields = arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield pa.record_batch(columns_of(batch.slice(row, 1).to_pylist()[0]), schema=fields)
+
+    return groups.mapInArrow(apply, schema)
+
+
+class _HomeSearch:
+    """The first step for a block of queries: each searches the first shard of its own cell."""
+
+    def __init__(self, cells: Mapping[int, Cells], k: int, factor: float, block: dict):
+        self._name, self._dimensions, self._k, self._factor = block["block"], block["dimensions"], k, factor
+        self._cells = cells.get(self._dimensions, UNDIVIDED)
+        self._ids, self._homes = (np.frombuffer(block[name], np.int64) for name in ("query_ids", "homes"))
+        self._queries = np.frombuffer(block["queries"]).reshape(-1, self._dimensions)
+        self._radii = np.full(len(self._ids), np.inf)
+        for found in block.get("radii") or ():
+            self._radii[found["place"]] = found["score"]
+
+    def visits(self) -> list[list]:
+        """A row for each cell that some query has to search."""
+        cells = self._wanted_cells()
+        return [[self._dimensions] * len(cells), [self._name] * len(cells), cells]
+
+    def finds(self, shard: dict) -> list:
+        """The best of one shard for each query that has to search it."""
+        points, vantages = (np.frombuffer(shard[name]).reshape(-1, self._dimensions) for name in ("points", "vantages"))
+        shells = np.frombuffer(shard["shells"]).reshape(-1, 2)
+        tree = VantageTree(np.frombuffer(shard["ids"], np.int64), points, vantages, shells)
+        asking = np.flatnonzero(self._is_asking(shard))
+        nearest = tree.search(self._ids[asking], self._queries[asking], self._k, self._factor, self._radii[asking])
+        rows, ranks = np.nonzero(np.isfinite(nearest.distances))
+        found = [nearest.ids[rows, ranks], nearest.distances[rows, ranks], ranks == self._k - 1]
+        return [pa.repeat(self._name, len(rows)), asking[rows], self._ids[asking[rows]], *found]
+
+    def _wanted_cells(self) -> list[int]:
+        return np.unique(self._homes).tolist()
+
+    def _is_asking(self, shard: dict) -> np.ndarray:
+        return (self._homes == shard["cell"]) & (shard["group_no"] == 0)
 
 
-def _search(pair: dict, k: int, factor: float) -> list[np.ndarray]:
-    """The best of one shard for each query of one block."""
+class _WideSearch(_HomeSearch):
+    """The second step: each query searches the other shards that may beat the ``k``-th distance found at home."""
 
-    def matrix(name: str, width: int = pair["dimensions"]) -> np.ndarray:
-        return np.frombuffer(pair[name]).reshape(-1, width)
+    def _wanted_cells(self) -> list[int]:
+        return list(self._cells.in_reach(self._queries, self._radii / self._factor))
 
-    query_ids, query_hashes = (np.frombuffer(pair[name], np.int64) for name in ("query_ids", "query_hashes"))
-    tree = VantageTree(np.frombuffer(pair["ids"], np.int64), matrix("points"), matrix("vantages"), matrix("shells", 2))
-    nearest = tree.search(query_ids, matrix("queries"), k, factor)
-    rows, places = np.nonzero(np.isfinite(nearest.distances))
-    return [query_ids[rows], query_hashes[rows], nearest.ids[rows, places], nearest.distances[rows, places]]
+    def _is_asking(self, shard: dict) -> np.ndarray:
+        is_near = self._cells.is_in_reach(shard["cell"], self._queries, self._radii / self._factor)
+        return is_near & ~super()._is_asking(shard)

@@ -6,7 +6,7 @@ import numpy as np
 
 LEAF_SIZE = 64
 # Bounds are loosened by this share, far more than rounding can move them, so that rounding never prunes.
-_SLACK = 1e-9
+SLACK = 1e-9
 
 
 class VantageTree(NamedTuple):
@@ -28,8 +28,7 @@ class VantageTree(NamedTuple):
         for node in range(1, leaves):
             span = tree._span(node)
             members = tree.points[span]
-            # Seen from the rim, distances vary most.
-            tree.vantages[node] = members[distances(members, members.mean(axis=0)).argmax()]
+            tree.vantages[node] = rim_point(members)
             away = distances(members, tree.vantages[node])
             order = away.argsort(kind="stable")
             tree.ids[span], tree.points[span] = tree.ids[span][order], members[order]
@@ -37,14 +36,16 @@ class VantageTree(NamedTuple):
             tree.shells[2 * node], tree.shells[2 * node + 1] = inner[[0, -1]], outer[[0, -1]]
         return tree
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float) -> "Nearest":
-        """The ``k`` nearest points to each query, except those with the query's id.
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float, radii: np.ndarray | float = np.inf
+    ) -> "Nearest":
+        """The ``k`` nearest points to each query that lie within its radius, except those with the query's id.
 
         By the triangle inequality no point of a node is nearer than the query is to the node's shell. The node is
-        skipped if ``factor`` times that gap exceeds the ``k``-th distance so far. A factor of 1 loses nothing.
+        skipped if ``factor`` times that gap exceeds the radius or the ``k``-th distance so far. Factor 1 loses nothing.
         """
         leaves = len(self.vantages)
-        nearest = Nearest(query_ids, queries, k)
+        nearest = Nearest(query_ids, queries, k, radii)
         homes = np.ones(len(queries), np.int64)
         for _ in range(leaves.bit_length() - 1):
             homes = 2 * homes + (distances(queries, self.vantages[homes]) > self.shells[2 * homes, 1])
@@ -58,8 +59,8 @@ class VantageTree(NamedTuple):
             away = distances(queries[asking], self.vantages[node])
             for child in (2 * node, 2 * node + 1):
                 least, greatest = self.shells[child]
-                gap = np.maximum(least - away, away - greatest) - _SLACK * (away + greatest)
-                hopeful = asking[factor * gap <= nearest.distances[asking, -1]]
+                gap = np.maximum(least - away, away - greatest) - SLACK * (away + greatest)
+                hopeful = asking[factor * gap <= nearest.radii[asking]]
                 if len(hopeful):
                     visit(child, hopeful)
 
@@ -75,9 +76,10 @@ class VantageTree(NamedTuple):
 class Nearest:
     """The best points so far for each query, by distance and then id. Places not yet filled are infinitely far."""
 
-    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int, radii: np.ndarray | float):
         self._query_ids, self._queries = query_ids, queries
         self._squares = np.einsum("ij,ij->i", queries, queries)
+        self.radii = np.full(len(queries), radii)
         self.distances = np.full((len(queries), k), np.inf)
         self.ids = np.zeros((len(queries), k), np.int64)
         self.comparisons = 0
@@ -87,7 +89,7 @@ class Nearest:
         self.comparisons += len(asking) * len(ids)
         queries = self._queries[asking]
         squares = self._squares[asking, None] + np.einsum("ij,ij->i", points, points)
-        passes = squares * (1 - _SLACK) - 2 * (queries @ points.T) <= self.distances[asking, -1:] ** 2
+        passes = squares * (1 - SLACK) - 2 * (queries @ points.T) <= self.radii[asking, None] ** 2
         passes &= self._query_ids[asking, None] != ids
         changed = passes.any(axis=1)
         asking, queries, passes = asking[changed], queries[changed], passes[changed]
@@ -99,6 +101,12 @@ class Nearest:
         best = np.lexsort((all_ids, all_distances))[:, : self.ids.shape[1]]
         self.distances[asking] = np.take_along_axis(all_distances, best, axis=1)
         self.ids[asking] = np.take_along_axis(all_ids, best, axis=1)
+        self.radii[asking] = np.minimum(self.radii[asking], self.distances[asking, -1])
+
+
+def rim_point(points: np.ndarray) -> np.ndarray:
+    """The point farthest from the mean. Seen from there, distances vary most."""
+    return points[distances(points, points.mean(axis=0)).argmax()]
 
 
 def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
