@@ -66,6 +66,11 @@ def examples(labelled: DataFrame, sets: TrainingSets, text: str = TRAINING_TEXT)
     return with_terms.select(per_classifier, "terms").dropna(subset="label")
 
 
+def distinct_examples(training: DataFrame) -> DataFrame:
+    """The ``examples`` that differ in label or terms, each with its number of ``copies``."""
+    return training.groupBy(*CLASSIFIER, "label", "terms").agg(F.count("*").alias("copies"))
+
+
 def label_counts(training: DataFrame) -> DataFrame:
     """The number of ``examples`` of each classifier's labels, and their ``share``."""
     counts = training.groupBy(*CLASSIFIER, "label").agg(F.count("*").alias("examples"))
@@ -74,18 +79,18 @@ def label_counts(training: DataFrame) -> DataFrame:
 
 def vocabulary(training: DataFrame) -> DataFrame:
     """Each classifier's terms, with the number of ``examples`` that hold them and their smoothed ``idf``."""
-    return term_statistics(training).drop("presence")
+    return term_statistics(training.withColumn("copies", F.lit(1))).drop("presence")
 
 
 def term_statistics(training: DataFrame) -> DataFrame:
     """The ``vocabulary``, with each term's ``presence``: the sum over its examples of one over their length.
 
-    The presence is in whole millionths, so the order of summing cannot change it.
+    Each example counts for its ``copies``. The presence is in whole millionths, so no order of summing can change it.
     """
-    sizes = training.groupBy(*CLASSIFIER).agg(F.count("*").alias("training_rows"))
-    shares = training.withColumn("share", F.expr("1000000 div greatest(size(terms), 1)"))
-    held = shares.select(*CLASSIFIER, "share", F.explode(F.array_distinct("terms")).alias("term"))
-    counts = held.groupBy(*CLASSIFIER, "term").agg(F.count("*").alias("examples"), F.sum("share").alias("presence"))
+    sizes = training.groupBy(*CLASSIFIER).agg(F.sum("copies").alias("training_rows"))
+    shares = training.withColumn("share", F.expr("copies * (1000000 div greatest(size(terms), 1))"))
+    held = shares.select(*CLASSIFIER, "copies", "share", F.explode(F.array_distinct("terms")).alias("term"))
+    counts = held.groupBy(*CLASSIFIER, "term").agg(F.sum("copies").alias("examples"), F.sum("share").alias("presence"))
     idf = 1 + F.ln((1 + F.col("training_rows")) / (1 + F.col("examples")))
     # The broadcast side has one row per classifier.
     return counts.join(F.broadcast(sizes), CLASSIFIER).withColumn("idf", idf).drop("training_rows")

@@ -1,7 +1,7 @@
 """Fitting text classifiers.
 
-Vocabularies and vectors are built by joins for all classifiers at once. Spark ML's logistic regressions then run over
-the stored vectors side by side.
+The texts are read and cut into terms once. Vocabularies and vectors are built from these by joins, for all classifiers
+together. Spark ML's logistic regressions then run over the stored vectors, as many side by side as the driver can hold.
 
 Spark ML divides each feature by its standard deviation while it solves. A term that occurs once, in a long text, then
 has a penalty a million times steeper than a common term's, and the solver crawls. So the faintest term is paired with
@@ -13,7 +13,7 @@ import hashlib
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from plumbline.functions.arrays import text_array
 from plumbline.functions.digests import content_digest
 from plumbline.operators.joins import Lookup
 from plumbline.operators.ordering import number_rows, rebalance
-from plumbline.scratch import WRITE_OPTIONS, new_folder
+from plumbline.scratch import WRITE_OPTIONS, materialize, new_folder
 from plumbline.session import concurrently
 from plumbline.sinks.lake import Lake
 
@@ -39,6 +39,8 @@ log = logging.getLogger(__name__)
 MAX_ITERATIONS = 2000
 TOLERANCE = 1e-6
 
+# The solver remembers ten steps and ten gradients, and works on about ten more copies of the coefficients.
+_SOLVER_COPIES = 30
 _TERM_BUCKETS = 256
 _INTERCEPT_NO = -1
 _VECTORS_SCHEMA = StructType().add("label", "double").add("copies", "double").add("features", VectorUDT())
@@ -62,16 +64,23 @@ class Summary:
         """The number of features. Before an odd number of terms stands one more, which never occurs."""
         return self.terms + self.terms % 2
 
+    @property
+    def solver_bytes(self) -> int:
+        """About how much of the driver's heap the fit takes."""
+        return 8 * _SOLVER_COPIES * (self.width + 1) * len(self.labels) if self.can_be_fitted else 0
+
 
 def fit_classifiers(
-    lake: Lake, labelled: DataFrame, sets: TrainingSets, text: str = TRAINING_TEXT
+    lake: Lake, labelled: DataFrame, sets: TrainingSets, text: str = TRAINING_TEXT, solver_bytes: int | None = None
 ) -> dict[Name, Summary]:
     """Fit a logistic regression for each training set and store it, replacing one of the same name.
 
-    Every term has a coefficient for every label. Spark ML holds that matrix in one place, but never the rows.
+    Every term has a coefficient for every label. Spark ML holds that matrix in the driver, but never the rows. Fits
+    that run together need at most ``solver_bytes`` there, by default half the heap; a larger one runs alone, with a
+    warning. That changes when a classifier is fitted, never to what.
     """
     spark = labelled.sparkSession
-    training = features.examples(labelled, sets, text)
+    training = materialize(features.distinct_examples(features.examples(labelled, sets, text)))
     known_terms, summaries = concurrently(
         spark, lambda: Lookup(_numbered(features.term_statistics(training))), lambda: _summaries(training, sets)
     )
@@ -81,12 +90,10 @@ def fit_classifiers(
     folder = new_folder(spark, "vectors")
     vectors = _vectors(training, known_terms.join_side, summaries)
     rebalance(vectors, ["classifier"]).write.options(**WRITE_OPTIONS).partitionBy("classifier").parquet(folder)
-    fits = [
-        partial(_fit, spark, f"{folder}/classifier={number}", name, summary)
-        for number, (name, summary) in enumerate(summaries.items())
-    ]
-    fit_id, *coefficients = concurrently(spark, partial(_note_fit, lake, summaries), *fits)
-    fitted = spark.createDataFrame(pa.concat_tables(coefficients))
+    budget = solver_bytes or spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // 2
+    fit_id, fitted = concurrently(
+        spark, partial(_note_fit, lake, summaries), partial(_fit_in_waves, spark, folder, summaries, budget)
+    )
 
     term_rows = known_terms.rows.join(fitted, [*CLASSIFIER, "term_no"])
     intercept_rows = fitted.where(F.col("term_no") == _INTERCEPT_NO)
@@ -104,6 +111,34 @@ def summary_table(spark: SparkSession, summaries: Mapping[Name, Summary]) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(sizes))
 
 
+def waves(summaries: Mapping[Name, Summary], budget: int) -> list[list[Name]]:
+    """The classifiers in groups whose solvers fit into ``budget`` bytes together, by first fit from the largest."""
+    groups: list[list[Name]] = []
+    sizes = {name: summary.solver_bytes for name, summary in summaries.items()}
+    for name in sorted(sizes, key=sizes.get, reverse=True):
+        if sizes[name] > budget:
+            log.warning("%s/%s needs about %d MB of the driver's heap, and is fitted alone", *name, sizes[name] >> 20)
+        if roomy := [group for group in groups if sum(map(sizes.get, group)) + sizes[name] <= budget]:
+            roomy[0].append(name)
+        else:
+            groups.append([name])
+    return groups
+
+
+def _fit_in_waves(spark: SparkSession, folder: str, summaries: Mapping[Name, Summary], budget: int) -> DataFrame:
+    """The rows of ``_fit`` for all classifiers. A wave's coefficients leave the driver before the next one starts."""
+    fits = {
+        name: partial(_fit, spark, f"{folder}/classifier={number}", name, summary)
+        for number, (name, summary) in enumerate(summaries.items())
+    }
+
+    def fitted(wave: list[Name]) -> DataFrame:
+        return spark.createDataFrame(pa.concat_tables(concurrently(spark, *map(fits.get, wave))))
+
+    *earlier, last = waves(summaries, budget)
+    return reduce(DataFrame.union, [*(materialize(fitted(wave)) for wave in earlier), fitted(last)])
+
+
 def _note_fit(lake: Lake, summaries: Mapping[Name, Summary]) -> str:
     """Give a fit its identity: its number in the lake, which is never used again, and a digest of its examples."""
     history = fit_history(lake)
@@ -114,7 +149,7 @@ def _note_fit(lake: Lake, summaries: Mapping[Name, Summary]) -> str:
 
 def _summaries(training: DataFrame, sets: TrainingSets) -> dict[Name, Summary]:
     summaries = {name: Summary() for name in sets}
-    by_label = training.groupBy(*CLASSIFIER, "label").agg(F.count("*"), content_digest("label", "terms"))
+    by_label = training.groupBy(*CLASSIFIER, "label").agg(F.sum("copies"), content_digest("terms", "label", "copies"))
     for feature, subset, label, rows, digest in sorted(by_label.collect()):
         summaries[feature, subset].labels.append(label)
         summaries[feature, subset].training_rows += rows
@@ -140,13 +175,12 @@ def _vectors(training: DataFrame, known_terms: DataFrame, summaries: dict[Name,
 
     A vector is written as the struct in which Spark ML stores sparse ones, so it is read back as one without a UDF.
     """
-    distinct = training.groupBy(*CLASSIFIER, "label", "terms").agg(F.count("*").cast("double").alias("copies"))
     example = [*CLASSIFIER, "label", "copies", "text_id"]
     width = _by_classifier({name: F.lit(summary.width) for name, summary in summaries.items()})
     place = F.col("term_no") + _by_classifier({name: F.lit(summary.terms % 2) for name, summary in summaries.items()})
     partner = width - 1 - place
     weights = (
-        distinct.withColumn("text_id", F.unhex(F.sha2(F.array_join("terms", " "), 224)))
+        training.withColumn("text_id", F.unhex(F.sha2(F.array_join("terms", " "), 224)))
         .select(*example, F.explode_outer("terms").alias("term"))
         .join(known_terms, [*CLASSIFIER, "term"], "left")
         .repartition(*example)
@@ -166,7 +200,7 @@ def _vectors(training: DataFrame, known_terms: DataFrame, summaries: dict[Name,
     return gathered.select(
         _by_classifier({name: F.lit(number) for number, name in enumerate(summaries)}).alias("classifier"),
         (F.array_position(labels, F.col("label")) - 1).cast("double").alias("label"),
-        "copies",
+        F.col("copies").cast("double"),
         vector.alias("features"),
     )
 

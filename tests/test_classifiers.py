@@ -10,7 +10,7 @@ from plumbline.classify.cleaning import Lexicon
 from plumbline.classify.features import GENERAL, Name, training_sets
 from plumbline.classify.scoring import Classifiers
 from plumbline.classify.store import classifier_table
-from plumbline.classify.training import fit_classifiers
+from plumbline.classify.training import Summary, fit_classifiers, waves
 from plumbline.plans import labelling
 from plumbline.sinks.lake import Lake
 from plumbline.sources.folders import read_training_csv
@@ -75,6 +75,29 @@ def test_multinomial_and_binomial_fits_reach_the_optimum(fitted):
     assert_at_optimum(fitted)
 
 
+def test_fits_that_exceed_the_budget_run_in_turn_to_the_same_optimum_and_texts_are_read_once(spark, lake, caplog):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    labelled = frame("labeled_permits", EXAMPLES)
+    sets = training_sets(subsets=[GENERAL])
+    summaries = fit_classifiers(lake, labelled.mapInArrow(counted, labelled.schema), sets, solver_bytes=1)
+    assert_at_optimum(lake)
+    assert reads.value == len(EXAMPLES)
+    assert summaries[CLASS].training_rows == sum(e[2] is not None and e[5] is not None for e in EXAMPLES)
+    assert caplog.text.count("is fitted alone") == 2
+
+
+def test_waves_keep_within_the_budget_and_leave_no_classifier_out():
+    summaries = {Name(str(terms), GENERAL): Summary(9, terms, ["a", "b"]) for terms in (100, 900, 400, 5000, 600, 0)}
+    grouped = waves(summaries, Summary(9, 1010, ["a", "b"]).solver_bytes)
+    assert [[name.feature for name in wave] for wave in grouped] == [["5000"], ["900", "100", "0"], ["600", "400"]]
+
+
 def test_a_fit_over_many_partitions_reaches_the_same_optimum(spark, lake):
     with scoped_setting(spark, "spark.sql.files.maxRecordsPerFile", "40"):
         fit(lake)
