@@ -136,16 +136,20 @@ def ingest_permit_files(
     delivery without records that is no longer among them, such as an upload that has since been finished, then gives
     way. A file that cannot be read is listed, and stays due.
 
-    Owners are noted last, so files that a stopped run had begun are still due for the next.
+    Owners and unreadable files are noted last, so files that a stopped run had begun are still due for the next.
     """
-    table, ingested = permit_records(lake), ingested_files(lake)
     claims = materialize(choose.first_deliveries(choose.candidates(deliveries, name_pattern).drop("file_size")))
     hint = scan_hint(claims, *FILE_KEY)
     opened = OpenedFiles(deliveries, _due_files(lake, registry, claims, hint, is_whole))
+    if not (partition_owners(lake).exists() and opened.files.isEmpty()):
+        _store_opened(lake, registry, opened, hint)
     if "location" in deliveries.columns:
         lake.report_problems(UNREADABLE_FILES, opened.unreadable)
-    if partition_owners(lake).exists() and opened.files.isEmpty():
-        return table
+    return permit_records(lake)
+
+
+def _store_opened(lake: Lake, registry: Registry, opened: OpenedFiles, hint: Column) -> None:
+    table, ingested = permit_records(lake), ingested_files(lake)
     files = opened.files.select("*", key_of_delivery()).fillna(0, "records")
     concurrently(
         lake.spark,
@@ -160,4 +164,3 @@ def ingest_permit_files(
     ingested.merge(changed.select(*FILE_KEY, "file_id", path, "file_size", "modified_at", "records", columns, "header"))
     registry.add(loaded.withColumn("partition_set", F.lit(choose.RAW_FILES)), hint)
     partition_owners(lake).merge(files.select(*FILE_KEY, "file_id", "modified_at", "records"))
-    return table

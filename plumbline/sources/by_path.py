@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from plumbline.functions.paths import parent_folder
 from plumbline.scratch import materialize
 from plumbline.sinks.filesystem import FILE_ERRORS, open_store
 
@@ -75,6 +76,17 @@ def list_files(folders: DataFrame) -> DataFrame:
     return materialize(with_file_id(files))
 
 
+def list_beside(files: DataFrame) -> DataFrame:
+    """All that is now in the folders of these files."""
+    return list_files(files.select(parent_folder(F.col("location")).alias("location")).distinct())
+
+
+def list_again(files: DataFrame) -> DataFrame:
+    """Those of the files that are still there, in their present state."""
+    listed = list_beside(files)
+    return listed.join(files, "location", "left_semi").select(*listed.columns)
+
+
 def with_file_id(files: DataFrame) -> DataFrame:
     """Give each listed file a ``file_id`` for its present state."""
     return files.select(F.xxhash64("location", "modified_at", "file_size").alias("file_id"), "*")

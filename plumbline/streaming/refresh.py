@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumbline.plans import intake
-from plumbline.plans.refresh import Extras, Refresh
+from plumbline.plans.refresh import UNREADABLE, Extras, Refresh
 from plumbline.scratch import materialize, released_afterwards
 from plumbline.session import moved_to
 from plumbline.sinks.lake import Lake
+from plumbline.sources.by_path import list_again
 from plumbline.sources.inputs import RAW_FOLDERS, ArrivedInputs, RawInputs
 from plumbline.streaming.arrivals import Polling, start, stream_changes, stream_table
 from plumbline.streaming.folder_source import Watched
@@ -28,6 +29,7 @@ class ContinuousRefresh:
 
     Of raw files only the names are streamed, whenever one appears, changes or vanishes. A batch chooses among them and
     opens them as a refresh does, so both end with the same tables. Stages that a batch has no news for cost nothing.
+    Files that could not be read join every batch, and every idle retry, until they are loaded or gone.
     """
 
     def __init__(self, lake: Lake, inputs: RawInputs, extras: Extras = Extras()):
@@ -74,13 +76,21 @@ class ContinuousRefresh:
         return Refresh(self._lake, self._inputs, self._extras).read_comparison()
 
     def _refresh(self, arrived: dict[str, DataFrame]) -> None:
-        unreadable = self._lake.merged(intake.UNREADABLE_FILES)
-        if "permit_files" in self._folders and not self._extras.landing and unreadable.has_rows():
-            again = unreadable.read()
-            arrived["permit_files"] = arrived.get("permit_files", again).unionByName(again, allowMissingColumns=True)
+        for name in self._folders:
+            unreadable = self._lake.merged(UNREADABLE[name])
+            # Landing keeps its own list of what to try again.
+            if unreadable.has_rows() and not (name == "permit_files" and self._extras.landing):
+                arrived[name] = _together(arrived.get(name), list_again(unreadable.read()))
         Refresh(self._lake, ArrivedInputs(self._inputs, arrived), self._extras).run()
 
     def _watched(self) -> list[Watched]:
         own = [Watched("permit_files", folder) for folder in self._inputs.drop_folders]
         usual = [Watched(name, self._inputs.folder(name), name == "permit_files") for name in self._folders]
         return own + [place for place in usual if not (own and place.source == "permit_files")]
+
+
+def _together(changed: DataFrame | None, retried: DataFrame) -> DataFrame:
+    """Both kinds of file, each once, in the state in which it was listed last."""
+    if changed is None:
+        return retried
+    return changed.join(retried, "location", "left_anti").unionByName(retried, allowMissingColumns=True)

@@ -4,15 +4,19 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from plumbline.plans import intake
-from plumbline.plans.refresh import Refresh
+from plumbline.plans import intake, survey_store
+from plumbline.plans.refresh import UNREADABLE, Refresh
 from plumbline.plans.registry import Registry
 from plumbline.sinks.lake import Lake
+from plumbline.sinks.tables import PartitionedTable
+from plumbline.sources import by_path
 from plumbline.sources.folders import list_folders
 from plumbline.sources.inputs import ArrivedInputs, RawInputs
 from plumbline.streaming import folder_source
 from plumbline.streaming.folder_source import FolderPoller, Watched
+from plumbline.streaming.refresh import ContinuousRefresh
 from tests.folders import files_below, permit_file, put, release_file, stopped_at
 from tests.support import parquet_files, report_line, rows_of, spark_jobs
 
@@ -73,6 +77,42 @@ def test_watch_equals_refresh_on_empty_hidden_and_changed_files_also_after_a_sto
     assert watched[0] == [("ALDER", None), ("BIRCH", 7), ("LATER", None)]
 
 
+def test_unreadable_files_of_every_kind_stay_listed_until_a_later_batch_has_loaded_them(spark, raw, lake):
+    def batch(*folders: str) -> None:
+        source = F.when(F.col("folder").endswith("survey"), "survey_lines")
+        source = source.when(F.col("folder").endswith("codes"), "county_code_files").otherwise("permit_files")
+        files = list_folders(spark, [raw / folder for folder in folders]).drop("file_id").withColumn("source", source)
+        watch.write_batch(files.select("source", F.struct("*").alias("file")), 0)
+
+    def listed() -> list[str]:
+        reports = [lake.merged(name).read() for name in UNREADABLE.values()]
+        return [Path(location).name for report in reports for (location,) in rows_of(report, "location")]
+
+    def refuse(location: str):
+        raise OSError("an outage made up for the test")
+
+    watch = ContinuousRefresh(lake, RawInputs(spark, raw))
+    put(raw / "drop/a/first.csv", permit_file("Alder"))
+    put(raw / "survey/so2101c.txt", release_file(report_line(units="5")))
+    put(raw / "survey/so2102c.txt", release_file(report_line(month="202102")))
+    put(raw / "county_codes/qa.txt", "STATE|STATEFP|COUNTYFP|COUNTYNAME\nQA|01|001|Alder County\n")
+    with pytest.MonkeyPatch.context() as outage:
+        outage.setattr(by_path, "_whole_lines", lambda location, split, size: refuse(location))
+        outage.setattr(by_path, "_read", lambda location: (None, "an outage made up for the test"))
+        batch("drop/a", "survey", "county_codes")
+    assert listed() == ["first.csv", "so2101c.txt", "so2102c.txt", "qa.txt"]
+
+    # The retry reads every file but stops before it has stored them. One release also arrives again, and one vanishes.
+    (raw / "survey/so2102c.txt").unlink()
+    with stopped_at(PartitionedTable, "write"):
+        batch()
+    assert listed() == ["first.csv", "so2101c.txt", "so2102c.txt", "qa.txt"]
+    batch("survey")
+    assert listed() == []
+    assert rows_of(watch.read(), "jurisdiction", "survey_matches", "survey_units") == [("ALDER", 1, 5)]
+    assert rows_of(survey_store.county_code_files(lake).read(), "file_name") == [("qa.txt",)]
+
+
 def spoil_rows(path: Path) -> None:
     """Overwrite the pages of a Parquet file with damage made up for the test. Its footer stays readable."""
     pages = pq.read_metadata(path)
