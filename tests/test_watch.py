@@ -18,7 +18,7 @@ from plumbline.streaming import folder_source
 from plumbline.streaming.folder_source import FolderPoller, Watched
 from plumbline.streaming.refresh import ContinuousRefresh
 from tests.folders import files_below, permit_file, put, release_file, stopped_at
-from tests.support import parquet_files, report_line, rows_of, spark_jobs
+from tests.support import frame, parquet_files, report_line, rows_of, spark_jobs
 
 
 def poll(poller: FolderPoller, since: int) -> list[tuple]:
@@ -113,6 +113,13 @@ def test_unreadable_files_of_every_kind_stay_listed_until_a_later_batch_has_load
     assert rows_of(survey_store.county_code_files(lake).read(), "file_name") == [("qa.txt",)]
 
 
+def test_an_unreadable_release_that_vanishes_is_no_longer_tried(spark, raw, lake):
+    watch, report = ContinuousRefresh(lake, RawInputs(spark, raw)), lake.merged(UNREADABLE["survey_lines"])
+    report.replace(frame("location string, read_error string", [(f"file:{raw}/survey/so2101c.txt", "made up")]))
+    watch.write_batch(frame("source string", []), 0)
+    assert not report.has_rows() and rows_of(watch.read()) == []
+
+
 def spoil_rows(path: Path) -> None:
     """Overwrite the pages of a Parquet file with damage made up for the test. Its footer stays readable."""
     pages = pq.read_metadata(path)
