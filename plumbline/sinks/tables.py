@@ -6,10 +6,11 @@ can be read without inference, also while it has no rows.
 
 import json
 import logging
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from urllib.parse import quote, unquote
 
 from py4j.protocol import Py4JJavaError
@@ -28,6 +29,7 @@ Fold = Callable[[DataFrame], DataFrame]
 
 _SCHEMA_FILE = "_schema.json"
 _FOLDERS_PER_PATTERN = 64
+_SHARED_LISTINGS = 4
 
 # The kinds of write to a merged table. Those whose name ends in "full" supersede all earlier ones.
 _INCREMENT, _REPLACEMENT, _COMPACTION = "increment", "full", "compacted-full"
@@ -176,10 +178,19 @@ class PartitionedTable(_Table):
         They are read by path, so no other partition is listed or opened, however many are wanted. One name is
         collected for each, fewer than the names of their files, which any scan collects.
         """
+        return self.read_folders(self.folders_of(wanted), if_absent, skip_damaged)
+
+    def folders_of(self, wanted: DataFrame) -> tuple[str, ...]:
+        """The sorted names of the folders of the ``wanted`` partitions, whether or not they exist."""
         keys = [key for key in self.keys if key in wanted.columns]
         if not keys or keys != self.keys[: len(keys)]:
             raise ValueError(f"partitions of {self.name} are named by {', '.join(self.keys)}")
-        folders = sorted(set(wanted.select(_folder_name(keys)).toArrow()[0].to_pylist()))
+        return tuple(sorted(set(wanted.select(_folder_name(keys)).toArrow()[0].to_pylist())))
+
+    def read_folders(
+        self, folders: Sequence[str], if_absent: StructType | str | None = None, skip_damaged: bool = False
+    ) -> DataFrame:
+        """The rows in the folders that ``folders_of`` has named."""
         # Hadoop looks up alternatives with a slash one by one, and skips absent ones. The schema file, which scans
         # ignore, keeps a pattern from matching nothing.
         groups = (folders[at : at + _FOLDERS_PER_PATTERN] for at in range(0, len(folders), _FOLDERS_PER_PATTERN))
@@ -197,6 +208,19 @@ class PartitionedTable(_Table):
         return F.concat_ws("/", F.lit(self.path), _folder_name(self.keys))
 
 
+class SharedScans:
+    """Reads a table while nothing writes to it. Jobs that want the same partitions list their files only once."""
+
+    def __init__(self, table: PartitionedTable):
+        self._table, self._listing = table, threading.Lock()
+        self._scan_of = lru_cache(_SHARED_LISTINGS)(table.read_folders)
+
+    def read_partitions(self, wanted: DataFrame) -> DataFrame:
+        folders = self._table.folders_of(wanted)
+        with self._listing:
+            return self._scan_of(folders)
+
+
 def _folder_name(keys: Sequence[str]) -> Column:
     folders = []
     for key in keys:

@@ -120,6 +120,23 @@ def test_an_unreadable_release_that_vanishes_is_no_longer_tried(spark, raw, lake
     assert not report.has_rows() and rows_of(watch.read()) == []
 
 
+def test_the_stages_of_a_run_share_one_listing_of_the_records_but_runs_do_not(spark, raw, lake, monkeypatch):
+    def counting(table: PartitionedTable, *arguments):
+        listed.append(table.name)
+        return read_folders(table, *arguments)
+
+    listed, read_folders = [], PartitionedTable.read_folders
+    monkeypatch.setattr(PartitionedTable, "read_folders", counting)
+    refresh, stages = Refresh(lake, RawInputs(spark, raw)), ["permits", "models", "combine"]
+    put(raw / "drop/a/data-feed-2021-1.csv", permit_file("Later"), minute=5)
+    refresh.run(stages)
+    assert listed == ["permit_records"]
+
+    put(raw / "drop/a/data-feed-2021-01.csv", permit_file("Earlier"), minute=0)
+    refresh.run(stages)
+    assert rows_of(refresh.combined.read(), "jurisdiction") == [("EARLIER",)]
+
+
 def spoil_rows(path: Path) -> None:
     """Overwrite the pages of a Parquet file with damage made up for the test. Its footer stays readable."""
     pages = pq.read_metadata(path)
