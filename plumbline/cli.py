@@ -8,9 +8,11 @@ from pyspark.sql import SparkSession
 
 from plumbline.classify.cleaning import Lexicon
 from plumbline.classify.features import training_sets
+from plumbline.errors import fail_if_any
 from plumbline.functions.file_names import CSV_NAME_PATTERN
 from plumbline.models.registry import MAX_ACTIVE_VERSIONS, MAX_COMBINATIONS, Model, ModelRegistry, together
 from plumbline.plans import labelling, sharing
+from plumbline.plans.audit import Audit, faulty
 from plumbline.plans.outbox import Outbox
 from plumbline.plans.refresh import STAGES, Extras, Refresh
 from plumbline.queries.catalogue import all_queries
@@ -75,6 +77,14 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         Refresh(*_prepared(spark, options)).run(options.stages)
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Read the tables of a refresh with the same options, and fail if any partition is missing or damaged."""
+    with released_afterwards(spark):
+        audit = Audit(*_prepared(spark, options))
+        findings = audit.repair() if options.repair else audit.check()
+        fail_if_any(faulty(findings).select("table_name", "folder", "partition_key", "status"), "faulty partitions")
+
+
 def _relabel(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the stored labels of the permits table up to the classifiers' latest fit, and count what changed."""
     with released_afterwards(spark):
@@ -128,6 +138,8 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command("refresh", _refresh)
     refresh.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
+    audit = command("audit", _audit)
+    audit.add_argument("--repair", action="store_true", help="rebuild the faulty partitions, from raw files if need be")
     command("refit", _refit)
     command("query", _query).add_argument("name", choices=all_queries(), metavar="NAME")
     watch, usual = command("watch", _watch), Polling()
@@ -137,9 +149,9 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--stop-when-idle", action="store_true", help="end once all present files are loaded")
     command("relabel", _relabel).add_argument("--classifiers", required=True, help="where refit stored the classifiers")
     share = command("share", _share)
-    for job in (refresh, watch):
+    for job in (refresh, watch, audit):
         _add_source_options(job)
-    for job in (refresh, watch, share):
+    for job in (refresh, watch, audit, share):
         _add_model_options(job)
         job.add_argument("--share", required=job is share, metavar="BASE", help="store copies by template under BASE")
         job.add_argument("--template", **_PAIRS, metavar=("DATA_SET", "TEMPLATE"), help="where a data set's copies go")

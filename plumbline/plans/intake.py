@@ -148,6 +148,16 @@ def ingest_permit_files(
     return permit_records(lake)
 
 
+def reload_permit_files(lake: Lake, deliveries: DataFrame, ingested: DataFrame) -> DataFrame:
+    """Write the records of some ``ingested`` files again, and return the keys of those for which that was possible.
+
+    Only the very delivery that a partition stands for is used. If that is gone or unreadable, the partition stays.
+    """
+    opened = OpenedFiles(deliveries, ingested)
+    permit_records(lake).write(opened.records(["folder", key_of_delivery()]), clustered=True)
+    return opened.with_records().select("folder", key_of_delivery())
+
+
 def _store_opened(lake: Lake, registry: Registry, opened: OpenedFiles, hint: Column) -> None:
     table, ingested = permit_records(lake), ingested_files(lake)
     files = opened.files.select("*", key_of_delivery()).fillna(0, "records")

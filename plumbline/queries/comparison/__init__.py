@@ -6,6 +6,7 @@ from plumbline.models import rules
 from plumbline.operators import comparison, permit_updates, survey
 from plumbline.operators.joins import Lookup
 from plumbline.plans import modelling
+from plumbline.plans.audit import Audit
 from plumbline.plans.refresh import Extras, Refresh
 from plumbline.sinks.lake import Lake
 from plumbline.sources.inputs import RawInputs
@@ -28,6 +29,13 @@ def refresh_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.read_comparison()
 
 
+def audit_stored_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a lake, then read it back to confirm that each table has a row for every record of every file."""
+    lake, inputs = Lake.scratch(spark), RawInputs(spark, data_dir)
+    Refresh(lake, inputs).run()
+    return Audit(lake, inputs).check().drop("model_combo", "text_bytes")
+
+
 def compare_permits_with_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each permit with the units that any release reports for its place, month and unit group."""
     reports = survey.reports(read_spread(spark, data_dir, "survey_lines"))

@@ -166,9 +166,9 @@ class PartitionedTable(_Table):
             return empty_frame(self.spark, schema)
         return self._reader(schema).options(recursiveFileLookup=True, ignoreCorruptFiles=skip_damaged).parquet(*paths)
 
-    def read(self, if_absent: StructType | str | None = None) -> DataFrame:
+    def read(self, if_absent: StructType | str | None = None, skip_damaged: bool = False) -> DataFrame:
         """All rows. A table that was never written is an error, unless ``if_absent`` gives its schema."""
-        return self._scan([self.path], if_absent)
+        return self._scan([self.path], if_absent, skip_damaged)
 
     def read_partitions(
         self, wanted: DataFrame, if_absent: StructType | str | None = None, skip_damaged: bool = False

@@ -2,7 +2,6 @@
 
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from plumbline.sources.inputs import ArrivedInputs, RawInputs
 from plumbline.streaming import folder_source
 from plumbline.streaming.folder_source import FolderPoller, Watched
 from plumbline.streaming.refresh import ContinuousRefresh
-from tests.folders import files_below, permit_file, put, release_file, stopped_at
+from tests.folders import files_below, permit_file, put, release_file, spoil_rows, stopped_at
 from tests.support import frame, parquet_files, report_line, rows_of, spark_jobs
 
 
@@ -137,16 +136,6 @@ def test_the_stages_of_a_run_share_one_listing_of_the_records_but_runs_do_not(sp
     assert rows_of(refresh.combined.read(), "jurisdiction") == [("EARLIER",)]
 
 
-def spoil_rows(path: Path) -> None:
-    """Overwrite the pages of a Parquet file with damage made up for the test. Its footer stays readable."""
-    pages = pq.read_metadata(path)
-    chunks = [pages.row_group(n).column(c) for n in range(pages.num_row_groups) for c in range(pages.num_columns)]
-    with path.open("r+b") as file:
-        for chunk in chunks:
-            file.seek(chunk.data_page_offset)
-            file.write(b"\xff" * 8)
-
-
 def test_a_batch_reads_the_rows_of_no_other_partition_and_no_news_costs_no_job(spark, raw, lake):
     def batch(name: str | None = None, path: Path | None = None) -> int:
         arrived = {name: list_folders(spark, [path.parent]).where(f"file_name = '{path.name}'")} if name else {}
