@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.classify.cleaning import Lexicon
 from plumbline.models import rules
-from plumbline.operators import county_codes, estimates, totals
+from plumbline.operators import county_codes, estimates, late_permits, totals
 from plumbline.plans import permit_store, survey_store
 from plumbline.sinks.lake import Lake
 from plumbline.sources.tables import read_spread, read_table
@@ -35,6 +35,11 @@ def monthly_total_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.weekly_growth(_modelled(spark, data_dir))
 
 
+def late_permit_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate what each place's months will total once the permits that are still on their way have arrived."""
+    return late_permits.expected_totals(_modelled(spark, data_dir))
+
+
 def permits_in_survey_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish permit totals as monthly text files that can stand in for survey releases."""
     lake = Lake.scratch(spark)
