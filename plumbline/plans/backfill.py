@@ -18,7 +18,7 @@ from plumbline.plans.permit_store import WeeklyPermits
 from plumbline.plans.restart import Progress
 from plumbline.session import concurrently
 from plumbline.sinks.lake import Lake
-from plumbline.sinks.tables import MergedTable, PartitionedTable, last_written
+from plumbline.sinks.tables import MergedTable, PartitionedTable, SharedScans, last_written
 
 
 class WeeklyModels:
@@ -43,9 +43,10 @@ class WeeklyModels:
         files = self._weekly.partitions().select("source_file", "stamp")
         label = F.lit(self._label).alias("model_combo")
         survey_digest = reports.agg(content_digest(*LINE_KEY, *REPORT_KEY, "figures")).first()[0]
+        weekly = SharedScans(self._weekly.table)
 
         def modelled(models: list[Model], due: DataFrame) -> DataFrame:
-            records = self._weekly.table.read_partitions(due).withColumnRenamed("row_no", "file_row_number")
+            records = weekly.read_partitions(due).withColumnRenamed("row_no", "file_row_number")
             return apply_all(records, models, POSITION)
 
         def paired(due: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ class WeeklyModels:
             labelled = files.select(label, "*")
             self._complete(self.combined, labelled, lambda due: modelled(self._models, due).select("*", label))
             stamped = files.withColumn("survey_digest", F.lit(survey_digest).cast("bigint"))
-            self._complete(self.pairs, stamped, paired, clustered=False)
+            self._complete(self.pairs, stamped, paired, is_join=True)
 
         concurrently(self._lake.spark, combine_and_pair, *[partial(write_model, model) for model in self._models])
 
@@ -71,10 +72,12 @@ class WeeklyModels:
         combined = self.combined.read_where(model_combo=self._label)
         return combined.join(matches, POSITION, "left").fillna(0, "survey_matches")
 
-    def _complete(self, table: PartitionedTable, wanted: DataFrame, rows_of: Callable, clustered: bool = True) -> None:
-        def note_sizes(partitions: DataFrame) -> None:
-            sizes = table.read_partitions(partitions).groupBy(*table.keys).agg(F.count("*").alias("rows"))
+    def _complete(self, table: PartitionedTable, wanted: DataFrame, rows_of: Callable, is_join: bool = False) -> None:
+        def note_sizes(partitions: DataFrame, rows: DataFrame) -> None:
+            # Only a join costs more to repeat than its files cost to open.
+            written = table.read_partitions(partitions) if is_join else rows
+            sizes = written.groupBy(*table.keys).agg(F.count("*").alias("rows"))
             noted = partitions.join(sizes, table.keys, "left").fillna(0, "rows")
             self.written(table).merge(noted.select(*table.keys, table.partition_path().alias("path"), "rows"))
 
-        Progress(self._lake, table).complete(wanted, rows_of, clustered, note_sizes)
+        Progress(self._lake, table, computed_together=is_join).complete(wanted, rows_of, not is_join, note_sizes)

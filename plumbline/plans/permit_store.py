@@ -69,7 +69,7 @@ class WeeklyPermits:
         empty = opened.files.where(F.col("records") == 0).select(source_file, "file_id")
         concurrently(
             self._lake.spark,
-            lambda: self.table.write(stored, clustered=True),
+            lambda: self.table.write(stored, clustered=True, replacing=opened.with_records().select(source_file)),
             lambda: set_malformed_aside(self._lake, opened.files),
             lambda: self._lake.report_problems("empty_deliveries", empty),
         )
