@@ -6,10 +6,14 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from plumbline.models.registry import ModelRegistry
 from plumbline.plans import restart
+from plumbline.plans.refresh import Extras, Refresh
 from plumbline.session import session_with
 from plumbline.sinks import tables
 from plumbline.sinks.lake import Lake
+from plumbline.sources.inputs import RawInputs
+from tests.folders import permit_file, put
 from tests.support import frame, parquet_files, physical_plan, rows_of, scoped_setting, spark_jobs
 
 SCHEMA = "key string, n int"
@@ -86,3 +90,19 @@ def test_the_rows_of_a_join_are_computed_once_for_all_steps(lake, monkeypatch):
     progress = restart.Progress(lake, table, computed_together=True)
     progress.complete(rows.select("key"), rows_for)
     assert (len(asked), progress.finished.version()) == (1, 2) and rows_of(table.read()) == rows_of(rows)
+
+
+def test_a_backlog_reads_each_file_once_for_all_its_combinations(spark, raw, lake, monkeypatch):
+    def noting(table, folders, *arguments):
+        read.extend(folders if table.name == "permit_records" else [])
+        return read_folders(table, folders, *arguments)
+
+    read, read_folders, registry = [], tables.PartitionedTable.read_folders, ModelRegistry()
+    monkeypatch.setattr(tables.PartitionedTable, "read_folders", noting)
+    monkeypatch.setattr(restart, "PARTITIONS_PER_STEP", 8)
+    for name in range(8):
+        put(raw / f"drop/feed/{name}.csv", permit_file("Alder"))
+    extras = Extras(active_models=[*registry.standard(), registry.model("unit_group", "v0_1_0")])
+    refresh = Refresh(lake, RawInputs(spark, raw), extras)
+    refresh.run(["permits", "grid"])
+    assert len(read) == 8 and refresh.read_grid().count() == 16
