@@ -7,14 +7,17 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from plumbline.models.registry import ModelRegistry
+from plumbline.operators import comparison
 from plumbline.plans import restart
+from plumbline.plans.audit import Audit
 from plumbline.plans.refresh import Extras, Refresh
 from plumbline.session import session_with
 from plumbline.sinks import tables
 from plumbline.sinks.lake import Lake
 from plumbline.sources.inputs import RawInputs
-from tests.folders import permit_file, put
-from tests.support import frame, parquet_files, physical_plan, rows_of, scoped_setting, spark_jobs
+from tests.folders import permit_file, put, release_file
+from tests.support import frame, parquet_files, physical_plan, report_line, rows_of, scoped_setting, spark_jobs
+from tests.test_audit import file_of, flip_a_bit, remarks
 
 SCHEMA = "key string, n int"
 
@@ -106,3 +109,23 @@ def test_a_backlog_reads_each_file_once_for_all_its_combinations(spark, raw, lak
     refresh = Refresh(lake, RawInputs(spark, raw), extras)
     refresh.run(["permits", "grid"])
     assert len(read) == 8 and refresh.read_grid().count() == 16
+
+
+def test_a_backlog_meets_the_survey_once_and_its_files_can_be_audited(spark, raw, lake, monkeypatch, one_is_many):
+    def counting(*sides):
+        joins.append(sides)
+        return with_survey_totals(*sides)
+
+    joins, with_survey_totals = [], comparison.with_survey_totals
+    monkeypatch.setattr(comparison, "with_survey_totals", counting)
+    monkeypatch.setattr(restart, "PARTITIONS_PER_STEP", 2)
+    for name in "abcd":
+        put(raw / f"drop/feed/{name}.csv", permit_file("Alder"))
+    put(raw / "survey/so2101c.txt", release_file(report_line(units="5")))
+    refresh = Refresh(lake, RawInputs(spark, raw))
+    refresh.run()
+    assert len(joins) == 1 and rows_of(refresh.comparison.read(), "survey_units") == [(5,)] * 4
+
+    # This damage is made up for the test.
+    flip_a_bit(file_of(lake, "survey_comparison", "b.csv"), "jurisdiction")
+    assert remarks(Audit(lake, RawInputs(spark, raw)).check()) == {("survey_comparison", "b.csv", "missing")}
