@@ -11,6 +11,7 @@ out the deviations, and changes neither the scores nor the penalty, so the optim
 
 import hashlib
 import logging
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial, reduce
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,7 +30,7 @@ from plumbline.classify.store import STORED_COLUMNS, classifier_table, fit_histo
 from plumbline.functions.arrays import text_array
 from plumbline.functions.digests import content_digest
 from plumbline.operators.joins import Lookup
-from plumbline.operators.ordering import number_rows, rebalance
+from plumbline.operators.ordering import number_rows
 from plumbline.scratch import WRITE_OPTIONS, materialize, new_folder
 from plumbline.session import concurrently
 from plumbline.sinks.lake import Lake
@@ -42,6 +43,8 @@ TOLERANCE = 1e-6
 # The solver remembers ten steps and ten gradients, and works on about ten more copies of the coefficients.
 _SOLVER_COPIES = 30
 _TERM_BUCKETS = 256
+# A task turns so many occurrences of terms into vectors. Its files are the shares in which a fit then reads them.
+_OCCURRENCES_PER_TASK = 500_000
 _INTERCEPT_NO = -1
 _VECTORS_SCHEMA = StructType().add("label", "double").add("copies", "double").add("features", VectorUDT())
 
@@ -79,8 +82,9 @@ def fit_classifiers(
     that run together need at most ``solver_bytes`` there, by default half the heap; a larger one runs alone, with a
     warning. That changes when a classifier is fitted, never to what.
     """
-    spark = labelled.sparkSession
-    training = materialize(features.distinct_examples(features.examples(labelled, sets, text)))
+    spark, size = labelled.sparkSession, Observation()
+    distinct = features.distinct_examples(features.examples(labelled, sets, text))
+    training = materialize(distinct.observe(size, F.sum(F.size("terms")).alias("occurrences")))
     known_terms, summaries = concurrently(
         spark, lambda: Lookup(_numbered(features.term_statistics(training))), lambda: _summaries(training, sets)
     )
@@ -88,8 +92,9 @@ def fit_classifiers(
         summaries[feature, subset].terms = terms
 
     folder = new_folder(spark, "vectors")
-    vectors = _vectors(training, known_terms.join_side, summaries)
-    rebalance(vectors, ["classifier"]).write.options(**WRITE_OPTIONS).partitionBy("classifier").parquet(folder)
+    tasks = math.ceil((size.get["occurrences"] or 1) / _OCCURRENCES_PER_TASK)
+    vectors = _vectors(training, known_terms.join_side, summaries, tasks)
+    vectors.write.options(**WRITE_OPTIONS).partitionBy("classifier").parquet(folder)
     budget = solver_bytes or spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // 2
     fit_id, fitted = concurrently(
         spark, partial(_note_fit, lake, summaries), partial(_fit_in_waves, spark, folder, summaries, budget)
@@ -170,7 +175,7 @@ def _by_classifier(values: Mapping[Name, Column]) -> Column:
     return F.element_at(F.array(*values.values()), index.cast("int"))
 
 
-def _vectors(training: DataFrame, known_terms: DataFrame, summaries: dict[Name, Summary]) -> DataFrame:
+def _vectors(training: DataFrame, known_terms: DataFrame, summaries: dict[Name, Summary], tasks: int) -> DataFrame:
     """The rotated unit-length TF-IDF vector of each distinct example, whose ``copies`` become its weight.
 
     A vector is written as the struct in which Spark ML stores sparse ones, so it is read back as one without a UDF.
@@ -183,7 +188,7 @@ def _vectors(training: DataFrame, known_terms: DataFrame, summaries: dict[Name,
         training.withColumn("text_id", F.unhex(F.sha2(F.array_join("terms", " "), 224)))
         .select(*example, F.explode_outer("terms").alias("term"))
         .join(known_terms, [*CLASSIFIER, "term"], "left")
-        .repartition(*example)
+        .repartition(tasks, *example)
         .groupBy(*example, F.least(place, partner).alias("pair"))
         .agg(F.sum("idf").alias("sum"), F.sum(F.signum(partner - place) * F.col("idf")).alias("difference"))
     )

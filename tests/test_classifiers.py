@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from plumbline.classify import evaluation, features, predictions, scoring
+from plumbline.classify import evaluation, features, predictions, scoring, training
 from plumbline.classify.cleaning import Lexicon
 from plumbline.classify.features import GENERAL, Name, training_sets
 from plumbline.classify.scoring import Classifiers
@@ -104,6 +104,19 @@ def test_a_fit_over_many_partitions_reaches_the_same_optimum(spark, lake):
     assert_at_optimum(lake)
 
 
+def test_the_vectors_of_one_classifier_are_built_and_fitted_by_as_many_tasks_as_they_need(lake, monkeypatch):
+    def noting(vectors, summary):
+        shares.append(len(vectors.inputFiles()))
+        return coefficients(vectors, summary)
+
+    shares, coefficients = [], training._coefficients
+    monkeypatch.setattr(training, "_coefficients", noting)
+    monkeypatch.setattr(training, "_OCCURRENCES_PER_TASK", 200)
+    fit_classifiers(lake, frame("labeled_permits", EXAMPLES), training_sets(["Category"], [GENERAL]))
+    assert shares == [3]
+    assert_at_optimum(lake, {CATEGORY: IDEAL[CATEGORY]})
+
+
 @pytest.mark.parametrize("faint_terms", [5, 6])
 def test_terms_that_occur_once_in_a_long_text_do_not_slow_the_fit(lake, caplog, faint_terms):
     long_text = "new home " * 5000 + " ".join(f"faint{n}" for n in range(faint_terms))
