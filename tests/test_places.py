@@ -84,3 +84,24 @@ def test_addresses_are_located_in_ranges():
     ]
     modelled = place_rules.place_of_address(address_file)(permits).where("record_id IN (0, 1, 4)")
     assert rows_of(modelled, "record_id", "jurisdiction") == [(0, "ALDER"), (1, "BIRCH"), (4, "ALDR")]
+
+
+def test_a_street_name_that_many_places_share_gives_a_permit_few_candidates():
+    ends = random.Random(0).sample(range(100, 900), 300)
+    ranges = [("QA", "Main St", 1, end, f"Place {n:03d}", "001") for n, end in enumerate(ends)]
+    address_file = frame(geocoding.ADDRESS_RANGE_SCHEMA, ranges)
+    assert geocoding._keyed(address_file).where("range_area = '001'").count() < 30
+
+    cases = [
+        (5, "Place 150", "PLACE 150", "confirmed"),
+        (5, "Place 000", "PLACE 000", "confirmed"),
+        (5, "Elsewhere", None, "ambiguous"),
+        (max(ends), "Elsewhere", f"PLACE {ends.index(max(ends)):03d}", "reassigned"),
+        (sorted(ends)[-2], "Elsewhere", None, "ambiguous"),
+        (950, "Place 150", "PLACE 150", "confirmed"),
+    ]
+    permits = [permit(n, site_addrs=f"{case[0]} Main St", site_juris=case[1]) for n, case in enumerate(cases)]
+    located = geocoding.geocode(rules.jurisdiction(frame("permits", permits)), address_file)
+    assert rows_of(located, "record_id", "geocoded_jurisdiction", "geocode_status") == [
+        (n, *case[2:]) for n, case in enumerate(cases)
+    ]
