@@ -9,7 +9,7 @@ from plumbline.plans import permit_store
 from plumbline.plans.backfill import WeeklyModels
 from plumbline.scratch import materialize
 from plumbline.sinks.lake import Lake
-from plumbline.sources.tables import read_deliveries, read_spread, read_table
+from plumbline.sources.tables import read_deliveries, read_spread, read_table, with_small_tasks
 
 _MAIN_CELLS = ["pmt_id", "pmt_date", "pmt_units", "site_juris"]
 
@@ -64,6 +64,7 @@ def validate_permit_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_permit_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each column of each weekly file: missing cells, distinct values and greatest length."""
+    spark = with_small_tasks(spark, data_dir, "permits")
     return permit_quality.profile(read_table(spark, data_dir, "permits"))
 
 
