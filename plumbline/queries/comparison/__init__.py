@@ -10,7 +10,7 @@ from plumbline.plans.audit import Audit
 from plumbline.plans.refresh import Extras, Refresh
 from plumbline.sinks.lake import Lake
 from plumbline.sources.inputs import RawInputs
-from plumbline.sources.tables import read_spread, read_table
+from plumbline.sources.tables import read_spread, read_table, with_small_tasks
 
 
 def refresh_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,7 @@ def survey_coverage_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_permit_survey_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap to the survey once re-sent permits count only once and the feeds' corrections are applied."""
+    spark = with_small_tasks(spark, data_dir, "permits", "permit_files", "survey_lines")
     current = permit_updates.without_superseded(read_table(spark, data_dir, "permits"))
     corrections = Lookup(permit_updates.winning_corrections(read_table(spark, data_dir, "permit_files")))
     numbers = survey.current_numbers(read_spread(spark, data_dir, "survey_lines"))

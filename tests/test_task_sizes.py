@@ -2,7 +2,7 @@
 
 import pytest
 
-from plumbline.queries import permits
+from plumbline.queries import comparison, permits
 from plumbline.sources import tables
 from tests.support import permit, physical_plan, rows_of, scoped_setting, write_tables
 
@@ -31,3 +31,9 @@ def test_a_profile_takes_its_tasks_from_the_size_of_the_permits(spark, large_inp
     profile = permits.profile_permit_files(spark, large_input)
     assert_small_tasks(spark, profile)
     assert rows_of(profile.where("column_name = 'pmt_id'"), "records", "distinct_values") == [(1000, 500)]
+
+
+def test_the_current_gap_takes_its_tasks_from_the_size_of_its_inputs(spark, large_input):
+    gap = comparison.current_permit_survey_gap(spark, large_input)
+    assert_small_tasks(spark, gap)
+    assert rows_of(gap, "presence", "permits", "dwellings") == [("permits_only", 500, 500)]
