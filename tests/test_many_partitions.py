@@ -1,5 +1,6 @@
 """What a table costs per partition, and that the ways for many partitions store the same as those for few."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from plumbline.plans import restart
 from plumbline.plans.audit import Audit
 from plumbline.plans.refresh import Extras, Refresh
 from plumbline.session import session_with
-from plumbline.sinks import tables
+from plumbline.sinks import small_partitions, tables
 from plumbline.sinks.lake import Lake
 from plumbline.sources.inputs import RawInputs
 from tests.folders import permit_file, put, release_file
@@ -42,6 +43,62 @@ def test_many_folders_are_listed_by_few_tasks_and_opened_once_also_with_default_
     assert rows_of(shared) == rows_of(rows)
 
 
+@pytest.fixture
+def scanned(monkeypatch) -> list[str]:
+    """The folders that the driver has looked up for a scan."""
+
+    def noting(table, folders, *arguments):
+        noted.extend(f"{table.name}/{folder}" for folder in folders)
+        return read_folders(table, folders, *arguments)
+
+    noted, read_folders = [], tables.PartitionedTable.read_folders
+    monkeypatch.setattr(tables.PartitionedTable, "read_folders", noting)
+    return noted
+
+
+@pytest.mark.parametrize("small_file_bytes", [1 << 20, 5000, 0])
+def test_tasks_load_the_partitions_of_either_writer_and_leave_large_files_to_a_scan(
+    lake, monkeypatch, one_is_many, scanned, small_file_bytes
+):
+    monkeypatch.setattr(small_partitions, "SMALL_FILE_BYTES", small_file_bytes)
+    schema, table = f"{SCHEMA}, cells map<string,string>", lake.partitioned("a table", "key")
+    table.write(frame(schema, [("by spark", 1, {"a": None}), ("emptied", 2, {}), ("other", 3, None)]))
+    odd = [(key, 4, {"a": key}) for key in (None, "", " ", "a=b;c/d", "é", "%2F")]
+    added = frame(schema, odd + [("large", n, None) for n in range(3000)])
+    table.write(added, replacing=added.select("key").union(frame("key string", [("emptied",)])))
+    expected = table.read().where("key IS DISTINCT FROM 'other'")
+    wanted = expected.select("key").union(frame("key string", [("emptied",), ("absent",)]))
+
+    loaded = tables.SharedScans(table).read_partitions(wanted)
+    assert scanned == ["a table/key_dir=emptied"]
+    assert loaded.schema == expected.schema and rows_of(loaded) == rows_of(expected)
+    assert any("key_dir=large" in path for path in loaded.inputFiles()) == (small_file_bytes < 1 << 20)
+    assert rows_of(table.snapshot()) == rows_of(table.read())
+
+
+def test_a_damaged_file_fails_the_tasks_that_load_it(lake, one_is_many):
+    table, rows = lake.partitioned("t", "key"), frame(SCHEMA, [("a", 1)])
+    table.write(rows, replacing=rows)
+    [path] = parquet_files(table.path)
+    # This damage is made up for the test.
+    flip_a_bit(path, "key")
+    with pytest.raises(Exception, match="checksum"):
+        table.snapshot()
+
+
+def test_a_new_partition_costs_the_driver_one_rename_and_no_scan(lake, monkeypatch, one_is_many, scanned):
+    def noting(*paths):
+        renames.append(paths)
+        rename(*paths)
+
+    renames, rename, table = [], os.rename, lake.partitioned("t", "key")
+    table.write(frame(SCHEMA, [("earlier", 0)]))
+    monkeypatch.setattr(os, "rename", noting)
+    rows = frame(SCHEMA, [(f"k{n}", n) for n in range(5)])
+    table.write(rows, replacing=rows)
+    assert (len(renames), scanned, table.read().count()) == (5, [], 6)
+
+
 def test_one_write_adds_replaces_and_empties_partitions_of_any_name(lake, one_is_many):
     schema = f"{SCHEMA}, cells map<string,string>"
     table = lake.partitioned("a table", "key")
