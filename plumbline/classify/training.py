@@ -1,7 +1,8 @@
 """Fitting text classifiers.
 
-The texts are read and cut into terms once. Vocabularies and vectors are built from these by joins, for all classifiers
-together. Spark ML's logistic regressions then run over the stored vectors, as many side by side as the driver can hold.
+The texts are read and cut into terms once. Vocabularies and vectors are built from these for all classifiers together,
+in tasks of bounded size. Spark ML's logistic regressions then run over the stored vectors, as many side by side as the
+driver can hold.
 
 Spark ML divides each feature by its standard deviation while it solves. A term that occurs once, in a long text, then
 has a penalty a million times steeper than a common term's, and the solver crawls. So the faintest term is paired with
@@ -12,19 +13,21 @@ out the deviations, and changes neither the scores nor the penalty, so the optim
 import hashlib
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plumbline.classify import features
+from plumbline.classify import features, term_matrix
 from plumbline.classify.features import CLASSIFIER, TRAINING_TEXT, Name, TrainingSets
 from plumbline.classify.store import STORED_COLUMNS, classifier_table, fit_history
 from plumbline.functions.arrays import text_array
@@ -43,9 +46,10 @@ TOLERANCE = 1e-6
 # The solver remembers ten steps and ten gradients, and works on about ten more copies of the coefficients.
 _SOLVER_COPIES = 30
 _TERM_BUCKETS = 256
-# A task turns so many occurrences of terms into vectors. Its files are the shares in which a fit then reads them.
+# A task turns so many occurrences of terms into vectors. Its files are the least shares that a fit can read.
 _OCCURRENCES_PER_TASK = 500_000
 _INTERCEPT_NO = -1
+_EXAMPLE = ["classifier", "label", "copies"]
 _VECTORS_SCHEMA = StructType().add("label", "double").add("copies", "double").add("features", VectorUDT())
 
 
@@ -57,6 +61,7 @@ class Summary:
     terms: int = 0
     labels: list[str] = field(default_factory=list)
     digest: int = 0
+    occurrences: int = field(default=0, repr=False)
 
     @property
     def can_be_fitted(self) -> bool:
@@ -82,9 +87,8 @@ def fit_classifiers(
     that run together need at most ``solver_bytes`` there, by default half the heap; a larger one runs alone, with a
     warning. That changes when a classifier is fitted, never to what.
     """
-    spark, size = labelled.sparkSession, Observation()
-    distinct = features.distinct_examples(features.examples(labelled, sets, text))
-    training = materialize(distinct.observe(size, F.sum(F.size("terms")).alias("occurrences")))
+    spark = labelled.sparkSession
+    training = materialize(features.distinct_examples(features.examples(labelled, sets, text)))
     known_terms, summaries = concurrently(
         spark, lambda: Lookup(_numbered(features.term_statistics(training))), lambda: _summaries(training, sets)
     )
@@ -92,8 +96,8 @@ def fit_classifiers(
         summaries[feature, subset].terms = terms
 
     folder = new_folder(spark, "vectors")
-    tasks = math.ceil((size.get["occurrences"] or 1) / _OCCURRENCES_PER_TASK)
-    vectors = _vectors(training, known_terms.join_side, summaries, tasks)
+    tasks = math.ceil((sum(summary.occurrences for summary in summaries.values()) or 1) / _OCCURRENCES_PER_TASK)
+    vectors = _vectors(training, known_terms, summaries, tasks)
     vectors.write.options(**WRITE_OPTIONS).partitionBy("classifier").parquet(folder)
     budget = solver_bytes or spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // 2
     fit_id, fitted = concurrently(
@@ -154,11 +158,14 @@ def _note_fit(lake: Lake, summaries: Mapping[Name, Summary]) -> str:
 
 def _summaries(training: DataFrame, sets: TrainingSets) -> dict[Name, Summary]:
     summaries = {name: Summary() for name in sets}
-    by_label = training.groupBy(*CLASSIFIER, "label").agg(F.sum("copies"), content_digest("terms", "label", "copies"))
-    for feature, subset, label, rows, digest in sorted(by_label.collect()):
+    by_label = training.groupBy(*CLASSIFIER, "label").agg(
+        F.sum("copies"), content_digest("terms", "label", "copies"), F.sum(F.size("terms"))
+    )
+    for feature, subset, label, rows, digest, occurrences in sorted(by_label.collect()):
         summaries[feature, subset].labels.append(label)
         summaries[feature, subset].training_rows += rows
         summaries[feature, subset].digest ^= digest
+        summaries[feature, subset].occurrences += occurrences
     return summaries
 
 
@@ -175,38 +182,57 @@ def _by_classifier(values: Mapping[Name, Column]) -> Column:
     return F.element_at(F.array(*values.values()), index.cast("int"))
 
 
-def _vectors(training: DataFrame, known_terms: DataFrame, summaries: dict[Name, Summary], tasks: int) -> DataFrame:
+def _vectors(training: DataFrame, known_terms: Lookup, summaries: dict[Name, Summary], tasks: int) -> DataFrame:
     """The rotated unit-length TF-IDF vector of each distinct example, whose ``copies`` become its weight.
 
-    A vector is written as the struct in which Spark ML stores sparse ones, so it is read back as one without a UDF.
+    Small vocabularies are broadcast, and larger ones are joined to the terms, with the same result. A vector is written
+    as the struct in which Spark ML stores sparse ones, so it is read back as one without a UDF.
     """
-    example = [*CLASSIFIER, "label", "copies", "text_id"]
-    width = _by_classifier({name: F.lit(summary.width) for name, summary in summaries.items()})
-    place = F.col("term_no") + _by_classifier({name: F.lit(summary.terms % 2) for name, summary in summaries.items()})
-    partner = width - 1 - place
-    weights = (
-        training.withColumn("text_id", F.unhex(F.sha2(F.array_join("terms", " "), 224)))
+    number = _by_classifier({name: F.lit(number) for number, name in enumerate(summaries)}).alias("classifier")
+    labels = _by_classifier({name: text_array(summary.labels) for name, summary in summaries.items()})
+    label = (F.array_position(labels, F.col("label")) - 1).cast("double").alias("label")
+    examples = training.select(number, label, F.col("copies").cast("double"), "terms")
+    known, broadcast = known_terms.rows.select(number, "term", "term_no", "idf"), None
+    if known_terms.is_small:
+        broadcast = training.sparkSession.sparkContext.broadcast(_vocabularies(known, len(summaries)))
+        examples = examples.repartition(tasks, "terms")
+    else:
+        examples = _with_known_terms(examples, known, tasks)
+    sizes = [(summary.terms, summary.width) for summary in summaries.values()]
+
+    def sparse_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for classifier in batch["classifier"].unique().to_pylist():
+                own = batch.filter(pc.equal(batch["classifier"], classifier))
+                vocabulary, (terms, width) = broadcast and broadcast.value[classifier], sizes[classifier]
+                text_nos, term_nos, idf = term_matrix.occurrences(own["terms"], vocabulary)
+                indices, values = term_matrix.rotated_vectors(len(own), text_nos, term_nos + width - terms, idf, width)
+                yield own.drop_columns("terms").append_column("indices", indices).append_column("values", values)
+
+    schema = "classifier int, label double, copies double, indices array<int>, values array<double>"
+    size = F.get(F.lit([width for _, width in sizes]), "classifier")
+    vector = F.struct(F.lit(0).cast("tinyint").alias("type"), size.alias("size"), "indices", "values")
+    return examples.mapInArrow(sparse_rows, schema).select(*_EXAMPLE, vector.alias("features"))
+
+
+def _vocabularies(known: DataFrame, classifiers: int) -> list[tuple[pd.Index, np.ndarray]]:
+    """Each classifier's terms and their idf, in the order of their numbers."""
+    table = known.toArrow().sort_by("term_no")
+    parts = (table.filter(pc.field("classifier") == number) for number in range(classifiers))
+    return [(pd.Index(own["term"].to_pylist(), dtype=object), own["idf"].to_numpy()) for own in parts]
+
+
+def _with_known_terms(examples: DataFrame, known: DataFrame, tasks: int) -> DataFrame:
+    """Replace each of the ``terms`` by its ``term_no`` and ``idf``."""
+    example = [*_EXAMPLE, "text_id"]
+    return (
+        examples.withColumn("text_id", F.unhex(F.sha2(F.array_join("terms", " "), 224)))
         .select(*example, F.explode_outer("terms").alias("term"))
-        .join(known_terms, [*CLASSIFIER, "term"], "left")
+        .join(known, ["classifier", "term"], "left")
         .repartition(tasks, *example)
-        .groupBy(*example, F.least(place, partner).alias("pair"))
-        .agg(F.sum("idf").alias("sum"), F.sum(F.signum(partner - place) * F.col("idf")).alias("difference"))
-    )
-    cell = F.when(F.col("pair").isNotNull(), F.struct("pair", "sum", "difference"))
-    length = F.sqrt(F.sum(F.col("sum") ** 2 + F.col("difference") ** 2))
-    gathered = weights.groupBy(*example).agg(F.sort_array(F.collect_list(cell)).alias("cells"), length.alias("length"))
-    vector = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        width.alias("size"),
-        F.expr("flatten(transform(cells, c -> array(2 * c.pair, 2 * c.pair + 1)))").alias("indices"),
-        F.expr("flatten(transform(cells, c -> array(c.sum / length, c.difference / length)))").alias("values"),
-    )
-    labels = _by_classifier({name: text_array(summary.labels) for name, summary in summaries.items()})
-    return gathered.select(
-        _by_classifier({name: F.lit(number) for number, name in enumerate(summaries)}).alias("classifier"),
-        (F.array_position(labels, F.col("label")) - 1).cast("double").alias("label"),
-        F.col("copies").cast("double"),
-        vector.alias("features"),
+        .groupBy(*example)
+        .agg(F.collect_list(F.when(F.col("term").isNotNull(), F.struct("term_no", "idf"))).alias("terms"))
+        .drop("text_id")
     )
 
 
@@ -239,7 +265,8 @@ def _fit(spark: SparkSession, path: str, name: Name, summary: Summary) -> pa.Tab
     """One row per term with its coefficients, and one with the intercepts and the labels."""
     labels, by_term = [], np.zeros((1, 0))
     if summary.can_be_fitted:
-        labels, by_term = summary.labels, _coefficients(spark.read.schema(_VECTORS_SCHEMA).parquet(path), summary)
+        vectors = spark.read.schema(_VECTORS_SCHEMA).parquet(path)
+        labels, by_term = summary.labels, _coefficients(vectors, summary)
     else:
         log.warning("%s/%s is not fitted: it needs two labels and a term", *name)
 

@@ -81,7 +81,7 @@ def label_ingested_files(spark: SparkSession, data_dir: str) -> DataFrame:
     extras = Extras(labeller=labelling.Labeller(lake, _lexicon(spark, data_dir)))
     refresh = Refresh(lake, RawInputs(spark, data_dir), extras)
     refresh.run(["permits", "labels"])
-    return refresh.labelled.read().drop("fit_id")
+    return refresh.labelled.snapshot().drop("fit_id")
 
 
 def relabel_after_refit(spark: SparkSession, data_dir: str) -> DataFrame:

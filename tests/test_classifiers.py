@@ -1,6 +1,7 @@
 """Fitting, storing and applying classifiers, on small inputs."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -11,12 +12,13 @@ from plumbline.classify.features import GENERAL, Name, training_sets
 from plumbline.classify.scoring import Classifiers
 from plumbline.classify.store import classifier_table
 from plumbline.classify.training import Summary, fit_classifiers, waves
+from plumbline.operators.joins import Lookup
 from plumbline.plans import labelling
 from plumbline.sinks.lake import Lake
 from plumbline.sources.folders import read_training_csv
 from tests import odd_tables
 from tests.ideal_classifier import IdealClassifier
-from tests.support import assert_same_rows, frame, permit, rows_of, scoped_setting
+from tests.support import assert_same_rows, frame, permit, physical_plan, rows_of, scoped_setting
 
 CATEGORY, TYPE, CLASS = (Name(feature, GENERAL) for feature in features.FEATURE_LABELS)
 TEXTS = ["NEW home", "fix, fix the roof!", "raze", "unheard of", "", None, "été " * 500 + "shop"]
@@ -117,6 +119,20 @@ def test_the_vectors_of_one_classifier_are_built_and_fitted_by_as_many_tasks_as_
     assert_at_optimum(lake, {CATEGORY: IDEAL[CATEGORY]})
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
+def test_single_terms_are_shuffled_only_to_meet_a_large_vocabulary(lake, monkeypatch, max_broadcast_bytes):
+    def noting(*arguments):
+        built.append(vectors(*arguments))
+        return built[-1]
+
+    built, vectors = [], training._vectors
+    monkeypatch.setattr(training, "_vectors", noting)
+    monkeypatch.setattr(training, "Lookup", partial(Lookup, max_broadcast_bytes=max_broadcast_bytes))
+    fit(lake)
+    assert ("Generate" in physical_plan(built[0])) == (max_broadcast_bytes == 0)
+    assert_at_optimum(lake)
+
+
 @pytest.mark.parametrize("faint_terms", [5, 6])
 def test_terms_that_occur_once_in_a_long_text_do_not_slow_the_fit(lake, caplog, faint_terms):
     long_text = "new home " * 5000 + " ".join(f"faint{n}" for n in range(faint_terms))
