@@ -37,6 +37,7 @@ from plumbline.operators.ordering import number_rows
 from plumbline.scratch import WRITE_OPTIONS, materialize, new_folder
 from plumbline.session import concurrently
 from plumbline.sinks.lake import Lake
+from plumbline.sources.tables import session_sized_for
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +49,8 @@ _SOLVER_COPIES = 30
 _TERM_BUCKETS = 256
 # A task turns so many occurrences of terms into vectors. Its files are the least shares that a fit can read.
 _OCCURRENCES_PER_TASK = 500_000
+# A task counts the copies among so many bytes of stored texts. Hashed for each classifier, they take some 60 times that.
+_TEXT_BYTES_PER_TASK = 1 << 20
 _INTERCEPT_NO = -1
 _EXAMPLE = ["classifier", "label", "copies"]
 _VECTORS_SCHEMA = StructType().add("label", "double").add("copies", "double").add("features", VectorUDT())
@@ -87,8 +90,7 @@ def fit_classifiers(
     that run together need at most ``solver_bytes`` there, by default half the heap; a larger one runs alone, with a
     warning. That changes when a classifier is fitted, never to what.
     """
-    spark = labelled.sparkSession
-    training = materialize(features.distinct_examples(features.examples(labelled, sets, text)))
+    spark, training = labelled.sparkSession, materialize(_distinct_examples(labelled, sets, text))
     known_terms, summaries = concurrently(
         spark, lambda: Lookup(_numbered(features.term_statistics(training))), lambda: _summaries(training, sets)
     )
@@ -156,6 +158,22 @@ def _note_fit(lake: Lake, summaries: Mapping[Name, Summary]) -> str:
     return fit_id
 
 
+def _distinct_examples(labelled: DataFrame, sets: TrainingSets, text: str) -> DataFrame:
+    """The distinct examples, in a session where more texts make more tasks and not larger ones.
+
+    The texts are stored in small row groups first, since no task can take less than one of the input's own.
+    """
+    columns = {name: f"label_{number}" for number, name in enumerate(sets)}
+    texts = labelled.select(F.col(text).alias("text"), *[sets[name].alias(column) for name, column in columns.items()])
+    folder, row_groups = new_folder(labelled.sparkSession, "texts"), {"parquet.block.size": _TEXT_BYTES_PER_TASK}
+    texts = materialize(texts.dropna("all", subset=list(columns.values())), folder, **row_groups)
+    # A scan is split by the settings of the session that opened it.
+    sized = session_sized_for(texts.sparkSession, [texts], _TEXT_BYTES_PER_TASK)
+    stored = sized.read.schema(texts.schema).parquet(folder)
+    stored_sets = {name: F.col(column) for name, column in columns.items()}
+    return features.distinct_examples(features.examples(stored, stored_sets, "text"))
+
+
 def _summaries(training: DataFrame, sets: TrainingSets) -> dict[Name, Summary]:
     summaries = {name: Summary() for name in sets}
     by_label = training.groupBy(*CLASSIFIER, "label").agg(

@@ -5,6 +5,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from plumbline.classify import evaluation, features, predictions, scoring, training
 from plumbline.classify.cleaning import Lexicon
@@ -119,6 +120,22 @@ def test_the_vectors_of_one_classifier_are_built_and_fitted_by_as_many_tasks_as_
     assert_at_optimum(lake, {CATEGORY: IDEAL[CATEGORY]})
 
 
+def test_the_texts_of_one_large_split_are_counted_by_many_tasks(spark, lake, monkeypatch):
+    def noting(examples):
+        tasks.append(examples.select(F.spark_partition_id()).distinct().count())
+        return distinct_examples(examples)
+
+    tasks, distinct_examples = [], features.distinct_examples
+    monkeypatch.setattr(features, "distinct_examples", noting)
+    # Single digits are no terms, so these texts are bulky but have only two.
+    digits = "regexp_replace(concat(sha2(string(id), 512), sha2(string(-id), 512)), '', ' ')"
+    labelled = spark.range(0, 15_000, 1, 1).selectExpr(
+        f"concat('job', id % 2, {digits}) AS description_processed", "string(id % 2) AS label_category"
+    )
+    summary = fit_classifiers(lake, labelled, training_sets(["Category"], [GENERAL]))[CATEGORY]
+    assert tasks[0] >= 3 and (summary.training_rows, summary.terms) == (15_000, 2)
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
 def test_single_terms_are_shuffled_only_to_meet_a_large_vocabulary(lake, monkeypatch, max_broadcast_bytes):
     def noting(*arguments):
