@@ -14,7 +14,7 @@ from plumbline.plans import labelling
 from plumbline.plans.refresh import Extras, Refresh
 from plumbline.sinks.lake import Lake
 from plumbline.sources.inputs import RawInputs
-from plumbline.sources.tables import read_spread, read_table
+from plumbline.sources.tables import read_spread, read_table, with_small_tasks
 
 _LABELS_BY_PLACE = ("place", "label_category", "label_class")
 
@@ -70,8 +70,8 @@ def model_permit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every permit with category, type and class, by the city's classifiers and by the general ones."""
     lake = Lake.scratch(spark)
     classifiers = labelling.fit_and_load(lake, _labelled(spark, data_dir), training_sets())
-    labels = labelling.label_permits(lake, classifiers, _lexicon(spark, data_dir), _permits(spark, data_dir))
-    return labels.drop("source_file")
+    permits = _permits(with_small_tasks(spark, data_dir, "permits"), data_dir)
+    return labelling.label_permits(lake, classifiers, _lexicon(spark, data_dir), permits).drop("source_file")
 
 
 def label_ingested_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import pytest
 
-from plumbline.queries import comparison, permits
+from plumbline.plans import labelling
+from plumbline.queries import comparison, labels, permits
 from plumbline.sources import tables
 from tests.support import permit, physical_plan, rows_of, scoped_setting, write_tables
 
@@ -37,3 +38,14 @@ def test_the_current_gap_takes_its_tasks_from_the_size_of_its_inputs(spark, larg
     gap = comparison.current_permit_survey_gap(spark, large_input)
     assert_small_tasks(spark, gap)
     assert rows_of(gap, "presence", "permits", "dwellings") == [("permits_only", 500, 500)]
+
+
+def test_labels_are_sorted_in_as_many_tasks_as_the_permits_call_for(spark, large_input, monkeypatch):
+    def noting(lake, classifiers, lexicon, rows):
+        given.append(rows)
+        return label_permits(lake, classifiers, lexicon, rows)
+
+    given, label_permits = [], labelling.label_permits
+    monkeypatch.setattr(labelling, "label_permits", noting)
+    assert labels.model_permit_labels(spark, large_input).count() == 2000
+    assert_small_tasks(spark, given[0].repartition("source_file"))
