@@ -51,6 +51,8 @@ _TERM_BUCKETS = 256
 _OCCURRENCES_PER_TASK = 500_000
 # A task counts the copies among so many bytes of stored texts. Hashed for each classifier, they take some 60 times that.
 _TEXT_BYTES_PER_TASK = 1 << 20
+# Each of the solver's hundreds of passes starts its tasks anew, so a task should have at least so many to work on.
+_OCCURRENCES_PER_SOLVER_TASK = 1_000_000
 _INTERCEPT_NO = -1
 _EXAMPLE = ["classifier", "label", "copies"]
 _VECTORS_SCHEMA = StructType().add("label", "double").add("copies", "double").add("features", VectorUDT())
@@ -283,7 +285,8 @@ def _fit(spark: SparkSession, path: str, name: Name, summary: Summary) -> pa.Tab
     """One row per term with its coefficients, and one with the intercepts and the labels."""
     labels, by_term = [], np.zeros((1, 0))
     if summary.can_be_fitted:
-        vectors = spark.read.schema(_VECTORS_SCHEMA).parquet(path)
+        tasks = math.ceil(summary.occurrences / _OCCURRENCES_PER_SOLVER_TASK)
+        vectors = spark.read.schema(_VECTORS_SCHEMA).parquet(path).coalesce(tasks)
         labels, by_term = summary.labels, _coefficients(vectors, summary)
     else:
         log.warning("%s/%s is not fitted: it needs two labels and a term", *name)

@@ -150,6 +150,22 @@ def test_single_terms_are_shuffled_only_to_meet_a_large_vocabulary(lake, monkeyp
     assert_at_optimum(lake)
 
 
+def test_the_solver_starts_as_many_tasks_as_its_vectors_are_worth(lake, monkeypatch):
+    def noting(vectors, summary):
+        tasks.append(vectors.rdd.getNumPartitions())
+        return coefficients(vectors, summary)
+
+    tasks, coefficients, sets = [], training._coefficients, training_sets(["Category"], [GENERAL])
+    monkeypatch.setattr(training, "_coefficients", noting)
+    monkeypatch.setattr(training, "_OCCURRENCES_PER_TASK", 100)
+    fit_classifiers(lake, frame("labeled_permits", EXAMPLES), sets)
+    assert tasks == [1]
+    monkeypatch.setattr(training, "_OCCURRENCES_PER_SOLVER_TASK", 300)
+    fit_classifiers(lake, frame("labeled_permits", EXAMPLES), sets)
+    assert tasks == [1, 2]
+    assert_at_optimum(lake, {CATEGORY: IDEAL[CATEGORY]})
+
+
 @pytest.mark.parametrize("faint_terms", [5, 6])
 def test_terms_that_occur_once_in_a_long_text_do_not_slow_the_fit(lake, caplog, faint_terms):
     long_text = "new home " * 5000 + " ".join(f"faint{n}" for n in range(faint_terms))
