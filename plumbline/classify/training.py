@@ -46,6 +46,8 @@ TOLERANCE = 1e-6
 
 # The solver remembers ten steps and ten gradients, and works on about ten more copies of the coefficients.
 _SOLVER_COPIES = 30
+_TERMS_PER_BLOCK_MEGABYTE = 1500
+_MAX_BLOCK_MEGABYTES = 16
 _TERM_BUCKETS = 256
 # A task turns so many occurrences of terms into vectors. Its files are the least shares that a fit can read.
 _OCCURRENCES_PER_TASK = 500_000
@@ -256,6 +258,11 @@ def _with_known_terms(examples: DataFrame, known: DataFrame, tasks: int) -> Data
     )
 
 
+def _block_megabytes(summary: Summary) -> int:
+    """The size of the solver's blocks of rows. It clears and adds a whole gradient for each, in every pass."""
+    return min(math.ceil(summary.width / _TERMS_PER_BLOCK_MEGABYTE), _MAX_BLOCK_MEGABYTES)
+
+
 def _coefficients(vectors: DataFrame, summary: Summary) -> np.ndarray:
     """A column per label: the intercept, then a coefficient per term.
 
@@ -269,6 +276,7 @@ def _coefficients(vectors: DataFrame, summary: Summary) -> np.ndarray:
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
+        maxBlockSizeInMB=_block_megabytes(summary),
     ).fit(vectors)
     iterations = model.summary.totalIterations
     level = logging.INFO if iterations < MAX_ITERATIONS else logging.WARNING

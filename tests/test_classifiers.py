@@ -177,6 +177,18 @@ def test_terms_that_occur_once_in_a_long_text_do_not_slow_the_fit(lake, caplog,
     assert_at_optimum(lake, {CATEGORY: IdealClassifier([(e[2], e[3]) for e in examples])})
 
 
+def test_blocks_of_rows_grow_with_the_vocabulary_up_to_a_bound(lake, monkeypatch):
+    def noting(**settings):
+        blocks.append(settings.get("maxBlockSizeInMB"))
+        return regression(**settings)
+
+    blocks, regression = [], training.LogisticRegression
+    monkeypatch.setattr(training, "LogisticRegression", noting)
+    examples = [(n, None, " ".join(f"job{n}_{term}" for term in range(2000)), f"kind {n}") for n in range(2)]
+    fit_classifiers(lake, frame("labeled_permits", examples), training_sets(["Category"], [GENERAL]))
+    assert blocks == [3] and [training._block_megabytes(Summary(terms=terms)) for terms in (1, 10**7)] == [1, 16]
+
+
 def test_hundreds_of_labels_are_all_learned(lake):
     examples = frame("labeled_permits", [(n, None, f"job{n}", f"kind {n}") for n in range(300)])
     fit_classifiers(lake, examples, training_sets(["Category"], [GENERAL]))
