@@ -98,14 +98,16 @@ def compare_classifier_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per feature how the city's predictions relate to the general ones, with a chi-square test."""
     lake = Lake.scratch(spark)
     classifiers = labelling.fit_and_load(lake, _labelled(spark, data_dir), training_sets())
-    return labelling.compare_subsets(lake, classifiers, _lexicon(spark, data_dir), _permits(spark, data_dir))
+    permits = _permits(with_small_tasks(spark, data_dir, "permits"), data_dir)
+    return labelling.compare_subsets(lake, classifiers, _lexicon(spark, data_dir), permits)
 
 
 def prediction_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, cell by cell, which labels the city's and the general classifiers give the same permits."""
     lake = Lake.scratch(spark)
     classifiers = labelling.fit_and_load(lake, _labelled(spark, data_dir), training_sets())
-    counts = labelling.count_label_pairs(lake, classifiers, _lexicon(spark, data_dir), _permits(spark, data_dir))
+    permits = _permits(with_small_tasks(spark, data_dir, "permits"), data_dir)
+    counts = labelling.count_label_pairs(lake, classifiers, _lexicon(spark, data_dir), permits)
     return contingency.full_table(counts, *LABEL_PAIR)
 
 

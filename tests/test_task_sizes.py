@@ -1,7 +1,10 @@
 """Queries that hold nearly every row in a hash table or a sort share a larger input among more tasks."""
 
+from functools import partial
+
 import pytest
 
+from plumbline.classify import scoring
 from plumbline.plans import labelling
 from plumbline.queries import comparison, labels, permits
 from plumbline.sources import tables
@@ -16,6 +19,32 @@ def large_input(tmp_path, monkeypatch) -> str:
     return write_tables(tmp_path, permits=[permit(n, pmt_id=f"P{n // 2}") for n in range(1000)])
 
 
+@pytest.fixture
+def large_coded_input(tmp_path, monkeypatch) -> str:
+    """Permits and hand-coded examples, both made up for the test: half are new homes, and half repaired shops."""
+    monkeypatch.setattr(tables, "_STORED_BYTES_PER_SHUFFLE_PARTITION", 300)
+    kinds = [("new home", "New", "House", "Residential"), ("fix shop", "Repair", "Retail", "Commercial")]
+    return write_tables(
+        tmp_path,
+        permits=[permit(n, extracted_description="", pmt_descrp=kinds[n % 2][0]) for n in range(1000)],
+        labeled_permits=[(n, "Chicago", *kinds[n % 2]) for n in range(1000)],
+    )
+
+
+@pytest.fixture
+def joined_terms(monkeypatch) -> list:
+    """Makes classifiers too large to broadcast, and lists the term weights with which texts are then scored."""
+
+    def noting(*arguments, **options):
+        weights.append(term_weights(*arguments, **options))
+        return weights[-1]
+
+    weights, term_weights = [], scoring.term_weights
+    monkeypatch.setattr(scoring, "term_weights", noting)
+    monkeypatch.setattr(labelling, "Classifiers", partial(scoring.Classifiers, max_broadcast_bytes=0))
+    return weights
+
+
 def assert_small_tasks(spark, result) -> None:
     settings = result.sparkSession.conf
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
@@ -49,3 +78,14 @@ def test_labels_are_sorted_in_as_many_tasks_as_the_permits_call_for(spark, large
     monkeypatch.setattr(labelling, "label_permits", noting)
     assert labels.model_permit_labels(spark, large_input).count() == 2000
     assert_small_tasks(spark, given[0].repartition("source_file"))
+
+
+def test_permits_meet_large_classifiers_in_as_many_tasks_as_they_call_for(spark, large_coded_input, joined_terms):
+    cells = labels.prediction_contingency(spark, large_coded_input).where("feature = 'Category'")
+    assert_small_tasks(spark, joined_terms[0])
+    assert rows_of(cells, "city_label", "general_label", "observed", "expected") == [
+        ("New", "New", 500, 250),
+        ("New", "Repair", 0, 250),
+        ("Repair", "New", 0, 250),
+        ("Repair", "Repair", 500, 250),
+    ]
