@@ -56,7 +56,8 @@ def permit_tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refit_label_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store six classifiers: category, type and class, each on one city's permits and on all."""
-    return labelling.refit(Lake.scratch(spark), _labelled(spark, data_dir), training_sets())
+    sized = with_small_tasks(spark, data_dir, "labeled_permits")
+    return labelling.refit(Lake.scratch(sized), _labelled(sized, data_dir), training_sets())
 
 
 def score_with_stored_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,3 +89,9 @@ def test_permits_meet_large_classifiers_in_as_many_tasks_as_they_call_for(spark,
         ("Repair", "New", 0, 250),
         ("Repair", "Repair", 500, 250),
     ]
+
+
+def test_examples_meet_large_classifiers_in_as_many_tasks_as_they_call_for(spark, large_coded_input, joined_terms):
+    summary = labels.refit_label_classifiers(spark, large_coded_input)
+    assert_small_tasks(spark, joined_terms[0])
+    assert rows_of(summary, "training_rows", "labels", "terms", "training_accuracy") == [(1000, 2, 4, 1.0)] * 6
