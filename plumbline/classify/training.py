@@ -4,10 +4,11 @@ The texts are read and cut into terms once. Vocabularies and vectors are built f
 in tasks of bounded size. Spark ML's logistic regressions then run over the stored vectors, as many side by side as the
 driver can hold.
 
-Spark ML divides each feature by its standard deviation while it solves. A term that occurs once, in a long text, then
-has a penalty a million times steeper than a common term's, and the solver crawls. So the faintest term is paired with
-the strongest, the next with the next, and the solver sees each pair's sum and difference. That is a rotation: it evens
-out the deviations, and changes neither the scores nor the penalty, so the optimum is the same.
+Spark ML divides each feature by its standard deviation while it solves. A rare term then has a far steeper penalty than
+a common one, a million times if it occurs once in a long text, and the solver crawls. So each faint term is split
+evenly over two features, and two all but weightless rows of ballast, in which the halves have opposite signs, raise
+their deviation. The halves get equal coefficients, so the ballast cancels in its own scores, and texts have the scores
+and the penalty of the whole term. The optimum is the same, and is reached in about as many passes at any size.
 """
 
 import hashlib
@@ -55,6 +56,11 @@ _OCCURRENCES_PER_TASK = 500_000
 _TEXT_BYTES_PER_TASK = 1 << 20
 # Each of the solver's hundreds of passes starts its tasks anew, so a task should have at least so many to work on.
 _OCCURRENCES_PER_SOLVER_TASK = 1_000_000
+# A term is faint if its presence has at most so many bits. The weighted squares of its ballast sum to about as much.
+_FAINT_BITS = 25
+_BALLAST_SQUARES = 32
+# The weight of all of a fit's ballast together, where an example has 1.
+_BALLAST_WEIGHT = 1e-6
 _INTERCEPT_NO = -1
 _EXAMPLE = ["classifier", "label", "copies"]
 _VECTORS_SCHEMA = StructType().add("label", "double").add("copies", "double").add("features", VectorUDT())
@@ -69,6 +75,7 @@ class Summary:
     labels: list[str] = field(default_factory=list)
     digest: int = 0
     occurrences: int = field(default=0, repr=False)
+    faint_terms: int = field(default=0, repr=False)
 
     @property
     def can_be_fitted(self) -> bool:
@@ -76,8 +83,8 @@ class Summary:
 
     @property
     def width(self) -> int:
-        """The number of features. Before an odd number of terms stands one more, which never occurs."""
-        return self.terms + self.terms % 2
+        """The number of features: two for each faint term, and then one for each other."""
+        return self.terms + self.faint_terms
 
     @property
     def solver_bytes(self) -> int:
@@ -95,11 +102,13 @@ def fit_classifiers(
     warning. That changes when a classifier is fitted, never to what.
     """
     spark, training = labelled.sparkSession, materialize(_distinct_examples(labelled, sets, text))
-    known_terms, summaries = concurrently(
-        spark, lambda: Lookup(_numbered(features.term_statistics(training))), lambda: _summaries(training, sets)
+    statistics, summaries = concurrently(
+        spark, lambda: materialize(features.term_statistics(training)), lambda: _summaries(training, sets)
     )
-    for feature, subset, terms in known_terms.rows.groupBy(*CLASSIFIER).count().collect():
-        summaries[feature, subset].terms = terms
+    sizes = statistics.groupBy(*CLASSIFIER).agg(F.count("*"), F.count_if(F.col("presence") < 1 << _FAINT_BITS))
+    known_terms, counted = concurrently(spark, lambda: Lookup(_numbered(statistics)), sizes.collect)
+    for feature, subset, terms, faint_terms in counted:
+        summaries[feature, subset].terms, summaries[feature, subset].faint_terms = terms, faint_terms
 
     folder = new_folder(spark, "vectors")
     tasks = math.ceil((sum(summary.occurrences for summary in summaries.values()) or 1) / _OCCURRENCES_PER_TASK)
@@ -205,7 +214,7 @@ def _by_classifier(values: Mapping[Name, Column]) -> Column:
 
 
 def _vectors(training: DataFrame, known_terms: Lookup, summaries: dict[Name, Summary], tasks: int) -> DataFrame:
-    """The rotated unit-length TF-IDF vector of each distinct example, whose ``copies`` become its weight.
+    """The unit-length TF-IDF vector of each distinct example, whose ``copies`` become its weight.
 
     Small vocabularies are broadcast, and larger ones are joined to the terms, with the same result. A vector is written
     as the struct in which Spark ML stores sparse ones, so it is read back as one without a UDF.
@@ -220,21 +229,36 @@ def _vectors(training: DataFrame, known_terms: Lookup, summaries: dict[Name, Sum
         examples = examples.repartition(tasks, "terms")
     else:
         examples = _with_known_terms(examples, known, tasks)
-    sizes = [(summary.terms, summary.width) for summary in summaries.values()]
+    faint_terms = [summary.faint_terms for summary in summaries.values()]
 
     def sparse_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for classifier in batch["classifier"].unique().to_pylist():
                 own = batch.filter(pc.equal(batch["classifier"], classifier))
-                vocabulary, (terms, width) = broadcast and broadcast.value[classifier], sizes[classifier]
-                text_nos, term_nos, idf = term_matrix.occurrences(own["terms"], vocabulary)
-                indices, values = term_matrix.rotated_vectors(len(own), text_nos, term_nos + width - terms, idf, width)
+                occurrences = term_matrix.occurrences(own["terms"], broadcast and broadcast.value[classifier])
+                indices, values = term_matrix.split_vectors(len(own), *occurrences, faint_terms[classifier])
                 yield own.drop_columns("terms").append_column("indices", indices).append_column("values", values)
 
     schema = "classifier int, label double, copies double, indices array<int>, values array<double>"
-    size = F.get(F.lit([width for _, width in sizes]), "classifier")
-    vector = F.struct(F.lit(0).cast("tinyint").alias("type"), size.alias("size"), "indices", "values")
-    return examples.mapInArrow(sparse_rows, schema).select(*_EXAMPLE, vector.alias("features"))
+    size = F.get(F.lit([summary.width for summary in summaries.values()]), "classifier")
+    vector = _sparse_vector(size, F.col("indices"), F.col("values"))
+    return examples.mapInArrow(sparse_rows, schema).select(*_EXAMPLE, vector)
+
+
+def _sparse_vector(size: Column, indices: Column, values: Column) -> Column:
+    parts = {"type": F.lit(0).cast("tinyint"), "size": size, "indices": indices, "values": values}
+    return F.struct(*[part.alias(name) for name, part in parts.items()]).alias("features")
+
+
+def _ballast(spark: SparkSession, summary: Summary) -> DataFrame:
+    """Two rows for each faint term. In one its first feature is as far above zero as its second is below."""
+    rows = 2 * summary.faint_terms
+    weight = _BALLAST_WEIGHT / max(rows, 1)
+    first, value = F.expr("id - id % 2"), F.expr("1 - id % 2 * 2") * math.sqrt(_BALLAST_SQUARES / weight / 4)
+    vector = _sparse_vector(F.lit(summary.width), F.array(first, first + 1), F.array(value, -value))
+    row = F.struct(F.lit(0.0).alias("label"), F.lit(weight).alias("copies"), vector)
+    # A struct cannot be cast to a vector, but it can be read as one.
+    return spark.range(0, rows, 1, 1).select(F.inline(F.array(F.from_json(F.to_json(row), _VECTORS_SCHEMA))))
 
 
 def _vocabularies(known: DataFrame, classifiers: int) -> list[tuple[pd.Index, np.ndarray]]:
@@ -260,7 +284,7 @@ def _with_known_terms(examples: DataFrame, known: DataFrame, tasks: int) -> Data
 
 def _block_megabytes(summary: Summary) -> int:
     """The size of the solver's blocks of rows. It clears and adds a whole gradient for each, in every pass."""
-    return min(math.ceil(summary.width / _TERMS_PER_BLOCK_MEGABYTE), _MAX_BLOCK_MEGABYTES)
+    return min(math.ceil(summary.terms / _TERMS_PER_BLOCK_MEGABYTE), _MAX_BLOCK_MEGABYTES)
 
 
 def _coefficients(vectors: DataFrame, summary: Summary) -> np.ndarray:
@@ -281,10 +305,8 @@ def _coefficients(vectors: DataFrame, summary: Summary) -> np.ndarray:
     iterations = model.summary.totalIterations
     level = logging.INFO if iterations < MAX_ITERATIONS else logging.WARNING
     log.log(level, "a fit to %d rows took %d of %d iterations", summary.training_rows, iterations, MAX_ITERATIONS)
-    rotated = model.coefficientMatrix.toArray().T / np.sqrt(2)
-    sums, differences = rotated[::2], rotated[1::2]
-    by_term = np.vstack([sums + differences, (sums - differences)[::-1]])[-summary.terms :]
-    columns = np.vstack([model.interceptVector.toArray(), by_term])
+    halves, whole = np.split(model.coefficientMatrix.toArray().T, [2 * summary.faint_terms])
+    columns = np.vstack([model.interceptVector.toArray(), (halves[::2] + halves[1::2]) / np.sqrt(2), whole])
     # A binomial model scores only its second label, against zero for the first.
     return np.hstack([np.zeros_like(columns), columns]) if is_binomial else columns
 
@@ -294,7 +316,7 @@ def _fit(spark: SparkSession, path: str, name: Name, summary: Summary) -> pa.Tab
     labels, by_term = [], np.zeros((1, 0))
     if summary.can_be_fitted:
         tasks = math.ceil(summary.occurrences / _OCCURRENCES_PER_SOLVER_TASK)
-        vectors = spark.read.schema(_VECTORS_SCHEMA).parquet(path).coalesce(tasks)
+        vectors = spark.read.schema(_VECTORS_SCHEMA).parquet(path).union(_ballast(spark, summary)).coalesce(tasks)
         labels, by_term = summary.labels, _coefficients(vectors, summary)
     else:
         log.warning("%s/%s is not fitted: it needs two labels and a term", *name)

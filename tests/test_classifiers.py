@@ -177,6 +177,26 @@ def test_terms_that_occur_once_in_a_long_text_do_not_slow_the_fit(lake, caplog,
     assert_at_optimum(lake, {CATEGORY: IdealClassifier([(e[2], e[3]) for e in examples])})
 
 
+def test_many_rare_terms_beside_common_ones_cost_few_and_light_passes(lake, caplog, monkeypatch):
+    def noting(vectors, summary):
+        cells.extend(len(row.features.indices) for row in vectors.where("copies >= 1").collect())
+        return coefficients(vectors, summary)
+
+    cells, coefficients, chance = [], training._coefficients, random.Random(1)
+    monkeypatch.setattr(training, "_coefficients", noting)
+    # Made up for the test: the categories follow the verbs, but for one example in ten.
+    verbs, examples = {"New": "erect", "Repair": "fix", "Demolition": "raze"}, []
+    for n in range(3000):
+        category, noun = chance.choice(list(verbs)), chance.choice(["home", "shop", "barn"])
+        label = category if chance.random() < 0.9 else chance.choice(list(verbs))
+        examples.append((n, None, f"{verbs[category]} {noun} lot{chance.randrange(600)}", label))
+    with caplog.at_level("INFO", "plumbline.classify.training"):
+        fit_classifiers(lake, frame("labeled_permits", examples), training_sets(["Category"], [GENERAL]))
+    [(_, iterations, _)] = [record.args for record in caplog.records if "iterations" in record.msg]
+    assert (set(cells), iterations < 30) == ({4}, True), iterations
+    assert_at_optimum(lake, {CATEGORY: IdealClassifier([example[2:] for example in examples])})
+
+
 def test_blocks_of_rows_grow_with_the_vocabulary_up_to_a_bound(lake, monkeypatch):
     def noting(**settings):
         blocks.append(settings.get("maxBlockSizeInMB"))
