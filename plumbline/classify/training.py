@@ -8,7 +8,7 @@ Spark ML divides each feature by its standard deviation while it solves. A rare
 a common one, a million times if it occurs once in a long text, and the solver crawls. So each faint term is split
 evenly over two features, and two all but weightless rows of ballast, in which the halves have opposite signs, raise
 their deviation. The halves get equal coefficients, so the ballast cancels in its own scores, and texts have the scores
-and the penalty of the whole term. The optimum is the same, and is reached in about as many passes at any size.
+and the penalty of the whole term. The optimum is the same. The passes that reach it still rise with the examples.
 """
 
 import hashlib
@@ -257,8 +257,10 @@ def _ballast(spark: SparkSession, summary: Summary) -> DataFrame:
     first, value = F.expr("id - id % 2"), F.expr("1 - id % 2 * 2") * math.sqrt(_BALLAST_SQUARES / weight / 4)
     vector = _sparse_vector(F.lit(summary.width), F.array(first, first + 1), F.array(value, -value))
     row = F.struct(F.lit(0.0).alias("label"), F.lit(weight).alias("copies"), vector)
+    # Every pass waits for its slowest task. A row has two cells, which cost as much as two occurrences.
+    ids = spark.range(0, rows, 1, max(math.ceil(2 * rows / _OCCURRENCES_PER_SOLVER_TASK), 1))
     # A struct cannot be cast to a vector, but it can be read as one.
-    return spark.range(0, rows, 1, 1).select(F.inline(F.array(F.from_json(F.to_json(row), _VECTORS_SCHEMA))))
+    return ids.select(F.inline(F.array(F.from_json(F.to_json(row), _VECTORS_SCHEMA))))
 
 
 def _vocabularies(known: DataFrame, classifiers: int) -> list[tuple[pd.Index, np.ndarray]]:

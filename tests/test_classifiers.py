@@ -197,6 +197,20 @@ def test_many_rare_terms_beside_common_ones_cost_few_and_light_passes(lake, capl
     assert_at_optimum(lake, {CATEGORY: IdealClassifier([example[2:] for example in examples])})
 
 
+def test_the_ballast_of_a_large_vocabulary_is_shared_among_the_tasks_of_a_pass(lake, monkeypatch):
+    def noting(vectors, summary):
+        ballast = vectors.withColumn("task", F.spark_partition_id()).where("copies < 1")
+        shares.extend(row["count"] for row in ballast.groupBy("task").count().collect())
+        return coefficients(vectors, summary)
+
+    shares, coefficients = [], training._coefficients
+    monkeypatch.setattr(training, "_coefficients", noting)
+    monkeypatch.setattr(training, "_OCCURRENCES_PER_SOLVER_TASK", 100)
+    summaries = fit_classifiers(lake, frame("labeled_permits", EXAMPLES), training_sets(["Category"], [GENERAL]))
+    assert sum(shares) == 2 * summaries[CATEGORY].faint_terms > 100 and max(shares) <= 50
+    assert_at_optimum(lake, {CATEGORY: IDEAL[CATEGORY]})
+
+
 def test_blocks_of_rows_grow_with_the_vocabulary_up_to_a_bound(lake, monkeypatch):
     def noting(**settings):
         blocks.append(settings.get("maxBlockSizeInMB"))
